@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.analytics import addresses, merchants, users, volumes
+from txrisk.analytics import addresses, cohorts, merchants, settlement, users, volumes
 from txrisk.sources.datasets import load
 
 
@@ -54,6 +54,23 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.common_purchase_points(load(spark, data_dir, "payments"), reviews)
 
 
+def merchant_settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's daily takings, chargebacks for fraud, and running balance."""
+    reviews = load(spark, data_dir, "fraud_reviews")
+    return settlement.settlement_ledger(load(spark, data_dir, "payments"), reviews)
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users pay again in the weeks after."""
+    return cohorts.user_retention(load(spark, data_dir, "payments"))
+
+
+def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the fraud among each week's payments was confirmed."""
+    reviews = load(spark, data_dir, "fraud_reviews")
+    return cohorts.label_maturity(load(spark, data_dir, "payments"), reviews)
+
+
 def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its user's activity in the trailing hour and day."""
     return users.velocity(load(spark, data_dir, "payments"))
@@ -69,6 +86,12 @@ def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.spend_spikes(load(spark, data_dir, "payments"))
 
 
+def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose payments, each under 1,000 dollars, reach that sum within 24 hours."""
+    quotes = load(spark, data_dir, "fx_rates")
+    return users.structuring_alerts(load(spark, data_dir, "payments"), quotes)
+
+
 def velocity_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, precision and recall of the ten-minute velocity rule at thresholds 1 to 20."""
     reviews = load(spark, data_dir, "fraud_reviews")

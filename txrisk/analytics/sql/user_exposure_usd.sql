@@ -1,12 +1,4 @@
-WITH priced AS (
-    SELECT user_id, amount * if(currency = 'USD', 1, (
-        SELECT last(usd_per_unit ORDER BY valid_from, usd_per_unit) FROM fx_rates q
-        WHERE q.currency = p.currency AND timezone('UTC', valid_from) <= p.event_time
-          AND isfinite(usd_per_unit) AND usd_per_unit > 0
-    )) AS usd
-    FROM {{with_event_time payments}} p WHERE isfinite(amount)
-)
 SELECT user_id, count(*) AS transaction_count, count(*) - count(usd) AS unpriced_count,
     sum(usd) AS volume_usd, max(usd) AS largest_usd
-FROM priced
+FROM {{priced payments}}
 GROUP BY user_id

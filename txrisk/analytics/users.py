@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
-from txrisk.functions.times import DAY, HOUR, MINUTE, seconds_between
+from txrisk.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
+from txrisk.operators.contract import has_payable_amount
+from txrisk.operators.exchange import with_usd_amount
 from txrisk.operators.moments import MOMENTS, sample_deviation
 from txrisk.operators.parsing import timed
+from txrisk.operators.ranking import first_per_key
 from txrisk.operators.reviews import with_verdict
 from txrisk.operators.running import MAX, MIN, before, place, running
 from txrisk.operators.trailing import trailing_counts, trailing_sum
@@ -36,8 +39,9 @@ def takeover_signals(payments: DataFrame) -> DataFrame:
     previous = before(MAX, F.struct(*order, "currency"))
     marked = running(rows, ["user_id"], order, payment_number=place(), previous=previous)
     for column, flag in {"merchant_id": "new_merchant", "ip_address": "new_address"}.items():
-        marked = running(marked, ["user_id", column], order, rows, **{flag: place()})
-        marked = marked.withColumn(flag, F.col(column).isNotNull() & (F.col(flag) == 1))
+        first_uses = first_per_key(rows.dropna(subset=column), ["user_id", column], order)
+        flags = first_uses.select("transaction_id", F.lit(True).alias(flag))
+        marked = marked.join(flags, "transaction_id", "left").fillna({flag: False})
 
     changed = F.col("previous").isNotNull() & (F.col("previous.currency") != F.col("currency"))
     return marked.select(
@@ -76,6 +80,29 @@ def spend_spikes(payments: DataFrame, min_history: int = 5, threshold: float = 3
     )
 
 
+def structuring_alerts(payments: DataFrame, quotes: DataFrame, limit_usd: int = 1000) -> DataFrame:
+    """Users who stay below a reporting limit with each payment but reach it within 24 hours.
+
+    One row per user and UTC day on which a payment brought them there. Payments are valued in
+    whole cents, so whether the limit is reached never depends on the order of addition.
+    """
+    payable = payments.where(F.col("user_id").isNotNull() & has_payable_amount())
+    priced = with_usd_amount(payable.select("user_id", "amount", "currency", "timestamp"), quotes)
+    small = priced.where(F.col("event_time").isNotNull() & (F.col("amount_usd") < limit_usd))
+    cents = F.floor(F.col("amount_usd") * 100 + 0.5).alias("cents")
+    rows = small.select("user_id", "event_time", cents)
+    return (
+        trailing_sum(rows, ["user_id"], "event_time", "cents", DAY, "cents_24h")
+        .where(F.col("cents_24h") >= limit_usd * 100)
+        .groupBy("user_id", utc_date("event_time").alias("event_date"))
+        .agg(
+            F.min("event_time").alias("first_alert_at"),
+            F.count("*").alias("alerting_payments"),
+            (F.max("cents_24h") / 100).alias("peak_usd_24h"),
+        )
+    )
+
+
 def backtest_velocity_rule(
     payments: DataFrame, reviews: DataFrame, length: int = 10 * MINUTE, max_threshold: int = 20
 ) -> DataFrame:

@@ -1,0 +1,81 @@
+"""Commands for queries, the fraud model and stored summaries."""
+
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+
+from txrisk.catalog import QUERIES
+from txrisk.cli.options import (
+    OUTPUT,
+    RAW,
+    Commands,
+    deliver,
+    folder,
+    instant,
+    option,
+    table_options,
+    transactions_from,
+)
+from txrisk.models.fraud import FraudModel
+from txrisk.operators.parsing import timed
+from txrisk.plans.bronze import read_raw
+from txrisk.schema import FRAUD_REVIEW_SCHEMA
+from txrisk.sketches import distinct, membership
+
+commands = Commands()
+
+
+@commands.add(
+    "query",
+    option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
+    folder("--data", "the datasets, each as <name>.parquet"),
+    OUTPUT,
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run any of the library's queries on a data folder."""
+    deliver(QUERIES[args.name](spark, args.data), args)
+
+
+@commands.add(
+    "train",
+    table_options,
+    folder("--reviews", "the analysts' fraud reviews"),
+    folder("--model", "a new folder for the model"),
+    instant("--cutoff", "learn only from what was known before this time"),
+)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit the fraud model and save it with the history that its features need."""
+    reviews = spark.read.schema(FRAUD_REVIEW_SCHEMA).parquet(args.reviews)
+    FraudModel.train(transactions_from(spark, args), reviews, args.model, args.cutoff)
+
+
+@commands.add("score", table_options, folder("--model", "a model saved by train"), OUTPUT)
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Give a fraud score to each of a table's payments that has an event time."""
+    scored = FraudModel.load(spark, args.model).score(timed(transactions_from(spark, args)))
+    deliver(scored.select("transaction_id", "fraud_score"), args)
+
+
+@commands.add("summarize-ids", table_options, folder("--summary", "a new folder for the summary"))
+def summarize_ids(spark: SparkSession, args: Namespace) -> None:
+    """Store a Bloom filter of a table's transaction ids."""
+    membership.summarize_ids(transactions_from(spark, args)).write.parquet(args.summary)
+
+
+@commands.add("screen-ids", RAW, folder("--summary", "stored by summarize-ids"), OUTPUT)
+def screen_ids(spark: SparkSession, args: Namespace) -> None:
+    """Say for each newly landed id whether it may be a replay of a stored one."""
+    summary = spark.read.parquet(args.summary)
+    deliver(membership.screen_payloads(read_raw(spark, args.raw), summary), args)
+
+
+@commands.add("summarize-payers", table_options, folder("--summary", "a new folder for the summary"))
+def summarize_payers(spark: SparkSession, args: Namespace) -> None:
+    """Store a sketch of each merchant's payers on each day."""
+    distinct.daily_payer_summaries(transactions_from(spark, args)).write.parquet(args.summary)
+
+
+@commands.add("weekly-payers", folder("--summary", "stored by summarize-payers"), OUTPUT)
+def weekly_payers(spark: SparkSession, args: Namespace) -> None:
+    """Estimate each merchant's payers over a rolling week without reading any payment."""
+    deliver(distinct.rolling_weekly_payers(spark.read.parquet(args.summary)), args)

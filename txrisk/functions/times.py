@@ -52,3 +52,9 @@ def utc_date(instant: Column | str) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Signed distance of two instants in seconds, to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / SECOND
+
+
+def week_start(instant: Column | str) -> Column:
+    """The Monday of the instant's UTC week."""
+    day = utc_date(instant)
+    return F.date_sub(day, F.weekday(day))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.addresses import has_address
 from txrisk.graphs.components import connected_components
+from txrisk.operators.parsing import with_event_time
 from txrisk.operators.ranking import top_per_key
-from txrisk.operators.reviews import confirmed_frauds
-from txrisk.operators.skew import SaltedRows
+from txrisk.operators.reviews import confirmed_frauds, with_verdict
+from txrisk.operators.skew import SaltedRows, lookup_join
 from txrisk.sources.scratch import materialize, new_folder, write_and_read
 
 # An address with more users than this is public, like a carrier's gateway, and links nobody.
@@ -42,6 +43,29 @@ def account_rings(payments: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS) -
     return SaltedRows(members, ["ring_id"]).join(sizes)
 
 
+def ring_case_files(payments: DataFrame, reviews: DataFrame, min_size: int = 3) -> DataFrame:
+    """One row per ring of ``min_size`` or more: its activity, and how much of it is known fraud.
+
+    A household and a fraud ring look alike as graphs; these figures tell which to open first.
+    """
+    rings = account_rings(payments).where(F.col("ring_size") >= min_size)
+    events = with_event_time(payments).select("transaction_id", "user_id", "event_time")
+    of_members = with_verdict(lookup_join(events, rings, ["user_id"], "inner"), reviews)
+    members = of_members.groupBy("ring_id", "ring_size", "user_id").agg(
+        F.count("*").alias("payments"),
+        F.count_if("verdict").alias("frauds"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    return members.groupBy("ring_id", "ring_size").agg(
+        F.sum("payments").alias("transaction_count"),
+        F.sum("frauds").alias("fraud_count"),
+        F.count_if(F.col("frauds") > 0).alias("fraud_users"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def fraud_proximity(
     payments: DataFrame, reviews: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS
 ) -> DataFrame:

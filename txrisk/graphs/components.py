@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.skew import SaltedRows
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge list with its ``component``: the lowest node in it."""
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+    distinct = oriented.where(F.col("high") != F.col("low")).distinct()
+    stars = next(filter(_is_star_forest, iterate(distinct, _contracted, "edges")))
 
-    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(roots)
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges), "edges"))
+
+
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add the ``lowest`` of one end of each edge and that end's neighbours."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))

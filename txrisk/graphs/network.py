@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.reviews import with_verdict
 from txrisk.operators.skew import SaltedRows
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import iterate, materialize
 
 SIDES = ("user", "merchant")
 
@@ -93,15 +93,18 @@ def repeat_payment_core(
 ) -> DataFrame:
     """The users and merchants that each keep ``min_partners`` repeat partners among themselves.
 
-    The two sides take turns to shed their nodes with too few partners, until neither loses any.
+    Nodes with too few partners are shed, which can leave others short, until none is lost.
     """
-    repeated = ties(payments).where(F.col("weight") >= min_payments).drop("weight")
-    edges, size = materialize(repeated, "core"), None
-    for key in cycle(["user_id", "merchant_id"]):
+
+    def shed(edges: DataFrame, key: str) -> DataFrame:
         weak = edges.groupBy(key).count().where(F.col("count") < min_partners)
-        edges = materialize(SaltedRows(edges, [key]).join(weak, "anti"), "core")
-        size, size_before = edges.count(), size
+        return SaltedRows(edges, [key]).join(weak, "anti")
+
+    repeated = ties(payments).where(F.col("weight") >= min_payments).drop("weight")
+    sides, size = cycle(["user_id", "merchant_id"]), None
+    for core in iterate(repeated, lambda edges: shed(edges, next(sides)), "core"):
+        size, size_before = core.count(), size
         if size == size_before:
             break
-    nodes = edges.select(_both_ends()).groupBy("node_type", "node_id")
+    nodes = core.select(_both_ends()).groupBy("node_type", "node_id")
     return nodes.agg(F.count("*").alias("core_partners"))

@@ -11,6 +11,12 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_rings(load(spark, data_dir, "payments"))
 
 
+def ring_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity and confirmed fraud of each ring of three or more accounts."""
+    reviews = load(spark, data_dir, "fraud_reviews")
+    return accounts.ring_case_files(load(spark, data_dir, "payments"), reviews)
+
+
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared-address steps separate each account from confirmed fraud."""
     reviews = load(spark, data_dir, "fraud_reviews")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.models.amounts import amount_scales, standard_amount
 from txrisk.operators.contract import has_payable_amount
 from txrisk.operators.running import place, running
-from txrisk.operators.skew import Lookup, enrich
+from txrisk.operators.skew import enrich, store_lookups
 from txrisk.sources.scratch import materialize
 
 _HABITS = ("merchant_id", "ip_address", "currency")
@@ -27,25 +27,25 @@ _UNPAYABLE_SURPRISE = 20.0
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Each payment's ``anomaly_score``: finite, and higher the more unusual the payment is."""
 
-    def counted(name: str, *keys: str) -> Lookup:
-        counts = payments.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
-        return Lookup.store(counts, keys)
+    def counted(name: str, *keys: str) -> tuple[DataFrame, tuple[str, ...]]:
+        return payments.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name)), keys
 
     def surprise(habit: str) -> Column:
         known = F.least("user_payments", F.lit(_TELLING_HISTORY))
         return F.greatest(F.log(known / F.col(f"same_{habit}")), F.lit(0.0))
 
-    usual = [
-        Lookup.store(amount_scales(payments), ["currency"]),
+    usual = store_lookups(
+        (amount_scales(payments), ["currency"]),
         counted("user_payments", "user_id"),
         *(counted(f"same_{habit}", "user_id", habit) for habit in _HABITS),
-    ]
+    )
     of_amount = F.when(has_payable_amount(), F.pow(standard_amount(), 2) / 2)
     # The habits tend to break together, so they are averaged rather than counted three times.
     of_habits = sum(map(surprise, _HABITS)) / len(_HABITS)
     score = F.coalesce(of_amount, F.lit(_UNPAYABLE_SURPRISE)) + of_habits
+    compared = enrich(payments.select("transaction_id", "user_id", "amount", *_HABITS), usual)
     # Rounding hides the last bits, which vary with the order in which Spark adds up the scales.
-    return enrich(payments, usual).select("transaction_id", F.round(score, 6).alias("anomaly_score"))
+    return compared.select("transaction_id", F.round(score, 6).alias("anomaly_score"))
 
 
 def flag_highest(scores: DataFrame, share: Fraction = Fraction(1, 100)) -> DataFrame:

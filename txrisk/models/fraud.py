@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.history import History, features
@@ -17,9 +17,6 @@ from txrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Scores are evaluated on a grid this fine, which bounds the size of the ROC curve.
-_SCORE_STEPS = 10_000
-
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -36,7 +33,7 @@ class FraudModel:
 
         With a ``cutoff``, it learns only from payments made and reviews given before that time.
         """
-        known = learnable = timed(payments)
+        known = learnable = timed(payments).drop("timestamp")
         if cutoff:
             learnable = known.where(F.col("event_time") < cutoff)
             reviews = reviews.where(F.col("reviewed_at") < cutoff)
@@ -45,7 +42,8 @@ class FraudModel:
         inputs = features()
         labelled = materialize(learnable.join(verdicts(reviews), "transaction_id"), "labelled")
         examples = enrich(labelled, history.lookups).select(
-            F.col("verdict").cast("double").alias("label"), F.array(*inputs.values()).alias("inputs")
+            F.col("verdict").cast("double").alias("label"),
+            F.array(*inputs.values()).alias("inputs"),
         )
         # One blank example of each class keeps the fit defined until reviews have supplied both.
         blanks = payments.sparkSession.range(0, 2, 1, 1).select(
@@ -74,29 +72,5 @@ class FraudModel:
         The weights are applied as a column expression, which needs no vector per row.
         """
         weighted = zip(self.classifier.coefficients.tolist(), features().values(), strict=True)
-        margin = sum((weight * value for weight, value in weighted), F.lit(self.classifier.intercept))
+        margin = self.classifier.intercept + sum(weight * value for weight, value in weighted)
         return enriched.withColumn("fraud_score", 1 / (1 + F.exp(-margin)))
-
-
-def evaluate(scored: DataFrame) -> DataFrame:
-    """One row on how ``fraud_score`` matches ``verdict``: ROC area (null unless both verdicts
-    occur) and Brier score."""
-    is_fraud, score = F.col("verdict"), F.col("fraud_score")
-    steps = (
-        scored.where(is_fraud.isNotNull())
-        .groupBy(F.floor(score * _SCORE_STEPS).alias("step"))
-        .agg(
-            F.count_if(is_fraud).alias("frauds"),
-            F.count_if(~is_fraud).alias("genuine"),
-            F.sum(F.pow(score - is_fraud.cast("double"), 2)).alias("squared_error"),
-        )
-    )
-    frauds, genuine = F.sum("frauds"), F.sum("genuine")
-    outranked = genuine.over(Window.orderBy("step")) - F.col("genuine") / 2
-    ordered_pairs = F.sum(F.col("frauds") * F.col("outranked"))
-    return steps.withColumn("outranked", outranked).agg(
-        frauds.alias("frauds"),
-        genuine.alias("genuine"),
-        F.try_divide(F.try_divide(ordered_pairs, frauds), genuine).alias("roc_area"),
-        (F.sum("squared_error") / (frauds + genuine)).alias("brier_score"),
-    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import HOUR
 from txrisk.models.amounts import amount_scales, standard_amount
 from txrisk.operators.skew import Lookup
+from txrisk.session import side_by_side
 
 # Something first seen less long ago than this is still new: the same spree may have brought it.
 SETTLING_TIME = 6 * HOUR
@@ -23,6 +24,7 @@ _SIGHTINGS = {
     "user_merchant": ("user_id", "merchant_id"),
     "user_currency": ("user_id", "currency"),
 }
+_TABLES = {"scales": ("currency",), **_SIGHTINGS}
 
 
 @dataclass(frozen=True)
@@ -34,17 +36,21 @@ class History:
     @classmethod
     def store(cls, payments: DataFrame, scale_from: DataFrame, folder: str) -> "History":
         """Summarize timed payments; amounts are scaled by those in ``scale_from`` alone."""
-        lookups = [Lookup.store(amount_scales(scale_from), ["currency"], f"{folder}/scales")]
-        for name, keys in _SIGHTINGS.items():
-            first_seen = F.min(F.unix_micros("event_time")).alias(f"{name}_first_seen")
-            sightings = payments.dropna(subset=list(keys)).groupBy(*keys).agg(first_seen)
-            lookups.append(Lookup.store(sightings, keys, f"{folder}/{name}"))
-        return cls(lookups)
+
+        def summarize(name: str) -> Lookup:
+            keys = _TABLES[name]
+            if name in _SIGHTINGS:
+                first_seen = F.min(F.unix_micros("event_time")).alias(f"{name}_first_seen")
+                summary = payments.dropna(subset=list(keys)).groupBy(*keys).agg(first_seen)
+            else:
+                summary = amount_scales(scale_from)
+            return Lookup.store(summary, keys, f"{folder}/{name}")
+
+        return cls(side_by_side(payments.sparkSession, summarize, _TABLES))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "History":
-        tables = {"scales": ("currency",), **_SIGHTINGS}
-        return cls([Lookup.open(spark, f"{folder}/{name}", keys) for name, keys in tables.items()])
+        return cls([Lookup.open(spark, f"{folder}/{name}", keys) for name, keys in _TABLES.items()])
 
 
 def features() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.models import anomalies, forecast, fraud, segments
+from txrisk.models import anomalies, forecast, fraud, segments, triage
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import with_verdict
 from txrisk.sources.datasets import load
@@ -29,15 +29,27 @@ def fraud_classifier(
     folder = new_folder(spark, "model")
     model = fraud.FraudModel.train(payments, reviews, folder, cutoff)
 
-    scored = with_verdict(model.score(timed(payments).where(F.col("event_time") >= cutoff)), reviews)
+    later = timed(payments).where(F.col("event_time") >= cutoff).drop("timestamp")
+    scored = with_verdict(model.score(later), reviews)
     held_out = write_and_read(
         scored.select("transaction_id", "verdict", "fraud_score"), f"{folder}/held_out_scores"
     )
-    quality = write_and_read(fraud.evaluate(held_out), f"{folder}/held_out_quality")
+    quality = write_and_read(triage.evaluate(held_out), f"{folder}/held_out_quality")
     log.info("held-out quality of %s: %s", folder, quality.first().asDict())
     return held_out
 
 
+def fraud_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share, alert load, precision and recall for each tenth of the held-out scores."""
+    return triage.score_bands(fraud_classifier(spark, data_dir))
+
+
+def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each held-out day, the twenty unreviewed payments with the highest expected loss."""
+    payments, quotes = load(spark, data_dir, "payments"), load(spark, data_dir, "fx_rates")
+    return triage.review_queue(fraud_classifier(spark, data_dir), payments, quotes)
+
+
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is, with the most unusual hundredth flagged."""
     return anomalies.flag_highest(anomalies.anomaly_scores(load(spark, data_dir, "payments")))

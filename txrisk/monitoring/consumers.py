@@ -3,40 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import SECOND
+from txrisk.functions.times import HOUR, SECOND, seconds_between
 from txrisk.operators.ranking import first_per_key
 from txrisk.operators.running import MAX, MIN, Running, from_here, running, through
 from txrisk.operators.skew import Lookup
-from txrisk.sources.scratch import write_and_read
+from txrisk.sources.scratch import materialize, write_and_read
 
 _PARTITION = ("topic", "partition_id")
 _READER = ("consumer_group", *_PARTITION)
 
 
+def _read_off_log(probes: DataFrame, log: DataFrame, **wanted: Running) -> DataFrame:
+    """An as-of lookup. Rather than join each probe with a range of the log's records, probes are
+    sorted in among the records by ``_place`` and read off a running aggregate of them."""
+    merged = probes.unionByName(log, allowMissingColumns=True)
+    answered = running(merged, _PARTITION, ["_place"], **wanted)
+    return answered.dropna(subset="committed_at").select(*probes.columns, *wanted).drop("_place")
+
+
+def _with_end_offset(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each distinct commit with the end of the log at its time, and its distance from there."""
+    probes = commits.withColumn("_place", F.unix_micros("committed_at"))
+    log = records.select(*_PARTITION, "record_offset", F.unix_micros("record_ts").alias("_place"))
+    ends = _read_off_log(probes, log, end_offset=through(MAX, F.col("record_offset") + 1))
+    behind = F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
+    return ends.distinct().withColumn("lag_offsets", behind)
+
+
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """For each distinct commit: the end of the log at that time, and the lag in offsets and time.
+    """For each distinct commit: the end of the log then, and the lag in offsets and in seconds."""
+    ends = materialize(_with_end_offset(commits, records), "ends")
+    probes = ends.withColumn("_place", F.col("committed_offset"))
+    log = records.select(*_PARTITION, "record_ts", F.col("record_offset").alias("_place"))
+    unread = _read_off_log(probes, log, oldest_unread=from_here(MIN, "record_ts"))
+    # If even the oldest unread record came after the commit, nothing was waiting at that time.
+    waited = F.greatest(seconds_between("oldest_unread", "committed_at"), F.lit(0.0))
+    return unread.select(*ends.columns, waited.alias("lag_seconds"))
+
 
-    Both are as-of lookups. Rather than join each commit with a range of records, commits are
-    sorted in among the records, once by time and once by offset, and read off a running aggregate.
+def stalls(commits: DataFrame, records: DataFrame, min_length: int = HOUR) -> DataFrame:
+    """Positions that a reader kept committing for ``min_length`` or more while records waited.
+
+    Such a reader is alive but stuck, often on a record that it cannot handle. One that is merely
+    slow moves on, and one that is idle has nothing waiting.
     """
-    log = records.select(*_PARTITION, "record_offset", F.unix_micros("record_ts").alias("arrival"))
-    committed_at = F.unix_micros("committed_at")
-
-    def read_off(probes: DataFrame, place: str, log_place: str, **wanted: Running) -> DataFrame:
-        entries = log.withColumn("_place", F.col(log_place))
-        merged = probes.withColumn("_place", F.col(place)).unionByName(entries, True)
-        answered = running(merged, _PARTITION, ["_place"], **wanted)
-        return answered.where(F.col("arrival").isNull()).select(*probes.columns, *wanted)
-
-    probes = commits.distinct().withColumn("at", committed_at)
-    ends = read_off(probes, "at", "arrival", end_offset=through(MAX, F.col("record_offset") + 1))
-    both = read_off(ends, "committed_offset", "record_offset", oldest=from_here(MIN, "arrival"))
-    # If even the oldest unread record came after the commit, nothing was waiting at that time.
-    return both.select(
-        *commits.columns,
-        "end_offset",
-        F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)).alias("lag_offsets"),
-        (F.greatest(committed_at - F.col("oldest"), F.lit(0)) / SECOND).alias("lag_seconds"),
+    stalled_for = seconds_between("stalled_from", "stalled_until")
+    return (
+        _with_end_offset(commits, records)
+        .where(F.col("lag_offsets") > 0)
+        .groupBy(*_READER, "committed_offset")
+        .agg(
+            F.min("committed_at").alias("stalled_from"),
+            F.max("committed_at").alias("stalled_until"),
+            F.count("*").alias("commits"),
+            F.max("lag_offsets").alias("peak_lag_offsets"),
+        )
+        .where(stalled_for >= min_length / SECOND)
     )
 
 

@@ -29,6 +29,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.lag_at_commits(commits, load(spark, data_dir, "broker_records"))
 
 
+def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers that stayed at one position for an hour or more while records were waiting."""
+    commits = load(spark, data_dir, "consumer_commits")
+    return consumers.stalls(commits, load(spark, data_dir, "broker_records"))
+
+
 def consumer_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each reader's unread records to a scratch folder and say where it then stands."""
     return consumers.replay_backlog(

@@ -1,46 +1,50 @@
-"""Differences between two sets of transactions that each have one row per id."""
+"""Differences between two sets of transactions that each have one row per id.
+
+Rows are compared as structs, inside which null equals null and NaN equals NaN.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import restrict
-from txrisk.schema import TRANSACTION_FIELDS
-
-
-def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
-    """Each id's row in the structs ``old`` and ``new``, where the two differ.
-
-    Inside structs null equals null and NaN equals NaN, as a change check needs.
-    """
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        row = F.struct(*TRANSACTION_FIELDS).alias(side)
-        return rows.select(F.col("transaction_id").alias(f"{side}_id"), row)
 
-    same_id = F.col("old_id").eqNullSafe(F.col("new_id"))
-    pairs = packed(old, "old").join(packed(new, "new"), same_id, how)
-    return pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+def _packed(rows: DataFrame, fields: list[str], side: str) -> DataFrame:
+    return rows.select(F.col("transaction_id").alias(f"{side}_id"), F.struct(*fields).alias(side))
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Ids that were inserted, updated or deleted, with their last fields and former amount."""
+    fields = new.columns
+    same_id = F.col("old_id").eqNullSafe(F.col("new_id"))
+    pairs = _packed(old, fields, "old").join(_packed(new, fields, "new"), same_id, "full")
     change_type = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")
         .otherwise("updated")
     )
     last = F.coalesce("new", "old")
-    return _side_by_side(old, new, "full").select(
+    return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         change_type.alias("change_type"),
-        *(last[name].alias(name) for name in TRANSACTION_FIELDS),
+        *(last[name].alias(name) for name in fields),
         F.col("old.amount").alias("old_amount"),
     )
 
 
+def with_known_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose id is in the batch.
+
+    Spark cannot broadcast the side that an outer or anti join keeps, but it can broadcast this
+    one. So after this step a small batch is joined without shuffling the stored table.
+    """
+    return stored.join(batch, "transaction_id", "semi")
+
+
 def upserts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's rows that change the stored table, each with the row it ``replaces``, if any.
 
-    The stored table is first cut down to the batch's ids, so a small batch never shuffles it.
+    Only the batch's columns are compared. Every row of the batch must have an id.
     """
-    known = restrict(stored, batch, ["transaction_id"])
-    return _side_by_side(known, batch, "right").select("new.*", F.col("old").alias("replaces"))
+    fields = batch.columns
+    known = _packed(with_known_id(stored, batch), fields, "old")
+    pairs = _packed(batch, fields, "new").join(known, F.col("new_id") == F.col("old_id"), "left")
+    changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select("new.*", F.col("old").alias("replaces"))

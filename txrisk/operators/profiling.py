@@ -4,61 +4,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
+from txrisk.operators.parsing import with_event_time
 from txrisk.schema import PAYLOAD, TRANSACTION_FIELDS
 from txrisk.sources.scratch import materialize
 
-# A quoted string, split after its opening quote; once for each kind of quote.
-_QUOTED = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
-_STRING_MARK = "$"
 
+def _entries(payload: Column) -> Column:
+    """A payload's top-level keys and values as text, repeated keys included; null if unreadable."""
+    return F.from_json(payload, "map<string, string>")
 
-def _top_level_entries(payload: Column) -> Column:
-    """A payload's keys and values as a map of text, null if it is unreadable.
 
-    Read as text, 12 and "12" would look the same, so every quoted string gets a leading mark
-    first. A key that is repeated appears once for each time.
+def _value_kinds(payload: Column) -> Column:
+    """The kind of each top-level value.
+
+    Read as text, 12 and "12" would look the same. So a space is put after every quote first: it
+    becomes the first character of each string, and between tokens it changes nothing.
     """
-    marked = F.regexp_replace(payload, _QUOTED, rf"$1$3\{_STRING_MARK}$2$4")
-    return F.from_json(marked, "map<string, string>")
 
+    def kind(text: Column) -> Column:
+        return (
+            F.when(text.isNull(), "null")
+            .when(text.startswith(" "), "string")
+            .when(text.startswith("{"), "object")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
 
-def _value_kind(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(_STRING_MARK), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    for quote in ('"', "'"):
+        payload = F.replace(payload, F.lit(quote), F.lit(f"{quote} "))
+    return F.transform(F.map_values(_entries(payload)), kind)
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """How many readable payloads have each top-level key with each kind of value.
 
     This shows the new, misnamed and mistyped keys that parsing ignores or turns into nulls.
+    Payloads are counted by their shape first, and only the distinct shapes are taken apart.
     """
-    maps = raw.select(F.explode(F.array(_top_level_entries(F.col(PAYLOAD)))).alias("entries"))
-    # Latest entry first, after one with a null key that stands for the payload as a whole.
-    whole = F.array(F.lit(None).cast("string"))
-    readable = maps.dropna().select(
-        F.concat(whole, F.reverse(F.map_keys("entries"))).alias("keys"),
-        F.concat(whole, F.reverse(F.map_values("entries"))).alias("values"),
+    payload, name, index = F.col(PAYLOAD), F.col("field_name"), F.col("index")
+    # Both lists are reversed, so that the entry of a repeated key that counts is its first.
+    shapes = raw.groupBy(
+        F.reverse(F.map_keys(_entries(payload))).alias("keys"),
+        F.reverse(_value_kinds(payload)).alias("kinds"),
     )
-    entries = readable.select("*", F.posexplode("keys").alias("index", "key"))
-    key, index = F.col("key"), F.col("index")
-    latest = entries.where(key.isNull() | (F.array_position("keys", key) == index + 1))
-    groups = latest.groupBy(key, _value_kind(F.get("values", index)).alias("value_kind"))
-    counts = materialize(groups.agg(F.count("*").alias("payloads")), "keys")
-
-    readable_payloads = counts.where(key.isNull()).select(F.sum("payloads")).scalar()
-    name = F.substr(key, F.lit(len(_STRING_MARK) + 1))
-    return counts.where(key.isNotNull()).select(
-        name.alias("field_name"),
-        "value_kind",
-        "payloads",
-        (F.col("payloads") / readable_payloads).alias("share"),
-        name.isin(*TRANSACTION_FIELDS).alias("in_schema"),
+    readable = materialize(shapes.count(), "shapes").dropna(subset="keys")
+    all_readable = readable.select(F.sum("count")).scalar()
+    return (
+        readable.select("*", F.posexplode("keys").alias("index", "field_name"))
+        .where(F.array_position("keys", name) == index + 1)
+        .groupBy(name, F.get("kinds", index).alias("value_kind"))
+        .agg(F.sum("count").alias("payloads"))
+        .withColumn("share", F.col("payloads") / all_readable)
+        .withColumn("in_schema", name.isin(*TRANSACTION_FIELDS))
     )
 
 
@@ -96,3 +94,24 @@ def field_profile(events: DataFrame) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
+
+
+def timestamp_formats(transactions: DataFrame) -> DataFrame:
+    """The layouts in which senders write ``timestamp``, with every digit shown as 9.
+
+    Rows without an event time pass the gate but are missing from every report over time. This
+    shows which layouts cause that, each with an ``example`` that could not be read.
+    """
+    layout = F.translate("timestamp", "012345678", "9" * 9).alias("layout")
+    is_unreadable = F.col("event_time").isNull()
+    return (
+        with_event_time(transactions)
+        .groupBy(layout)
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(is_unreadable).alias("unreadable_rows"),
+            F.min(F.when(is_unreadable, F.col("timestamp"))).alias("example"),
+            F.min("event_time").alias("earliest"),
+            F.max("event_time").alias("latest"),
+        )
+    )

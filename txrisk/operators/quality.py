@@ -55,3 +55,20 @@ def violations(transactions: DataFrame) -> DataFrame:
     names = F.array(*(F.when(rule.is_broken(), rule.name) for rule in GATE_RULES))
     offenders = transactions.where(breaks_gate())
     return offenders.select(F.explode(names).alias("rule_name"), "*").dropna(subset="rule_name")
+
+
+def with_repair(offenders: DataFrame) -> DataFrame:
+    """Add the ``repaired_currency`` that a row evidently means, and the ``outcome`` of using it.
+
+    Only case and surrounding spaces are corrected. Guessing at anything else could book a payment
+    in the wrong currency.
+    """
+    code = F.upper(F.trim("currency"))
+    repaired = F.when(code.isin(*KNOWN_CURRENCIES), code)
+    outcome = (
+        F.when(F.col("transaction_id").isNull(), "no_id")
+        .when(F.col("amount") <= 0, "bad_amount")
+        .when(repaired.isNull(), "unknown_currency")
+        .otherwise("readmitted")
+    )
+    return offenders.withColumns({"repaired_currency": repaired, "outcome": outcome})

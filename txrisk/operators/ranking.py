@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """Each key's first ``count`` rows, numbered from 1 in the column ``rank``.
 
@@ -18,6 +18,6 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from txrisk.operators.ranking import first_per_key
 
 
+def final_reviews(reviews: DataFrame) -> DataFrame:
+    """Each transaction's last decided review."""
+    decided = reviews.where(F.col("is_fraud").isNotNull())
+    return first_per_key(decided, ["transaction_id"], [F.desc("reviewed_at"), F.desc("review_id")])
+
+
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each transaction's ``verdict``: what its last decided review says."""
-    decided = reviews.where(F.col("is_fraud").isNotNull())
-    last = first_per_key(decided, ["transaction_id"], [F.desc("reviewed_at"), F.desc("review_id")])
-    return last.select("transaction_id", F.col("is_fraud").alias("verdict"))
+    return final_reviews(reviews).select("transaction_id", F.col("is_fraud").alias("verdict"))
 
 
 def with_verdict(payments: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -151,13 +151,20 @@ def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int] | None:
     """Each busy key's sorted cut positions (about ``max_slices`` in all) and the longest list."""
-    with slice_sample(rows.select(*keys, _position(order).alias("_cut"))) as sample:
-        if sample is None:
-            return None
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
-        chosen = sample.withColumn("_number", number).where(f"_number % {SAMPLES_PER_SLICE} = 0")
-        lists = chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-        cuts = materialize(lists, "cuts")
+    sample = slice_sample(rows.select(*keys, _position(order).alias("_cut")))
+    if sample is None:
+        return None
+    sample = materialize(sample, "sample")
+    size = sample.count()
+    if size < 2 * SAMPLES_PER_SLICE:
+        return None
+    # Thinned to a size that does not grow with the data, a key's sample can be sorted in one task.
+    enough = SAMPLES_PER_SLICE * max_slices(rows.sparkSession)
+    thinned = sample.sample(min(1.0, enough / size), seed=2)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
+    chosen = thinned.withColumn("_number", number).where(F.col("_number") % SAMPLES_PER_SLICE == 0)
+    lists = chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+    cuts = materialize(lists, "cuts")
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     return (cuts, longest) if longest else None
 

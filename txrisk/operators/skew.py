@@ -6,8 +6,7 @@ which rules out the usual "aggregate, join back, aggregate" shape. So the busy k
 sample and salted here. The sample decides only where rows go, never what the result is.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 from urllib.parse import unquote
@@ -15,12 +14,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.session import side_by_side
 from txrisk.sources.files import Location
-from txrisk.sources.scratch import materialize, new_folder, write_and_read
+from txrisk.sources.scratch import intermediate_folder, materialize, write_and_read
 
-# A key is split once it has more rows than this, or than its fair share of a shuffle if greater.
+# A busy key is split into slices of at least this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.txrisk.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # A lookup table is broadcast if its Parquet files are no larger than this.
 BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
@@ -28,7 +28,10 @@ DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
+
+# An input of this few files is measured, and not sampled if it cannot fill this few slices.
 _FEW_FILES = 32
+_FEW_SLICES = 6
 _STORED_BYTES_PER_ROW = 40
 
 
@@ -47,29 +50,15 @@ def _reads_little(rows: DataFrame) -> bool:
     if not 0 < len(files) <= _FEW_FILES:
         return False
     stored_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return stored_bytes < min_slice_rows(spark) * _STORED_BYTES_PER_ROW
-
+    return stored_bytes < _FEW_SLICES * min_slice_rows(spark) * _STORED_BYTES_PER_ROW
 
-@contextmanager
-def slice_sample(rows: DataFrame) -> Iterator[DataFrame | None]:
-    """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice of the input.
 
-    It has about ``SAMPLES_PER_SLICE * max_slices`` rows at most and costs one pass without a
-    shuffle. None stands for an input that is too small to be worth splitting.
-    """
+def slice_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample with ``SAMPLES_PER_SLICE`` rows for each of the smallest slices that the input
+    could be cut into, or None if the input is too small to be worth splitting."""
     if _reads_little(rows):
-        yield None
-        return
-    spark = rows.sparkSession
-    sample = rows.sample(min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark)), seed=1).cache()
-    try:
-        size = sample.count()
-        if size < 2 * SAMPLES_PER_SLICE:
-            yield None
-        else:
-            yield sample.sample(min(1.0, SAMPLES_PER_SLICE * max_slices(spark) / size), seed=2)
-    finally:
-        sample.unpersist()
+        return None
+    return rows.sample(min(1.0, SAMPLES_PER_SLICE / min_slice_rows(rows.sparkSession)), seed=1)
 
 
 def join_on(
@@ -99,7 +88,10 @@ class SaltedRows:
         if self._busy_keys is None:
             return join_on(self._rows, other, self._keys, how, nulls_match)
         lanes = F.coalesce("_lanes", F.lit(1))
-        own_lane = F.when(lanes > 1, F.pmod(F.hash(*self._rows.columns), lanes)).otherwise(0)
+        # Unlike a random number, this is the same when a lost task runs again. The partition
+        # number is in it so that identical copies of a row are spread too.
+        salt = F.hash(F.spark_partition_id(), *self._rows.columns)
+        own_lane = F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         dealt = self._with_lanes(self._rows).withColumn("_lane", own_lane).drop("_lanes")
         copied = self._with_lanes(other).withColumn("_lane", every_lane).drop("_lanes")
@@ -110,12 +102,17 @@ class SaltedRows:
 
 
 def _find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill more than one slice, if any: about ``max_slices`` of them at most."""
-    with slice_sample(rows.select(*keys)) as sample:
-        if sample is None:
-            return None
-        lanes = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_lanes")
-        busy = materialize(sample.groupBy(*keys).agg(lanes).where("_lanes > 1"), "busy_keys")
+    """The keys that fill more than one slice, if any, with the number of ``_lanes`` for each.
+
+    The table is broadcast, so it lists the ``max_slices`` busiest at most. A key that is not among
+    those has no more than a slice's fair share of the rows and is joined without salt.
+    """
+    sample, most = slice_sample(rows.select(*keys)), max_slices(rows.sparkSession)
+    if sample is None:
+        return None
+    lanes = F.least(F.floor(F.count("*") / SAMPLES_PER_SLICE), F.lit(most)).cast("int")
+    counted = sample.groupBy(*keys).agg(lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    busy = materialize(counted.orderBy(F.desc("_lanes")).limit(most), "busy_keys")
     return None if busy.isEmpty() else busy
 
 
@@ -135,7 +132,7 @@ class Lookup:
     @classmethod
     def store(cls, rows: DataFrame, keys: Sequence[str], folder: str | None = None) -> "Lookup":
         """Write the table to a new folder, by default in the shared scratch space."""
-        folder = folder or new_folder(rows.sparkSession, "lookup")
+        folder = folder or intermediate_folder(rows.sparkSession, "lookup")
         return cls(write_and_read(rows, folder), folder, keys)
 
     @classmethod
@@ -173,6 +170,11 @@ def restrict(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return Lookup.store(batch.select(*keys).distinct(), keys).join(rows, "semi", nulls_match=True)
 
 
+def store_lookups(*tables: tuple[DataFrame, Sequence[str]]) -> list[Lookup]:
+    """Store several tables, each given with its keys, at the same time."""
+    return side_by_side(tables[0][0].sparkSession, lambda table: Lookup.store(*table), tables)
+
+
 def enrich(facts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Left-join several lookup tables, each with one row per key, to the same facts."""
     return reduce(lambda joined, lookup: lookup.join(joined, "left", facts), lookups, facts)

@@ -10,12 +10,17 @@ from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import utc_date
 from txrisk.operators.changes import upserts
 from txrisk.operators.parsing import timed
-from txrisk.operators.skew import Lookup, lookup_join
+from txrisk.operators.skew import Lookup
 from txrisk.operators.volume import HOURLY_VOLUME_SCHEMA, hourly_volume
+from txrisk.plans.silver import merge_batch
+from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize
+from txrisk.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_REPORTED_FIELDS = ("transaction_id", "amount", "currency", "timestamp")
+
 
 def _countable(payments: DataFrame) -> DataFrame:
     usable = timed(payments.where(is_finite("amount")))
@@ -49,14 +54,16 @@ def backfill_volume_report(payments: DataFrame, batch: DataFrame, folder: str) -
     A day is rewritten if it gains a row or loses a replaced one; all other files stay as they are.
     Days are recomputed from their payments, so repeating a backfill is safe. Returns those days.
     """
-    changed = materialize(upserts(payments, materialize(batch, "batch")), "changed")
+    payments = payments.select(*_REPORTED_FIELDS)
+    batch = materialize(batch.select(*_REPORTED_FIELDS), "batch")
+    changed = materialize(upserts(payments, batch), "changed")
     arriving, leaving = changed.drop("replaces"), changed.select("replaces.*")
     affected = _countable(arriving.unionByName(leaving)).select("event_date").distinct()
     days = Lookup.store(affected, ["event_date"])
 
     standing = days.join(_countable(payments), "semi")
-    replaced_ids = leaving.select("transaction_id").dropna()
-    standing = lookup_join(standing, replaced_ids, ["transaction_id"], "anti")
+    replaced_ids = materialize(leaving.select("transaction_id").dropna(), "replaced")
+    standing = standing.join(replaced_ids, "transaction_id", "anti")
     restated = materialize(_daily_folders(standing.unionByName(_countable(arriving))), "restated")
     _overwrite(restated, folder, "dynamic")
 
@@ -68,3 +75,16 @@ def backfill_volume_report(payments: DataFrame, batch: DataFrame, folder: str) -
         no_rows.write.mode("overwrite").parquet(f"{folder}/event_date={day}")
     log.info("restated %d days in %s", len(rows_per_day), folder)
     return sorted(rows_per_day)
+
+
+def restate_and_merge(table: Table, batch: DataFrame, folder: str) -> list[date]:
+    """Apply a cleansed batch to the stored report, building it if need be, and to its table.
+
+    The report goes first: after a stop between the two, the table still holds the replaced rows
+    and the run can be repeated.
+    """
+    if not Location(table.spark, folder).exists():
+        store_volume_report(table.read(), folder)
+    days = backfill_volume_report(table.read(), batch, folder)
+    merge_batch(batch, table)
+    return days

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.operators.changes import with_known_id
 from txrisk.operators.quality import breaks_gate
 from txrisk.operators.risk import REPORT_KEYS, REPORT_SCHEMA, hourly_user_risk, user_risk
-from txrisk.operators.skew import Lookup, restrict
+from txrisk.operators.skew import restrict
 from txrisk.plans.gate import GateVerdict, check_table
 from txrisk.sources.datasets import status_frame
 from txrisk.sources.scratch import materialize, write_and_read
@@ -42,15 +43,22 @@ def refresh_report(report: Table, covered: DataFrame, batch: DataFrame) -> DataF
 
     Rows that break the gate or whose id is already covered are ignored. Distinct counts and
     rounded sums cannot be added to, so the touched groups are computed afresh from their own
-    rows, which also makes a second application harmless. Merge the batch into the covered table
-    afterwards. Returns each touched group's number of ``new_transactions``.
+    rows, which also makes a second application harmless. Returns the rows that were added; they
+    belong in ``covered`` before the next batch.
     """
     sound = materialize(batch.where(~breaks_gate()), "batch")
-    known_ids = restrict(covered.select("transaction_id"), sound, ["transaction_id"])
-    new = materialize(sound.join(known_ids, "transaction_id", "anti"), "new")
-
-    additions = new.groupBy(*REPORT_KEYS).agg(F.count("*").alias("new_transactions"))
-    touched = Lookup.store(additions, REPORT_KEYS)
-    history = touched.join(covered, "semi", nulls_match=True)
-    report.merge(user_risk(history.unionByName(new)))
-    return touched.rows
+    known = with_known_id(covered.select("transaction_id"), sound)
+    new = materialize(sound.join(known, "transaction_id", "anti"), "new")
+    report.merge(user_risk(restrict(covered, new, REPORT_KEYS).unionByName(new)))
+    return new
+
+
+def extend_report_and_table(report: Table, table: Table, batch: DataFrame) -> None:
+    """Add a batch's new transactions to the cleansed table and to the report that covers it.
+
+    The report goes first: after a stop between the two, the rows are still new and the run can be
+    repeated. A report that does not exist yet is built from the table.
+    """
+    if not report.exists():
+        report.replace(user_risk(table.read()))
+    table.merge(refresh_report(report, table.read(), batch))

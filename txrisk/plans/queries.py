@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from txrisk.operators import changes, cleansing, parsing, profiling, quality, risk
 from txrisk.operators.skew import join_on
 from txrisk.plans import backfill, bronze, gate, gold, publishing, runs, silver, staging
-from txrisk.schema import LIVE_TOPIC, PAYLOAD
+from txrisk.schema import LIVE_TOPIC, PAYLOAD, TRANSACTION_KEYS
 from txrisk.sources.datasets import dataset_path, load, register, status_frame
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import new_folder, unique_name
-from txrisk.sources.tables import ParquetTable, Table, transactions_table
+from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import FolderTopic
 
 EARLIER_VERSION_AS_OF = datetime(2026, 3, 8, tzinfo=UTC)
 
 
-def _new_silver_table(spark: SparkSession) -> Table:
-    return transactions_table(spark, unique_name("transactions"), new_folder(spark, "warehouse"))
+def _new_silver_table(spark: SparkSession) -> ParquetTable:
+    folder, name = new_folder(spark, "transactions"), unique_name("transactions")
+    return ParquetTable(spark, folder, TRANSACTION_KEYS, name, temporary=True)
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,16 @@ def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.field_profile(load(spark, data_dir, "gateway_events"))
 
 
+def event_gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's events that break a gate rule as they stand, before cleansing hides some."""
+    return quality.violations(load(spark, data_dir, "gateway_events"))
+
+
+def event_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's typed events cleansed directly, for loads that do not go through the broker."""
+    return cleansing.cleanse(load(spark, data_dir, "gateway_events"))
+
+
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payload as seven typed fields, damaged ones included."""
     return parsing.parse_payloads(load(spark, data_dir, "bronze_payloads"))
@@ -57,6 +68,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.schema_drift(load(spark, data_dir, "bronze_payloads"))
 
 
+def timestamp_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layouts of the raw payloads' timestamps, and how many of each give no event time."""
+    raw = load(spark, data_dir, "bronze_payloads")
+    return profiling.timestamp_formats(parsing.parse_payloads(raw, fields=["timestamp"]))
+
+
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that landed more than once, and whether their copies disagree."""
     return cleansing.duplicate_ids(parse_payloads(spark, data_dir))
@@ -130,6 +147,15 @@ def gate_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.violations(cleansing.cleanse_payloads(load(spark, data_dir, "bronze_payloads")))
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the cleansed rows that fail the gate, readmit those whose currency is only
+    misspelt, and say what became of each."""
+    table, quarantine = _new_silver_table(spark), new_folder(spark, "quarantine")
+    table.replace(cleansing.cleanse_payloads(load(spark, data_dir, "bronze_payloads")))
+    silver.quarantine_violations(table, quarantine)
+    return silver.readmit_repairable(table, quarantine)
+
+
 def gold_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk report of the stored payments."""
     table_name = register(spark, data_dir, "payments")
@@ -153,7 +179,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ParquetTable(spark, new_folder(spark, "report"), risk.REPORT_KEYS)
     report.replace(risk.user_risk(payments))
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
-    additions = gold.refresh_report(report, payments, batch)
+    added = gold.refresh_report(report, payments, batch)
+    additions = added.groupBy(*risk.REPORT_KEYS).agg(F.count("*").alias("new_transactions"))
     refreshed = join_on(report.read(), additions, risk.REPORT_KEYS, "left")
     return refreshed.fillna({"new_transactions": 0})
 

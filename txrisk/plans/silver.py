@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators import cleansing
-from txrisk.operators.changes import upserts
+from txrisk.operators.changes import upserts, with_known_id
 from txrisk.operators.parsing import parse_payloads
-from txrisk.operators.quality import breaks_gate
+from txrisk.operators.quality import breaks_gate, with_repair
 from txrisk.schema import TRANSACTION_FIELDS
+from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize, write_and_read
 from txrisk.sources.tables import Table, require_same_schema
 
@@ -57,13 +58,33 @@ def refresh_with_quarantine(raw: DataFrame, table: Table, quarantine_folder: str
 def quarantine_violations(table: Table, quarantine_folder: str) -> None:
     """Move the rows that break the gate out of the table.
 
-    They are added to the quarantine first, so a stop between the two writes loses none.
+    They are added to the quarantine first, so a stop between the two writes loses none. A row
+    that is already there, because every refresh brings it back, is not added again.
     """
     rows = table.read()
-    rows.where(breaks_gate()).write.mode("append").parquet(quarantine_folder)
+    offenders = rows.where(breaks_gate())
+    if Location(table.spark, quarantine_folder).exists():
+        earlier = table.spark.read.schema(rows.schema).parquet(quarantine_folder)
+        offenders = offenders.subtract(earlier)
+    offenders.write.mode("append").parquet(quarantine_folder)
     table.replace(rows.where(~breaks_gate()))
 
 
+def readmit_repairable(table: Table, quarantine_folder: str) -> DataFrame:
+    """Put the quarantined rows that can be repaired back, and return each row with its outcome.
+
+    The quarantine is left as it is, as the record of what was sent. An id that has come back into
+    the table since, as a sender's correction, keeps that row.
+    """
+    stored = table.read()
+    judged = with_repair(table.spark.read.schema(stored.schema).parquet(quarantine_folder))
+    repaired = judged.where(F.col("outcome") == "readmitted")
+    repaired = repaired.withColumn("currency", F.col("repaired_currency")).select(*stored.columns)
+    known = with_known_id(stored.select("transaction_id"), repaired)
+    table.merge(cleansing.lowest_copies(repaired).join(known, "transaction_id", "anti"))
+    return judged
+
+
 def identified_batch(raw: DataFrame) -> DataFrame:
     """Newly landed payloads, cleansed, without the id-less row that no merge could match."""
     return cleansing.cleanse(parse_payloads(raw).where(F.col("transaction_id").isNotNull()))
@@ -72,11 +93,13 @@ def identified_batch(raw: DataFrame) -> DataFrame:
 def merge_batch(batch: DataFrame, table: Table) -> DataFrame:
     """Upsert cleansed rows by id; returns the ids that changed, with their ``merge_action``.
 
-    Only rows that differ from the stored ones are written, so a rerun changes nothing.
+    Only rows that differ from the stored ones are written, so a rerun changes nothing. A batch
+    with other columns or types than the table is refused.
     """
     stored = table.read()
     require_same_schema(batch, stored.dtypes)
-    changed = materialize(upserts(stored, materialize(batch, "batch")), "changed")
+    identified = materialize(batch.dropna(subset="transaction_id"), "batch")
+    changed = materialize(upserts(stored, identified), "changed")
     if not changed.isEmpty():
         table.merge(changed.select(*TRANSACTION_FIELDS))
     action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")

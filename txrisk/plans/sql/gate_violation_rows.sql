@@ -1,7 +1,2 @@
 WITH silver AS {{cleansed bronze_payloads}}
-SELECT 'known_currency' AS rule_name, * FROM silver
-WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'NPR', 'JPY')
-UNION ALL
-SELECT 'id_present', * FROM silver WHERE transaction_id IS NULL
-UNION ALL
-SELECT 'positive_amount', * FROM silver WHERE amount <= 0
+SELECT * FROM {{violations silver}}

@@ -11,7 +11,7 @@ from txrisk.operators.parsing import parse_records
 from txrisk.operators.quality import gate_counts, total_violations
 from txrisk.operators.skew import Lookup, lookup_join
 from txrisk.sources.scratch import materialize
-from txrisk.sources.tables import ParquetTable
+from txrisk.sources.tables import Table
 
 BATCH_KEYS = ("topic", "hour_start")
 PUBLISHED_KEYS = (*BATCH_KEYS, "transaction_id")
@@ -19,8 +19,8 @@ PUBLISHED_KEYS = (*BATCH_KEYS, "transaction_id")
 
 def publish_hourly_batches(
     records: DataFrame,
-    published: ParquetTable,
-    held_back: ParquetTable,
+    published: Table,
+    held_back: Table,
     complete_until: datetime | None = None,
 ) -> DataFrame:
     """Cleanse and gate each topic's hours on their own; publish a batch whole or not at all.
@@ -43,12 +43,18 @@ def publish_hourly_batches(
     verdicts = Lookup.store(audit, BATCH_KEYS)
     judged = verdicts.join(staged, "inner")
 
+    # Only published files from the first staged hour on need to be read, not the whole history.
+    first_hour = verdicts.rows.agg(F.min(F.unix_micros("hour_start"))).first()[0]
+    is_recent = F.col("hour_start") >= F.timestamp_micros(F.lit(first_hour).cast("bigint"))
+
     passing = judged.where(F.col("violations") == 0).select(*staged.columns)
     if published.exists():
-        already_out = published.read().select(*BATCH_KEYS).distinct()
+        already_out = published.read().where(is_recent).select(*BATCH_KEYS).distinct()
         passing = lookup_join(passing, already_out, BATCH_KEYS, "anti")
-    held_back.merge(judged.where(F.col("violations") > 0).select(*staged.columns))
-    published.merge(passing)
+    failing = judged.where(F.col("violations") > 0).select(*staged.columns)
+    for table, rows in ((held_back, failing), (published, passing)):
+        table.create_if_missing(staged.schema)
+        table.merge(rows)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*BATCH_KEYS).agg(F.count("*").alias(name))
@@ -56,6 +62,6 @@ def publish_hourly_batches(
     return (
         counted(records, "records")
         .join(verdicts.rows, list(BATCH_KEYS), "left")
-        .join(counted(published.read(), "published_rows"), list(BATCH_KEYS), "left")
+        .join(counted(published.read().where(is_recent), "published_rows"), list(BATCH_KEYS), "left")
         .fillna(0)
     )

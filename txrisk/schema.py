@@ -35,6 +35,7 @@ TRANSACTION_SCHEMA = _schema(
     ip_address=StringType(),
 )
 TRANSACTION_FIELDS = tuple(TRANSACTION_SCHEMA.fieldNames())
+TRANSACTION_KEYS = ("transaction_id",)
 
 RAW_SCHEMA = _schema(json_payload=StringType())
 

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.parsing import parse_payloads
+
 _BITS_SET_PER_ID = 6
 
 
@@ -43,3 +45,9 @@ def screen_ids(ids: DataFrame, summary: DataFrame) -> DataFrame:
     probes = ids.withColumns({"word": _word_number(any_word.word_count), "mask": _bit_mask()})
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return probes.join(summary, "word", "left").select(*ids.columns, all_set.alias("maybe_stored"))
+
+
+def screen_payloads(raw: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each id in raw payloads, with its number of ``copies`` and ``maybe_stored``."""
+    landed = parse_payloads(raw, fields=["transaction_id"]).dropna()
+    return screen_ids(landed.groupBy("transaction_id").agg(F.count("*").alias("copies")), summary)

@@ -1,9 +1,7 @@
 """The summary-based reports, each run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txrisk.operators.parsing import parse_payloads
 from txrisk.sketches import distinct, frequencies, membership
 from txrisk.sketches.lookalikes import LookalikeSearch
 from txrisk.sources.datasets import load
@@ -34,9 +32,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_replay_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly landed id, and whether a stored summary of the payments' ids may hold it."""
     summary = materialize(membership.summarize_ids(load(spark, data_dir, "payments")), "id_summary")
-    landed = parse_payloads(load(spark, data_dir, "bronze_payloads"), fields=["transaction_id"])
-    ids = landed.dropna().groupBy("transaction_id").agg(F.count("*").alias("copies"))
-    return membership.screen_ids(ids, summary)
+    return membership.screen_payloads(load(spark, data_dir, "bronze_payloads"), summary)
 
 
 def approx_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:

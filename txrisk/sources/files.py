@@ -1,7 +1,4 @@
-"""The few file operations that the jobs need, on any file system that Spark can reach.
-
-Nothing here deletes: clearing old data is left to the storage's retention rules.
-"""
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
 
@@ -13,43 +10,37 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+        return self.file_system.makeQualified(self.path).toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self.file_system.exists(self.path)
 
     def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
+        return self.file_system.isFile(self.path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def names(self) -> list[str]:
-        """Names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return self.file_system.getContentSummary(self.path).getLength()
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        self.file_system.mkdirs(self.path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, never over something that exists."""
         if target.exists():
             raise FileExistsError(str(target))
-        if not self._fs.rename(self._path, target._path):
+        if not self.file_system.rename(self.path, target.path):
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self.file_system.open(self.path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -58,7 +49,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a small file so that readers see all of it or nothing."""
         draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
+        stream = self.file_system.create(draft.path, False)
         try:
             stream.write(text.encode())
         finally:

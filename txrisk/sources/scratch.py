@@ -1,13 +1,23 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Every executor can read that folder, so work that is stored there survives the loss of any of them.
+Streams and iterations remove their intermediate results as they go. All others may back a
+DataFrame that the caller still holds; they stay below ``txrisk/<application id>``.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.sources.files import Location
+
+# The intermediate results of the innermost block that is to clear up after itself.
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -31,6 +41,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/txrisk/{spark.sparkContext.applicationId}/{unique_name(label)}"
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path for a result that the enclosing batch or iteration, if any, will remove."""
+    folder, made = new_folder(spark, label), _made_in_block.get()
+    if made is not None:
+        made.append(Location(spark, folder))
+    return folder
+
+
 def write_and_read(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
     """Write rows as Parquet and return them as stored."""
     rows.write.mode(mode).parquet(folder)
@@ -43,4 +61,45 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     A Parquet table rather than ``checkpoint()``: later steps read only the columns they need,
     and the optimizer plans their joins with the real size instead of an estimate.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, label))
+    return write_and_read(rows, intermediate_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def clearing_intermediates() -> Iterator[None]:
+    """Remove what the block materializes when it ends. None of it may be read afterwards."""
+    with _noting_intermediates() as made:
+        yield
+    _remove(made)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], label: str
+) -> Iterator[DataFrame]:
+    """``start``, ``step(start)`` and so on without end, each one stored.
+
+    Only the latest can be read: the one before is removed as soon as it has been superseded.
+    """
+    with _noting_intermediates() as made:
+        state = materialize(start, label)
+    while True:
+        yield state
+        superseded = made
+        with _noting_intermediates() as made:
+            state = materialize(step(state), label)
+        _remove(superseded)
+
+
+@contextmanager
+def _noting_intermediates() -> Iterator[list[Location]]:
+    made: list[Location] = []
+    token = _made_in_block.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_block.reset(token)
+
+
+def _remove(made: list[Location]) -> None:
+    """The library's only deletion, of folders that ``intermediate_folder`` named in this run."""
+    for folder in made:
+        folder.file_system.delete(folder.path, True)

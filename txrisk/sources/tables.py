@@ -1,7 +1,7 @@
 """Tables that are replaced or merged into all at once.
 
 ``CatalogTable`` leaves that to a table format such as Iceberg or Delta. ``ParquetTable`` gets the
-same guarantee from plain Spark, where an overwrite first removes the old files.
+same guarantee from plain Spark, whose own overwrite first removes the old files.
 """
 
 import json
@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import unique_name
@@ -44,14 +45,54 @@ def _flag_deletions(rows: DataFrame, deleted: Column | None) -> DataFrame:
     return rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted)
 
 
+class CatalogTable:
+    """A table of a catalog with atomic replace and ``MERGE INTO``, such as Iceberg or Delta."""
+
+    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str], provider: str):
+        self.spark = spark
+        self.name = name
+        self.keys = list(keys)
+        self.provider = provider
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table now, or as of an earlier version (for Iceberg, a snapshot id)."""
+        if version is None:
+            return self.spark.table(self.name)
+        return self.spark.read.option("versionAsOf", version).table(self.name)
+
+    def create_if_missing(self, schema: StructType) -> None:
+        """Start the table empty."""
+        if not self.exists():
+            self.spark.catalog.createTable(self.name, source=self.provider, schema=schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table, or replace all of its rows."""
+        rows.writeTo(self.name).using(self.provider).createOrReplace()
+
+    def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key."""
+        require_same_schema(rows, self.read().dtypes)
+        fields = {name: F.col(f"changes.{_quoted(name)}") for name in rows.columns}
+        stored = _qualified(self.name)
+        same_key = " AND ".join(
+            f"{stored}.{key} <=> changes.{key}" for key in map(_quoted, self.keys)
+        )
+        merge = _flag_deletions(rows, deleted).alias("changes").mergeInto(stored, F.expr(same_key))
+        merge = merge.whenMatched(F.col("_deleted")).delete().whenMatched().update(fields)
+        merge.whenNotMatched(~F.col("_deleted")).insert(fields).merge()
+
+
 @dataclass(frozen=True)
 class _Version:
     """What a version is made of: a full snapshot and the change sets that came after it."""
 
     types: list[tuple[str, str]]
-    snapshot: str | None
-    changes: list[str]
-    batch_id: int | None
+    snapshot: str | None = None
+    changes: Sequence[str] = ()
+    batch_id: int | None = None
 
 
 class ParquetTable:
@@ -59,20 +100,30 @@ class ParquetTable:
 
     A write that stops midway is never seen, and earlier versions stay readable. A merge writes
     only the changed rows, which readers lay over the last snapshot by ``keys``. With a ``name``,
-    a catalog view follows the current version. A table has one writer at a time.
+    a view follows the current version; it is in the catalog unless it is ``temporary``. A table
+    has one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], name: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        name: str | None = None,
+        temporary: bool = False,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.name = name
+        self._temporary = temporary
         self._folder = Location(spark, folder)
         self._latest_seen = 0
 
     def latest_version(self) -> int:
-        """Versions are numbered from 1; a table that was never written is at 0."""
+        """Versions are numbered from 1; a table that was never written is at 0.
+
+        A stream leaves one version per batch, so the last is found by probing, not by listing.
+        """
         step = 1
         while step:
             if self._version_file(self._latest_seen + step).exists():
@@ -87,32 +138,29 @@ class ParquetTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """True if a stream's batch is already part of the table, as it is when replayed."""
-        applied = self._version().batch_id if self.exists() else None
-        return applied is not None and applied >= batch_id
+        return self.exists() and self._version().batch_id == batch_id
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of an earlier version. Later writes don't change the result."""
         return self.spark.sql(self._select(self._version(version)))
 
-    def create_if_missing(self, like: DataFrame) -> None:
-        """Start the table empty, with the columns of a frame or stream."""
+    def create_if_missing(self, schema: StructType) -> None:
+        """Start the table empty."""
         if not self.exists():
-            self._commit(_Version(like.dtypes, None, [], None))
+            self._commit(_Version([(f.name, f.dataType.simpleString()) for f in schema]))
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of its rows."""
-        self._commit(_Version(rows.dtypes, self._write(rows), [], None))
+        self._commit(_Version(rows.dtypes, self._write(rows)))
 
     def merge(
         self, rows: DataFrame, deleted: Column | None = None, batch_id: int | None = None
     ) -> None:
         """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key.
 
-        Passing a stream's ``batch_id`` makes a replay of that batch a no-op.
+        A stream's ``batch_id`` is committed together with the rows; see ``has_batch``.
         """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        current = self._version() if self.exists() else _Version(rows.dtypes, None, [], None)
+        current = self._version() if self.exists() else _Version(rows.dtypes)
         require_same_schema(rows, current.types)
         if current.snapshot is None:
             snapshot, changes = self._write(rows if deleted is None else rows.where(~deleted)), []
@@ -127,15 +175,16 @@ class ParquetTable:
         namespace = self.name.rpartition(".")[0]
         if namespace:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)}")
+        view = "TEMPORARY VIEW" if self._temporary else "VIEW"
         select = self._select(self._version())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(self.name)} AS {select}")
+        self.spark.sql(f"CREATE OR REPLACE {view} {_qualified(self.name)} AS {select}")
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """Data folders that only versions before the last ``keep_versions`` use."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         versions = [self._version(number) for number in range(1, self.latest_version() + 1)]
-        parts = [{version.snapshot, *version.changes} for version in versions]
+        parts = [{version.snapshot, *version.changes} - {None} for version in versions]
         expired = set().union(*parts[:-keep_versions]).difference(*parts[-keep_versions:])
         return sorted(str(self._folder / part) for part in expired)
 
@@ -158,7 +207,7 @@ class ParquetTable:
         if self.name:
             self.register()
 
-    def _compacted(self, version: _Version) -> tuple[str, list[str]]:
+    def _compacted(self, version: _Version) -> tuple[str, Sequence[str]]:
         """Keep reads cheap, rewriting the snapshot only once the changes are half its size."""
         if len(version.changes) < MAX_CHANGE_SETS:
             return version.snapshot, version.changes
@@ -187,6 +236,7 @@ class ParquetTable:
             ) WHERE _age = 1"""
 
     def _select(self, version: _Version) -> str:
+        """SQL for a version's rows. It is text because it also defines the table's view."""
         if version.snapshot is None:
             nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.types)
             return f"SELECT {', '.join(nulls)} WHERE false"
@@ -194,58 +244,31 @@ class ParquetTable:
         snapshot = f"SELECT {columns} FROM {self._files(version.snapshot)} AS stored"
         if not version.changes:
             return snapshot
+        keys = ", ".join(map(_quoted, self.keys))
+        changed_keys = " UNION ALL ".join(
+            f"SELECT {keys} FROM {self._files(part)}" for part in version.changes
+        )
         return f"""
-            WITH changes AS ({self._last_changes(version)})
-            {snapshot} ANTI JOIN changes ON {_same_key(self.keys)}
+            {snapshot} ANTI JOIN ({changed_keys}) AS changes ON {_same_key(self.keys)}
             UNION ALL
-            SELECT {columns} FROM changes WHERE NOT _deleted"""
-
-
-class CatalogTable:
-    """A table of a catalog with atomic replace and ``MERGE INTO``, such as Iceberg or Delta."""
-
-    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str], provider: str):
-        self.spark = spark
-        self.name = name
-        self.keys = list(keys)
-        self.provider = provider
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            return self.spark.table(self.name)
-        return self.spark.read.option("versionAsOf", version).table(self.name)
-
-    def replace(self, rows: DataFrame) -> None:
-        rows.writeTo(self.name).using(self.provider).createOrReplace()
-
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert rows, at most one per key."""
-        require_same_schema(rows, self.read().dtypes)
-        rows.sparkSession.sql(self.merge_statement("{rows}"), rows=rows)
-
-    def merge_statement(self, source: str) -> str:
-        return f"""
-            MERGE INTO {_qualified(self.name)} AS stored
-            USING {source} AS changes ON {_same_key(self.keys)}
-            WHEN MATCHED THEN UPDATE SET *
-            WHEN NOT MATCHED THEN INSERT *"""
+            SELECT {columns} FROM ({self._last_changes(version)}) WHERE NOT _deleted"""
 
 
 Table = ParquetTable | CatalogTable
 
 
-def transactions_table(
-    spark: SparkSession, name: str, warehouse: str | None = None, provider: str = "parquet"
+def open_table(
+    spark: SparkSession,
+    name: str,
+    keys: Sequence[str],
+    warehouse: str | None = None,
+    provider: str = "parquet",
 ) -> Table:
-    """The cleansed table of this name, whether or not it exists yet.
+    """The table of this name, whether or not it exists yet.
 
     A Parquet table lives below ``warehouse``. Its name is registered anew here, so it also
     resolves in sessions that have no metastore.
     """
-    keys = ["transaction_id"]
     if provider != "parquet":
         return CatalogTable(spark, name, keys, provider)
     root = warehouse or spark.conf.get("spark.sql.warehouse.dir")

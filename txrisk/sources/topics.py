@@ -1,7 +1,8 @@
 """Topics: a Kafka-compatible broker, or a folder of Parquet files that stands in for one.
 
 Both give streams with the columns of ``BROKER_RECORD_SCHEMA`` and take messages with a binary
-``key`` and ``value``, so the jobs do not know which of the two they are using.
+``key`` and ``value``, so the jobs do not know which of the two they are using. For reading, a
+``name`` may list several topics, separated by commas.
 """
 
 from collections.abc import Mapping
@@ -86,11 +87,11 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         records = stream_parquet(spark, self.path, BROKER_RECORD_SCHEMA, self.files_per_batch)
-        return records.where(F.col("topic") == self.name)
+        return records.where(F.col("topic").isin(self.name.split(",")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         records = spark.read.schema(BROKER_RECORD_SCHEMA).parquet(self.path)
-        return records.where(F.col("topic") == self.name)
+        return records.where(F.col("topic").isin(self.name.split(",")))
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages, those of one key to one partition.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import MINUTE, SECOND, floor_to
 from txrisk.operators.parsing import timed
-from txrisk.sources.tables import ParquetTable
+from txrisk.sources.tables import Table
 from txrisk.streaming.distinct import with_first_sightings
 from txrisk.streaming.retention import Retention
 from txrisk.streaming.runner import StreamRun
@@ -27,7 +27,7 @@ _PURCHASE = ("user_id", "merchant_id", "currency", "amount")
 
 def alert_on_velocity(
     payments: DataFrame,
-    alerts: ParquetTable,
+    alerts: Table,
     run: StreamRun,
     min_payments: int = 5,
     length: int = 10 * MINUTE,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txrisk.operators.skew import Lookup, enrich
+from txrisk.session import side_by_side
 from txrisk.sources.scratch import materialize
 
 
@@ -13,4 +14,5 @@ def enrich_batch(batch: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     if all(lookup.is_small for lookup in lookups):
         return enrich(batch, lookups)
     stored = materialize(batch, "batch")
-    return enrich(stored, [lookup.narrowed_to(stored) for lookup in lookups])
+    narrowed = side_by_side(batch.sparkSession, lambda lookup: lookup.narrowed_to(stored), lookups)
+    return enrich(stored, narrowed)

@@ -17,7 +17,7 @@ from txrisk.operators.parsing import has_no_fields, parse_records, timed
 from txrisk.operators.quality import gate_counts
 from txrisk.operators.risk import REPORT_COLUMNS, REPORT_KEYS
 from txrisk.operators.volume import hourly_volume
-from txrisk.sources.tables import ParquetTable
+from txrisk.sources.tables import Table
 from txrisk.streaming.distinct import first_arrivals, with_first_sightings
 from txrisk.streaming.retention import Retention
 from txrisk.streaming.runner import StreamRun
@@ -35,7 +35,7 @@ def pass_new_ids(records: DataFrame, folder: str, run: StreamRun) -> StreamingQu
     return run.append(first_arrivals(identified, ["transaction_id"]), folder)
 
 
-def keep_cleansed_table(records: DataFrame, table: ParquetTable, run: StreamRun) -> StreamingQuery:
+def keep_cleansed_table(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep a table equal to a full refresh of everything seen so far.
 
     The state holds each id's lowest copy, valid or not: a lower copy that comes later replaces or
@@ -44,7 +44,7 @@ def keep_cleansed_table(records: DataFrame, table: ParquetTable, run: StreamRun)
     return run.upsert(aggregate_lowest_copies(parse_records(records)), table, deleted=~is_valid())
 
 
-def keep_risk_report(payments: DataFrame, report: ParquetTable, run: StreamRun) -> StreamingQuery:
+def keep_risk_report(payments: DataFrame, report: Table, run: StreamRun) -> StreamingQuery:
     """Keep the all-time risk report current. The state holds unrounded totals."""
     marked = with_first_sightings(payments, REPORT_KEYS, "merchant_id")
     totals = marked.groupBy(*REPORT_KEYS).agg(
@@ -57,7 +57,7 @@ def keep_risk_report(payments: DataFrame, report: ParquetTable, run: StreamRun)
 
 def keep_hourly_volume(
     records: DataFrame,
-    report: ParquetTable,
+    report: Table,
     untimely_folder: str,
     run: StreamRun,
     horizon: str | None = None,
@@ -86,7 +86,7 @@ def keep_hourly_volume(
 
 
 def keep_quality_windows(
-    records: DataFrame, windows: ParquetTable, run: StreamRun, length: str = "5 minutes"
+    records: DataFrame, windows: Table, run: StreamRun, length: str = "5 minutes"
 ) -> StreamingQuery:
     """Count the gate's violations among raw records, per topic and window of broker time."""
     counts = gate_counts(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.operators.parsing import parse_records, timed
 from txrisk.operators.running import MAX, before, running
 from txrisk.operators.skew import restrict
-from txrisk.sources.datasets import no_rows
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.batch_folders import write_batch
@@ -50,7 +50,7 @@ def report_out_of_order(
         write_batch(behind.drop("key"), folder, batch_id)
         progress.merge(furthest(events), batch_id=batch_id)
 
-    progress.create_if_missing(no_rows(records.sparkSession, _PROGRESS_SCHEMA))
+    progress.create_if_missing(StructType.fromDDL(_PROGRESS_SCHEMA))
     keyed = records.where(F.col("key").isNotNull())
     position = [*PROGRESS_KEYS, "record_offset"]
     parsed = timed(parse_records(keyed, [*position, "record_ts"], ["transaction_id", "timestamp"]))

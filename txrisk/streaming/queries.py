@@ -14,37 +14,37 @@ from txrisk.models.fraud import FraudModel
 from txrisk.operators.risk import REPORT_KEYS
 from txrisk.operators.volume import HOURLY_VOLUME_KEYS
 from txrisk.plans.bronze import read_raw
-from txrisk.schema import LIVE_TOPIC, TRANSACTION_SCHEMA
+from txrisk.schema import LIVE_TOPIC, TRANSACTION_KEYS, TRANSACTION_SCHEMA
 from txrisk.sources.datasets import dataset_path, load
 from txrisk.sources.scratch import new_folder
 from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import FolderTopic
 from txrisk.streaming import alerts, landing, live_tables, ordering, scoring, screening, sessions
 from txrisk.streaming.batch_folders import read_batches
-from txrisk.streaming.replay import replay
+from txrisk.streaming.replay import replay, replay_run
 from txrisk.streaming.runner import StreamRun, await_all
 
 FIRST_RUN_STOPS_AT = datetime(2026, 3, 8, tzinfo=UTC)
 
 
-def _new_run(spark: SparkSession) -> StreamRun:
-    """Every state partition is a database of its own, so a replay opens one per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=cores)
-
-
 def _new_table(spark: SparkSession, keys: Sequence[str]) -> ParquetTable:
     return ParquetTable(spark, new_folder(spark, "table"), keys)
 
 
-def _live_records(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(spark, data_dir, "broker_records", batches).where(F.col("topic") == LIVE_TOPIC)
+def _payments(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, StreamRun]:
+    return replay(spark, data_dir, "payments", batches), replay_run(spark, data_dir, "payments")
+
+
+def _live_records(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, StreamRun]:
+    records = replay(spark, data_dir, "broker_records", batches).where(F.col("topic") == LIVE_TOPIC)
+    return records, replay_run(spark, data_dir, "broker_records")
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The raw folder after the whole live topic has landed."""
+    records, run = _live_records(spark, data_dir, batches)
     raw = new_folder(spark, "raw")
-    await_all(landing.land(_live_records(spark, data_dir, batches), raw, _new_run(spark)))
+    await_all(landing.land(records, raw, run))
     return read_raw(spark, raw)
 
 
@@ -56,8 +56,9 @@ def bronze_restart_recovery(
     Three runs share one checkpoint. The first gets the records before ``stop_at``, the second
     all the others, and the third nothing new.
     """
-    records, topic = load(spark, data_dir, "broker_records"), FolderTopic(new_folder(spark, "topic"))
-    raw, run = new_folder(spark, "raw"), _new_run(spark)
+    records = load(spark, data_dir, "broker_records")
+    topic, raw = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "raw")
+    run = StreamRun(new_folder(spark, "checkpoint"))
     is_early = F.col("record_ts") < stop_at
     for run_number, arrives in enumerate([is_early, ~is_early, None], start=1):
         if arrives is not None:
@@ -69,69 +70,74 @@ def bronze_restart_recovery(
 
 def stream_id_dedup(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Each transaction id on the live topic, once."""
-    records, output = _live_records(spark, data_dir, batches), new_folder(spark, "ids")
-    await_all(live_tables.pass_new_ids(records, output, _new_run(spark)))
+    records, run = _live_records(spark, data_dir, batches)
+    output = new_folder(spark, "ids")
+    await_all(live_tables.pass_new_ids(records, output, run))
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(output)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The cleansed table, built up batch by batch from the live topic."""
-    records, table = _live_records(spark, data_dir, batches), _new_table(spark, ["transaction_id"])
-    await_all(live_tables.keep_cleansed_table(records, table, _new_run(spark)))
+    records, run = _live_records(spark, data_dir, batches)
+    table = _new_table(spark, TRANSACTION_KEYS)
+    await_all(live_tables.keep_cleansed_table(records, table, run))
     return table.read()
 
 
 def stream_user_risk(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The risk report, built up batch by batch from the payments."""
-    payments, report = replay(spark, data_dir, "payments", batches), _new_table(spark, REPORT_KEYS)
-    await_all(live_tables.keep_risk_report(payments, report, _new_run(spark)))
+    payments, run = _payments(spark, data_dir, batches)
+    report = _new_table(spark, REPORT_KEYS)
+    await_all(live_tables.keep_risk_report(payments, report, run))
     return report.read()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The hourly volume of the live topic's on-time payments."""
-    records, report = _live_records(spark, data_dir, batches), _new_table(spark, HOURLY_VOLUME_KEYS)
-    untimely = new_folder(spark, "untimely")
-    await_all(*live_tables.keep_hourly_volume(records, report, untimely, _new_run(spark)))
+    records, run = _live_records(spark, data_dir, batches)
+    report = _new_table(spark, HOURLY_VOLUME_KEYS)
+    await_all(*live_tables.keep_hourly_volume(records, report, new_folder(spark, "untimely"), run))
     return report.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The gate's counts for every topic and five minutes of raw records."""
     records = replay(spark, data_dir, "broker_records", batches)
+    run = replay_run(spark, data_dir, "broker_records")
     windows = _new_table(spark, live_tables.QUALITY_WINDOW_KEYS)
-    await_all(live_tables.keep_quality_windows(records, windows, _new_run(spark)))
+    await_all(live_tables.keep_quality_windows(records, windows, run))
     return windows.read()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Users who paid five or more times within ten minutes."""
-    payments = replay(spark, data_dir, "payments", batches)
+    payments, run = _payments(spark, data_dir, batches)
     table = _new_table(spark, alerts.VELOCITY_ALERT_KEYS)
-    await_all(alerts.alert_on_velocity(payments, table, _new_run(spark)))
+    await_all(alerts.alert_on_velocity(payments, table, run))
     return table.read()
 
 
 def stream_double_charges(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Pairs of payments for the same purchase within a minute."""
-    payments, output = replay(spark, data_dir, "payments", batches), new_folder(spark, "alerts")
-    await_all(alerts.alert_on_double_charges(payments, output, _new_run(spark)))
+    payments, run = _payments(spark, data_dir, batches)
+    output = new_folder(spark, "alerts")
+    await_all(alerts.alert_on_double_charges(payments, output, run))
     return spark.read.schema(alerts.DOUBLE_CHARGE_SCHEMA).parquet(output)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Each user's spending sessions, which end after half an hour of silence."""
-    payments = replay(spark, data_dir, "payments", batches)
+    payments, run = _payments(spark, data_dir, batches)
     table = _new_table(spark, sessions.SESSION_KEYS)
-    await_all(sessions.keep_sessions(payments, table, _new_run(spark)))
+    await_all(sessions.keep_sessions(payments, table, run))
     return table.read()
 
 
 def stream_history_screening(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Live records that do not fit their user's stored payments."""
-    records, output = _live_records(spark, data_dir, batches), new_folder(spark, "alerts")
-    history = load(spark, data_dir, "payments")
-    await_all(screening.screen_against_history(records, history, output, _new_run(spark)))
+    records, run = _live_records(spark, data_dir, batches)
+    history, output = load(spark, data_dir, "payments"), new_folder(spark, "alerts")
+    await_all(screening.screen_against_history(records, history, output, run))
     return read_batches(spark, output, screening.SCREENING_ALERT_SCHEMA)
 
 
@@ -141,8 +147,9 @@ def stream_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     An export's files need not follow the offsets, so all that are present form one batch.
     """
     records = FolderTopic(dataset_path(data_dir, "broker_records")).stream(spark)
+    run = replay_run(spark, data_dir, "broker_records")
     progress, output = _new_table(spark, ordering.PROGRESS_KEYS), new_folder(spark, "behind")
-    await_all(ordering.report_out_of_order(records, progress, output, _new_run(spark)))
+    await_all(ordering.report_out_of_order(records, progress, output, run))
     return read_batches(spark, output, ordering.OUT_OF_ORDER_SCHEMA)
 
 
@@ -151,6 +158,6 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, batches: int = 1) -
     model, output = new_folder(spark, "model"), new_folder(spark, "scores")
     payments, reviews = load(spark, data_dir, "payments"), load(spark, data_dir, "fraud_reviews")
     FraudModel.train(payments, reviews, model)
-    records = _live_records(spark, data_dir, batches)
-    await_all(scoring.score_records(records, model, output, _new_run(spark)))
+    records, run = _live_records(spark, data_dir, batches)
+    await_all(scoring.score_records(records, model, output, run))
     return read_batches(spark, output, scoring.SCORE_SCHEMA)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.sources.datasets import dataset_path, load
+from txrisk.sources.files import Location
 from txrisk.sources.scratch import new_folder, write_and_read
 from txrisk.sources.topics import stream_parquet
+from txrisk.streaming.runner import StreamRun
 
 _MAX_FILES_PER_CORE = 4
+_BYTES_PER_STATE_PARTITION = 1024**3
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
@@ -21,3 +24,13 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
         rows = write_and_read(rows.repartition(min_batches * cores), path)
     files_per_batch = min(len(rows.inputFiles()) // min_batches, _MAX_FILES_PER_CORE * cores)
     return stream_parquet(spark, path, rows.schema, max(1, files_per_batch))
+
+
+def replay_run(spark: SparkSession, data_dir: str, name: str) -> StreamRun:
+    """A run on a fresh checkpoint, with state partitions to suit the dataset.
+
+    Each is a database of its own, so there is one per core unless the state would outgrow them.
+    """
+    for_size = Location(spark, dataset_path(data_dir, name)).size() // _BYTES_PER_STATE_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, for_size)
+    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=partitions)

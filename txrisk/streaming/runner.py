@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import session_settings
-from txrisk.sources.tables import ParquetTable
+from txrisk.sources.scratch import clearing_intermediates
+from txrisk.sources.tables import Table
 
 # State is kept on disk, since it grows with the number of keys, and only its changes are uploaded
 # to the checkpoint. Each of these applies unless the session sets it itself.
@@ -42,26 +43,25 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").outputMode("append").option("path", folder)
         return self._start(rows.sparkSession, writer)
 
-    def upsert(
-        self, rows: DataFrame, table: ParquetTable, deleted: Column | None = None
-    ) -> StreamingQuery:
-        """Merge the groups that each batch changes into a table, once per batch."""
-
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            if table.has_batch(batch_id):
-                # A replayed batch still has to be computed, or its state would not be saved.
-                changed.write.format("noop").mode("append").save()
-            else:
-                table.merge(changed, deleted, batch_id)
+    def upsert(self, rows: DataFrame, table: Table, deleted: Column | None = None) -> StreamingQuery:
+        """Merge the groups that each batch changes into a table.
 
-        table.create_if_missing(rows)
-        return self.each_batch(rows, merge, output_mode="update")
+        The rows are totals from the stream's state, not increments. A batch that is replayed
+        after a stop starts from the same state and so merges the same values again.
+        """
+        table.create_if_missing(rows.schema)
+        return self.each_batch(rows, lambda changed, _: table.merge(changed, deleted), "update")
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch to a function, which must cope with getting the last one again."""
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+        def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
+            with clearing_intermediates():
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_clear)
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

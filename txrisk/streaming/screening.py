@@ -8,7 +8,7 @@ from txrisk.functions.numbers import is_finite
 from txrisk.operators.cleansing import has_currency
 from txrisk.operators.contract import has_payable_amount
 from txrisk.operators.parsing import parse_records
-from txrisk.operators.skew import Lookup
+from txrisk.operators.skew import Lookup, store_lookups
 from txrisk.streaming.batch_folders import write_batch
 from txrisk.streaming.enrichment import enrich_batch
 from txrisk.streaming.runner import StreamRun
@@ -18,21 +18,23 @@ SCREENING_ALERT_SCHEMA = (
     "unknown_user boolean, new_address boolean, above_max boolean"
 )
 
+_POSITION = ("partition_id", "record_offset")
+
 
 def summarize_history(payments: DataFrame) -> list[Lookup]:
     """The known users, their addresses and their highest amounts, reduced once for all batches."""
     history = payments.where(F.col("user_id").isNotNull())
 
-    def known(flag: str, *keys: str) -> Lookup:
-        return Lookup.store(history.select(*keys).distinct().withColumn(flag, F.lit(True)), keys)
+    def known(flag: str, *keys: str) -> tuple[DataFrame, tuple[str, ...]]:
+        return history.select(*keys).distinct().withColumn(flag, F.lit(True)), keys
 
     finite = history.where(is_finite("amount"))
     ceilings = finite.groupBy("user_id", "currency").agg(F.max("amount").alias("max_amount"))
-    return [
+    return store_lookups(
         known("is_known_user", "user_id"),
         known("is_known_address", "user_id", "ip_address"),
-        Lookup.store(ceilings, ["user_id", "currency"]),
-    ]
+        (ceilings, ["user_id", "currency"]),
+    )
 
 
 def screen_against_history(
@@ -51,10 +53,10 @@ def screen_against_history(
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         flagged = enrich_batch(batch, history).withColumns(flags).where(F.greatest(*flags))
-        alerts = flagged.select("partition_id", "record_offset", "transaction_id", "user_id", *flags)
+        alerts = flagged.select(*_POSITION, "transaction_id", "user_id", *flags)
         write_batch(alerts, folder, batch_id)
 
     fields = ["transaction_id", "user_id", "amount", "currency", "ip_address"]
-    parsed = parse_records(records, ["partition_id", "record_offset"], fields)
+    parsed = parse_records(records, _POSITION, fields)
     usable = F.col("user_id").isNotNull() & has_currency() & has_payable_amount()
     return run.each_batch(parsed.where(usable), screen)

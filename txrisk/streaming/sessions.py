@@ -7,13 +7,13 @@ every batch. Here a batch is merged with just the stored sessions that it can re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import MINUTE
 from txrisk.operators.parsing import timed
 from txrisk.operators.sessions import spans, with_session_start
 from txrisk.operators.skew import lookup_join
-from txrisk.sources.datasets import no_rows
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.runner import StreamRun
@@ -40,7 +40,7 @@ def keep_sessions(
         changes = _session_changes(with_session_start(pieces, _SPENDER, gap))
         sessions.merge(changes, F.col("transaction_count").isNull(), batch_id)
 
-    sessions.create_if_missing(no_rows(payments.sparkSession, SESSION_SCHEMA))
+    sessions.create_if_missing(StructType.fromDDL(SESSION_SCHEMA))
     usable = timed(payments.where(F.col("user_id").isNotNull() & is_finite("amount")))
     return run.each_batch(usable.select(*_SPENDER, "event_time", "amount"), merge)
 
