@@ -4,8 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.rough_data import RoughData, write_datasets
 from txrisk.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
+from txrisk.schema import TRANSACTION_KEYS
 from txrisk.session import session_settings
+from txrisk.sources.scratch import unique_name
+from txrisk.sources.tables import open_table
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +43,24 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("rough"), RoughData(seed=7).tables())
+
+
+@pytest.fixture(params=["data_dir", "rough_dir"])
+def either_dir(request) -> str:
+    """Run a test on the gateway's data and on the rough data."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """A cleansed table that does not exist yet."""
+    name = f"db.{unique_name('transactions')}"
+    return open_table(spark, name, TRANSACTION_KEYS, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: slicing, salting and no broadcast lookups."""

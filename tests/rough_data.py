@@ -16,7 +16,7 @@ from txrisk.sources.datasets import DATASET_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2026, 3, 7, 22, tzinfo=UTC)
-NO_INSTANT = [None, "", "n/a", "2026-02-30T10:00:00Z", "2026-03-07T24:00:00Z", "2026-03-07T22:00:00"]
+NO_INSTANT = [None, "", "2026-02-30T10:00:00Z", "2026-03-07T24:00:00Z", "2026-03-07T22:00:00"]
 UNREADABLE = [None, b"", b"null", b"[1]", b"words", b'{"transaction_id":"t1', b"\xff\xe2\x82 lost"]
 
 

@@ -2,14 +2,17 @@
 
 import json
 import math
+import uuid
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from txrisk.schema import RAW_SCHEMA, TRANSACTION_SCHEMA
+from txrisk.schema import BROKER_RECORD_SCHEMA, RAW_SCHEMA, TRANSACTION_SCHEMA
 from txrisk.sources.datasets import DATASET_SCHEMAS, dataset_path
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
@@ -54,10 +57,39 @@ def frame(spark, rows: list[dict], schema=TRANSACTION_SCHEMA) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def raw_frame(spark, payloads: list) -> DataFrame:
+def raw_rows(payloads: list) -> list[dict]:
     """A raw folder's content, from payments and from texts that are taken as they are."""
-    texts = [json.dumps(item) if isinstance(item, dict) else item for item in payloads]
-    return frame(spark, [{"json_payload": text} for text in texts], RAW_SCHEMA)
+    texts = (json.dumps(item) if isinstance(item, dict) else item for item in payloads)
+    return [{"json_payload": text} for text in texts]
+
+
+def raw_frame(spark, payloads: list) -> DataFrame:
+    return frame(spark, raw_rows(payloads), RAW_SCHEMA)
+
+
+def drop_file(folder: Path, rows: list[dict], schema=TRANSACTION_SCHEMA) -> str:
+    """Add a Parquet file to a folder, as an upstream job would, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def drop_payloads(folder: Path, payloads: list) -> str:
+    return drop_file(folder, raw_rows(payloads), RAW_SCHEMA)
+
+
+def drop_records(folder: Path, records: list[dict]) -> str:
+    return drop_file(folder, records, BROKER_RECORD_SCHEMA)
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Each Parquet file with the time it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """A column's values in order, nulls first."""
+    return [row[0] for row in rows.select(column).orderBy(column).collect()]
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -2,17 +2,14 @@
 
 import pytest
 
-from tests.rough_data import RoughData, write_datasets
+from tests.rough_data import write_datasets
 from tests.support import assert_same_rows, run_sql
 from txrisk.catalog import QUERIES
 from txrisk.specs import sql_spec
 
-SPECIFIED = [name for name, query in QUERIES.items() if sql_spec(query)]
-
+pytestmark = pytest.mark.slow
 
-@pytest.fixture(scope="module")
-def rough_dir(tmp_path_factory):
-    return write_datasets(tmp_path_factory.mktemp("rough"), RoughData(seed=7).tables())
+SPECIFIED = [name for name, query in QUERIES.items() if sql_spec(query)]
 
 
 @pytest.fixture(scope="module")

@@ -93,7 +93,7 @@ def repeat_payment_core(
 ) -> DataFrame:
     """The users and merchants that each keep ``min_partners`` repeat partners among themselves.
 
-    Nodes with too few partners are shed, which can leave others short, until none is lost.
+    The two sides take turns to shed their nodes with too few partners, until neither loses any.
     """
 
     def shed(edges: DataFrame, key: str) -> DataFrame:
@@ -101,10 +101,11 @@ def repeat_payment_core(
         return SaltedRows(edges, [key]).join(weak, "anti")
 
     repeated = ties(payments).where(F.col("weight") >= min_payments).drop("weight")
-    sides, size = cycle(["user_id", "merchant_id"]), None
+    sides, sizes = cycle(["user_id", "merchant_id"]), []
     for core in iterate(repeated, lambda edges: shed(edges, next(sides)), "core"):
-        size, size_before = core.count(), size
-        if size == size_before:
+        sizes.append(core.count())
+        both_had_a_turn = len(sizes) > 2
+        if both_had_a_turn and sizes[-1] == sizes[-2]:
             break
     nodes = core.select(_both_ends()).groupBy("node_type", "node_id")
     return nodes.agg(F.count("*").alias("core_partners"))

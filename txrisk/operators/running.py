@@ -109,6 +109,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    /,
     sample_from: DataFrame | None = None,
     **aggregates: Running,
 ) -> DataFrame:
