@@ -53,14 +53,19 @@ class FraudModel:
         estimator = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
         classifier = estimator.fit(training.withColumn("features", array_to_vector("inputs")))
         classifier.save(f"{folder}/classifier")
-        log.info("fraud model weights: %s", dict(zip(inputs, classifier.coefficients.round(2))))
-        return cls(history, classifier)
+        model = cls(history, classifier)
+        log.info("fraud model weights: %s", model.weights())
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         classifier = LogisticRegressionModel.load(f"{folder}/classifier")
         return cls(History.open(spark, f"{folder}/history"), classifier)
 
+    def weights(self) -> dict[str, float]:
+        """What one unit of each feature adds to the log-odds of fraud."""
+        return dict(zip(features(), self.classifier.coefficients.toArray().tolist(), strict=True))
+
     def score(self, timed_payments: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1."""
         scored = self.score_enriched(enrich(timed_payments, self.history.lookups))
@@ -71,6 +76,6 @@ class FraudModel:
 
         The weights are applied as a column expression, which needs no vector per row.
         """
-        weighted = zip(self.classifier.coefficients.tolist(), features().values(), strict=True)
+        weighted = zip(self.weights().values(), features().values())
         margin = self.classifier.intercept + sum(weight * value for weight, value in weighted)
         return enriched.withColumn("fraud_score", 1 / (1 + F.exp(-margin)))
