@@ -85,7 +85,8 @@ def test_merging_a_batch_again_writes_nothing(spark, table, tmp_path):
     same = payment("same", amount=NAN, user_id=None)
     table.replace(frame(spark, [same, payment("changed"), payment("absent")]))
     batch = frame(spark, [same, payment("changed", user_id=None), payment("new"), payment(None)])
-    assert rows_of(silver.merge_batch(batch, table)) == [("changed", "updated"), ("new", "inserted")]
+    actions = silver.merge_batch(batch, table)
+    assert rows_of(actions) == [("changed", "updated"), ("new", "inserted")]
 
     files = files_below(tmp_path)
     assert silver.merge_batch(batch, table).isEmpty()

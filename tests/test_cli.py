@@ -54,19 +54,22 @@ def test_from_events_to_the_report_step_by_step(txrisk, stored, tmp_path, capsys
 
 
 def test_a_failed_gate_exits_with_1_until_the_offenders_are_quarantined(txrisk, stored, tmp_path):
-    drop_records(tmp_path / "topic", [record(0, payment("a")), record(1, payment("b", currency="usd"))])
+    records = [record(0, payment("a")), record(1, payment("b", currency="usd"))]
+    drop_records(tmp_path / "topic", records)
     places = "--raw {tmp}/raw --report {tmp}/report"
     assert txrisk("gate", TABLE) == 1
     assert txrisk("land-and-run --checkpoint {tmp}/checkpoint", TOPIC, TABLE, places) == 1
     assert txrisk("gate --violations {tmp}/violations", TABLE) == 1
-    assert txrisk("gated-report --report {tmp}/report --verdicts {tmp}/log --run-number 1", TABLE) == 1
+    logged = "--verdicts {tmp}/log --run-number 1"
+    assert txrisk("gated-report --report {tmp}/report", logged, TABLE) == 1
     assert values(stored("violations"), "transaction_id") == ["b"]
     assert not (tmp_path / "report").exists()
 
     assert txrisk("run --quarantine {tmp}/quarantine", TABLE, places) == 0
     assert txrisk("readmit --quarantine {tmp}/quarantine", TABLE) == 0
     assert txrisk("report --hourly --report {tmp}/hourly", TABLE) == 0
-    assert [values(stored(name), "total_transactions") for name in ("report", "hourly")] == [[1], [2]]
+    assert values(stored("report"), "total_transactions") == [1]
+    assert values(stored("hourly"), "total_transactions") == [2]
 
 
 def test_cleansing_can_account_for_what_it_drops(txrisk, stored, tmp_path, capsys):

@@ -51,7 +51,8 @@ def test_an_address_links_25_users_but_not_26(spark):
         for size in (25, 26)
         for n in range(size)
     ]
-    assert {row[1:] for row in rows_of(accounts.account_rings(frame(spark, rows)))} == {("25-0", 25)}
+    rings = accounts.account_rings(frame(spark, rows))
+    assert rows_of(rings.drop("user_id").distinct()) == [("25-0", 25)]
 
 
 def test_a_tie_between_sources_goes_to_the_lower_one(spark):
@@ -75,7 +76,8 @@ def test_the_core_sheds_a_tail_that_unravels_node_by_node(spark):
 
 def test_circles_are_found_despite_a_merchant_and_a_user_that_touch_all(spark):
     choose = random.Random(4).randrange
-    inside = [(f"{c}/u{u}", f"{c}/m{choose(5)}") for c in "abcd" for u in range(15) for _ in range(9)]
+    users = [f"{circle}/u{n}" for circle in "abcd" for n in range(15)]
+    inside = [(user, f"{user[0]}/m{choose(5)}") for user in users for _ in range(9)]
     hubs = [(user, "mall") for user, _ in inside[::9]] + [("guest", m) for _, m in inside[::9]]
     found = communities.find_communities(frame(spark, ties(inside + hubs)))
     members = found.where(F.col("node_id").contains("/"))

@@ -59,7 +59,8 @@ def test_scores_use_no_later_payment_or_review(spark, data_dir, held_out, tmp_pa
 def test_live_scores_are_accurate_and_independent_of_batching(spark, data_dir):
     scores = stream_fraud_scoring(spark, data_dir)
     unseen = scores.join(load(spark, data_dir, "payments"), "transaction_id", "anti")
-    assert roc_area(with_verdict(unseen, load(spark, data_dir, "fraud_reviews")), "fraud_score") > 0.8
+    reviewed = with_verdict(unseen, load(spark, data_dir, "fraud_reviews"))
+    assert roc_area(reviewed, "fraud_score") > 0.8
     assert_same_rows(stream_fraud_scoring(spark, data_dir, batches=3), scores)
 
 
@@ -156,6 +157,7 @@ def test_the_forecast_beats_a_flat_one(spark, data_root, scale, most_error):
 
 def test_the_forecast_ignores_the_week_that_it_predicts(spark, rough_dir):
     payments, start = load(spark, rough_dir, "payments"), datetime(2026, 3, 7, tzinfo=UTC)
-    informed, blind = (forecast.forecast_week(p, start) for p in (payments, before(payments, start)))
+    informed = forecast.forecast_week(payments, start)
+    blind = forecast.forecast_week(before(payments, start), start)
     assert sum(values(informed, "actual_count")) > 500
     assert_same_rows(informed.drop("actual_count"), blind.drop("actual_count"))

@@ -8,7 +8,9 @@ from txrisk.catalog import QUERIES
 from txrisk.operators.cleansing import cleanse_payloads
 from txrisk.operators.quality import gate_counts
 from txrisk.operators.risk import user_risk
+from txrisk.operators.spreading import spread
 from txrisk.sources.datasets import load
+from txrisk.sources.scratch import write_and_read
 
 
 @pytest.fixture
@@ -44,7 +46,8 @@ def test_the_gate_reads_three_columns_once(spark, data_dir, plan_of):
 
 def test_the_report_aggregates_before_each_shuffle(spark, data_dir, plan_of):
     plan = plan_of(user_risk(load(spark, data_dir, "payments")))
-    assert " ".join(steps(plan)).count("HashAggregate Exchange") == steps(plan).count("Exchange") == 2
+    assert steps(plan).count("Exchange") == 2
+    assert " ".join(steps(plan)).count("HashAggregate Exchange") == 2
     assert not columns_read(plan) & {"timestamp", "ip_address"}
 
 
@@ -58,3 +61,11 @@ def test_the_throughput_panel_filters_its_metric_in_the_scan(spark, data_dir, pl
 def test_lookups_in_time_need_no_range_join_and_no_python(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+
+
+def test_only_an_input_in_too_few_files_is_dealt_out(spark, data_root, plan_of, tmp_path):
+    one_file = load(spark, str(data_root / "sf0.1"), "bronze_payloads")
+    cores = spark.sparkContext.defaultParallelism
+    assert ("Exchange" in steps(plan_of(spread(one_file)))) == (cores > 2)
+    file_per_core = write_and_read(one_file.repartition(cores), str(tmp_path / "raw"))
+    assert "Exchange" not in steps(plan_of(spread(file_per_core)))

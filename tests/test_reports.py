@@ -46,6 +46,16 @@ def test_an_overwritten_report_has_no_old_rows(spark, table, tmp_path):
     assert values(report, "user_id") == ["new"]
 
 
+def test_a_report_never_overwrites_other_data(spark, table, tmp_path):
+    table.replace(frame(spark, [payment("t")]))
+    raw = drop_payloads(tmp_path / "raw", [payment("t")])
+    files = files_below(tmp_path)
+    for wrong_path in (raw, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            gold.write_report(spark, table.name, wrong_path)
+    assert files_below(tmp_path) == files
+
+
 def test_a_refresh_writes_only_touched_groups_and_can_be_repeated(spark, tmp_path, either_size):
     stored = [payment("a"), payment("b", user_id="idle"), payment("c", user_id=None)]
     new = [payment("d"), payment("e", user_id=None, merchant_id="n")]
@@ -109,7 +119,10 @@ def test_compaction_keeps_every_copy_and_leaves_the_original(spark, tmp_path):
 
 
 def test_a_compaction_that_loses_rows_never_appears(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bronze, "write_and_read", lambda rows, to: write_and_read(rows.limit(1), to))
+    def lossy_write(rows, folder):
+        return write_and_read(rows.limit(1), folder)
+
+    monkeypatch.setattr(bronze, "write_and_read", lossy_write)
     raw = drop_payloads(tmp_path / "raw", [payment("a"), payment("b")])
     with pytest.raises(bronze.CompactionMismatch):
         bronze.compact_raw(spark, raw, str(tmp_path / "compacted"))
@@ -126,4 +139,4 @@ def test_resuming_from_the_stored_positions_delivers_nothing(spark, tmp_path):
         folders = str(tmp_path / f"backlog{run}"), str(tmp_path / f"positions{run}")
         after = consumers.replay_backlog(positions, records, *folders)
         assert rows_of(after) == [(*reader.values(), *expected)]
-        positions = after.selectExpr(*reader, "next_offset AS resume_offset")
+        positions = consumers.positions_after(after)

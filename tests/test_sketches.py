@@ -81,8 +81,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(payments):
 
 
 def test_hot_keys(payments):
-    rows = payments.toPandas()
-    found = {(field, value): count for field, value, count in rows_of(frequencies.hot_keys(payments))}
+    rows, hot = payments.toPandas(), rows_of(frequencies.hot_keys(payments))
+    found = {(field, value): count for field, value, count in hot}
     for field in ("user_id", "merchant_id", "ip_address"):
         for value, count in rows[field].value_counts().items():
             estimate = found.pop((field, value), None)
@@ -107,7 +107,8 @@ def test_the_id_summary_is_small_and_misses_nothing(spark, many_payments, tmp_pa
 def test_the_replay_screen_counts_copies_and_flags_every_replay(spark, either_dir):
     screened = queries.approx_replay_screen(spark, either_dir)
     landed = parse_payloads(load(spark, either_dir, "bronze_payloads")).select("transaction_id")
-    assert_same_rows(screened.drop("maybe_stored"), landed.dropna().groupBy("transaction_id").count())
+    copies = landed.dropna().groupBy("transaction_id").count()
+    assert_same_rows(screened.drop("maybe_stored"), copies)
     stored = set(values(load(spark, either_dir, "payments"), "transaction_id"))
     assert stored.isdisjoint(values(screened.where(~F.col("maybe_stored")), "transaction_id"))
 
@@ -135,6 +136,7 @@ def test_the_lookalike_search_finds_exactly_the_pairs_of_a_full_comparison(spark
         and Fraction(len(first & second), len(first | second)) >= search.min_similarity
     ]
     visits = [(user, f"m{m}") for user, merchants in footprints.items() for m in merchants]
-    rows = spark.createDataFrame([*visits, (None, "m0"), ("u000", None)], ["user_id", "merchant_id"])
+    nameless = [(None, "m0"), ("u000", None)]
+    rows = spark.createDataFrame(visits + nameless, ["user_id", "merchant_id"])
     assert len(expected) > 50
     assert_same_rows(search.pairs(rows), expected)

@@ -61,7 +61,7 @@ def test_running_aggregates_match_their_definitions(spark, either_size):
 
 def test_moments_stay_accurate_for_large_close_amounts(spark, either_size):
     amounts = [1e9 + (n * 7 % 10) / 100 for n in range(200)]
-    rows = spark.createDataFrame([(0, *pair) for pair in enumerate(amounts)], ["key", "n", "amount"])
+    rows = spark.createDataFrame(enumerate(amounts), ["n", "amount"]).withColumn("key", F.lit(0))
     result = running(rows, ["key"], ["n"], moments=through(MOMENTS, "amount"))
     deviations = dict(rows_of(result.select("n", sample_deviation(F.col("moments")))))
     for n in range(1, len(amounts)):
@@ -83,7 +83,8 @@ def test_trailing_windows_match_their_definitions(spark, either_size):
 
 
 def test_a_huge_amount_leaves_no_trace_after_its_window(spark):
-    rows = spark.createDataFrame([("u", at(0), 1e300), ("u", at(2), 0.01)], ["key", "time", "value"])
+    amounts = [("u", at(0), 1e300), ("u", at(2), 0.01)]
+    rows = spark.createDataFrame(amounts, ["key", "time", "value"])
     summed = trailing_sum(rows, ["key"], "time", "value", 1_000_000, "total")
     assert sorted(row.total for row in summed.collect()) == [0.01, 1e300]
 

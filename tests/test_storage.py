@@ -52,6 +52,23 @@ def test_merges_match_a_dictionary_through_compactions(spark, tmp_path, monkeypa
         table.merge(rows.coalesce(1), deleted=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
         assert dict(rows_of(table.read())) == expected and table.read().count() == len(expected)
+    lowest = table.read_keys(lambda rows: rows.where("key <= 1"))
+    assert rows_of(lowest) == [(-7, 2), (0, 9)]
+
+
+def test_small_merges_never_rewrite_the_large_parts(spark, tmp_path, monkeypatch):
+    def rows(count: int):
+        return spark.range(0, count, 1, 1).toDF("key")
+
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    table = ParquetTable(spark, str(tmp_path), ["key"])
+    table.replace(rows(50_000))
+    table.merge(rows(10_000))
+    large_parts = set(table.read().inputFiles())
+    for _ in range(6):
+        table.merge(rows(1))
+    in_use = set(table.read().inputFiles())
+    assert large_parts < in_use and len(in_use) <= 5
 
 
 def test_only_folders_that_no_kept_version_uses_are_expired(spark, table):
@@ -88,6 +105,7 @@ def test_a_users_messages_share_a_partition_across_runs(spark, tmp_path):
 
 
 def test_kafka_options_and_columns(spark):
+    # The address is made up for the test and never contacted.
     topic = KafkaTopic("broker.test:9092", options={"maxOffsetsPerTrigger": "9"})
     assert topic.reader_options() == {
         "kafka.bootstrap.servers": "broker.test:9092",

@@ -83,7 +83,8 @@ def test_lower_copies_replace_or_remove_stored_rows(spark, drill, table):
         [record(0, event) for event in first],
         [record(1, event) for event in [*second, payment("stays out", 9)]],
     )
-    assert rows_of(spark.table(table.name).select("transaction_id", "amount")) == [("replaced", 1.0)]
+    stored = spark.table(table.name).select("transaction_id", "amount")
+    assert rows_of(stored) == [("replaced", 1.0)]
 
 
 def test_the_live_report_counts_merchants_once_and_rounds_only_totals(drill):
@@ -102,7 +103,8 @@ def test_hourly_volume_counts_redeliveries_once_and_sets_the_untimely_aside(spar
     drill.play(
         lambda feed: live_tables.keep_hourly_volume(feed, report, drill.output, drill.run, horizon),
         [record(0, payment("a")), record(1, payment("ahead", 5 * MINUTE + 1))],
-        [record(2, payment("a")), record(3, payment("b"), HOUR), record(4, payment("late"), HOUR + 1)],
+        [record(2, payment("a")), record(3, payment("b"), HOUR)],
+        [record(4, payment("late"), HOUR + 1)],
     )
     assert rows_of(report.read()) == [(at(0), "USD", 2, 20.0)]
     assert values(spark.read.parquet(drill.output), "transaction_id") == ["ahead", "late"]

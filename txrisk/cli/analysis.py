@@ -24,6 +24,8 @@ from txrisk.sketches import distinct, membership
 
 commands = Commands()
 
+_NEW_SUMMARY = folder("--summary", "a new folder for the summary")
+
 
 @commands.add(
     "query",
@@ -56,7 +58,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     deliver(scored.select("transaction_id", "fraud_score"), args)
 
 
-@commands.add("summarize-ids", table_options, folder("--summary", "a new folder for the summary"))
+@commands.add("summarize-ids", table_options, _NEW_SUMMARY)
 def summarize_ids(spark: SparkSession, args: Namespace) -> None:
     """Store a Bloom filter of a table's transaction ids."""
     membership.summarize_ids(transactions_from(spark, args)).write.parquet(args.summary)
@@ -69,7 +71,7 @@ def screen_ids(spark: SparkSession, args: Namespace) -> None:
     deliver(membership.screen_payloads(read_raw(spark, args.raw), summary), args)
 
 
-@commands.add("summarize-payers", table_options, folder("--summary", "a new folder for the summary"))
+@commands.add("summarize-payers", table_options, _NEW_SUMMARY)
 def summarize_payers(spark: SparkSession, args: Namespace) -> None:
     """Store a sketch of each merchant's payers on each day."""
     distinct.daily_payer_summaries(transactions_from(spark, args)).write.parquet(args.summary)

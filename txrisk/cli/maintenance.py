@@ -1,6 +1,6 @@
 """Commands that keep stored data current without rebuilding it, and that look after it."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,7 @@ from txrisk.cli.options import (
     instant,
     number,
     option,
+    optional_folder,
     table_from,
     table_options,
 )
@@ -116,16 +117,25 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     bronze.compact_raw(spark, args.raw, args.target, args.file_mb * 2**20)
 
 
+def _start_options(parser: ArgumentParser) -> None:
+    start = parser.add_mutually_exclusive_group(required=True)
+    optional_folder("--commits", "start from the positions that the readers committed")(start)
+    optional_folder("--after", "start from the positions that an earlier replay stored")(start)
+
+
 @commands.add(
     "replay-backlog",
     _RECORDS,
-    folder("--commits", "the positions that the readers committed"),
+    _start_options,
     folder("--backlog", "a new folder for the unread records"),
     folder("--positions", "a new folder for the positions after the delivery"),
 )
 def replay_backlog(spark: SparkSession, args: Namespace) -> None:
     """Deliver to each stopped reader of the broker the records that it has not read."""
     records = spark.read.schema(BROKER_RECORD_SCHEMA).parquet(args.records)
-    commits = spark.read.schema(CONSUMER_COMMIT_SCHEMA).parquet(args.commits)
-    positions = consumers.resume_positions(commits)
+    if args.after:
+        positions = consumers.positions_after(spark.read.parquet(args.after))
+    else:
+        commits = spark.read.schema(CONSUMER_COMMIT_SCHEMA).parquet(args.commits)
+        positions = consumers.resume_positions(commits)
     consumers.replay_backlog(positions, records, args.backlog, args.positions).show(truncate=False)

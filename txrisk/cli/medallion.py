@@ -11,6 +11,8 @@ from txrisk.cli.options import (
     folder,
     number,
     option,
+    optional_folder,
+    records_from,
     run_from,
     stream_options,
     switch,
@@ -34,7 +36,7 @@ _RUN_OPTIONS = (
     RAW,
     table_options,
     REPORT,
-    folder("--quarantine", "move rows that fail the gate here and report on the rest", False),
+    optional_folder("--quarantine", "move rows that fail the gate here and report on the rest"),
     number("--retries", "further attempts for a stage that raises", 1),
     number("--retry-seconds", "pause before a further attempt", 300),
 )
@@ -44,7 +46,7 @@ _RUN_OPTIONS = (
     "publish",
     folder("--events", "the gateway's typed events"),
     topic_options,
-    folder("--rejects", "add the rejected events here, with the fields at fault", False),
+    optional_folder("--rejects", "add the rejected events here, with the fields at fault"),
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Validate events and publish the accepted ones as JSON, keyed by user."""
@@ -62,14 +64,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's values to the raw folder, unchanged and exactly once."""
     keep = landing.broker_position() if args.keep_position else ()
-    await_all(landing.land(topic_from(args).stream(spark), args.raw, run_from(args), keep))
+    await_all(landing.land(records_from(spark, args), args.raw, run_from(args), keep))
 
 
 @commands.add(
     "cleanse",
     RAW,
     table_options,
-    folder("--dropped", "overwrite this folder with the dropped payloads and the reasons", False),
+    optional_folder("--dropped", "a new folder for the dropped payloads and the reasons"),
 )
 def cleanse(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the cleansed table from all raw payloads."""
@@ -89,13 +91,13 @@ def cleanse_and_count(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     "gate",
     table_options,
-    folder("--violations", "after a failure, overwrite this folder with the offending rows", False),
+    optional_folder("--violations", "a new folder for the offending rows, if there are any"),
 )
 def gate(spark: SparkSession, args: Namespace) -> int:
     """Check a table's quality. Exits with 1 if a rule is broken or the table is unreadable."""
     verdict = check_table(spark, table_from(spark, args).name)
     if args.violations and not verdict.passed:
-        violations(spark.table(args.table)).write.mode("overwrite").parquet(args.violations)
+        violations(spark.table(args.table)).write.parquet(args.violations)
     return 0 if verdict.passed else 1
 
 

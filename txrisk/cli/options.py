@@ -41,8 +41,12 @@ def option(flag: str, meaning: str, **settings) -> Option:
     return lambda parser: parser.add_argument(flag, help=meaning, **settings)
 
 
-def folder(flag: str, meaning: str, required: bool = True) -> Option:
-    return option(flag, meaning, metavar="FOLDER", required=required)
+def folder(flag: str, meaning: str) -> Option:
+    return option(flag, meaning, metavar="FOLDER", required=True)
+
+
+def optional_folder(flag: str, meaning: str) -> Option:
+    return option(flag, meaning, metavar="FOLDER")
 
 
 def switch(flag: str, meaning: str) -> Option:
@@ -74,7 +78,7 @@ def setting(flag: str, meaning: str) -> Option:
 
 RAW = folder("--raw", "the raw (Bronze) payloads")
 REPORT = folder("--report", "the report")
-OUTPUT = folder("--output", "store the result in this new folder instead of showing it", False)
+OUTPUT = optional_folder("--output", "store the result in this new folder instead of showing it")
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
@@ -114,15 +118,15 @@ def topic_options(parser: ArgumentParser) -> None:
     place.add_argument("--servers", metavar="HOST:PORT", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", metavar="FOLDER", help="broker records as Parquet files")
     group.add_argument(
-        "--topic", default=LIVE_TOPIC, help="one name, or to read several: a,b (default: %(default)s)"
+        "--topic", default=LIVE_TOPIC, help="a name, or several to read: a,b (default: %(default)s)"
     )
     setting("--kafka-option", "an option of Spark's Kafka connector")(group)
 
 
-def topic_from(args: Namespace) -> Topic:
+def topic_from(args: Namespace, files_per_batch: int | None = None) -> Topic:
     if args.servers:
         return KafkaTopic(args.servers, args.topic, dict(args.kafka_option))
-    return FolderTopic(args.topic_folder, args.topic)
+    return FolderTopic(args.topic_folder, args.topic, files_per_batch=files_per_batch)
 
 
 def stream_options(parser: ArgumentParser) -> None:
@@ -134,7 +138,15 @@ def stream_options(parser: ArgumentParser) -> None:
     group.add_argument(
         "--state-partitions", type=int, metavar="N", help="fixed by a checkpoint's first run"
     )
+    group.add_argument(
+        "--files-per-batch", type=int, metavar="N", help="most files of a folder in one batch"
+    )
 
 
 def run_from(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval, args.state_partitions)
+
+
+def records_from(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The topic as a stream."""
+    return topic_from(args, args.files_per_batch).stream(spark)

@@ -9,6 +9,7 @@ from txrisk.cli.options import (
     folder,
     number,
     option,
+    records_from,
     run_from,
     stream_options,
     table_from,
@@ -34,12 +35,8 @@ _OUTPUT = folder("--output", "where the stream appends its rows")
 _HORIZON = option("--horizon", "forget state and ignore rows older than this, such as '30 days'")
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topic_from(args).stream(spark)
-
-
 def _payments(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_parquet(spark, args.payments, TRANSACTION_SCHEMA)
+    return stream_parquet(spark, args.payments, TRANSACTION_SCHEMA, args.files_per_batch)
 
 
 @commands.add(
@@ -50,21 +47,21 @@ def _payments(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def stream_publish(spark: SparkSession, args: Namespace) -> None:
     """Validate and publish events as they arrive."""
-    events = stream_parquet(spark, args.events, TRANSACTION_SCHEMA)
+    events = stream_parquet(spark, args.events, TRANSACTION_SCHEMA, args.files_per_batch)
     await_all(publishing.publish_stream(events, topic_from(args), args.rejects, run_from(args)))
 
 
 @commands.add("stream-ids", *_FROM_TOPIC, _OUTPUT)
 def stream_ids(spark: SparkSession, args: Namespace) -> None:
     """Pass on each transaction id once, however often the broker redelivers it."""
-    await_all(live_tables.pass_new_ids(_records(spark, args), args.output, run_from(args)))
+    await_all(live_tables.pass_new_ids(records_from(spark, args), args.output, run_from(args)))
 
 
 @commands.add("stream-cleanse", *_FROM_TOPIC, table_options)
 def stream_cleanse(spark: SparkSession, args: Namespace) -> None:
     """Keep the cleansed table equal to a full refresh of the topic."""
     table = table_from(spark, args)
-    await_all(live_tables.keep_cleansed_table(_records(spark, args), table, run_from(args)))
+    await_all(live_tables.keep_cleansed_table(records_from(spark, args), table, run_from(args)))
 
 
 @commands.add("stream-report", *_FROM_PAYMENTS, table_options)
@@ -83,7 +80,7 @@ def stream_report(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly volume current in a table."""
-    records, report = _records(spark, args), table_from(spark, args, HOURLY_VOLUME_KEYS)
+    records, report = records_from(spark, args), table_from(spark, args, HOURLY_VOLUME_KEYS)
     run = run_from(args)
     await_all(*live_tables.keep_hourly_volume(records, report, args.untimely, run, args.horizon))
 
@@ -92,7 +89,7 @@ def stream_volume(spark: SparkSession, args: Namespace) -> None:
 def stream_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the gate's counts for every topic and five minutes in a table."""
     windows = table_from(spark, args, live_tables.QUALITY_WINDOW_KEYS)
-    await_all(live_tables.keep_quality_windows(_records(spark, args), windows, run_from(args)))
+    await_all(live_tables.keep_quality_windows(records_from(spark, args), windows, run_from(args)))
 
 
 @commands.add(
@@ -137,14 +134,15 @@ def stream_double_charges(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's spending sessions current."""
-    table, gap = ParquetTable(spark, args.table_folder, sessions.SESSION_KEYS), args.minutes * MINUTE
+    table = ParquetTable(spark, args.table_folder, sessions.SESSION_KEYS)
+    gap = args.minutes * MINUTE
     await_all(sessions.keep_sessions(_payments(spark, args), table, run_from(args), gap))
 
 
 @commands.add("stream-screen", *_FROM_TOPIC, table_options, _OUTPUT)
 def stream_screen(spark: SparkSession, args: Namespace) -> None:
     """Append the records that do not fit their user's history in the cleansed table."""
-    records, history = _records(spark, args), transactions_from(spark, args)
+    records, history = records_from(spark, args), transactions_from(spark, args)
     await_all(screening.screen_against_history(records, history, args.output, run_from(args)))
 
 
@@ -153,7 +151,7 @@ def stream_screen(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_order(spark: SparkSession, args: Namespace) -> None:
     """Append the records of one topic that are older than an earlier one of the same key."""
-    records, run = _records(spark, args), run_from(args)
+    records, run = records_from(spark, args), run_from(args)
     progress = ParquetTable(spark, args.progress, ordering.PROGRESS_KEYS)
     await_all(ordering.report_out_of_order(records, progress, args.output, run))
 
@@ -161,4 +159,5 @@ def stream_order(spark: SparkSession, args: Namespace) -> None:
 @commands.add("stream-score", *_FROM_TOPIC, folder("--model", "a model saved by train"), _OUTPUT)
 def stream_score(spark: SparkSession, args: Namespace) -> None:
     """Append a fraud score for every payable record."""
-    await_all(scoring.score_records(_records(spark, args), args.model, args.output, run_from(args)))
+    records = records_from(spark, args)
+    await_all(scoring.score_records(records, args.model, args.output, run_from(args)))

@@ -31,26 +31,28 @@ def find_communities(payments: DataFrame, max_passes: int = 4) -> DataFrame:
     merchants = network.nodes.where(F.col("node_type") == "merchant").select(
         "node", "degree", F.xxhash64("node_id").alias("label")
     )
-    users = _best_labels(network.edges, merchants, "user", "merchant", total)
+    users = _best_labels(network, merchants, "user", "merchant", total)
     for _ in range(max_passes):
-        merchants = _best_labels(network.edges, users, "merchant", "user", total)
-        merges = _merges(_labelled(network.edges, users, merchants), total)
+        merchants = _best_labels(network, users, "merchant", "user", total)
+        merges = _merges(_labelled(network, users, merchants), total)
         relabelled = SaltedRows(merchants, ["label"]).join(merges, "left")
         merchants = relabelled.select("node", "degree", F.coalesce("into", "label").alias("label"))
-        users = _best_labels(network.edges, merchants, "user", "merchant", total)
+        users = _best_labels(network, merchants, "user", "merchant", total)
         if merges.isEmpty():
             break
-    return _describe(network, _labelled(network.edges, users, merchants))
+    return _describe(network, _labelled(network, users, merchants))
 
 
-def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, other: str, total: int) -> DataFrame:
+def _best_labels(
+    network: Network, fixed: DataFrame, side: str, other: str, total: int
+) -> DataFrame:
     """The best label for each node of ``side``, given the ``fixed`` labels of the ``other``."""
     volumes = fixed.groupBy("label").agg(F.sum("degree").alias("volume"))
     offers = SaltedRows(fixed, ["label"]).join(volumes)
     offers = offers.select(F.col("node").alias(other), "label", "volume")
     degree = F.col(f"{side}_degree").alias("degree")
     options = (
-        SaltedRows(edges, [other])
+        network.edges_by[other]
         .join(offers)
         .groupBy(F.col(side).alias("node"), degree, "label", "volume")
         .agg(F.sum("weight").alias("weight"))
@@ -60,12 +62,12 @@ def _best_labels(edges: DataFrame, fixed: DataFrame, side: str, other: str, tota
     return materialize(best.select("node", "degree", "label"), f"{side}_labels")
 
 
-def _labelled(edges: DataFrame, users: DataFrame, merchants: DataFrame) -> DataFrame:
+def _labelled(network: Network, users: DataFrame, merchants: DataFrame) -> DataFrame:
     """The edges with the ``user_label`` and ``merchant_label`` of their ends."""
-    labelled = edges
+    labelled = network.edges
     for side, labels in zip(SIDES, (users, merchants)):
         named = labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
-        labelled = SaltedRows(labelled, [side], sample_from=edges).join(named)
+        labelled = network.edges_by[side].for_rows(labelled).join(named)
     return labelled
 
 

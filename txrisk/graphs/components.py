@@ -49,5 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True once no node that has a lower neighbour has any other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_high").alias("is_high")
+    )
     return nodes.where("is_high = 1 AND degree > 1").isEmpty()

@@ -1,5 +1,6 @@
 """The network of users and the merchants that they pay."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import cycle
 
@@ -37,10 +38,12 @@ class Network:
 
     ``nodes`` has node, node_type, node_id and degree, the sum of the node's weights. ``edges`` has
     the node numbers user and merchant, user_degree, merchant_degree and the ties' other columns.
+    ``edges_by`` has them ready for joins on either side.
     """
 
     nodes: DataFrame
     edges: DataFrame
+    edges_by: Mapping[str, SaltedRows]
 
     @classmethod
     def of(cls, all_ties: DataFrame) -> "Network":
@@ -55,7 +58,8 @@ class Network:
             numbers = nodes.where(F.col("node_type") == side).drop("node_type")
             by_id = SaltedRows(edges, [f"{side}_id"], sample_from=stored)
             edges = by_id.join(numbers.withColumnsRenamed(names)).drop(f"{side}_id")
-        return cls(nodes, materialize(edges, "edges"))
+        edges = materialize(edges, "edges")
+        return cls(nodes, edges, {side: SaltedRows(edges, [side]) for side in SIDES})
 
 
 def propagate_risk(
@@ -64,28 +68,33 @@ def propagate_risk(
     """Spread risk from users with confirmed fraud to their merchants and on to other users.
 
     In each iteration every node blends its prior (1 for such a user, else 0) with the mean risk of
-    its neighbours, weighted by payments.
+    its neighbours, weighted by payments. Users only neighbour merchants, so one join can carry two
+    iterations of one side, ``risk`` and ``next_risk``, to the other, and the sides take turns.
     """
-    prior = F.max(F.when(F.col("verdict"), 1.0).otherwise(0.0)).alias("prior")
-    network = Network.of(ties(with_verdict(payments, reviews), prior))
-
-    def arc(sender: str, receiver: str, receiver_prior: Column) -> Column:
-        ends = F.col(sender).alias("node"), F.col(receiver).alias("receiver")
-        return F.struct(*ends, receiver_prior.alias("prior"))
-
-    both_ways = F.array(arc("merchant", "user", F.col("prior")), arc("user", "merchant", F.lit(0.0)))
-    arcs = network.edges.select(F.inline(both_ways), "weight")
-    by_sender = SaltedRows(arcs, ["node"])
-    receiver = F.col("receiver").alias("node")
-    received = F.sum(F.col("weight") * F.col("risk")) / F.sum("weight")
-    blended = prior_weight * F.max("prior") + (1 - prior_weight) * received
-
-    risk = arcs.groupBy(receiver).agg(F.max("prior").alias("risk"))
-    for iteration in range(1, iterations + 1):
-        risk = by_sender.join(risk).groupBy(receiver).agg(blended.alias("risk"))
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            risk = materialize(risk, "risk")
-    return network.nodes.join(risk, "node").select("node_type", "node_id", "risk")
+    fraud = F.max(F.when(F.col("verdict"), 1.0).otherwise(0.0)).alias("fraud")
+    network = Network.of(ties(with_verdict(payments, reviews), fraud))
+    prior = {"user": F.max("fraud"), "merchant": F.lit(0.0)}
+
+    def blended(side: str, name: str) -> Column:
+        received = F.sum(F.col("weight") * F.col(name)) / F.sum("weight")
+        return (prior_weight * prior[side] + (1 - prior_weight) * received).alias(name)
+
+    sender, receiver = SIDES
+    latest = network.edges.groupBy(sender).agg(
+        prior[sender].alias("risk"), (prior_weight * prior[sender]).alias("next_risk")
+    )
+    previous = network.edges.groupBy(receiver).agg(prior[receiver].alias("next_risk"))
+    for iteration in range(iterations):
+        if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
+            latest = materialize(latest, "risk")
+        both = blended(receiver, "risk"), blended(receiver, "next_risk")
+        previous = latest
+        latest = network.edges_by[sender].join(previous).groupBy(receiver).agg(*both)
+        sender, receiver = receiver, sender
+
+    risks = latest.select(sender, "risk").union(previous.select(receiver, "next_risk"))
+    named = network.nodes.join(risks.toDF("node", "risk"), "node")
+    return named.select("node_type", "node_id", "risk")
 
 
 def repeat_payment_core(

@@ -68,6 +68,11 @@ def resume_positions(commits: DataFrame) -> DataFrame:
     return latest.select(*_READER, F.col("committed_offset").alias("resume_offset"))
 
 
+def positions_after(replayed: DataFrame) -> DataFrame:
+    """Where each reader goes on after a delivery, from what ``replay_backlog`` stored."""
+    return replayed.select(*_READER, F.col("next_offset").alias("resume_offset"))
+
+
 def replay_backlog(
     positions: DataFrame, records: DataFrame, backlog_folder: str, positions_folder: str
 ) -> DataFrame:

@@ -38,13 +38,14 @@ def with_known_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(batch, "transaction_id", "semi")
 
 
-def upserts(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upserts(known: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's rows that change the stored table, each with the row it ``replaces``, if any.
 
-    Only the batch's columns are compared. Every row of the batch must have an id.
+    ``known`` holds the stored rows ``with_known_id``. Only the batch's columns are compared, and
+    each of its rows must have an id.
     """
     fields = batch.columns
-    known = _packed(with_known_id(stored, batch), fields, "old")
-    pairs = _packed(batch, fields, "new").join(known, F.col("new_id") == F.col("old_id"), "left")
+    same_id = F.col("new_id") == F.col("old_id")
+    pairs = _packed(batch, fields, "new").join(_packed(known, fields, "old"), same_id, "left")
     changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
     return changed.select("new.*", F.col("old").alias("replaces"))

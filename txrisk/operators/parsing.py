@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.payloads import checked_amount, decode_text, payload_struct
 from txrisk.functions.times import event_time
+from txrisk.operators.spreading import spread
 from txrisk.schema import PAYLOAD, TRANSACTION_FIELDS
 
 
@@ -30,7 +31,7 @@ def parse_payloads(
 ) -> DataFrame:
     """One row of typed ``fields`` per payload; an unreadable payload gives a row of nulls."""
     payload = F.col(PAYLOAD)
-    parsed = raw.select("*", _evaluated_once(payload_struct(payload, fields)))
+    parsed = spread(raw).select("*", _evaluated_once(payload_struct(payload, fields)))
     if "amount" in fields:
         parsed = parsed.withColumn("amount", checked_amount(payload, F.col("amount")))
     return parsed.select(*keep, *fields)

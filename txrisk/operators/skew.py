@@ -6,16 +6,16 @@ which rules out the usual "aggregate, join back, aggregate" shape. So the busy k
 sample and salted here. The sample decides only where rows go, never what the result is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
 from functools import reduce
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.session import side_by_side
-from txrisk.sources.files import Location
+from txrisk.sources.files import Location, stored_bytes
 from txrisk.sources.scratch import intermediate_folder, materialize, write_and_read
 
 # A busy key is split into slices of at least this many rows.
@@ -29,8 +29,7 @@ DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
 
-# An input of this few files is measured, and not sampled if it cannot fill this few slices.
-_FEW_FILES = 32
+# An input is not sampled if its files are too small to fill this many slices.
 _FEW_SLICES = 6
 _STORED_BYTES_PER_ROW = 40
 
@@ -44,21 +43,13 @@ def max_slices(spark: SparkSession) -> int:
     return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _reads_little(rows: DataFrame) -> bool:
-    """True if the files behind ``rows`` are too small for a sample to be worth its job."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return False
-    stored_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return stored_bytes < _FEW_SLICES * min_slice_rows(spark) * _STORED_BYTES_PER_ROW
-
-
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """A sample with ``SAMPLES_PER_SLICE`` rows for each of the smallest slices that the input
     could be cut into, or None if the input is too small to be worth splitting."""
-    if _reads_little(rows):
+    size, slice_rows = stored_bytes(rows), min_slice_rows(rows.sparkSession)
+    if size is not None and size < _FEW_SLICES * slice_rows * _STORED_BYTES_PER_ROW:
         return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / min_slice_rows(rows.sparkSession)), seed=1)
+    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
 
 
 def join_on(
@@ -83,6 +74,12 @@ class SaltedRows:
         self._keys = list(keys)
         self._busy_keys = _find_busy_keys(rows if sample_from is None else sample_from, keys)
 
+    def for_rows(self, rows: DataFrame) -> "SaltedRows":
+        """The same lanes for other rows whose keys are spread alike, without sampling again."""
+        salted = copy(self)
+        salted._rows = rows
+        return salted
+
     def join(self, other: DataFrame, how: str = "inner", nulls_match: bool = False) -> DataFrame:
         """Inner, left, semi or anti join with a side that has few rows per key."""
         if self._busy_keys is None:
@@ -155,7 +152,8 @@ class Lookup:
         """The rows that a micro-batch asks for: a large table is then scanned, not shuffled."""
         if self.is_small:
             return self
-        return Lookup.store(restrict(self.rows, batch, self.keys), self.keys)
+        asked_for = keys_of(batch, self.keys)
+        return Lookup.store(asked_for(self.rows), self.keys)
 
 
 def lookup_join(
@@ -165,9 +163,10 @@ def lookup_join(
     return Lookup.store(lookup, keys).join(facts, how)
 
 
-def restrict(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, which may be null, occurs in ``batch``."""
-    return Lookup.store(batch.select(*keys).distinct(), keys).join(rows, "semi", nulls_match=True)
+def keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key, which may be null, occurs in ``batch``."""
+    wanted = Lookup.store(batch.select(*keys).distinct(), keys)
+    return lambda rows: wanted.join(rows, "semi", nulls_match=True)
 
 
 def store_lookups(*tables: tuple[DataFrame, Sequence[str]]) -> list[Lookup]:

@@ -3,12 +3,11 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import utc_date
-from txrisk.operators.changes import upserts
+from txrisk.operators.changes import upserts, with_known_id
 from txrisk.operators.parsing import timed
 from txrisk.operators.skew import Lookup
 from txrisk.operators.volume import HOURLY_VOLUME_SCHEMA, hourly_volume
@@ -27,20 +26,19 @@ def _countable(payments: DataFrame) -> DataFrame:
     return usable.withColumn("event_date", utc_date("event_time"))
 
 
-def _daily_folders(countable: DataFrame) -> DataFrame:
-    """The report's rows, gathered so that each day (24 rows per currency) becomes one file."""
-    dated = hourly_volume(countable).withColumn("event_date", utc_date("hour_start"))
-    return dated.hint("rebalance", "event_date")
+def _dated_volume(countable: DataFrame) -> DataFrame:
+    return hourly_volume(countable).withColumn("event_date", utc_date("hour_start"))
 
 
-def _overwrite(report: DataFrame, folder: str, mode: str) -> None:
-    writer = report.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy("event_date").parquet(folder)
+def _by_day(report: DataFrame) -> DataFrameWriter:
+    """Writes one file per day. The rows are few, but creating the files is shared by all cores."""
+    cores = report.sparkSession.sparkContext.defaultParallelism
+    return report.repartition(cores, "event_date").write.partitionBy("event_date")
 
 
 def store_volume_report(payments: DataFrame, folder: str) -> None:
-    """Build the whole report."""
-    _overwrite(_daily_folders(_countable(payments)), folder, "static")
+    """Build the whole report in a new folder."""
+    _by_day(_dated_volume(_countable(payments))).parquet(folder)
 
 
 def read_volume_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +54,7 @@ def backfill_volume_report(payments: DataFrame, batch: DataFrame, folder: str) -
     """
     payments = payments.select(*_REPORTED_FIELDS)
     batch = materialize(batch.select(*_REPORTED_FIELDS), "batch")
-    changed = materialize(upserts(payments, batch), "changed")
+    changed = materialize(upserts(with_known_id(payments, batch), batch), "changed")
     arriving, leaving = changed.drop("replaces"), changed.select("replaces.*")
     affected = _countable(arriving.unionByName(leaving)).select("event_date").distinct()
     days = Lookup.store(affected, ["event_date"])
@@ -64,8 +62,8 @@ def backfill_volume_report(payments: DataFrame, batch: DataFrame, folder: str) -
     standing = days.join(_countable(payments), "semi")
     replaced_ids = materialize(leaving.select("transaction_id").dropna(), "replaced")
     standing = standing.join(replaced_ids, "transaction_id", "anti")
-    restated = materialize(_daily_folders(standing.unionByName(_countable(arriving))), "restated")
-    _overwrite(restated, folder, "dynamic")
+    restated = materialize(_dated_volume(standing.unionByName(_countable(arriving))), "restated")
+    _by_day(restated).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
     # A dynamic overwrite passes over a day that has no rows left, so those are emptied one by one.
     remaining = restated.groupBy("event_date").count()
@@ -85,6 +83,7 @@ def restate_and_merge(table: Table, batch: DataFrame, folder: str) -> list[date]
     """
     if not Location(table.spark, folder).exists():
         store_volume_report(table.read(), folder)
+    batch = materialize(batch, "batch")
     days = backfill_volume_report(table.read(), batch, folder)
     merge_batch(batch, table)
     return days

@@ -6,19 +6,33 @@ from pyspark.sql import functions as F
 from txrisk.operators.changes import with_known_id
 from txrisk.operators.quality import breaks_gate
 from txrisk.operators.risk import REPORT_KEYS, REPORT_SCHEMA, hourly_user_risk, user_risk
-from txrisk.operators.skew import restrict
+from txrisk.operators.skew import keys_of
 from txrisk.plans.gate import GateVerdict, check_table
 from txrisk.sources.datasets import status_frame
-from txrisk.sources.scratch import materialize, write_and_read
+from txrisk.sources.files import Location
+from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import Table
 
 
+def _overwrite_report(report: DataFrame, folder: str) -> DataFrame:
+    """Replace an earlier report. A folder that holds anything else is taken for a wrong path."""
+    spark = report.sparkSession
+    names = list(Location(spark, folder).visible_names())
+    if names and not (
+        all(name.startswith("part-") for name in names)
+        and set(REPORT_COLUMNS) <= set(spark.read.parquet(folder).columns)
+    ):
+        raise FileExistsError(f"{folder} holds something other than a risk report")
+    report.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
+
+
 def write_report(
     spark: SparkSession, table_name: str, report_folder: str, hourly: bool = False
 ) -> DataFrame:
     """Overwrite the report folder and return it as stored, so a preview doesn't aggregate again."""
     report = hourly_user_risk if hourly else user_risk
-    return write_and_read(report(spark.table(table_name)), report_folder, mode="overwrite")
+    return _overwrite_report(report(spark.table(table_name)), report_folder)
 
 
 def read_report(spark: SparkSession, report_folder: str) -> DataFrame:
@@ -34,7 +48,7 @@ def publish_if_sound(
     record.write.mode("append").parquet(verdicts_folder)
     if verdict.passed:
         report = user_risk(spark.table(table_name)).withColumn("run_number", F.lit(run_number))
-        report.write.mode("overwrite").parquet(report_folder)
+        _overwrite_report(report, report_folder)
     return verdict
 
 
@@ -49,7 +63,8 @@ def refresh_report(report: Table, covered: DataFrame, batch: DataFrame) -> DataF
     sound = materialize(batch.where(~breaks_gate()), "batch")
     known = with_known_id(covered.select("transaction_id"), sound)
     new = materialize(sound.join(known, "transaction_id", "anti"), "new")
-    report.merge(user_risk(restrict(covered, new, REPORT_KEYS).unionByName(new)))
+    touched = keys_of(new, REPORT_KEYS)
+    report.merge(user_risk(touched(covered).unionByName(new)))
     return new
 
 

@@ -99,6 +99,7 @@ def run_batch(
         except Exception as error:
             outcomes[name] = StageOutcome(name, FAILED)
             raise RunHalted(list(outcomes.values())) from error
+        log.info("%s", outcomes[name])
         if outcomes[name].status == FAILED:
             raise GateHalted(list(outcomes.values()))
     return list(outcomes.values())

@@ -48,9 +48,9 @@ def refresh_with_accounting(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def refresh_with_quarantine(raw: DataFrame, table: Table, quarantine_folder: str) -> DataFrame:
-    """Rebuild the table and the quarantine, which holds each dropped payload with its reason."""
+    """Rebuild the table, and store each dropped payload with its reason in a new folder."""
     retained, dropped = cleansing.split_dropped(raw)
-    quarantine = write_and_read(dropped, quarantine_folder, mode="overwrite")
+    quarantine = write_and_read(dropped, quarantine_folder)
     table.replace(retained)
     return quarantine
 
@@ -96,10 +96,10 @@ def merge_batch(batch: DataFrame, table: Table) -> DataFrame:
     Only rows that differ from the stored ones are written, so a rerun changes nothing. A batch
     with other columns or types than the table is refused.
     """
-    stored = table.read()
-    require_same_schema(batch, stored.dtypes)
+    require_same_schema(batch, table.read().dtypes)
     identified = materialize(batch.dropna(subset="transaction_id"), "batch")
-    changed = materialize(upserts(stored, identified), "changed")
+    known = table.read_keys(lambda stored: with_known_id(stored, identified))
+    changed = materialize(upserts(known, identified), "changed")
     if not changed.isEmpty():
         table.merge(changed.select(*TRANSACTION_FIELDS))
     action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")

@@ -59,9 +59,10 @@ def publish_hourly_batches(
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*BATCH_KEYS).agg(F.count("*").alias(name))
 
+    visible = published.read().where(is_recent)
     return (
         counted(records, "records")
         .join(verdicts.rows, list(BATCH_KEYS), "left")
-        .join(counted(published.read().where(is_recent), "published_rows"), list(BATCH_KEYS), "left")
+        .join(counted(visible, "published_rows"), list(BATCH_KEYS), "left")
         .fillna(0)
     )

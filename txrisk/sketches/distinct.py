@@ -29,7 +29,7 @@ def approximate_user_risk(payments: DataFrame) -> DataFrame:
 
 
 def daily_payer_summaries(payments: DataFrame) -> DataFrame:
-    """One row of bounded size per merchant and UTC day: its payment count and a sketch of payers."""
+    """One row of bounded size per merchant and UTC day: a payment count and a sketch of payers."""
     usable = timed(payments.dropna(subset=["user_id", "merchant_id"]))
     return usable.groupBy("merchant_id", utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("transaction_count"), _sketch_of("user_id").alias("payers")

@@ -39,7 +39,7 @@ class LookalikeSearch:
     comparisons_per_task: int = 50_000_000
 
     def pairs(self, payments: DataFrame) -> DataFrame:
-        """Every pair whose Jaccard ``similarity`` reaches the minimum, with ``user_a`` the lower."""
+        """Every pair whose Jaccard ``similarity`` reaches the minimum; ``user_a`` is the lower."""
         footprints = self._ranked_footprints(payments)
         merchants_of = SaltedRows(footprints.select("user_id", "merchant_id", "rank"), ["user_id"])
 
@@ -53,7 +53,8 @@ class LookalikeSearch:
                 break
             crowded = placed.where("is_crowded").select(*entries.columns)
             entries = materialize(self._next_entries(crowded, merchants_of), "entries")
-        return self._verified(reduce(DataFrame.union, candidates).distinct(), merchants_of, footprints)
+        each_once = reduce(DataFrame.union, candidates).distinct()
+        return self._verified(each_once, merchants_of, footprints)
 
     @property
     def _overlap_share(self) -> Fraction:
@@ -62,7 +63,8 @@ class LookalikeSearch:
 
     def _ranked_footprints(self, payments: DataFrame) -> DataFrame:
         """Each user's distinct merchants, ranked from rare to popular, with the user's summary."""
-        visits = materialize(payments.select("user_id", "merchant_id").dropna().distinct(), "visits")
+        named = payments.select("user_id", "merchant_id").dropna()
+        visits = materialize(named.distinct(), "visits")
         slot = F.pmod(F.hash("merchant_id"), F.lit(64 * len(_SUMMARY_WORDS)))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
         words = (
@@ -117,7 +119,7 @@ class LookalikeSearch:
         return extended.withColumns(changes).select(*entries.columns)
 
     def _buckets(self, entries: DataFrame, may_split: bool) -> DataFrame:
-        """The buckets that can hold a pair: whether to split each, or over how many tasks to run."""
+        """The buckets that can hold a pair: whether to split each, or how many tasks it gets."""
         comparisons = F.col("comparisons")
         sized = entries.groupBy("bucket").agg(
             (F.count_if("is_larger") * F.count_if(~F.col("is_larger"))).alias("comparisons"),
@@ -145,11 +147,12 @@ class LookalikeSearch:
         needed = _share_of(self._overlap_share, sizes)
         # Every bit in which two summaries differ takes at least one merchant that is not shared.
         unshared = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _SUMMARY_WORDS)
-        in_order = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["user_id"] < b["user_id"]))
+        in_order = F.struct(a["size"], a["user_id"]) < F.struct(b["size"], b["user_id"])
         return (
             large.join(small, ["bucket", "task"])
             .where((unshared <= sizes - 2 * needed) & (a["size"] >= needed) & in_order)
-            .select(a["user_id"].alias("user_id"), b["user_id"].alias("other"), sizes.alias("sizes"))
+            .select(a["user_id"], b["user_id"], sizes)
+            .toDF("user_id", "other", "sizes")
         )
 
     def _verified(

@@ -33,8 +33,9 @@ def _bit_mask() -> Column:
 def summarize_ids(stored: DataFrame, bits_per_id: int = 16) -> DataFrame:
     """The filter's words. At 16 bits per id, about 0.4 % of unknown ids pass for stored ones."""
     word_count = max(1, math.ceil(stored.count() * bits_per_id / 64))
-    words = stored.groupBy(_word_number(word_count).alias("word"))
-    return words.agg(F.bit_or(_bit_mask()).alias("bits")).withColumn("word_count", F.lit(word_count))
+    by_word = stored.groupBy(_word_number(word_count).alias("word"))
+    words = by_word.agg(F.bit_or(_bit_mask()).alias("bits"))
+    return words.withColumn("word_count", F.lit(word_count))
 
 
 def screen_ids(ids: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# An input of more files than this counts as large without being measured.
+_FEW_FILES = 32
 
 
 class Location:
@@ -29,6 +34,12 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self.file_system.getContentSummary(self.path).getLength()
 
+    def visible_names(self) -> Iterator[str]:
+        """Names in the folder, if it exists, without the markers that Spark's readers skip."""
+        entries = self.file_system.listStatus(self.path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 
@@ -55,3 +66,15 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind a frame. ``inputFiles()`` would fetch their names one by one."""
+    return 0 if rows.isStreaming else len(rows._jdf.inputFiles())
+
+
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind a frame; None if it has many, or does not come from files."""
+    if not 0 < file_count(rows) <= _FEW_FILES:
+        return None
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())

@@ -49,9 +49,9 @@ def intermediate_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def write_and_read(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write rows as Parquet and return them as stored."""
-    rows.write.mode(mode).parquet(folder)
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as stored."""
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,7 +5,7 @@ same guarantee from plain Spark, whose own overwrite first removes the old files
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,12 @@ from pyspark.sql.types import StructType
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import unique_name
 
-# Change sets that may pile up before they are squashed into one.
+# Change sets that may pile up before any are squashed.
 MAX_CHANGE_SETS = 8
 
+# Keeps the rows with certain keys, judging by the key columns alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types they do not share."""
@@ -37,8 +40,12 @@ def _qualified(name: str) -> str:
     return ".".join(map(_quoted, name.split(".")))
 
 
-def _same_key(keys: Sequence[str]) -> str:
-    return " AND ".join(f"stored.{key} <=> changes.{key}" for key in map(_quoted, keys))
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(_quoted, names))
+
+
+def _same_key(keys: Sequence[str], stored: str = "stored") -> str:
+    return " AND ".join(f"{stored}.{key} <=> changes.{key}" for key in map(_quoted, keys))
 
 
 def _flag_deletions(rows: DataFrame, deleted: Column | None) -> DataFrame:
@@ -63,6 +70,10 @@ class CatalogTable:
             return self.spark.table(self.name)
         return self.spark.read.option("versionAsOf", version).table(self.name)
 
+    def read_keys(self, wanted: KeyFilter) -> DataFrame:
+        """The current rows of some keys."""
+        return wanted(self.read())
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty."""
         if not self.exists():
@@ -77,23 +88,54 @@ class CatalogTable:
         require_same_schema(rows, self.read().dtypes)
         fields = {name: F.col(f"changes.{_quoted(name)}") for name in rows.columns}
         stored = _qualified(self.name)
-        same_key = " AND ".join(
-            f"{stored}.{key} <=> changes.{key}" for key in map(_quoted, self.keys)
-        )
-        merge = _flag_deletions(rows, deleted).alias("changes").mergeInto(stored, F.expr(same_key))
+        changes = _flag_deletions(rows, deleted).alias("changes")
+        merge = changes.mergeInto(stored, F.expr(_same_key(self.keys, stored)))
         merge = merge.whenMatched(F.col("_deleted")).delete().whenMatched().update(fields)
         merge.whenNotMatched(~F.col("_deleted")).insert(fields).merge()
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a version is made of: a full snapshot and the change sets that came after it."""
+    """What a version is made of. Its ``parts`` are a full snapshot and the change sets after it."""
 
     types: list[tuple[str, str]]
-    snapshot: str | None = None
-    changes: Sequence[str] = ()
+    parts: Sequence[str] = ()
     batch_id: int | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [name for name, _ in self.types]
+
+
+def _last_changes_sql(version: _Version, change_sets: Sequence[str], keys: Sequence[str]) -> str:
+    """The last change of every changed key, deletions included."""
+    selected = _listed([*version.columns, "_deleted"])
+    if len(change_sets) == 1:
+        return f"SELECT {selected} FROM {change_sets[0]}"
+    in_sequence = " UNION ALL ".join(
+        f"SELECT {selected}, {number} AS _sequence FROM {relation}"
+        for number, relation in enumerate(change_sets)
+    )
+    age = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY _sequence DESC)"
+    return f"SELECT {selected} FROM (SELECT *, {age} AS _age FROM ({in_sequence})) WHERE _age = 1"
+
+
+def _rows_sql(version: _Version, relations: Sequence[str], keys: Sequence[str]) -> str:
+    """A version's rows, given a relation for each part. It is SQL so that it can define a view."""
+    if not relations:
+        nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.types)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    snapshot, *change_sets = relations
+    stored = f"SELECT {_listed(version.columns)} FROM {snapshot} AS stored"
+    if not change_sets:
+        return stored
+    changed_keys = " UNION ALL ".join(f"SELECT {_listed(keys)} FROM {r}" for r in change_sets)
+    last_changes = _last_changes_sql(version, change_sets, keys)
+    return f"""
+        {stored} ANTI JOIN ({changed_keys}) AS changes ON {_same_key(keys)}
+        UNION ALL
+        SELECT {_listed(version.columns)} FROM ({last_changes}) WHERE NOT _deleted"""
+
 
 class ParquetTable:
     """A folder of Parquet data that changes by adding files and then one small version file.
@@ -144,6 +186,16 @@ class ParquetTable:
         """The table now, or as of an earlier version. Later writes don't change the result."""
         return self.spark.sql(self._select(self._version(version)))
 
+    def read_keys(self, wanted: KeyFilter) -> DataFrame:
+        """The current rows of some keys. Each part is filtered before the parts are joined."""
+        version = self._version()
+        frames = {
+            f"part_{number}": wanted(self.spark.read.parquet(str(self._folder / part)))
+            for number, part in enumerate(version.parts)
+        }
+        placeholders = [f"{{{name}}}" for name in frames]
+        return self.spark.sql(_rows_sql(version, placeholders, self.keys), **frames)
+
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty."""
         if not self.exists():
@@ -151,7 +203,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of its rows."""
-        self._commit(_Version(rows.dtypes, self._write(rows)))
+        self._commit(_Version(rows.dtypes, [self._write(rows)]))
 
     def merge(
         self, rows: DataFrame, deleted: Column | None = None, batch_id: int | None = None
@@ -162,13 +214,12 @@ class ParquetTable:
         """
         current = self._version() if self.exists() else _Version(rows.dtypes)
         require_same_schema(rows, current.types)
-        if current.snapshot is None:
-            snapshot, changes = self._write(rows if deleted is None else rows.where(~deleted)), []
+        if current.parts:
+            parts = [*self._squashed(current), self._write(_flag_deletions(rows, deleted))]
         else:
-            snapshot, changes = self._compacted(current)
-            changes = [*changes, self._write(_flag_deletions(rows, deleted))]
+            parts = [self._write(rows if deleted is None else rows.where(~deleted))]
         applied = current.batch_id if batch_id is None else batch_id
-        self._commit(_Version(current.types, snapshot, changes, applied))
+        self._commit(_Version(current.types, parts, applied))
 
     def register(self) -> None:
         """Point the table's name at the current version."""
@@ -183,8 +234,7 @@ class ParquetTable:
         """Data folders that only versions before the last ``keep_versions`` use."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        versions = [self._version(number) for number in range(1, self.latest_version() + 1)]
-        parts = [{version.snapshot, *version.changes} - {None} for version in versions]
+        parts = [self._version(number).parts for number in range(1, self.latest_version() + 1)]
         expired = set().union(*parts[:-keep_versions]).difference(*parts[-keep_versions:])
         return sorted(str(self._folder / part) for part in expired)
 
@@ -207,51 +257,28 @@ class ParquetTable:
         if self.name:
             self.register()
 
-    def _compacted(self, version: _Version) -> tuple[str, Sequence[str]]:
-        """Keep reads cheap, rewriting the snapshot only once the changes are half its size."""
-        if len(version.changes) < MAX_CHANGE_SETS:
-            return version.snapshot, version.changes
-        changed_bytes = sum((self._folder / part).size() for part in version.changes)
-        if 2 * changed_bytes >= (self._folder / version.snapshot).size():
-            return self._write(self.spark.sql(self._select(version))), []
-        return version.snapshot, [self._write(self.spark.sql(self._last_changes(version)))]
-
-    def _files(self, part: str) -> str:
-        return f"parquet.{_quoted(str(self._folder / part))}"
-
-    def _last_changes(self, version: _Version) -> str:
-        """SQL for the last change of every changed key, deletions included."""
-        columns = ", ".join([*(_quoted(name) for name, _ in version.types), "_deleted"])
-        if len(version.changes) == 1:
-            return f"SELECT {columns} FROM {self._files(version.changes[0])}"
-        in_sequence = " UNION ALL ".join(
-            f"SELECT {columns}, {sequence} AS _sequence FROM {self._files(part)}"
-            for sequence, part in enumerate(version.changes)
-        )
-        keys = ", ".join(map(_quoted, self.keys))
-        return f"""
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _sequence DESC) AS _age
-                FROM ({in_sequence})
-            ) WHERE _age = 1"""
+    def _squashed(self, version: _Version) -> Sequence[str]:
+        """The version's parts, with the newest made into one if there are too many to read.
+
+        A part is rewritten only once those after it are as large as it is. So a row is rewritten
+        about once each time that the table doubles, not once every few merges.
+        """
+        parts = version.parts
+        if len(parts) <= MAX_CHANGE_SETS:
+            return parts
+        sizes = [(self._folder / part).size() for part in parts]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
+        if first is None:
+            return parts
+        sql_for = _rows_sql if first == 0 else _last_changes_sql
+        squashed = self.spark.sql(sql_for(version, self._files(parts[first:]), self.keys))
+        return [*parts[:first], self._write(squashed)]
+
+    def _files(self, parts: Sequence[str]) -> list[str]:
+        return [f"parquet.{_quoted(str(self._folder / part))}" for part in parts]
 
     def _select(self, version: _Version) -> str:
-        """SQL for a version's rows. It is text because it also defines the table's view."""
-        if version.snapshot is None:
-            nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.types)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(_quoted(name) for name, _ in version.types)
-        snapshot = f"SELECT {columns} FROM {self._files(version.snapshot)} AS stored"
-        if not version.changes:
-            return snapshot
-        keys = ", ".join(map(_quoted, self.keys))
-        changed_keys = " UNION ALL ".join(
-            f"SELECT {keys} FROM {self._files(part)}" for part in version.changes
-        )
-        return f"""
-            {snapshot} ANTI JOIN ({changed_keys}) AS changes ON {_same_key(self.keys)}
-            UNION ALL
-            SELECT {columns} FROM ({self._last_changes(version)}) WHERE NOT _deleted"""
+        return _rows_sql(version, self._files(version.parts), self.keys)
 
 
 Table = ParquetTable | CatalogTable

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.operators.parsing import parse_records, timed
 from txrisk.operators.running import MAX, before, running
-from txrisk.operators.skew import restrict
+from txrisk.operators.skew import keys_of
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.batch_folders import write_batch
@@ -41,7 +41,7 @@ def report_out_of_order(
             return
         arrived = materialize(batch, "batch")
         # A key's progress enters as one more event, at an offset below all those of the batch.
-        earlier = restrict(progress.read(), arrived, PROGRESS_KEYS)
+        earlier = progress.read_keys(keys_of(arrived, PROGRESS_KEYS))
         events = arrived.unionByName(materialize(earlier, "progress"), allowMissingColumns=True)
         compared = running(
             events, PROGRESS_KEYS, ["record_offset"], latest_seen=before(MAX, "event_time")

@@ -40,11 +40,13 @@ def _live_records(spark: SparkSession, data_dir: str, batches: int) -> tuple[Dat
     return records, replay_run(spark, data_dir, "broker_records")
 
 
-def bronze_stream_ingest(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+def bronze_stream_ingest(
+    spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
+) -> DataFrame:
     """The raw folder after the whole live topic has landed."""
-    records, run = _live_records(spark, data_dir, batches)
-    raw = new_folder(spark, "raw")
-    await_all(landing.land(records, raw, run))
+    topic = FolderTopic(dataset_path(data_dir, "broker_records"), files_per_batch=files_per_batch)
+    raw, run = new_folder(spark, "raw"), StreamRun(new_folder(spark, "checkpoint"))
+    await_all(landing.land(topic.stream(spark), raw, run))
     return read_raw(spark, raw)
 
 

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.operators.spreading import spread
+from txrisk.session import cluster_memory
 from txrisk.sources.datasets import dataset_path, load
-from txrisk.sources.files import Location
+from txrisk.sources.files import file_count
 from txrisk.sources.scratch import new_folder, write_and_read
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming.runner import StreamRun
 
 _MAX_FILES_PER_CORE = 4
-_BYTES_PER_STATE_PARTITION = 1024**3
+_MAX_ROWS_PER_STATE_PARTITION = 20_000_000
+
+# The most state that any job keeps for an input row, and the part of memory that it may take.
+_STATE_BYTES_PER_ROW = 2048
+_STATE_MEMORY_SHARE = 0.25
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
@@ -19,18 +25,22 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
     """
     path, rows = dataset_path(data_dir, name), load(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < min_batches:
+    if file_count(rows) < min_batches:
         path = new_folder(spark, "replay")
         rows = write_and_read(rows.repartition(min_batches * cores), path)
-    files_per_batch = min(len(rows.inputFiles()) // min_batches, _MAX_FILES_PER_CORE * cores)
-    return stream_parquet(spark, path, rows.schema, max(1, files_per_batch))
+    files_per_batch = min(file_count(rows) // min_batches, _MAX_FILES_PER_CORE * cores)
+    return spread(stream_parquet(spark, path, rows.schema, max(1, files_per_batch)), stored_as=rows)
 
 
 def replay_run(spark: SparkSession, data_dir: str, name: str) -> StreamRun:
-    """A run on a fresh checkpoint, with state partitions to suit the dataset.
+    """A run on a fresh checkpoint. Unlike a live stream's, its state has a known bound.
 
-    Each is a database of its own, so there is one per core unless the state would outgrow them.
+    So it gets one state partition per core unless it would outgrow them, and stays in memory if
+    it is sure to fit there.
     """
-    for_size = Location(spark, dataset_path(data_dir, name)).size() // _BYTES_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, for_size)
-    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=partitions)
+    rows, cores = load(spark, data_dir, name).count(), spark.sparkContext.defaultParallelism
+    return StreamRun(
+        new_folder(spark, "checkpoint"),
+        state_partitions=max(cores, rows // _MAX_ROWS_PER_STATE_PARTITION),
+        state_on_disk=rows * _STATE_BYTES_PER_ROW > _STATE_MEMORY_SHARE * cluster_memory(spark),
+    )

@@ -10,9 +10,9 @@ from txrisk.session import session_settings
 from txrisk.sources.scratch import clearing_intermediates
 from txrisk.sources.tables import Table
 
-# State is kept on disk, since it grows with the number of keys, and only its changes are uploaded
-# to the checkpoint. Each of these applies unless the session sets it itself.
-STATE_DEFAULTS = {
+# State grows with the number of keys, so by default it is kept on disk and only its changes are
+# uploaded to the checkpoint. Each of these applies unless the session sets it itself.
+DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,6 +33,7 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def branch(self, name: str) -> "StreamRun":
         """The same settings for one of a job's several streams."""
@@ -43,7 +44,9 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").outputMode("append").option("path", folder)
         return self._start(rows.sparkSession, writer)
 
-    def upsert(self, rows: DataFrame, table: Table, deleted: Column | None = None) -> StreamingQuery:
+    def upsert(
+        self, rows: DataFrame, table: Table, deleted: Column | None = None
+    ) -> StreamingQuery:
         """Merge the groups that each batch changes into a table.
 
         The rows are totals from the stream's state, not increments. A batch that is replayed
@@ -65,7 +68,8 @@ class StreamRun:
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {k: v for k, v in STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+        wanted = DISK_STATE_SETTINGS if self.state_on_disk else {}
+        settings = {k: v for k, v in wanted.items() if spark.conf.get(k, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,7 +12,9 @@ from txrisk.streaming.batch_folders import write_batch
 from txrisk.streaming.enrichment import enrich_batch
 from txrisk.streaming.runner import StreamRun
 
-SCORE_SCHEMA = "partition_id bigint, record_offset bigint, transaction_id string, fraud_score double"
+SCORE_SCHEMA = (
+    "partition_id bigint, record_offset bigint, transaction_id string, fraud_score double"
+)
 
 
 def score_records(
@@ -33,4 +35,5 @@ def score_records(
     parsed = parse_records(records, keep=["partition_id", "record_offset", "record_ts"])
     payable = F.col("transaction_id").isNotNull() & has_currency() & has_payable_amount()
     events = with_event_time(parsed.where(payable))
-    return run.each_batch(events.withColumn("event_time", F.ifnull("event_time", "record_ts")), score)
+    best_known_time = F.coalesce("event_time", "record_ts")
+    return run.each_batch(events.withColumn("event_time", best_known_time), score)

@@ -13,7 +13,7 @@ from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import MINUTE
 from txrisk.operators.parsing import timed
 from txrisk.operators.sessions import spans, with_session_start
-from txrisk.operators.skew import lookup_join
+from txrisk.operators.skew import Lookup
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.runner import StreamRun
@@ -36,7 +36,7 @@ def keep_sessions(
             return
         totals = F.count("*").alias("transaction_count"), F.sum("amount").alias("volume")
         new = materialize(spans(batch, _SPENDER, gap, *totals).drop("slot"), "spans")
-        pieces = new.unionByName(_within_reach(sessions.read(), new, gap), True)
+        pieces = new.unionByName(_within_reach(sessions, new, gap), allowMissingColumns=True)
         changes = _session_changes(with_session_start(pieces, _SPENDER, gap))
         sessions.merge(changes, F.col("transaction_count").isNull(), batch_id)
 
@@ -45,14 +45,15 @@ def keep_sessions(
     return run.each_batch(usable.select(*_SPENDER, "event_time", "amount"), merge)
 
 
-def _within_reach(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
+def _within_reach(sessions: ParquetTable, new: DataFrame, gap: int) -> DataFrame:
     """The stored sessions that the new spans could touch, in the shape of spans."""
-    reach = new.groupBy(*_SPENDER).agg(
+    bounds = new.groupBy(*_SPENDER).agg(
         (F.min(F.unix_micros("span_start")) - gap).alias("earliest"),
         (F.max(F.unix_micros("span_end")) + gap).alias("latest"),
     )
+    reach = Lookup.store(bounds, _SPENDER)
     return (
-        lookup_join(stored, reach, _SPENDER, "inner")
+        reach.join(sessions.read_keys(lambda rows: reach.join(rows, "semi")), "inner")
         .where(F.unix_micros("session_end") >= F.col("earliest"))
         .where(F.unix_micros("session_start") <= F.col("latest"))
         .drop("earliest", "latest")
@@ -64,7 +65,7 @@ def _within_reach(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """The merged sessions, and a row without totals for each stored one that lost its start."""
     lost_start = F.col("was_stored") & (F.col("span_start") != F.col("session_start"))
-    absorbed = pieces.where(lost_start).select(*_SPENDER, F.col("span_start").alias("session_start"))
+    absorbed = pieces.where(lost_start).select(*_SPENDER, "span_start").toDF(*SESSION_KEYS)
     merged = pieces.groupBy(*SESSION_KEYS).agg(
         F.max("span_end").alias("session_end"),
         F.sum("transaction_count").alias("transaction_count"),
