@@ -161,3 +161,13 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, rough_dir):
     blind = forecast.forecast_week(before(payments, start), start)
     assert sum(values(informed, "actual_count")) > 500
     assert_same_rows(informed.drop("actual_count"), blind.drop("actual_count"))
+
+
+def test_a_past_surge_barely_moves_the_forecast(spark, data_dir):
+    payments, start = load(spark, data_dir, "payments"), queries.FORECAST_START
+    attack = payment("t", timestamp=(start - timedelta(days=3)).isoformat())
+    calm, attacked = (
+        sum(values(forecast.forecast_week(history, start), "forecast_count"))
+        for history in (payments, payments.union(frame(spark, [attack] * 5000)))
+    )
+    assert attacked == pytest.approx(calm, rel=0.02)

@@ -74,17 +74,18 @@ def test_a_refresh_writes_only_touched_groups_and_can_be_repeated(spark, tmp_pat
 def test_a_backfill_rewrites_only_the_days_that_change(spark, tmp_path):
     stored = [payment("moved", 0), payment("resent", DAY), payment("stays", 2 * DAY)]
     batch = [payment("moved", 2 * DAY, amount=5.0), payment("resent", DAY)]
-    backfill.store_volume_report(frame(spark, stored), str(tmp_path))
-    untouched = files_below(tmp_path / "event_date=2026-03-03")
+    folder = tmp_path / "report"
+    backfill.store_volume_report(frame(spark, stored), str(folder))
+    untouched = files_below(folder / "event_date=2026-03-03")
 
     for _ in range(2):
         days = backfill.backfill_volume_report(
-            frame(spark, stored), frame(spark, batch), str(tmp_path)
+            frame(spark, stored), frame(spark, batch), str(folder)
         )
         assert days == [date(2026, 3, 2), date(2026, 3, 4)]
-        restated = backfill.read_volume_report(spark, str(tmp_path))
+        restated = backfill.read_volume_report(spark, str(folder))
         assert rows_of(restated) == [(at(DAY), "USD", 1, 10.0), (at(2 * DAY), "USD", 2, 15.0)]
-    assert untouched and files_below(tmp_path / "event_date=2026-03-03") == untouched
+    assert untouched and files_below(folder / "event_date=2026-03-03") == untouched
 
 
 def test_batches_are_published_whole_and_once(spark, tmp_path):

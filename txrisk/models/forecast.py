@@ -7,7 +7,7 @@ keeps the forecast steady for currencies with few payments.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, floor_to, micros_of
@@ -20,6 +20,9 @@ HOURS_PER_WEEK = 7 * 24
 _HOUR_PRIOR = 1.0
 _WEEKDAY_PRIOR = 20.0
 
+# An hour counts for at most this multiple of its currency's 95th-percentile hour.
+_SURGE_FACTOR = 2
+
 
 def forecast_week(
     payments: DataFrame, start: datetime, level_weeks: int = 4, rhythm_weeks: int = 12
@@ -32,7 +35,7 @@ def forecast_week(
     since_start = floor_to(F.unix_micros("event_time") - micros_of(start), HOUR) / HOUR
     counts = timed(payments).groupBy("currency", since_start.cast("int").alias("hour")).count()
     counts = materialize(counts, "hourly_counts")
-    past = counts.where(hour < 0)
+    past = _without_surges(counts.where(hour < 0))
     hour_of_day, weekday = F.pmod(hour, F.lit(24)), F.pmod(F.floor(hour / 24), F.lit(7))
 
     def recent(weeks: int, condition: Column = F.lit(True)) -> Column:
@@ -57,3 +60,9 @@ def forecast_week(
         F.coalesce(count, F.lit(0)).alias("actual_count"),
         (F.col("level") * rhythm).alias("forecast_count"),
     )
+
+
+def _without_surges(hourly_counts: DataFrame) -> DataFrame:
+    """Clip one-off peaks, or an attack in the past would become part of what is expected."""
+    busy_hour = F.percentile_approx("count", 0.95).over(Window.partitionBy("currency"))
+    return hourly_counts.withColumn("count", F.least("count", _SURGE_FACTOR * busy_hour))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.changes import with_known_id
 from txrisk.operators.quality import breaks_gate
-from txrisk.operators.risk import REPORT_KEYS, REPORT_SCHEMA, hourly_user_risk, user_risk
+from txrisk.operators.risk import (
+    REPORT_COLUMNS,
+    REPORT_KEYS,
+    REPORT_SCHEMA,
+    hourly_user_risk,
+    user_risk,
+)
 from txrisk.operators.skew import keys_of
 from txrisk.plans.gate import GateVerdict, check_table
 from txrisk.sources.datasets import status_frame
