@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_data import RoughData, write_datasets
-from txrisk.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
+from txrisk.operators.lookups import BROADCAST_BYTES_SETTING
+from txrisk.operators.skew import MIN_SLICE_ROWS_SETTING
 from txrisk.schema import TRANSACTION_KEYS
 from txrisk.session import session_settings
 from txrisk.sources.scratch import unique_name

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.moments import MOMENTS, sample_deviation
 from txrisk.operators.quantiles import exact_quantiles
 from txrisk.operators.running import MAX, SUM, after, before, from_here, overall, running, through
-from txrisk.operators.skew import MIN_SLICE_ROWS_SETTING, Lookup, SaltedRows, join_on
+from txrisk.operators.skew import MIN_SLICE_ROWS_SETTING, SaltedRows, join_on
 from txrisk.operators.trailing import trailing_counts, trailing_sum
 from txrisk.session import session_settings
 
@@ -108,11 +109,11 @@ def test_salted_joins_match_plain_ones(spark, as_if_large, nulls_match):
         assert_same_rows(salted.join(other, how, nulls_match), plain)
 
 
-def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark, request):
-    table = spark.range(10).toDF("key")
+def test_a_lookup_that_is_only_small_on_disk_is_not_broadcast(spark):
+    table = spark.range(1000).toDF("key")
     assert Lookup.store(table, ["key"]).is_small
-    request.getfixturevalue("as_if_large")
-    assert not Lookup.store(table, ["key"]).is_small
+    repetitive = table.withColumn("text", F.repeat(F.lit("x"), 100_000))
+    assert not Lookup.store(repetitive, ["key"]).is_small
 
 
 @pytest.mark.parametrize("place", ["id", "key"], ids=["distinct places", "one huge tie"])

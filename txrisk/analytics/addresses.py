@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.addresses import client_address, has_address, ipv4_subnet, is_ipv4
 from txrisk.functions.times import MINUTE
+from txrisk.operators.lookups import lookup_join
 from txrisk.operators.parsing import timed
 from txrisk.operators.sessions import spans, with_session_start, with_slot
-from txrisk.operators.skew import lookup_join
 
 
 def subnet_activity(payments: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import DAY, utc_date
+from txrisk.operators.lookups import lookup_join
 from txrisk.operators.parsing import timed
 from txrisk.operators.quantiles import OCCURRENCES, exact_quantiles
 from txrisk.operators.reviews import confirmed_frauds, with_verdict
-from txrisk.operators.skew import join_on, lookup_join
+from txrisk.operators.skew import join_on
 
 _BOOK = ["merchant_id", "currency"]
 

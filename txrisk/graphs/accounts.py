@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.addresses import has_address
 from txrisk.graphs.components import connected_components
+from txrisk.operators.lookups import lookup_join
 from txrisk.operators.parsing import with_event_time
 from txrisk.operators.ranking import top_per_key
 from txrisk.operators.reviews import confirmed_frauds, with_verdict
-from txrisk.operators.skew import SaltedRows, lookup_join
+from txrisk.operators.skew import SaltedRows
 from txrisk.sources.scratch import materialize, new_folder, write_and_read
 
 # An address with more users than this is public, like a carrier's gateway, and links nobody.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from txrisk.models.amounts import amount_scales, standard_amount
 from txrisk.operators.contract import has_payable_amount
+from txrisk.operators.lookups import enrich, store_lookups
 from txrisk.operators.running import place, running
-from txrisk.operators.skew import enrich, store_lookups
 from txrisk.sources.scratch import materialize
 
 _HABITS = ("merchant_id", "ip_address", "currency")

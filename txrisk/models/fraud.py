@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.history import History, features
+from txrisk.operators.lookups import enrich
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import verdicts
-from txrisk.operators.skew import enrich
 from txrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

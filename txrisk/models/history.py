@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR
 from txrisk.models.amounts import amount_scales, standard_amount
-from txrisk.operators.skew import Lookup
+from txrisk.operators.lookups import Lookup
 from txrisk.session import side_by_side
 
 # Something first seen less long ago than this is still new: the same spree may have brought it.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, SECOND, seconds_between
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.ranking import first_per_key
 from txrisk.operators.running import MAX, MIN, Running, from_here, running, through
-from txrisk.operators.skew import Lookup
 from txrisk.sources.scratch import materialize, write_and_read
 
 _PARTITION = ("topic", "partition_id")

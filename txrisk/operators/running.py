@@ -129,7 +129,7 @@ def running(
     if cuts is None:
         return rows.withColumns({name: within(keys, a, a.column) for name, a in aggregates.items()})
 
-    sliced = _assign_slices(rows, keys, order, *cuts)
+    sliced = _assign_slices(rows, keys, order, cuts)
     # Rows that tie with a cut all get the same result, from the slice table alone. They need no
     # common window, so even a huge tie stays spread out as it was read.
     on_cut = F.col("_slice") % 2 == 1
@@ -138,7 +138,9 @@ def running(
     local = sliced.withColumn("_lane", lane).withColumns(
         {name: within(partition, a, F.when(~on_cut, a.column)) for name, a in aggregates.items()}
     )
-    carried = F.broadcast(_carried(sliced.where("_is_busy"), keys, aggregates))
+    # Spark moves a semi join towards the scan, so this pass prepares only the busy keys' rows.
+    busy = _assign_slices(join_on(rows, cuts.table, keys, "semi"), keys, order, cuts)
+    carried = F.broadcast(_carried(busy, keys, aggregates))
     merged = {n: a.fold.of_two(F.col(f"_carried_{n}"), F.col(n)) for n, a in aggregates.items()}
     joined = join_on(local, carried, [*keys, "_slice"], "left")
     return joined.withColumns(merged).select(*rows.columns, *aggregates)
@@ -148,10 +150,20 @@ def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, int] | None:
-    """Each busy key's sorted cut positions (about ``max_slices`` in all) and the longest list."""
+@dataclass(frozen=True)
+class _Cuts:
+    """Each busy key with its sorted positions in ``_cuts``, and the length of the longest list.
+
+    There are about ``max_slices`` positions in all, which is why this table and the one with a
+    row per slice can be broadcast at any scale.
+    """
+
+    table: DataFrame
+    longest: int
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the busy keys, if there are any."""
     sample = slice_sample(rows.select(*keys, _position(order).alias("_cut")))
     if sample is None:
         return None
@@ -167,25 +179,21 @@ def _find_cuts(
     lists = chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
     cuts = materialize(lists, "cuts")
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    return (cuts, longest) if longest else None
+    return _Cuts(F.broadcast(cuts), longest) if longest else None
 
 
 def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts
 ) -> DataFrame:
     """Number each row's slice: 2n between cuts n-1 and n, and 2n+1 exactly on cut n."""
     position, passed = _position(order), F.col("_passed")
-    found = join_on(rows, F.broadcast(cuts), keys, "left").withColumn("_passed", F.lit(0))
+    found = join_on(rows, cuts.table, keys, "left").withColumn("_passed", F.lit(0))
     # A binary search, unrolled so that it stays inside whole-stage code generation.
-    for bit in reversed(range(longest.bit_length())):
+    for bit in reversed(range(cuts.longest.bit_length())):
         is_past = F.get("_cuts", passed + (2**bit - 1)) < position
         found = found.withColumn("_passed", F.when(is_past, passed + 2**bit).otherwise(passed))
     on_cut = F.get("_cuts", passed).eqNullSafe(position)
-    return found.select(
-        *rows.columns,
-        (2 * passed + on_cut.cast("int")).alias("_slice"),
-        F.col("_cuts").isNotNull().alias("_is_busy"),
-    )
+    return found.select(*rows.columns, (2 * passed + on_cut.cast("int")).alias("_slice"))
 
 
 def _carried(busy: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:

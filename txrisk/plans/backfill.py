@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import utc_date
 from txrisk.operators.changes import upserts, with_known_id
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.parsing import timed
-from txrisk.operators.skew import Lookup
 from txrisk.operators.volume import HOURLY_VOLUME_SCHEMA, hourly_volume
 from txrisk.plans.silver import merge_batch
 from txrisk.sources.files import Location

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.changes import with_known_id
+from txrisk.operators.lookups import keys_of
 from txrisk.operators.quality import breaks_gate
 from txrisk.operators.risk import (
     REPORT_COLUMNS,
@@ -12,7 +13,6 @@ from txrisk.operators.risk import (
     hourly_user_risk,
     user_risk,
 )
-from txrisk.operators.skew import keys_of
 from txrisk.plans.gate import GateVerdict, check_table
 from txrisk.sources.datasets import status_frame
 from txrisk.sources.files import Location

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, period_start
 from txrisk.operators.cleansing import cleanse
+from txrisk.operators.lookups import Lookup, lookup_join
 from txrisk.operators.parsing import parse_records
 from txrisk.operators.quality import gate_counts, total_violations
-from txrisk.operators.skew import Lookup, lookup_join
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import Table
 

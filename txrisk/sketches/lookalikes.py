@@ -19,8 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.running import place, running
-from txrisk.operators.skew import Lookup, SaltedRows
+from txrisk.operators.skew import SaltedRows
 from txrisk.sources.scratch import materialize
 
 _SUMMARY_WORDS = [f"word_{index}" for index in range(4)]

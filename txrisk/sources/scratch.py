@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Every executor can read that folder, so work that is stored there survives the loss of any of them.
-Streams and iterations remove their intermediate results as they go. All others may back a
+Streams and ``iterate`` remove their intermediate results as they go. All others may back a
 DataFrame that the caller still holds; they stay below ``txrisk/<application id>``.
 """
 

@@ -223,12 +223,16 @@ class ParquetTable:
 
     def register(self) -> None:
         """Point the table's name at the current version."""
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)}")
-        view = "TEMPORARY VIEW" if self._temporary else "VIEW"
-        select = self._select(self._version())
-        self.spark.sql(f"CREATE OR REPLACE {view} {_qualified(self.name)} AS {select}")
+        if self._temporary:
+            statement = "CREATE OR REPLACE TEMPORARY VIEW"
+        elif self.spark.catalog.tableExists(_qualified(self.name)):
+            # Replacing a stored view drops it first, and a reader could find it missing.
+            statement = "ALTER VIEW"
+        else:
+            statement = "CREATE VIEW"
+            if namespace := self.name.rpartition(".")[0]:
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)}")
+        self.spark.sql(f"{statement} {_qualified(self.name)} AS {self._select(self._version())}")
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """Data folders that only versions before the last ``keep_versions`` use."""

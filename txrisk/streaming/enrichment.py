@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txrisk.operators.skew import Lookup, enrich
+from txrisk.operators.lookups import Lookup, enrich
 from txrisk.session import side_by_side
 from txrisk.sources.scratch import materialize
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from txrisk.operators.lookups import keys_of
 from txrisk.operators.parsing import parse_records, timed
 from txrisk.operators.running import MAX, before, running
-from txrisk.operators.skew import keys_of
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.batch_folders import write_batch

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.numbers import is_finite
 from txrisk.operators.cleansing import has_currency
 from txrisk.operators.contract import has_payable_amount
+from txrisk.operators.lookups import Lookup, store_lookups
 from txrisk.operators.parsing import parse_records
-from txrisk.operators.skew import Lookup, store_lookups
 from txrisk.streaming.batch_folders import write_batch
 from txrisk.streaming.enrichment import enrich_batch
 from txrisk.streaming.runner import StreamRun

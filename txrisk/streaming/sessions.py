@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import MINUTE
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.parsing import timed
 from txrisk.operators.sessions import spans, with_session_start
-from txrisk.operators.skew import Lookup
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 from txrisk.streaming.runner import StreamRun
