@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, payment, rows_of
 from txrisk.graphs import accounts, communities, network, queries
 from txrisk.graphs.components import connected_components
+from txrisk.graphs.proximity import fraud_proximity
 from txrisk.schema import FRAUD_REVIEW_SCHEMA
 
 
@@ -57,10 +59,32 @@ def test_an_address_links_25_users_but_not_26(spark):
 
 def test_a_tie_between_sources_goes_to_the_lower_one(spark):
     users = ["z", "p", "q", "r", "s", "t", "a"]
-    reached = accounts.fraud_proximity(frame(spark, chain(users)), frauds(spark, "z@0", "a@5"))
+    reached = fraud_proximity(frame(spark, chain(users)), frauds(spark, "z@0", "a@5"))
     assert sorted(zip(users, [0, 1, 2, 3, 2, 1, 0], "zzzaaaa")) == rows_of(reached)
 
 
+def test_a_long_chain_is_searched_to_its_end_without_a_pass_per_link(spark):
+    users = random.Random(1).sample([f"u{n:04d}" for n in range(1000)], 1000)
+    reviews = frauds(spark, f"{users[0]}@0")
+    reached = fraud_proximity(frame(spark, chain(users)), reviews, split_every=2)
+    assert rows_of(reached) == sorted((user, hops, users[0]) for hops, user in enumerate(users))
+
+
+@pytest.mark.parametrize("max_rows_per_task", [2, 100], ids=["one piece fits", "all pieces fit"])
+def test_finishing_pieces_in_tasks_changes_no_distance_or_source(spark, max_rows_per_task):
+    between, short, unreachable = ["z", *"pqrstuv", ""], ["z", "é", "😀", "x"], ["far", "away"]
+    rows = [
+        {**row, "ip_address": f"{row['ip_address']} of chain {number}"}
+        for number, users in enumerate([between, short, unreachable])
+        for row in chain(users)
+    ]
+    reached = fraud_proximity(
+        frame(spark, rows), frauds(spark, "z@0", "@7"), 25, 2, max_rows_per_task
+    )
+    expected = [*zip(between, [0, 1, 2, 3, 4, 3, 2, 1, 0], [*"zzzz", *[""] * 5])]
+    assert sorted(rows_of(reached)) == sorted([*expected, *zip(short[1:], [1, 2, 3], "zzz")])
+
+
 def test_a_user_and_a_merchant_with_one_id_are_two_nodes(spark):
     risks = network.propagate_risk(frame(spark, ties([("x", "x")])), frauds(spark, "t0"), 1)
     assert rows_of(risks) == [("merchant", "x", 0.85), ("user", "x", 0.15)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.graphs import accounts, communities, network
+from txrisk.graphs import accounts, communities, network, proximity
 from txrisk.sources.datasets import load
 
 
@@ -20,7 +20,7 @@ def ring_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared-address steps separate each account from confirmed fraud."""
     reviews = load(spark, data_dir, "fraud_reviews")
-    return accounts.fraud_proximity(load(spark, data_dir, "payments"), reviews)
+    return proximity.fraud_proximity(load(spark, data_dir, "payments"), reviews)
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

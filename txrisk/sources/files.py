@@ -15,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

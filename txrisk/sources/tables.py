@@ -106,6 +106,12 @@ class _Version:
     def columns(self) -> list[str]:
         return [name for name, _ in self.types]
 
+    @property
+    def part_schema(self) -> str:
+        """The columns of any part. A snapshot has no deletions, so its flag reads as null."""
+        declared = (f"{_quoted(name)} {kind}" for name, kind in self.types)
+        return ", ".join([*declared, "_deleted boolean"])
+
 
 def _last_changes_sql(version: _Version, change_sets: Sequence[str], keys: Sequence[str]) -> str:
     """The last change of every changed key, deletions included."""
@@ -184,17 +190,13 @@ class ParquetTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of an earlier version. Later writes don't change the result."""
-        return self.spark.sql(self._select(self._version(version)))
+        stored = self._version(version)
+        return self._combine(_rows_sql, stored, self._frames(stored))
 
     def read_keys(self, wanted: KeyFilter) -> DataFrame:
         """The current rows of some keys. Each part is filtered before the parts are joined."""
         version = self._version()
-        frames = {
-            f"part_{number}": wanted(self.spark.read.parquet(str(self._folder / part)))
-            for number, part in enumerate(version.parts)
-        }
-        placeholders = [f"{{{name}}}" for name in frames]
-        return self.spark.sql(_rows_sql(version, placeholders, self.keys), **frames)
+        return self._combine(_rows_sql, version, [wanted(part) for part in self._frames(version)])
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty."""
@@ -223,16 +225,20 @@ class ParquetTable:
 
     def register(self) -> None:
         """Point the table's name at the current version."""
+        view = _qualified(self.name)
         if self._temporary:
-            statement = "CREATE OR REPLACE TEMPORARY VIEW"
-        elif self.spark.catalog.tableExists(_qualified(self.name)):
+            self.read().createOrReplaceTempView(view)
+            return
+        if self.spark.catalog.tableExists(view):
             # Replacing a stored view drops it first, and a reader could find it missing.
             statement = "ALTER VIEW"
         else:
             statement = "CREATE VIEW"
             if namespace := self.name.rpartition(".")[0]:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)}")
-        self.spark.sql(f"{statement} {_qualified(self.name)} AS {self._select(self._version())}")
+        version = self._version()
+        files = [f"parquet.{_quoted(self._path(part))}" for part in version.parts]
+        self.spark.sql(f"{statement} {view} AS {_rows_sql(version, files, self.keys)}")
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """Data folders that only versions before the last ``keep_versions`` use."""
@@ -240,7 +246,7 @@ class ParquetTable:
             raise ValueError("the current version must be kept")
         parts = [self._version(number).parts for number in range(1, self.latest_version() + 1)]
         expired = set().union(*parts[:-keep_versions]).difference(*parts[-keep_versions:])
-        return sorted(str(self._folder / part) for part in expired)
+        return sorted(map(self._path, expired))
 
     def _version_file(self, number: int) -> Location:
         return self._folder / f"versions/{number:012d}.json"
@@ -253,7 +259,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> str:
         part = f"data/{unique_name('part')}"
-        rows.write.parquet(str(self._folder / part))
+        rows.write.parquet(self._path(part))
         return part
 
     def _commit(self, version: _Version) -> None:
@@ -275,14 +281,21 @@ class ParquetTable:
         if first is None:
             return parts
         sql_for = _rows_sql if first == 0 else _last_changes_sql
-        squashed = self.spark.sql(sql_for(version, self._files(parts[first:]), self.keys))
+        squashed = self._combine(sql_for, version, self._frames(version)[first:])
         return [*parts[:first], self._write(squashed)]
 
-    def _files(self, parts: Sequence[str]) -> list[str]:
-        return [f"parquet.{_quoted(str(self._folder / part))}" for part in parts]
+    def _path(self, part: str) -> str:
+        return f"{self._folder}/{part}"
+
+    def _frames(self, version: _Version) -> list[DataFrame]:
+        """A frame for each part. With the schema given, no job has to read it from the files."""
+        reader = self.spark.read.schema(version.part_schema)
+        return [reader.parquet(self._path(part)) for part in version.parts]
 
-    def _select(self, version: _Version) -> str:
-        return _rows_sql(version, self._files(version.parts), self.keys)
+    def _combine(self, sql_for: Callable, version: _Version, parts: list[DataFrame]) -> DataFrame:
+        named = {f"part_{number}": part for number, part in enumerate(parts)}
+        placeholders = [f"{{{name}}}" for name in named]
+        return self.spark.sql(sql_for(version, placeholders, self.keys), **named)
 
 
 Table = ParquetTable | CatalogTable

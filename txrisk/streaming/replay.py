@@ -11,6 +11,9 @@ from txrisk.sources.topics import stream_parquet
 from txrisk.streaming.runner import StreamRun
 
 _MAX_FILES_PER_CORE = 4
+
+# Every state partition commits files of its own in every batch, so a nearly empty one only costs.
+_MIN_ROWS_PER_STATE_PARTITION = 15_000
 _MAX_ROWS_PER_STATE_PARTITION = 20_000_000
 
 # The most state that any job keeps for an input row, and the part of memory that it may take.
@@ -35,12 +38,13 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
 def replay_run(spark: SparkSession, data_dir: str, name: str) -> StreamRun:
     """A run on a fresh checkpoint. Unlike a live stream's, its state has a known bound.
 
-    So it gets one state partition per core unless it would outgrow them, and stays in memory if
-    it is sure to fit there.
+    So it gets one state partition per core unless it is too small or too large for that, and stays
+    in memory if it is sure to fit there.
     """
     rows, cores = load(spark, data_dir, name).count(), spark.sparkContext.defaultParallelism
+    fewest, most = rows // _MAX_ROWS_PER_STATE_PARTITION + 1, rows // _MIN_ROWS_PER_STATE_PARTITION
     return StreamRun(
         new_folder(spark, "checkpoint"),
-        state_partitions=max(cores, rows // _MAX_ROWS_PER_STATE_PARTITION),
+        state_partitions=max(fewest, min(cores, most)),
         state_on_disk=rows * _STATE_BYTES_PER_ROW > _STATE_MEMORY_SHARE * cluster_memory(spark),
     )
