@@ -1,10 +1,12 @@
 """The commands, run as a scheduler would run them."""
 
+import inspect
 import shlex
 
 import pytest
 
 from tests.support import (
+    assert_same_rows,
     drop_file,
     drop_payloads,
     drop_records,
@@ -14,7 +16,9 @@ from tests.support import (
     rows_of,
     values,
 )
+from txrisk.catalog import QUERIES
 from txrisk.cli import COMMANDS, build_parser, main
+from txrisk.cli.analyses import ANALYSES, arguments_from
 
 TABLE = "--table {table} --warehouse {tmp}/warehouse"
 TOPIC = "--topic-folder {tmp}/topic"
@@ -66,7 +70,9 @@ def test_a_failed_gate_exits_with_1_until_the_offenders_are_quarantined(txrisk,
     assert not (tmp_path / "report").exists()
 
     assert txrisk("run --quarantine {tmp}/quarantine", TABLE, places) == 0
+    assert txrisk("audit-report --report {tmp}/report", TABLE) == 0
     assert txrisk("readmit --quarantine {tmp}/quarantine", TABLE) == 0
+    assert txrisk("audit-report --report {tmp}/report", TABLE) == 1
     assert txrisk("report --hourly --report {tmp}/hourly", TABLE) == 0
     assert values(stored("report"), "total_transactions") == [1]
     assert values(stored("hourly"), "total_transactions") == [2]
@@ -104,6 +110,8 @@ def test_batches_are_applied_one_after_another(spark, txrisk, stored, table, tmp
     [
         (f"stream-cleanse {TOPIC}", 2),
         (f"stream-quality --topic live_transactions,other {TOPIC}", 2),
+        (f"stream-throughput --horizon '1 hour' {TOPIC}", 4),
+        (f"stream-archive --output {{tmp}}/output {TOPIC}", 2),
         (f"stream-volume --untimely {{tmp}}/untimely {TOPIC}", 1),
         (f"stream-report {PAYMENTS}", 1),
         (f"stream-velocity --min-payments 2 --horizon '1 day' {PAYMENTS}", 2),
@@ -156,3 +164,34 @@ def test_commands_on_the_brokers_log(txrisk, stored):
     assert txrisk("replay-backlog --commits {data}/consumer_commits.parquet", records, folders) == 0
     assert txrisk("query partition_health --data {data} --output {tmp}/health") == 0
     assert not any(stored(name).isEmpty() for name in ("batches", "positions", "health"))
+
+
+def test_an_analysis_runs_on_the_cleansed_table(spark, txrisk, stored, table, data_root):
+    data_dir = str(data_root / "sf0.001")
+    table.replace(spark.read.parquet(f"{data_dir}/payments.parquet"))
+    assert txrisk("analyze daily_top_spenders --set count=2 --output {tmp}/top", TABLE) == 0
+    expected = QUERIES["daily_top_spenders"](spark, data_dir).where("spend_rank <= 2")
+    assert_same_rows(stored("top"), expected)
+
+
+@pytest.mark.parametrize(
+    ("command", "advice"),
+    [
+        ("merchant_fraud_rates", "needs --reviews"),
+        ("daily_top_spenders --set size=2", "count (int)"),
+        ("daily_top_spenders --set count=many", "count (int)"),
+    ],
+)
+def test_an_analysis_says_what_it_lacks(spark, txrisk, table, caplog, command, advice):
+    table.replace(frame(spark, [payment("a")]))
+    assert txrisk("analyze", command, TABLE) == 1 and advice in caplog.text
+
+
+def test_the_options_supply_every_input_of_every_analysis(spark, tmp_path):
+    frame(spark, []).createOrReplaceTempView("no_payments")
+    folders = ("reviews", "quotes", "raw", "records", "commits", "samples")
+    options = ["--table=no_payments", *(f"--{name}={tmp_path}" for name in folders)]
+    assert set(ANALYSES) <= set(QUERIES)
+    for name, analysis in ANALYSES.items():
+        args = build_parser().parse_args(["analyze", name, *options])
+        inspect.signature(analysis).bind(**arguments_from(spark, args))

@@ -83,6 +83,16 @@ def test_score_bands_match_direct_counts(held_out):
         assert band.alert_precision == (caught / reviewed if reviewed else None)
 
 
+def test_the_reasons_for_a_score_add_up_to_it(spark, data_dir, held_out):
+    reasons = queries.fraud_score_reasons(spark, data_dir).toPandas().sort_values("reason_rank")
+    alerts = reasons.groupby("transaction_id")
+    assert sorted(alerts.groups) == values(held_out.where("fraud_score >= 0.5"), "transaction_id")
+    assert len(alerts) > 10 and alerts.log_odds.is_monotonic_decreasing.all()
+    score = alerts.fraud_score.first()
+    intercepts = np.log(score / (1 - score)) - alerts.log_odds.sum()
+    assert intercepts.max() == pytest.approx(intercepts.min())
+
+
 def test_the_review_queue_is_ordered_by_expected_loss_in_dollars(spark):
     payments = [
         payment("reviewed", amount=900.0),
@@ -142,6 +152,26 @@ def test_identical_users_share_a_segment(spark):
     assert values(segments.segment_users(alike), "segment") == [0, 0, 0]
 
 
+def test_users_are_outliers_only_among_their_own_peers(spark, either_size):
+    volumes = {0: [*range(1, 41), 500, None, math.inf], 1: [*range(400, 800, 10)], 2: [9000]}
+    rows = [(f"{s}/{v}", s, v and float(v)) for s, listed in volumes.items() for v in listed]
+    users = spark.createDataFrame(rows, "user_id string, segment int, volume_usd double")
+    low, median, high = np.quantile(volumes[0][:-2], [0.25, 0.5, 0.75]).tolist()
+    found = segments.peer_outliers(users.drop("volume_usd"), users.drop("segment"))
+    assert rows_of(found) == [("0/500", 0, 500.0, median, high + 3 * (high - low))]
+
+
+def test_neighbouring_odd_hours_form_one_incident(spark):
+    surge, outage, quiet, close = (90, 40.0), (0, 40.0), (2, 0.5), (11_000, 10_000.0)
+    hours = [surge, surge, outage, quiet, close, surge, (0, 0.0)]
+    rows = [("USD", at(3600 * number), *counts) for number, counts in enumerate(hours)]
+    columns = ["currency", "hour_start", "actual_count", "forecast_count"]
+    incidents = forecast.traffic_incidents(spark.createDataFrame(rows, columns))
+    spans = [("outage", 2, 3, 0), ("surge", 0, 2, 180), ("surge", 5, 6, 90)]
+    expected = [(kind, at(3600 * first), at(3600 * end), n) for kind, first, end, n in spans]
+    assert rows_of(incidents.select("kind", "started_at", "ended_at", "actual_count")) == expected
+
+
 @pytest.mark.parametrize(("scale", "most_error"), [("sf0.01", 1.0), ("sf0.1", 0.5)])
 def test_the_forecast_beats_a_flat_one(spark, data_root, scale, most_error):
     folder, start = str(data_root / scale), queries.FORECAST_START

@@ -16,6 +16,7 @@ from tests.support import (
     values,
 )
 from txrisk.monitoring import consumers
+from txrisk.operators.audit import audit_report
 from txrisk.operators.risk import REPORT_KEYS, top_spenders, user_risk
 from txrisk.plans import backfill, bronze, gold, staging
 from txrisk.schema import BROKER_RECORD_SCHEMA, CONSUMER_COMMIT_SCHEMA
@@ -56,6 +57,18 @@ def test_a_report_never_overwrites_other_data(spark, table, tmp_path):
     assert files_below(tmp_path) == files
 
 
+def test_an_audit_tells_missing_surplus_and_wrong_groups_from_sound_ones(spark):
+    sound = [payment("a", user_id=None, amount=NAN), payment("b", amount=INF)]
+
+    def in_euros(**amounts) -> list[dict]:
+        return [payment(u, user_id=u, amount=a, currency="EUR") for u, a in amounts.items()]
+
+    report = user_risk(frame(spark, sound + in_euros(gone=1.0, raised=1.0, endless=1.0)))
+    table = frame(spark, sound + in_euros(new=1.0, raised=1.02, endless=INF))
+    expected = [("EUR", 3, 3, 1, 1, 2, False), ("USD", 2, 2, 0, 0, 0, True)]
+    assert rows_of(audit_report(report, table)) == expected
+
+
 def test_a_refresh_writes_only_touched_groups_and_can_be_repeated(spark, tmp_path, either_size):
     stored = [payment("a"), payment("b", user_id="idle"), payment("c", user_id=None)]
     new = [payment("d"), payment("e", user_id=None, merchant_id="n")]

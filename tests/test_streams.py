@@ -75,6 +75,16 @@ def test_ids_are_remembered(spark, drill):
     assert rows_of(passed) == [("", 10.0), ("a", 10.0)]
 
 
+def test_an_id_passes_again_once_its_horizon_is_over(spark, drill):
+    drill.play(
+        lambda records: live_tables.pass_new_ids(records, drill.output, drill.run, "1 hour"),
+        [record(0, payment("a"))],
+        [record(1, payment("a"), 30 * MINUTE), record(2, payment("b"), DAY)],
+        [record(3, payment("a"), DAY), record(4, payment("b"), DAY + MINUTE)],
+    )
+    assert values(spark.read.parquet(drill.output), "transaction_id") == ["a", "a", "b"]
+
+
 def test_lower_copies_replace_or_remove_stored_rows(spark, drill, table):
     first = [payment("replaced", 5), payment("removed", 5), payment("stays out", 5, amount=0.0)]
     second = [payment("replaced", amount=1.0), payment("removed", currency=None)]
@@ -121,6 +131,17 @@ def test_a_late_bad_record_revises_its_quality_window(drill):
     assert rows_of(counts) == [(at(0), 2, 1, False), (at(DAY), 1, 0, True)]
 
 
+def test_a_record_counts_towards_the_throughput_for_one_minute(drill):
+    panel = drill.table(live_tables.THROUGHPUT_KEYS)
+    drill.play(
+        lambda records: live_tables.keep_throughput(records, panel, drill.run),
+        [record(0, b"x" * 60), record(1, None)],
+        [record(2, b"x" * 120, 45)],
+    )
+    rates = dict(rows_of(panel.read().select("window_end", "bytes_per_second")))
+    assert rates == {at(15 * n): rate for n, rate in enumerate([1, 1, 1, 3, 2, 2, 2], start=1)}
+
+
 @pytest.mark.parametrize(("horizon", "payments_seen"), [(None, 3), ("1 hour", 2)])
 def test_a_velocity_alert_is_revised_in_place_until_its_horizon(drill, horizon, payments_seen):
     table = drill.table(alerts.VELOCITY_ALERT_KEYS)

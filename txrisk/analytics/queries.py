@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.analytics import addresses, cohorts, merchants, settlement, users, volumes
+from txrisk.analytics import addresses, cohorts, merchants, settlement, users, verdicts, volumes
 from txrisk.sources.datasets import load
 
 
@@ -71,6 +71,11 @@ def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.label_maturity(load(spark, data_dir, "payments"), reviews)
 
 
+def verdict_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose fraud verdict a later review overturned."""
+    return verdicts.reversals(load(spark, data_dir, "fraud_reviews"))
+
+
 def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its user's activity in the trailing hour and day."""
     return users.velocity(load(spark, data_dir, "payments"))

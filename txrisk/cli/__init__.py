@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from txrisk.cli import analysis, maintenance, medallion, streams
-from txrisk.cli.options import setting
+from txrisk.cli import analyses, learning, maintenance, medallion, streams
+from txrisk.cli.options import UsageError, setting
 from txrisk.plans.gate import UnreadableTable
 from txrisk.plans.runs import GateHalted
 from txrisk.session import build_session
@@ -19,7 +19,11 @@ from txrisk.sources.tables import SchemaMismatch
 
 log = logging.getLogger(__name__)
 
-COMMANDS = [*medallion.commands, *maintenance.commands, *streams.commands, *analysis.commands]
+COMMANDS = [
+    command
+    for module in (medallion, maintenance, streams, analyses, learning)
+    for command in module.commands
+]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,6 +49,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"txrisk {args.command}", dict(args.conf))
     try:
         return args.job(spark, args) or 0
-    except (GateHalted, SchemaMismatch, UnreadableTable) as refusal:
+    except (GateHalted, SchemaMismatch, UnreadableTable, UsageError) as refusal:
         log.error("%s", refusal)
         return 1

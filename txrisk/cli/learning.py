@@ -1,10 +1,9 @@
-"""Commands for queries, the fraud model and stored summaries."""
+"""Commands that learn a model or a summary from the cleansed table, and that apply it."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from txrisk.catalog import QUERIES
 from txrisk.cli.options import (
     OUTPUT,
     RAW,
@@ -12,7 +11,6 @@ from txrisk.cli.options import (
     deliver,
     folder,
     instant,
-    option,
     table_options,
     transactions_from,
 )
@@ -27,17 +25,6 @@ commands = Commands()
 _NEW_SUMMARY = folder("--summary", "a new folder for the summary")
 
 
-@commands.add(
-    "query",
-    option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
-    folder("--data", "the datasets, each as <name>.parquet"),
-    OUTPUT,
-)
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run any of the library's queries on a data folder."""
-    deliver(QUERIES[args.name](spark, args.data), args)
-
-
 @commands.add(
     "train",
     table_options,

@@ -17,12 +17,15 @@ from txrisk.cli.options import (
     optional_folder,
     table_from,
     table_options,
+    transactions_from,
 )
 from txrisk.monitoring import consumers
+from txrisk.operators.audit import audit_report
 from txrisk.operators.changes import diff_versions
 from txrisk.operators.risk import REPORT_KEYS
 from txrisk.plans import backfill, bronze, gold, silver, staging
 from txrisk.schema import BROKER_RECORD_SCHEMA, CONSUMER_COMMIT_SCHEMA
+from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
 
 commands = Commands()
@@ -58,6 +61,15 @@ def extend_report(spark: SparkSession, args: Namespace) -> None:
     gold.extend_report_and_table(report, table_from(spark, args), batch)
 
 
+@commands.add("audit-report", table_options, REPORT, OUTPUT)
+def audit_stored_report(spark: SparkSession, args: Namespace) -> int:
+    """Compare the stored risk report with its table. Exits with 1 if the report is out of date."""
+    report = gold.read_report(spark, args.report)
+    findings = materialize(audit_report(report, transactions_from(spark, args)), "audit")
+    deliver(findings, args)
+    return 0 if findings.where("NOT is_current").isEmpty() else 1
+
+
 @commands.add("backfill", _NEW_PAYLOADS, table_options, REPORT)
 def backfill_volume(spark: SparkSession, args: Namespace) -> None:
     """Restate the hourly volume for late and corrected payloads, then merge them into the table."""

@@ -19,6 +19,10 @@ Job = Callable[[SparkSession, Namespace], int | None]
 _PREVIEW_ROWS = 20
 
 
+class UsageError(ValueError):
+    """A command's options are well formed but do not fit together."""
+
+
 @dataclass(frozen=True)
 class Command:
     name: str
@@ -89,9 +93,9 @@ def deliver(result: DataFrame, args: Namespace) -> None:
         result.show(_PREVIEW_ROWS, truncate=False)
 
 
-def table_options(parser: ArgumentParser) -> None:
+def table_options(parser: ArgumentParser, required: bool = True) -> None:
     group = parser.add_argument_group("table")
-    group.add_argument("--table", required=True, metavar="NAME", help="such as db.transactions")
+    group.add_argument("--table", required=required, metavar="NAME", help="such as db.transactions")
     group.add_argument(
         "--provider", default="parquet", help="parquet (default), or a format such as iceberg"
     )

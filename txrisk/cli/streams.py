@@ -51,10 +51,17 @@ def stream_publish(spark: SparkSession, args: Namespace) -> None:
     await_all(publishing.publish_stream(events, topic_from(args), args.rejects, run_from(args)))
 
 
-@commands.add("stream-ids", *_FROM_TOPIC, _OUTPUT)
+@commands.add("stream-archive", *_FROM_TOPIC, _OUTPUT)
+def stream_archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy the broker's records with their keys and positions, for staging and monitoring."""
+    await_all(run_from(args).append(records_from(spark, args), args.output))
+
+
+@commands.add("stream-ids", *_FROM_TOPIC, _OUTPUT, _HORIZON)
 def stream_ids(spark: SparkSession, args: Namespace) -> None:
     """Pass on each transaction id once, however often the broker redelivers it."""
-    await_all(live_tables.pass_new_ids(records_from(spark, args), args.output, run_from(args)))
+    records = records_from(spark, args)
+    await_all(live_tables.pass_new_ids(records, args.output, run_from(args), args.horizon))
 
 
 @commands.add("stream-cleanse", *_FROM_TOPIC, table_options)
@@ -85,11 +92,19 @@ def stream_volume(spark: SparkSession, args: Namespace) -> None:
     await_all(*live_tables.keep_hourly_volume(records, report, args.untimely, run, args.horizon))
 
 
-@commands.add("stream-quality", *_FROM_TOPIC, table_options)
+@commands.add("stream-quality", *_FROM_TOPIC, table_options, _HORIZON)
 def stream_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the gate's counts for every topic and five minutes in a table."""
     windows = table_from(spark, args, live_tables.QUALITY_WINDOW_KEYS)
-    await_all(live_tables.keep_quality_windows(records_from(spark, args), windows, run_from(args)))
+    records, run = records_from(spark, args), run_from(args)
+    await_all(live_tables.keep_quality_windows(records, windows, run, horizon=args.horizon))
+
+
+@commands.add("stream-throughput", *_FROM_TOPIC, table_options, _HORIZON)
+def stream_throughput(spark: SparkSession, args: Namespace) -> None:
+    """Keep each topic's records and bytes per second in a table, for a live dashboard."""
+    records, panel = records_from(spark, args), table_from(spark, args, live_tables.THROUGHPUT_KEYS)
+    await_all(live_tables.keep_throughput(records, panel, run_from(args), args.horizon))
 
 
 @commands.add(

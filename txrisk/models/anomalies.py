@@ -24,6 +24,11 @@ _TELLING_HISTORY = 30
 _UNPAYABLE_SURPRISE = 20.0
 
 
+def flagged_scores(payments: DataFrame) -> DataFrame:
+    """Each payment's ``anomaly_score``, with ``is_flagged`` for the most unusual hundredth."""
+    return flag_highest(anomaly_scores(payments))
+
+
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Each payment's ``anomaly_score``: finite, and higher the more unusual the payment is."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, floor_to, micros_of
 from txrisk.operators.parsing import timed
+from txrisk.operators.sessions import with_session_start
 from txrisk.sources.scratch import materialize
 
 HOURS_PER_WEEK = 7 * 24
@@ -62,6 +63,37 @@ def forecast_week(
     )
 
 
+def traffic_incidents(
+    forecast: DataFrame, min_deviations: float = 3.0, min_factor: float = 1.5
+) -> DataFrame:
+    """Runs of hours in which a currency had a ``surge`` or an ``outage`` against its forecast.
+
+    An hour must be off by more than chance explains, which protects quiet hours, and by
+    ``min_factor``, because at high volume even a harmless error is far beyond chance.
+    """
+    actual, expected = F.col("actual_count"), F.col("forecast_count")
+    # On this scale a count of random arrivals has a deviation of about 1 (Anscombe, 1948).
+    deviations = F.abs(2 * (F.sqrt(actual + 3 / 8) - F.sqrt(expected + 3 / 8)))
+    kind = F.when(actual > min_factor * expected, "surge")
+    hours = forecast.where(deviations >= min_deviations).withColumns(
+        {
+            "kind": kind.when(min_factor * actual < expected, "outage"),
+            "span_start": F.col("hour_start"),
+            "span_end": F.timestamp_micros(F.unix_micros("hour_start") + HOUR),
+        }
+    )
+    return (
+        with_session_start(hours.dropna(subset="kind"), ["currency", "kind"], gap=0)
+        .groupBy("currency", "kind", F.col("session_start").alias("started_at"))
+        .agg(
+            F.max("span_end").alias("ended_at"),
+            F.sum(actual).alias("actual_count"),
+            F.sum(expected).alias("forecast_count"),
+            F.max(deviations).alias("peak_deviations"),
+        )
+    )
+
+
 def _without_surges(hourly_counts: DataFrame) -> DataFrame:
     """Clip one-off peaks, or an attack in the past would become part of what is expected."""
     busy_hour = F.percentile_approx("count", 0.95).over(Window.partitionBy("currency"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.history import History, features
@@ -76,6 +76,27 @@ class FraudModel:
 
         The weights are applied as a column expression, which needs no vector per row.
         """
-        weighted = zip(self.weights().values(), features().values())
-        margin = self.classifier.intercept + sum(weight * value for weight, value in weighted)
+        margin = self.classifier.intercept + sum(self._log_odds().values())
         return enriched.withColumn("fraud_score", 1 / (1 + F.exp(-margin)))
+
+    def explain(self, timed_payments: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """For each payment that scores ``min_score`` or more, every feature that moved its score.
+
+        The ``log_odds`` of a payment's reasons and the model's intercept add up to its score's.
+        """
+        parts = (
+            F.struct(log_odds.alias("log_odds"), F.lit(name).alias("reason"))
+            for name, log_odds in self._log_odds().items()
+        )
+        strongest_first = F.sort_array(F.array(*parts), asc=False)
+        reasons = F.filter(strongest_first, lambda part: part["log_odds"] != 0)
+        scored = self.score_enriched(enrich(timed_payments, self.history.lookups))
+        listed = scored.where(F.col("fraud_score") >= min_score).select(
+            "transaction_id", "fraud_score", F.posexplode(reasons).alias("index", "part")
+        )
+        rank = (F.col("index") + 1).alias("reason_rank")
+        return listed.select("transaction_id", "fraud_score", rank, "part.reason", "part.log_odds")
+
+    def _log_odds(self) -> dict[str, Column]:
+        weights = self.weights()
+        return {name: weights[name] * value for name, value in features().items()}

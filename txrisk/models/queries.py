@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.analytics.volumes import user_exposure
 from txrisk.models import anomalies, forecast, fraud, segments, triage
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import with_verdict
@@ -50,9 +51,18 @@ def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.review_queue(fraud_classifier(spark, data_dir), payments, quotes)
 
 
+def fraud_score_reasons(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Why a model learned before ``cutoff`` takes a later payment for fraud, feature by feature."""
+    payments, reviews = load(spark, data_dir, "payments"), load(spark, data_dir, "fraud_reviews")
+    model = fraud.FraudModel.train(payments, reviews, new_folder(spark, "model"), cutoff)
+    return model.explain(timed(payments).where(F.col("event_time") >= cutoff))
+
+
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is, with the most unusual hundredth flagged."""
-    return anomalies.flag_highest(anomalies.anomaly_scores(load(spark, data_dir, "payments")))
+    return anomalies.flagged_scores(load(spark, data_dir, "payments"))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +70,21 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_users(load(spark, data_dir, "payments"))
 
 
+def peer_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who spend far more dollars than others whose activity is like theirs."""
+    payments, quotes = load(spark, data_dir, "payments"), load(spark, data_dir, "fx_rates")
+    return segments.peer_outliers(segments.segment_users(payments), user_exposure(payments, quotes))
+
+
 def hourly_traffic_forecast(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
     """Forecast and actual hourly payment counts of each currency in the week from ``start``."""
     return forecast.forecast_week(load(spark, data_dir, "payments"), start)
+
+
+def traffic_incidents(
+    spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
+) -> DataFrame:
+    """The surges and outages in the week from ``start``, judged against its forecast."""
+    return forecast.traffic_incidents(hourly_traffic_forecast(spark, data_dir, start))

@@ -1,12 +1,12 @@
 """The readers of the broker: how far behind they are, and catching them up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, SECOND, seconds_between
 from txrisk.operators.lookups import Lookup
 from txrisk.operators.ranking import first_per_key
-from txrisk.operators.running import MAX, MIN, Running, from_here, running, through
+from txrisk.operators.running import MAX, MIN, SUM, Running, before, from_here, running, through
 from txrisk.sources.scratch import materialize, write_and_read
 
 _PARTITION = ("topic", "partition_id")
@@ -62,6 +62,38 @@ def stalls(commits: DataFrame, records: DataFrame, min_length: int = HOUR) -> Da
     )
 
 
+def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per reader: how many of its commits moved it back, and how many records it then got again.
+
+    Offsets have gaps, so those are counted in the log: the records from the new position on, less
+    the records from the old one on.
+    """
+    order = ["committed_at", "committed_offset"]
+    previous = before(MAX, F.struct(*order))
+    steps = running(commits.distinct(), _READER, order, commits, previous=previous)
+    steps = materialize(steps, "steps")
+    new, old = F.col("committed_offset"), F.col("previous.committed_offset")
+
+    def probe(position: Column, sign: int) -> Column:
+        return F.struct(position.alias("_place"), F.lit(sign).alias("sign"))
+
+    both_positions = F.inline(F.array(probe(new, 1), probe(old, -1)))
+    probes = steps.where(new < old).select(*_READER, "committed_at", both_positions)
+    log = records.select(*_PARTITION, F.col("record_offset").alias("_place"), F.lit(1).alias("one"))
+    counted = _read_off_log(probes, log, ahead=from_here(SUM, "one"))
+    reread = counted.select(*_READER, (F.col("sign") * F.col("ahead")).alias("reread"))
+    return (
+        steps.unionByName(reread, allowMissingColumns=True)
+        .groupBy(*_READER)
+        .agg(
+            F.count("committed_at").alias("commits"),
+            F.count_if(new < old).alias("rewinds"),
+            F.zeroifnull(F.sum("reread")).alias("reread_records"),
+            F.max(F.when(new < old, F.col("committed_at"))).alias("last_rewind_at"),
+        )
+    )
+
+
 def resume_positions(commits: DataFrame) -> DataFrame:
     """Where each reader goes on: at its latest commit, even if an earlier one was higher."""
     latest = first_per_key(commits, _READER, [F.desc("committed_at"), F.desc("committed_offset")])

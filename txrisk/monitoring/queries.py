@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.monitoring import consumers, counters, topics
-from txrisk.sources.datasets import dataset_path, load
+from txrisk.monitoring import consumers, counters, delivery, topics
+from txrisk.sources.datasets import load
 from txrisk.sources.scratch import new_folder
-from txrisk.sources.topics import FolderTopic
 
 
 def throughput_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +34,12 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stalls(commits, load(spark, data_dir, "broker_records"))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reader moved back, and how many records it got again because of that."""
+    commits = load(spark, data_dir, "consumer_commits")
+    return consumers.rewinds(commits, load(spark, data_dir, "broker_records"))
+
+
 def consumer_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each reader's unread records to a scratch folder and say where it then stands."""
     return consumers.replay_backlog(
@@ -50,6 +55,16 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.partition_health(load(spark, data_dir, "broker_records"))
 
 
+def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each key stays in one partition, without which the broker cannot keep its order."""
+    return delivery.key_placement_audit(load(spark, data_dir, "broker_records"))
+
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a stream has to remember an id to recognise its copies."""
+    return delivery.redelivery_delays(load(spark, data_dir, "broker_records"))
+
+
 def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to reach the broker, per topic and hour."""
     return topics.delay_percentiles(load(spark, data_dir, "broker_records"))
@@ -57,5 +72,5 @@ def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the live topic that are missing from the raw folder."""
-    live = FolderTopic(dataset_path(data_dir, "broker_records")).read(spark)
-    return topics.reconcile(live, load(spark, data_dir, "bronze_payloads"))
+    records = load(spark, data_dir, "broker_records")
+    return topics.reconcile(records, load(spark, data_dir, "bronze_payloads"))

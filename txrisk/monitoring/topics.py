@@ -8,7 +8,7 @@ from txrisk.functions.times import HOUR, SECOND, period_start
 from txrisk.operators.parsing import parse_records, timed
 from txrisk.operators.quantiles import OCCURRENCES, exact_quantiles
 from txrisk.operators.running import SUM, running, through
-from txrisk.schema import PAYLOAD
+from txrisk.schema import LIVE_TOPIC, PAYLOAD
 from txrisk.sources.scratch import materialize
 
 _PARTITION = ["topic", "partition_id"]
@@ -95,7 +95,7 @@ def delay_percentiles(records: DataFrame, late_after: int = HOUR) -> DataFrame:
     return hours.select("topic", "hour_start", "records", *seconds, "late_records", "early_records")
 
 
-def reconcile(records: DataFrame, raw: DataFrame) -> DataFrame:
+def reconcile(records: DataFrame, raw: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     """Per partition and hour of one topic, the records that are and are not in the raw folder.
 
     The raw folder keeps no offsets, so texts are matched, by their SHA-256 to keep them out of the
@@ -106,7 +106,7 @@ def reconcile(records: DataFrame, raw: DataFrame) -> DataFrame:
         return F.unhex(F.sha2(text, 256)).alias("digest")
 
     arrival = ["record_ts", "partition_id", "record_offset"]
-    debits = records.where(F.col("value").isNotNull()).select(
+    debits = records.where((F.col("topic") == topic) & F.col("value").isNotNull()).select(
         digest(decode_text(F.col("value"))), *arrival, F.lit(True).alias("is_record")
     )
     credits = raw.dropna(subset=PAYLOAD).groupBy(digest(F.col(PAYLOAD))).count()

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import changes, cleansing, parsing, profiling, quality, risk
+from txrisk.operators import audit, changes, cleansing, parsing, profiling, quality, risk
 from txrisk.operators.skew import join_on
 from txrisk.plans import backfill, bronze, gate, gold, publishing, runs, silver, staging
 from txrisk.schema import LIVE_TOPIC, PAYLOAD, TRANSACTION_KEYS
@@ -185,6 +185,15 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.fillna({"new_transactions": 0})
 
 
+def gold_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored payments' report is off once the raw payloads have been merged in."""
+    table = _new_silver_table(spark)
+    table.replace(load(spark, data_dir, "payments"))
+    report = gold.write_report(spark, table.name, new_folder(spark, "report"))
+    table.merge(silver.identified_batch(load(spark, data_dir, "bronze_payloads")))
+    return audit.audit_report(report, table.read())
+
+
 def gated_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that stands after a run on the stored payments and one on the gateway's events."""
     payments, events = register(spark, data_dir, "payments"), _new_silver_table(spark)

@@ -30,7 +30,7 @@ def daily_amount_quantiles(payments: DataFrame, rank_error: float = 0.0005) -> D
 
 
 def hot_keys(
-    rows: DataFrame,
+    payments: DataFrame,
     fields: Sequence[str] = ("user_id", "merchant_id", "ip_address"),
     min_share: float = 0.01,
 ) -> DataFrame:
@@ -42,8 +42,8 @@ def hot_keys(
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
     most_that_fit = math.ceil(1 / (min_share - 2 * error)) + 1
 
-    partial = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
-    sketches = partial.agg(
+    dealt = payments.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = dealt.groupBy("_group").agg(
         F.count("*").alias("_rows"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in fields),
     )

@@ -30,8 +30,11 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_arrivals(
     stream: DataFrame, keys: Sequence[str], retention: Retention = KEEP_EVERYTHING
 ) -> DataFrame:
-    """One row per key. The column of a limited ``retention`` must be one of the keys."""
-    return retention.applied_to(thin_repeats(stream, keys)).dropDuplicates(list(keys))
+    """One row per key, or with a limited ``retention`` one until the key has been forgotten."""
+    thinned = retention.applied_to(thin_repeats(stream, keys))
+    if retention.horizon is None or retention.column in keys:
+        return thinned.dropDuplicates(list(keys))
+    return thinned.dropDuplicatesWithinWatermark(list(keys))
 
 
 def with_first_sightings(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.numbers import round_money
-from txrisk.functions.times import HOUR, MINUTE
+from txrisk.functions.times import HOUR, MINUTE, SECOND
 from txrisk.operators.cleansing import aggregate_lowest_copies, has_currency, is_valid
 from txrisk.operators.contract import has_payable_amount
 from txrisk.operators.parsing import has_no_fields, parse_records, timed
@@ -23,16 +23,24 @@ from txrisk.streaming.retention import Retention
 from txrisk.streaming.runner import StreamRun
 
 QUALITY_WINDOW_KEYS = ("topic", "window_start")
+THROUGHPUT_KEYS = ("topic", "window_end")
 
 # An event is on time if its clock is at most this far behind or ahead of the broker's.
 MAX_DELAY = HOUR
 MAX_CLOCK_LEAD = 5 * MINUTE
 
 
-def pass_new_ids(records: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Append each transaction id once, with the fields of one of its first copies to arrive."""
-    identified = parse_records(records).where(F.col("transaction_id").isNotNull())
-    return run.append(first_arrivals(identified, ["transaction_id"]), folder)
+def pass_new_ids(
+    records: DataFrame, folder: str, run: StreamRun, horizon: str | None = None
+) -> StreamingQuery:
+    """Append each transaction id once, with the fields of one of its first copies to arrive.
+
+    With a ``horizon``, an id is forgotten after that much broker time and a later copy passes
+    again. ``redelivery_delays`` shows how long is long enough.
+    """
+    identified = parse_records(records, keep=["record_ts"]).dropna(subset="transaction_id")
+    new = first_arrivals(identified, ["transaction_id"], Retention("record_ts", horizon))
+    return run.append(new.drop("record_ts"), folder)
 
 
 def keep_cleansed_table(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -86,11 +94,16 @@ def keep_hourly_volume(
 
 
 def keep_quality_windows(
-    records: DataFrame, windows: Table, run: StreamRun, length: str = "5 minutes"
+    records: DataFrame,
+    windows: Table,
+    run: StreamRun,
+    length: str = "5 minutes",
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Count the gate's violations among raw records, per topic and window of broker time."""
+    parsed = parse_records(records, keep=["topic", "record_ts"])
     counts = gate_counts(
-        parse_records(records, keep=["topic", "record_ts"]),
+        Retention("record_ts", horizon).applied_to(parsed),
         ["topic", F.window("record_ts", length)],
         F.count_if(has_no_fields()).alias("empty_records"),
     )
@@ -98,3 +111,25 @@ def keep_quality_windows(
         {"window": "window_start", "total_records": "records"}
     )
     return run.upsert(named, windows)
+
+
+def keep_throughput(
+    records: DataFrame, panel: Table, run: StreamRun, horizon: str | None = None
+) -> StreamingQuery:
+    """Keep each topic's records and bytes per second, over the minute before every 15 seconds.
+
+    This is the live throughput panel, measured on the records themselves rather than on the
+    broker's counters, so restarts of the broker and outages of the scraper do not blank it.
+    """
+    seconds = MINUTE // SECOND
+    rates = (
+        Retention("record_ts", horizon)
+        .applied_to(records)
+        .groupBy("topic", F.window("record_ts", f"{seconds} seconds", "15 seconds"))
+        .agg(
+            (F.count("*") / seconds).alias("records_per_second"),
+            (F.sum(F.zeroifnull(F.octet_length("value"))) / seconds).alias("bytes_per_second"),
+        )
+    )
+    named = rates.select("topic", F.col("window.end").alias("window_end"), *rates.columns[2:])
+    return run.upsert(named, panel)

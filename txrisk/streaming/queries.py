@@ -35,11 +35,16 @@ def _payments(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFra
     return replay(spark, data_dir, "payments", batches), replay_run(spark, data_dir, "payments")
 
 
-def _live_records(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, StreamRun]:
-    records = replay(spark, data_dir, "broker_records", batches).where(F.col("topic") == LIVE_TOPIC)
+def _all_records(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, StreamRun]:
+    records = replay(spark, data_dir, "broker_records", batches)
     return records, replay_run(spark, data_dir, "broker_records")
 
 
+def _live_records(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, StreamRun]:
+    records, run = _all_records(spark, data_dir, batches)
+    return records.where(F.col("topic") == LIVE_TOPIC), run
+
+
 def bronze_stream_ingest(
     spark: SparkSession, data_dir: str, files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -104,13 +109,20 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, batches: int = 1) -
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """The gate's counts for every topic and five minutes of raw records."""
-    records = replay(spark, data_dir, "broker_records", batches)
-    run = replay_run(spark, data_dir, "broker_records")
+    records, run = _all_records(spark, data_dir, batches)
     windows = _new_table(spark, live_tables.QUALITY_WINDOW_KEYS)
     await_all(live_tables.keep_quality_windows(records, windows, run))
     return windows.read()
 
 
+def stream_topic_throughput(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """Each topic's records and bytes per second over the trailing minute, every 15 seconds."""
+    records, run = _all_records(spark, data_dir, batches)
+    panel = _new_table(spark, live_tables.THROUGHPUT_KEYS)
+    await_all(live_tables.keep_throughput(records, panel, run))
+    return panel.read()
+
+
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Users who paid five or more times within ten minutes."""
     payments, run = _payments(spark, data_dir, batches)
