@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
@@ -154,3 +155,14 @@ def test_resuming_from_the_stored_positions_delivers_nothing(spark, tmp_path):
         after = consumers.replay_backlog(positions, records, *folders)
         assert rows_of(after) == [(*reader.values(), *expected)]
         positions = consumers.positions_after(after)
+
+
+def test_a_volume_report_whose_first_build_stopped_is_built_again(spark, table, tmp_path):
+    table.replace(frame(spark, [payment("a")]))
+    folder = str(tmp_path / "volume")
+    unreadable = table.read().withColumn("currency", F.raise_error("away").cast("string"))
+    with pytest.raises(Exception, match="away"):
+        backfill.store_volume_report(unreadable, folder)
+
+    backfill.restate_and_merge(table, frame(spark, [payment("next day", 86_400)]), folder)
+    assert values(backfill.read_volume_report(spark, folder), "transaction_count") == [1, 1]

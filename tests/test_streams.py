@@ -10,7 +10,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, drop_file, drop_payloads, frame, payment, record, rows_of, values
+from tests.support import (
+    at,
+    drop_file,
+    drop_payloads,
+    files_below,
+    frame,
+    payment,
+    record,
+    rows_of,
+    values,
+)
 from txrisk.operators.risk import REPORT_KEYS
 from txrisk.operators.volume import HOURLY_VOLUME_KEYS
 from txrisk.plans.bronze import read_raw
@@ -18,7 +28,7 @@ from txrisk.schema import BROKER_RECORD_SCHEMA, TRANSACTION_SCHEMA
 from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming import alerts, landing, live_tables, ordering, screening, sessions
-from txrisk.streaming.batch_folders import read_batches
+from txrisk.streaming.batch_folders import read_batches, write_batch
 from txrisk.streaming.runner import StreamRun, await_all
 
 MINUTE, HOUR, DAY = 60, 3600, 86_400
@@ -200,6 +210,33 @@ def test_each_keys_progress_is_remembered(spark, drill):
     assert rows_of(behind) == [(0, 2, "behind", at(4), at(5))]
 
 
+def test_a_stream_on_a_new_checkpoint_adds_to_the_earlier_output(spark, drill):
+    history = frame(spark, [payment("past")])
+    for name in ("first", "second"):
+        fresh = Drill(spark, drill.folder / name)
+        fresh.play(
+            lambda feed: screening.screen_against_history(feed, history, drill.output, fresh.run),
+            [record(0, payment(name, user_id="stranger"))],
+        )
+    flagged = read_batches(spark, drill.output, screening.SCREENING_ALERT_SCHEMA)
+    assert values(flagged, "transaction_id") == ["first", "second"]
+
+
+def test_the_first_batch_on_a_new_checkpoint_is_not_taken_for_a_replay(spark, drill):
+    table = drill.table(sessions.SESSION_KEYS)
+    for name in ("first", "second"):
+        fresh = Drill(spark, drill.folder / name)
+        fresh.play(lambda feed: sessions.keep_sessions(feed, table, fresh.run), [payment(name)])
+    assert values(table.read(), "transaction_count") == [2]
+
+
+def test_a_replayed_batch_leaves_its_files_as_they_are(spark, drill):
+    write_batch(spark.range(3), drill.output, "batch")
+    written = files_below(drill.output)
+    write_batch(spark.range(3), drill.output, "batch")
+    assert files_below(drill.output) == written
+
+
 def test_one_failing_stream_stops_the_others(spark, drill):
     def fail(batch, batch_id):
         raise OSError("storage is away")

@@ -37,8 +37,9 @@ def _by_day(report: DataFrame) -> DataFrameWriter:
 
 
 def store_volume_report(payments: DataFrame, folder: str) -> None:
-    """Build the whole report in a new folder."""
-    _by_day(_dated_volume(_countable(payments))).parquet(folder)
+    """Build the whole report in a new folder. A build that stops midway leaves no such folder."""
+    report = _dated_volume(_countable(payments))
+    Location(payments.sparkSession, folder).create_parquet(_by_day(report))
 
 
 def read_volume_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # An input of more files than this counts as large without being measured.
 _FEW_FILES = 32
@@ -59,7 +59,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file so that readers see all of it or nothing."""
-        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft = self._draft()
         stream = self.file_system.create(draft.path, False)
         try:
             stream.write(text.encode())
@@ -67,6 +67,17 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def create_parquet(self, writer: DataFrameWriter) -> None:
+        """Create a Parquet folder so that it exists only once it is complete."""
+        draft = self._draft()
+        writer.parquet(str(draft))
+        draft.move_to(self)
+
+    def _draft(self) -> "Location":
+        """A fresh path beside this one, under a name that Spark's readers skip."""
+        parent = str(self).rpartition("/")[0]
+        return Location(self._spark, f"{parent}/_draft_{uuid.uuid4().hex}")
+
 
 def file_count(rows: DataFrame) -> int:
     """The number of files behind a frame. ``inputFiles()`` would fetch their names one by one."""

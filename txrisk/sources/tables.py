@@ -100,7 +100,7 @@ class _Version:
 
     types: list[tuple[str, str]]
     parts: Sequence[str] = ()
-    batch_id: int | None = None
+    batch_id: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -184,7 +184,7 @@ class ParquetTable:
     def exists(self) -> bool:
         return self.latest_version() > 0
 
-    def has_batch(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: str) -> bool:
         """True if a stream's batch is already part of the table, as it is when replayed."""
         return self.exists() and self._version().batch_id == batch_id
 
@@ -208,7 +208,7 @@ class ParquetTable:
         self._commit(_Version(rows.dtypes, [self._write(rows)]))
 
     def merge(
-        self, rows: DataFrame, deleted: Column | None = None, batch_id: int | None = None
+        self, rows: DataFrame, deleted: Column | None = None, batch_id: str | None = None
     ) -> None:
         """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key.
 

@@ -6,9 +6,11 @@ from txrisk.sources.datasets import no_rows
 from txrisk.sources.files import Location
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """A batch that is replayed after a stop replaces its own first attempt."""
-    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, folder: str, batch_id: str) -> None:
+    """A batch appears whole and is never rewritten, so readers get it once even after a replay."""
+    target = Location(rows.sparkSession, folder) / f"batch_id={batch_id}"
+    if not target.exists():
+        target.create_parquet(rows.write)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:

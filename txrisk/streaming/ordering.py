@@ -36,7 +36,7 @@ def report_out_of_order(
             F.max("record_offset").alias("record_offset"), F.max("event_time").alias("event_time")
         )
 
-    def check(batch: DataFrame, batch_id: int) -> None:
+    def check(batch: DataFrame, batch_id: str) -> None:
         if progress.has_batch(batch_id):
             return
         arrived = materialize(batch, "batch")

@@ -18,7 +18,7 @@ def publish_stream(
     copies by their id.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: str) -> None:
         accepted, rejected = split_by_contract(batch)
         write_batch(rejected, rejects_folder, batch_id)
         topic.publish(to_messages(accepted))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txrisk.session import session_settings
-from txrisk.sources.scratch import clearing_intermediates
+from txrisk.sources.files import Location
+from txrisk.sources.scratch import clearing_intermediates, unique_name
 from txrisk.sources.tables import Table
 
 # State grows with the number of keys, so by default it is kept on disk and only its changes are
@@ -56,17 +57,29 @@ class StreamRun:
         return self.each_batch(rows, lambda changed, _: table.merge(changed, deleted), "update")
 
     def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch to a function, which must cope with getting the last one again."""
+        """Hand each batch and its id to a function, which must cope with getting the last again.
 
-        def handle_and_clear(batch: DataFrame, batch_id: int) -> None:
+        Spark numbers the batches of every checkpoint from 0, so the id also names the stream. A
+        stream on a new checkpoint can then write to the output of an earlier one.
+        """
+        stream_name = self._stream_name(rows.sparkSession)
+
+        def handle_and_clear(batch: DataFrame, number: int) -> None:
             with clearing_intermediates():
-                handle(batch, batch_id)
+                handle(batch, f"{stream_name}_{number}")
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_clear)
         return self._start(rows.sparkSession, writer)
 
+    def _stream_name(self, spark: SparkSession) -> str:
+        """A name that lasts exactly as long as the checkpoint."""
+        file = Location(spark, self.checkpoint) / "stream_name"
+        if not file.exists():
+            file.create_text(unique_name("stream"))
+        return file.read_text()
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         wanted = DISK_STATE_SETTINGS if self.state_on_disk else {}
         settings = {k: v for k, v in wanted.items() if spark.conf.get(k, None) is None}

@@ -27,7 +27,7 @@ def score_records(
     """
     model = FraudModel.load(records.sparkSession, model_folder)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
+    def score(batch: DataFrame, batch_id: str) -> None:
         scored = model.score_enriched(enrich_batch(batch, model.history.lookups))
         columns = ["partition_id", "record_offset", "transaction_id", "fraud_score"]
         write_batch(scored.select(*columns), folder, batch_id)

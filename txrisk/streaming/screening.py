@@ -51,7 +51,7 @@ def screen_against_history(
         "above_max": F.col("max_amount").isNotNull() & (F.col("amount") > F.col("max_amount")),
     }
 
-    def screen(batch: DataFrame, batch_id: int) -> None:
+    def screen(batch: DataFrame, batch_id: str) -> None:
         flagged = enrich_batch(batch, history).withColumns(flags).where(F.greatest(*flags))
         alerts = flagged.select(*_POSITION, "transaction_id", "user_id", *flags)
         write_batch(alerts, folder, batch_id)

@@ -31,7 +31,7 @@ def keep_sessions(
 ) -> StreamingQuery:
     """Keep one row per user, currency and session; a late payment can join two sessions."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: str) -> None:
         if sessions.has_batch(batch_id):
             return
         totals = F.count("*").alias("transaction_count"), F.sum("amount").alias("volume")
