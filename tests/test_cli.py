@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    at,
     drop_file,
     drop_payloads,
     drop_records,
@@ -19,6 +20,7 @@ from tests.support import (
 from txrisk.catalog import QUERIES
 from txrisk.cli import COMMANDS, build_parser, main
 from txrisk.cli.analyses import ANALYSES, arguments_from
+from txrisk.schema import FRAUD_REVIEW_SCHEMA
 
 TABLE = "--table {table} --warehouse {tmp}/warehouse"
 TOPIC = "--topic-folder {tmp}/topic"
@@ -115,6 +117,8 @@ def test_batches_are_applied_one_after_another(spark, txrisk, stored, table, tmp
         (f"stream-volume --untimely {{tmp}}/untimely {TOPIC}", 1),
         (f"stream-report {PAYMENTS}", 1),
         (f"stream-velocity --min-payments 2 --horizon '1 day' {PAYMENTS}", 2),
+        (f"stream-card-testing --min-users 1 {PAYMENTS}", 2),
+        (f"stream-labels --reviews {{tmp}}/reviews {PAYMENTS}", 1),
         (f"stream-sessions --table-folder {{tmp}}/sessions {PAYMENTS}", 1),
         (f"stream-double-charges --output {{tmp}}/output {PAYMENTS}", 1),
         (f"stream-ids --output {{tmp}}/output {TOPIC}", 2),
@@ -126,6 +130,8 @@ def test_batches_are_applied_one_after_another(spark, txrisk, stored, table, tmp
 def test_stream_commands(spark, txrisk, stored, table, tmp_path, command, rows):
     events = [payment("a", 2), payment("b", 1)]
     drop_file(tmp_path / "payments", events)
+    review = {"review_id": 1, "transaction_id": "a", "is_fraud": True, "reviewed_at": at(9)}
+    drop_file(tmp_path / "reviews", [review], FRAUD_REVIEW_SCHEMA)
     records = [record(offset, event, 9) for offset, event in enumerate(events)]
     drop_records(tmp_path / "topic", [*records, record(0, None, topic="other")])
 
@@ -147,6 +153,9 @@ def test_commands_that_learn_from_the_cleansed_table(spark, txrisk, stored, tabl
     topic = "--topic-folder {data}/broker_records.parquet"
     users = {
         "score": ["--model {tmp}/model", TABLE],
+        "explain": ["--model {tmp}/model", TABLE],
+        "drift": ["--model {tmp}/model --cutoff 2026-02-15T00:00:00Z", TABLE],
+        "forecast": ["--start 2026-02-22T00:00:00Z", TABLE],
         "screen-ids": ["--raw {data}/bronze_payloads.parquet --summary {tmp}/ids"],
         "weekly-payers": ["--summary {tmp}/payers"],
         "stream-score": ["--model {tmp}/model --checkpoint {tmp}/scoring", topic],

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, payment, rows_of, values
-from txrisk.models import anomalies, forecast, queries, segments, triage
+from txrisk.models import anomalies, drift, forecast, queries, segments, triage
 from txrisk.models.fraud import FraudModel
+from txrisk.models.history import History, features
+from txrisk.operators.lookups import enrich
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import with_verdict
 from txrisk.schema import FX_RATE_SCHEMA
@@ -93,6 +95,29 @@ def test_the_reasons_for_a_score_add_up_to_it(spark, data_dir, held_out):
     assert intercepts.max() == pytest.approx(intercepts.min())
 
 
+def test_feature_drift_matches_a_direct_comparison(spark, rough_dir, tmp_path):
+    cutoff, week = datetime(2026, 2, 28, tzinfo=UTC), timedelta(days=7)
+    payments, inputs = timed(load(spark, rough_dir, "payments")), features()
+    history = History.store(payments, payments.where(F.col("event_time") < cutoff), str(tmp_path))
+    rows = enrich(payments, history.lookups).withColumns(inputs).toArrow().to_pandas()
+    weeks = (rows.event_time - cutoff) // week
+
+    def shares(column: pd.Series) -> pd.Series:
+        bins = np.ceil(column / drift.BIN_WIDTH).clip(upper=drift.BINS - 1)
+        return bins.value_counts(normalize=True)
+
+    expected = []
+    for name in inputs:
+        usual = rows[name][weeks.between(-2, -1)]
+        for number, seen in rows[name][weeks >= 0].groupby(weeks):
+            shift = shares(seen).sub(shares(usual), fill_value=0).abs().sum() / 2
+            figures = map(float, (seen.mean(), usual.mean(), shift))
+            expected.append((name, cutoff + number * week, len(seen), *figures))
+    found = queries.fraud_feature_drift(spark, rough_dir, cutoff)
+    assert len(expected) == 3 * len(inputs)
+    assert_same_rows(found, spark.createDataFrame(expected, found.schema))
+
+
 def test_the_review_queue_is_ordered_by_expected_loss_in_dollars(spark):
     payments = [
         payment("reviewed", amount=900.0),

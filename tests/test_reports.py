@@ -157,12 +157,13 @@ def test_resuming_from_the_stored_positions_delivers_nothing(spark, tmp_path):
         positions = consumers.positions_after(after)
 
 
-def test_a_volume_report_whose_first_build_stopped_is_built_again(spark, table, tmp_path):
+def test_a_volume_report_whose_first_build_stopped_is_redone(spark, table, tmp_path, monkeypatch):
     table.replace(frame(spark, [payment("a")]))
     folder = str(tmp_path / "volume")
-    unreadable = table.read().withColumn("currency", F.raise_error("away").cast("string"))
-    with pytest.raises(Exception, match="away"):
-        backfill.store_volume_report(unreadable, folder)
+    unwritable = table.read().withColumn("currency", F.raise_error("away").cast("string"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="away"):
+        patch.setattr(backfill, "_by_day", lambda report: unwritable.write)
+        backfill.store_volume_report(table.read(), folder)
 
-    backfill.restate_and_merge(table, frame(spark, [payment("next day", 86_400)]), folder)
+    backfill.restate_and_merge(table, frame(spark, [payment("next day", DAY)]), folder)
     assert values(backfill.read_volume_report(spark, folder), "transaction_count") == [1, 1]

@@ -24,10 +24,10 @@ from tests.support import (
 from txrisk.operators.risk import REPORT_KEYS
 from txrisk.operators.volume import HOURLY_VOLUME_KEYS
 from txrisk.plans.bronze import read_raw
-from txrisk.schema import BROKER_RECORD_SCHEMA, TRANSACTION_SCHEMA
+from txrisk.schema import BROKER_RECORD_SCHEMA, FRAUD_REVIEW_SCHEMA, TRANSACTION_SCHEMA
 from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import stream_parquet
-from txrisk.streaming import alerts, landing, live_tables, ordering, screening, sessions
+from txrisk.streaming import alerts, labels, landing, live_tables, ordering, screening, sessions
 from txrisk.streaming.batch_folders import read_batches, write_batch
 from txrisk.streaming.runner import StreamRun, await_all
 
@@ -175,6 +175,33 @@ def test_double_charges_pair_up_once_across_restarts(spark, drill, horizon):
     assert rows_of(pairs) == [("a", "b", 60.0), ("a", "c", 60.0), ("b", "c", 0.0)]
 
 
+def test_an_address_is_reported_once_it_has_enough_different_users(drill):
+    table = drill.table(alerts.CARD_TESTING_ALERT_KEYS)
+    drill.play(
+        lambda payments: alerts.alert_on_card_testing(payments, table, drill.run, min_users=2),
+        [payment("a"), payment("b", user_id=None), payment("c", ip_address="home")],
+        [payment("d", user_id="v"), payment("e", ip_address="home")],
+    )
+    assert rows_of(table.read()) == [("10.0.0.1", at(start), 3, 2) for start in (-5 * MINUTE, 0)]
+
+
+def test_labels_follow_the_latest_review_in_any_order_of_arrival(spark, drill, table):
+    def arrive(payments: list[dict], *reviews: tuple) -> None:
+        rows = [dict(zip(FRAUD_REVIEW_SCHEMA.names, review)) for review in reviews]
+        folder = drop_file(drill.folder / "reviews", rows, FRAUD_REVIEW_SCHEMA)
+        judged = stream_parquet(spark, folder, FRAUD_REVIEW_SCHEMA)
+        drill.play(
+            lambda paid: labels.keep_labelled_payments(paid, judged, table, drill.run), payments
+        )
+
+    first = [(1, "overturned", True, at(1)), (2, "upheld", True, at(5)), (3, "late", True, at(1))]
+    arrive([payment("overturned"), payment("upheld"), payment("unreviewed")], *first)
+    then = [(4, "overturned", False, at(2)), (5, "upheld", False, at(4)), (6, "late", None, at(9))]
+    arrive([payment("late")], *then)
+    verdicts = dict(rows_of(table.read().select("transaction_id", "verdict")))
+    assert verdicts == {"overturned": False, "upheld": True, "late": True}
+
+
 def test_a_late_payment_joins_two_sessions(drill):
     table = drill.table(sessions.SESSION_KEYS)
     drill.play(

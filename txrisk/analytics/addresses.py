@@ -7,7 +7,9 @@ from txrisk.functions.addresses import client_address, has_address, ipv4_subnet,
 from txrisk.functions.times import MINUTE
 from txrisk.operators.lookups import lookup_join
 from txrisk.operators.parsing import timed
+from txrisk.operators.running import MAX, MIN, SUM, after, before, overall, place, running
 from txrisk.operators.sessions import spans, with_session_start, with_slot
+from txrisk.sources.scratch import materialize
 
 
 def subnet_activity(payments: DataFrame) -> DataFrame:
@@ -60,3 +62,33 @@ def card_testing_bursts(
         )
         .where(F.col("unique_users") >= min_users)
     )
+
+
+def address_history(payments: DataFrame) -> DataFrame:
+    """Where each user paid from, as a slowly changing dimension: one ``version`` per move.
+
+    A version lasts from its first payment until the first one from another address; the current
+    one has no ``valid_until``. Payments without an address do not end a version.
+    """
+    order = ["event_time", "transaction_id"]
+    located = timed(payments.where(F.col("user_id").isNotNull() & has_address()))
+    steps = running(
+        located.select("user_id", "ip_address", *order),
+        ["user_id"],
+        order,
+        number=place(),
+        payments=overall(SUM, F.lit(1)),
+        previous=before(MAX, F.struct(*order, "ip_address")),
+    )
+    has_moved = ~F.col("ip_address").eqNullSafe(F.col("previous.ip_address"))
+    moves = materialize(steps.where(has_moved).drop("transaction_id", "previous"), "moves")
+    following = after(MIN, F.struct("number", "event_time"))
+    end = F.coalesce("following.number", F.col("payments") + 1)
+    return running(moves, ["user_id"], ["number"], version=place(), following=following).select(
+        "user_id",
+        "version",
+        "ip_address",
+        F.col("event_time").alias("valid_from"),
+        F.col("following.event_time").alias("valid_until"),
+        (end - F.col("number")).alias("transaction_count"),
+    )

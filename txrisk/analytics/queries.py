@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.analytics import addresses, cohorts, merchants, settlement, users, verdicts, volumes
+from txrisk.analytics import (
+    addresses,
+    blocklists,
+    cohorts,
+    merchants,
+    settlement,
+    users,
+    verdicts,
+    volumes,
+)
 from txrisk.sources.datasets import load
 
 
@@ -103,6 +112,17 @@ def velocity_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.backtest_velocity_rule(load(spark, data_dir, "payments"), reviews)
 
 
+def blocklist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking users, merchants or addresses after one to three fraud reports would stop."""
+    reviews = load(spark, data_dir, "fraud_reviews")
+    return blocklists.backtest(load(spark, data_dir, "payments"), reviews)
+
+
+def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that each user paid from, one after another, with their periods."""
+    return addresses.address_history(load(spark, data_dir, "payments"))
+
+
 def subnet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts pay from each /24 network."""
     return addresses.subnet_activity(load(spark, data_dir, "payments"))

@@ -38,13 +38,17 @@ def takeover_signals(payments: DataFrame) -> DataFrame:
     order = ["event_time", "transaction_id"]
     previous = before(MAX, F.struct(*order, "currency"))
     marked = running(rows, ["user_id"], order, payment_number=place(), previous=previous)
-    for column, flag in {"merchant_id": "new_merchant", "ip_address": "new_address"}.items():
-        first_uses = first_per_key(rows.dropna(subset=column), ["user_id", column], order)
-        flags = first_uses.select("transaction_id", F.lit(True).alias(flag))
-        marked = marked.join(flags, "transaction_id", "left").fillna({flag: False})
+
+    flags = {"merchant_id": "new_merchant", "ip_address": "new_address"}
+    uses = rows.select("user_id", *order, F.posexplode(F.array(*flags)).alias("kind", "value"))
+    first_uses = first_per_key(uses.dropna(subset="value"), ["user_id", "kind", "value"], order)
+    novelties = first_uses.groupBy("transaction_id").agg(
+        *(F.bool_or(F.col("kind") == kind).alias(flag) for kind, flag in enumerate(flags.values()))
+    )
+    flagged = marked.join(novelties, "transaction_id", "left").fillna(False, list(flags.values()))
 
     changed = F.col("previous").isNotNull() & (F.col("previous.currency") != F.col("currency"))
-    return marked.select(
+    return flagged.select(
         "transaction_id",
         "user_id",
         "payment_number",

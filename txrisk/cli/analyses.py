@@ -8,7 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk import schema
-from txrisk.analytics import addresses, cohorts, merchants, settlement, users, verdicts, volumes
+from txrisk.analytics import (
+    addresses,
+    blocklists,
+    cohorts,
+    merchants,
+    settlement,
+    users,
+    verdicts,
+    volumes,
+)
 from txrisk.catalog import QUERIES
 from txrisk.cli.options import (
     OUTPUT,
@@ -51,6 +60,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "spend_spikes": users.spend_spikes,
     "structuring_alerts": users.structuring_alerts,
     "velocity_rule_backtest": users.backtest_velocity_rule,
+    "blocklist_backtest": blocklists.backtest,
+    "user_address_history": addresses.address_history,
     "subnet_activity": addresses.subnet_activity,
     "card_testing_bursts": addresses.card_testing_bursts,
     "account_rings": accounts.account_rings,
@@ -77,6 +88,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "topic_bronze_reconciliation": topics.reconcile,
     "key_placement_audit": delivery.key_placement_audit,
     "redelivery_delays": delivery.redelivery_delays,
+    "horizon_backtest": delivery.horizon_backtest,
 }
 
 _FOLDERS = {

@@ -11,9 +11,12 @@ from txrisk.cli.options import (
     deliver,
     folder,
     instant,
+    switch,
     table_options,
     transactions_from,
 )
+from txrisk.models.drift import feature_drift
+from txrisk.models.forecast import forecast_week, traffic_incidents
 from txrisk.models.fraud import FraudModel
 from txrisk.operators.parsing import timed
 from txrisk.plans.bronze import read_raw
@@ -22,6 +25,7 @@ from txrisk.sketches import distinct, membership
 
 commands = Commands()
 
+_MODEL = folder("--model", "a model saved by train")
 _NEW_SUMMARY = folder("--summary", "a new folder for the summary")
 
 
@@ -38,13 +42,46 @@ def train(spark: SparkSession, args: Namespace) -> None:
     FraudModel.train(transactions_from(spark, args), reviews, args.model, args.cutoff)
 
 
-@commands.add("score", table_options, folder("--model", "a model saved by train"), OUTPUT)
+@commands.add("score", table_options, _MODEL, OUTPUT)
 def score(spark: SparkSession, args: Namespace) -> None:
     """Give a fraud score to each of a table's payments that has an event time."""
     scored = FraudModel.load(spark, args.model).score(timed(transactions_from(spark, args)))
     deliver(scored.select("transaction_id", "fraud_score"), args)
 
 
+@commands.add("explain", table_options, _MODEL, OUTPUT)
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """List the reasons behind every fraud score of one half or more."""
+    model = FraudModel.load(spark, args.model)
+    deliver(model.explain(timed(transactions_from(spark, args))), args)
+
+
+@commands.add(
+    "drift",
+    table_options,
+    _MODEL,
+    instant("--cutoff", "where the model's training data ends", required=True),
+    OUTPUT,
+)
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Show how far the fraud model's inputs have moved in each week since it was trained."""
+    history = FraudModel.load(spark, args.model).history
+    deliver(feature_drift(timed(transactions_from(spark, args)), history, args.cutoff), args)
+
+
+@commands.add(
+    "forecast",
+    table_options,
+    instant("--start", "the first hour to forecast", required=True),
+    switch("--incidents", "list only the surges and outages of a week that is over"),
+    OUTPUT,
+)
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast a week of hourly payment counts for each currency."""
+    week = forecast_week(transactions_from(spark, args), args.start)
+    deliver(traffic_incidents(week) if args.incidents else week, args)
+
+
 @commands.add("summarize-ids", table_options, _NEW_SUMMARY)
 def summarize_ids(spark: SparkSession, args: Namespace) -> None:
     """Store a Bloom filter of a table's transaction ids."""

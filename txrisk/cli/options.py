@@ -61,14 +61,14 @@ def number(flag: str, meaning: str, default: int) -> Option:
     return option(flag, f"{meaning} (default: {default})", type=int, default=default, metavar="N")
 
 
-def instant(flag: str, meaning: str) -> Option:
+def instant(flag: str, meaning: str, required: bool = False) -> Option:
     def zoned_time(text: str) -> datetime:
         time = datetime.fromisoformat(text)
         if time.tzinfo is None:
             raise ArgumentTypeError("give a zone, as in 2026-03-08T00:00:00Z")
         return time
 
-    return option(flag, meaning, type=zoned_time, metavar="TIME")
+    return option(flag, meaning, type=zoned_time, metavar="TIME", required=required)
 
 
 def setting(flag: str, meaning: str) -> Option:

@@ -21,10 +21,11 @@ from txrisk.cli.options import (
 from txrisk.functions.times import MINUTE, SECOND
 from txrisk.operators.risk import REPORT_KEYS
 from txrisk.operators.volume import HOURLY_VOLUME_KEYS
-from txrisk.schema import TRANSACTION_SCHEMA
+from txrisk.schema import FRAUD_REVIEW_SCHEMA, TRANSACTION_SCHEMA
 from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming import alerts, live_tables, ordering, publishing, scoring, screening, sessions
+from txrisk.streaming.labels import keep_labelled_payments
 from txrisk.streaming.runner import await_all
 
 commands = Commands()
@@ -128,6 +129,40 @@ def stream_velocity(spark: SparkSession, args: Namespace) -> None:
     await_all(query)
 
 
+@commands.add(
+    "stream-card-testing",
+    *_FROM_PAYMENTS,
+    table_options,
+    number("--min-users", "accounts that raise an alert", 5),
+    number("--minutes", "length of a window", 10),
+    _HORIZON,
+)
+def stream_card_testing(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the addresses that pay for many accounts within minutes."""
+    query = alerts.alert_on_card_testing(
+        _payments(spark, args),
+        table_from(spark, args, alerts.CARD_TESTING_ALERT_KEYS),
+        run_from(args),
+        args.min_users,
+        args.minutes * MINUTE,
+        args.horizon,
+    )
+    await_all(query)
+
+
+@commands.add(
+    "stream-labels",
+    *_FROM_PAYMENTS,
+    folder("--reviews", "where files of the analysts' fraud reviews arrive"),
+    table_options,
+)
+def stream_labels(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the reviewed payments with their latest verdicts."""
+    reviews = stream_parquet(spark, args.reviews, FRAUD_REVIEW_SCHEMA, args.files_per_batch)
+    payments, table = _payments(spark, args), table_from(spark, args)
+    await_all(keep_labelled_payments(payments, reviews, table, run_from(args)))
+
+
 @commands.add(
     "stream-double-charges",
     *_FROM_PAYMENTS,

@@ -7,7 +7,7 @@ currency, and its merchant, address and currency for the user.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.models.amounts import amount_scales, standard_amount
@@ -32,17 +32,21 @@ def flagged_scores(payments: DataFrame) -> DataFrame:
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Each payment's ``anomaly_score``: finite, and higher the more unusual the payment is."""
 
-    def counted(name: str, *keys: str) -> tuple[DataFrame, tuple[str, ...]]:
-        return payments.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name)), keys
+    def counted(habit: str) -> DataFrame:
+        named = payments.dropna(subset=["user_id", habit])
+        return named.groupBy("user_id", habit).agg(F.count("*").alias(f"same_{habit}"))
 
     def surprise(habit: str) -> Column:
         known = F.least("user_payments", F.lit(_TELLING_HISTORY))
         return F.greatest(F.log(known / F.col(f"same_{habit}")), F.lit(0.0))
 
+    habits = {habit: counted(habit) for habit in _HABITS}
+    # A user has one row per currency here, so the user's total needs no scan or join of its own.
+    total = F.sum("same_currency").over(Window.partitionBy("user_id"))
+    habits["currency"] = habits["currency"].withColumn("user_payments", total)
     usual = store_lookups(
         (amount_scales(payments), ["currency"]),
-        counted("user_payments", "user_id"),
-        *(counted(f"same_{habit}", "user_id", habit) for habit in _HABITS),
+        *((counts, ["user_id", habit]) for habit, counts in habits.items()),
     )
     of_amount = F.when(has_payable_amount(), F.pow(standard_amount(), 2) / 2)
     # The habits tend to break together, so they are averaged rather than counted three times.

@@ -23,6 +23,7 @@ class FraudModel:
     """Logistic regression on the features of ``txrisk.models.history``."""
 
     history: History
+    inputs: dict[str, Column]
     classifier: LogisticRegressionModel
 
     @classmethod
@@ -53,18 +54,18 @@ class FraudModel:
         estimator = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
         classifier = estimator.fit(training.withColumn("features", array_to_vector("inputs")))
         classifier.save(f"{folder}/classifier")
-        model = cls(history, classifier)
+        model = cls(history, inputs, classifier)
         log.info("fraud model weights: %s", model.weights())
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         classifier = LogisticRegressionModel.load(f"{folder}/classifier")
-        return cls(History.open(spark, f"{folder}/history"), classifier)
+        return cls(History.open(spark, f"{folder}/history"), features(), classifier)
 
     def weights(self) -> dict[str, float]:
         """What one unit of each feature adds to the log-odds of fraud."""
-        return dict(zip(features(), self.classifier.coefficients.toArray().tolist(), strict=True))
+        return dict(zip(self.inputs, self.classifier.coefficients.toArray().tolist(), strict=True))
 
     def score(self, timed_payments: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1."""
@@ -99,4 +100,4 @@ class FraudModel:
 
     def _log_odds(self) -> dict[str, Column]:
         weights = self.weights()
-        return {name: weights[name] * value for name, value in features().items()}
+        return {name: weights[name] * value for name, value in self.inputs.items()}

@@ -65,5 +65,6 @@ def features() -> dict[str, Column]:
     # Card testers pay very little and account thieves very much, so each tail gets its own slope.
     tails = {"small": F.greatest(-amount, F.lit(0.0)), "large": F.greatest(amount, F.lit(0.0))}
     novelty = {f"new_{name}": is_new(name) for name in _SIGHTINGS}
-    elsewhere = {f"{name}_elsewhere": tail * is_new("user_address") for name, tail in tails.items()}
+    is_elsewhere = novelty["new_user_address"]
+    elsewhere = {f"{name}_elsewhere": tail * is_elsewhere for name, tail in tails.items()}
     return {**tails, **novelty, **elsewhere}

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.analytics.volumes import user_exposure
-from txrisk.models import anomalies, forecast, fraud, segments, triage
+from txrisk.models import anomalies, drift, forecast, fraud, segments, triage
+from txrisk.models.history import History
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import with_verdict
 from txrisk.sources.datasets import load
@@ -60,6 +61,16 @@ def fraud_score_reasons(
     return model.explain(timed(payments).where(F.col("event_time") >= cutoff))
 
 
+def fraud_feature_drift(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """How far each input of the fraud model has moved, week by week from ``cutoff`` on."""
+    payments = timed(load(spark, data_dir, "payments"))
+    learnable = payments.where(F.col("event_time") < cutoff)
+    history = History.store(payments, learnable, new_folder(spark, "history"))
+    return drift.feature_drift(payments, history, cutoff)
+
+
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is, with the most unusual hundredth flagged."""
     return anomalies.flagged_scores(load(spark, data_dir, "payments"))

@@ -1,4 +1,4 @@
-"""What the broker's delivery guarantees come to in practice: repeats, and order per key."""
+"""What the broker's delivery guarantees come to in practice: repeats, lateness and order."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, HOUR, MINUTE, SECOND
-from txrisk.operators.parsing import parse_records
+from txrisk.operators.parsing import parse_records, timed
+from txrisk.operators.running import MAX, before, running
+from txrisk.sources.scratch import materialize
+from txrisk.streaming.retention import MAX_POSTDATING
 
 HORIZONS = (SECOND, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 7 * DAY)
 
@@ -34,6 +37,40 @@ def redelivery_delays(records: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     return counted.withColumn("covered_share", covered / ids.over(topic))
 
 
+def horizon_backtest(records: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per topic, the records that a watermark on event time would put at risk, at each horizon.
+
+    A record is late if an earlier arrival was dated more than the horizon after it. That is the
+    worst case, since a real watermark moves only between batches. Postdated records are ignored
+    at any horizon and move no watermark.
+    """
+    times = timed(parse_records(records, ["topic", "record_ts"], ["timestamp"])).select(
+        "topic",
+        F.unix_micros("record_ts").alias("arrived"),
+        F.unix_micros("event_time").alias("at"),
+    )
+    credible_time = F.when(F.col("at") <= F.col("arrived") + MAX_POSTDATING, F.col("at"))
+    compared = running(
+        materialize(times, "times"), ["topic"], ["arrived"], newest=before(MAX, credible_time)
+    )
+    losses = (
+        F.struct(
+            F.lit(horizon // SECOND).cast("bigint").alias("horizon_seconds"),
+            F.count("*").alias("records"),
+            F.count_if(credible_time.isNull()).alias("postdated_records"),
+            F.count_if(F.col("newest") - credible_time > horizon).alias("late_records"),
+        )
+        for horizon in horizons
+    )
+    ignored = F.col("postdated_records") + F.col("late_records")
+    return (
+        compared.groupBy("topic")
+        .agg(F.array(*losses).alias("losses"))
+        .select("topic", F.inline("losses"))
+        .withColumn("ignored_share", ignored / F.col("records"))
+    )
+
+
 def key_placement_audit(records: DataFrame) -> DataFrame:
     """Per partition, the keys that it holds most records of, and how many also occur elsewhere.
 

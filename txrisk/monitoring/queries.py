@@ -65,6 +65,11 @@ def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.redelivery_delays(load(spark, data_dir, "broker_records"))
 
 
+def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records a stream could lose by bounding its state, for each choice of horizon."""
+    return delivery.horizon_backtest(load(spark, data_dir, "broker_records"))
+
+
 def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events took to reach the broker, per topic and hour."""
     return topics.delay_percentiles(load(spark, data_dir, "broker_records"))

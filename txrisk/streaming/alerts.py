@@ -1,4 +1,4 @@
-"""Alerts on a stream of cleansed payments: fast spending and double charges.
+"""Alerts on a stream of cleansed payments: fast spending, card testing and double charges.
 
 Results do not depend on arrival order. State is kept for ever unless a ``horizon`` is given; see
 ``Retention`` for what that trades away.
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.functions.addresses import has_address
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import MINUTE, SECOND, floor_to
 from txrisk.operators.parsing import timed
@@ -17,6 +18,7 @@ from txrisk.streaming.retention import Retention
 from txrisk.streaming.runner import StreamRun
 
 VELOCITY_ALERT_KEYS = ("user_id", "window_start")
+CARD_TESTING_ALERT_KEYS = ("ip_address", "window_start")
 DOUBLE_CHARGE_SCHEMA = (
     "first_id string, second_id string, user_id string, merchant_id string, currency string, "
     "amount double, gap_seconds double"
@@ -37,19 +39,42 @@ def alert_on_velocity(
 
     An alert is raised by the batch that reaches the threshold and revised in place by later ones.
     """
+    named = payments.where(F.col("user_id").isNotNull())
+    windows = _window_activity(named, "user_id", "merchant_id", "unique_merchants", length, horizon)
+    return run.upsert(windows.where(F.col("transaction_count") >= min_payments), alerts)
+
+
+def alert_on_card_testing(
+    payments: DataFrame,
+    alerts: Table,
+    run: StreamRun,
+    min_users: int = 5,
+    length: int = 10 * MINUTE,
+    horizon: str | None = None,
+) -> StreamingQuery:
+    """Store one alert per address and window in which it paid for ``min_users`` or more accounts.
+
+    A tester tries each stolen account only once, which no rule about one user's payments can see.
+    """
+    located = payments.where(has_address())
+    windows = _window_activity(located, "ip_address", "user_id", "unique_users", length, horizon)
+    return run.upsert(windows.where(F.col("unique_users") >= min_users), alerts)
+
+
+def _window_activity(
+    payments: DataFrame, key: str, column: str, unique: str, length: int, horizon: str | None
+) -> DataFrame:
+    """Per key and window, the number of payments and, as ``unique``, of a column's values."""
     slide = length // 2
     latest_start = floor_to(F.unix_micros("event_time"), slide)
     starts = F.array(F.timestamp_micros(latest_start), F.timestamp_micros(latest_start - slide))
-    windowed = timed(payments.where(F.col("user_id").isNotNull())).select(
-        "user_id", "merchant_id", F.explode(starts).alias("window_start")
-    )
-    retention = Retention("window_start", horizon)
-    marked = with_first_sightings(windowed, VELOCITY_ALERT_KEYS, "merchant_id", retention)
-    windows = marked.groupBy(*VELOCITY_ALERT_KEYS).agg(
+    windowed = timed(payments).select(key, column, F.explode(starts).alias("window_start"))
+    keys, retention = [key, "window_start"], Retention("window_start", horizon)
+    marked = with_first_sightings(windowed, keys, column, retention)
+    return marked.groupBy(*keys).agg(
         F.count_if(~F.col("is_sighting")).alias("transaction_count"),
-        F.count_if("is_sighting").alias("unique_merchants"),
+        F.count_if("is_sighting").alias(unique),
     )
-    return run.upsert(windows.where(F.col("transaction_count") >= min_payments), alerts)
 
 
 def alert_on_double_charges(

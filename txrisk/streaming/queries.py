@@ -21,6 +21,7 @@ from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import FolderTopic
 from txrisk.streaming import alerts, landing, live_tables, ordering, scoring, screening, sessions
 from txrisk.streaming.batch_folders import read_batches
+from txrisk.streaming.labels import keep_labelled_payments
 from txrisk.streaming.replay import replay, replay_run
 from txrisk.streaming.runner import StreamRun, await_all
 
@@ -131,6 +132,23 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int = 1)
     return table.read()
 
 
+def stream_card_testing_alerts(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """Addresses that paid for five or more accounts within ten minutes."""
+    payments, run = _payments(spark, data_dir, batches)
+    table = _new_table(spark, alerts.CARD_TESTING_ALERT_KEYS)
+    await_all(alerts.alert_on_card_testing(payments, table, run))
+    return table.read()
+
+
+def stream_labelled_payments(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    """Each reviewed payment with its latest verdict, from the streams of payments and reviews."""
+    payments, run = _payments(spark, data_dir, batches)
+    reviews = replay(spark, data_dir, "fraud_reviews", batches)
+    table = _new_table(spark, TRANSACTION_KEYS)
+    await_all(keep_labelled_payments(payments, reviews, table, run))
+    return table.read()
+
+
 def stream_double_charges(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Pairs of payments for the same purchase within a minute."""
     payments, run = _payments(spark, data_dir, batches)

@@ -5,6 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.times import MINUTE
+
+# A stream with a horizon ignores rows that are dated further ahead than this.
+MAX_POSTDATING = 10 * MINUTE
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -20,7 +25,8 @@ class Retention:
     def applied_to(self, stream: DataFrame) -> DataFrame:
         if self.horizon is None:
             return stream
-        plausible = F.col(self.column) <= F.current_timestamp() + F.expr("INTERVAL 10 MINUTES")
+        now = F.unix_micros(F.current_timestamp())
+        plausible = F.unix_micros(self.column) <= now + MAX_POSTDATING
         return stream.where(plausible).withWatermark(self.column, self.horizon)
 
 
