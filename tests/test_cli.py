@@ -21,6 +21,8 @@ from txrisk.catalog import QUERIES
 from txrisk.cli import COMMANDS, build_parser, main
 from txrisk.cli.analyses import ANALYSES, arguments_from
 from txrisk.schema import FRAUD_REVIEW_SCHEMA
+from txrisk.sources.files import Location
+from txrisk.sources.scratch import new_folder
 
 TABLE = "--table {table} --warehouse {tmp}/warehouse"
 TOPIC = "--topic-folder {tmp}/topic"
@@ -183,6 +185,18 @@ def test_an_analysis_runs_on_the_cleansed_table(spark, txrisk, stored, table, da
     assert_same_rows(stored("top"), expected)
 
 
+def test_a_command_removes_its_own_intermediate_results_only(spark, txrisk, stored, table):
+    table.replace(frame(spark, [payment("a"), payment("b", user_id="v")]))
+    of_another_job = new_folder(spark, "other")
+    Location(spark, of_another_job).make_folder()
+    scratch = Location(spark, of_another_job.rpartition("/")[0])
+    earlier = set(scratch.visible_names())
+
+    assert txrisk("analyze account_rings --output {tmp}/rings", TABLE) == 0
+    assert set(scratch.visible_names()) == earlier
+    assert rows_of(stored("rings")) == [("u", "u", 2), ("v", "u", 2)]
+
+
 @pytest.mark.parametrize(
     ("command", "advice"),
     [

@@ -9,6 +9,7 @@ from txrisk.operators.cleansing import cleanse_payloads
 from txrisk.operators.quality import gate_counts
 from txrisk.operators.risk import user_risk
 from txrisk.operators.spreading import spread
+from txrisk.session import session_settings
 from txrisk.sources.datasets import load
 from txrisk.sources.scratch import write_and_read
 
@@ -69,3 +70,11 @@ def test_only_an_input_in_too_few_files_is_dealt_out(spark, data_root, plan_of,
     assert ("Exchange" in steps(plan_of(spread(one_file)))) == (cores > 2)
     file_per_core = write_and_read(one_file.repartition(cores), str(tmp_path / "raw"))
     assert "Exchange" not in steps(plan_of(spread(file_per_core)))
+
+
+def test_one_file_of_many_row_groups_is_read_as_it_is(spark, plan_of, tmp_path):
+    digests = spark.range(0, 1_000_000, 1, 1).selectExpr("sha2(string(id), 256) AS digest")
+    digests.write.option("parquet.block.size", 2**20).parquet(str(tmp_path / "digests"))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
+        stored = spark.read.parquet(str(tmp_path / "digests"))
+        assert "Exchange" not in steps(plan_of(spread(stored)))

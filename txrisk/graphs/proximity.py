@@ -17,7 +17,7 @@ from txrisk.graphs.components import connected_components
 from txrisk.operators.lookups import lookup_join
 from txrisk.operators.reviews import confirmed_frauds
 from txrisk.operators.skew import SaltedRows
-from txrisk.sources.scratch import materialize, new_folder, write_and_read
+from txrisk.sources.scratch import intermediate_folder, materialize, write_and_read
 
 _REACHED_SCHEMA = "user_id string, hops int, nearest_source string"
 
@@ -34,7 +34,7 @@ def fraud_proximity(
     After each ``split_every`` passes, the rest of the graph is split into its connected pieces, and
     those of up to ``max_rows_per_task`` are finished at once. Neither setting affects the result.
     """
-    spark, folder = payments.sparkSession, new_folder(payments.sparkSession, "reached")
+    spark, folder = payments.sparkSession, intermediate_folder(payments.sparkSession, "reached")
     members = materialize(shared_addresses(payments, max_users).drop("first_user"), "members")
     by_user = SaltedRows(members, ["user_id"])
 

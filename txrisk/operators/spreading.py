@@ -1,6 +1,7 @@
 """Keeping all cores busy on an input that is stored in too few pieces."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.sources.files import file_count, stored_bytes
 
@@ -9,6 +10,9 @@ from txrisk.sources.files import file_count, stored_bytes
 _MIN_BYTES_PER_TASK = 256 * 1024
 _AMPLE_BYTES_PER_CORE = 12 * 1024 * 1024
 
+# Below this size Spark hardly splits files, so there is no need to measure how it does.
+_MIN_SPLIT_INPUT_BYTES = 16 * 1024 * 1024
+
 
 def spread(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to the cores before costly work on each row.
@@ -21,4 +25,11 @@ def spread(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
     if size is None or size >= cores * _AMPLE_BYTES_PER_CORE:
         return rows
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * file_count(stored) else rows
+    return rows.repartition(tasks) if tasks > 2 * _reading_tasks(stored, size) else rows
+
+
+def _reading_tasks(stored: DataFrame, size: int) -> int:
+    """The number of tasks that get any rows when the files are read as they are."""
+    if size < _MIN_SPLIT_INPUT_BYTES:
+        return file_count(stored)
+    return stored.select(F.spark_partition_id()).distinct().count()

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Every executor can read that folder, so work that is stored there survives the loss of any of them.
-Streams and ``iterate`` remove their intermediate results as they go. All others may back a
-DataFrame that the caller still holds; they stay below ``txrisk/<application id>``.
+Streams and ``iterate`` remove their intermediate results as they go, and commands when they end.
+Any others may back a DataFrame that the caller still holds; they stay below
+``txrisk/<application id>``.
 """
 
 import tempfile
@@ -42,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def intermediate_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path for a result that the enclosing batch or iteration, if any, will remove."""
+    """A fresh path for a result that any enclosing command, batch or iteration will remove."""
     folder, made = new_folder(spark, label), _made_in_block.get()
     if made is not None:
         made.append(Location(spark, folder))
@@ -68,8 +69,10 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 def clearing_intermediates() -> Iterator[None]:
     """Remove what the block materializes when it ends. None of it may be read afterwards."""
     with _noting_intermediates() as made:
-        yield
-    _remove(made)
+        try:
+            yield
+        finally:
+            _remove(made)
 
 
 def iterate(
@@ -91,12 +94,15 @@ def iterate(
 
 @contextmanager
 def _noting_intermediates() -> Iterator[list[Location]]:
+    """List what a block materializes. The enclosing block removes whatever this one leaves."""
     made: list[Location] = []
     token = _made_in_block.set(made)
     try:
         yield made
     finally:
         _made_in_block.reset(token)
+        if (enclosing := _made_in_block.get()) is not None:
+            enclosing.extend(made)
 
 
 def _remove(made: list[Location]) -> None:
