@@ -31,35 +31,49 @@ def find_communities(payments: DataFrame, max_passes: int = 4) -> DataFrame:
     merchants = network.nodes.where(F.col("node_type") == "merchant").select(
         "node", "degree", F.xxhash64("node_id").alias("label")
     )
-    users = _best_labels(network, merchants, "user", "merchant", total)
+    users = _best(_options(network, merchants, "user", "merchant", total))
     for _ in range(max_passes):
-        merchants = _best_labels(network, users, "merchant", "user", total)
-        merges = _merges(_labelled(network, users, merchants), total)
+        options = materialize(_options(network, users, "merchant", "user", total), "options")
+        merchants = _best(options)
+        merges = _merges(_flows(options, merchants), total)
         relabelled = SaltedRows(merchants, ["label"]).join(merges, "left")
         merchants = relabelled.select("node", "degree", F.coalesce("into", "label").alias("label"))
-        users = _best_labels(network, merchants, "user", "merchant", total)
+        users = _best(_options(network, merchants, "user", "merchant", total))
         if merges.isEmpty():
             break
     return _describe(network, _labelled(network, users, merchants))
 
 
-def _best_labels(
-    network: Network, fixed: DataFrame, side: str, other: str, total: int
-) -> DataFrame:
-    """The best label for each node of ``side``, given the ``fixed`` labels of the ``other``."""
+def _options(network: Network, fixed: DataFrame, side: str, other: str, total: int) -> DataFrame:
+    """The labels that each node of ``side`` could take from the ``fixed`` ones of the ``other``,
+    with the ``weight`` of its payments to each and the ``gain`` of joining it."""
     volumes = fixed.groupBy("label").agg(F.sum("degree").alias("volume"))
     offers = SaltedRows(fixed, ["label"]).join(volumes)
     offers = offers.select(F.col("node").alias(other), "label", "volume")
     degree = F.col(f"{side}_degree").alias("degree")
-    options = (
+    return (
         network.edges_by[other]
         .join(offers)
         .groupBy(F.col(side).alias("node"), degree, "label", "volume")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("gain", F.col("weight") - F.col("degree") * (F.col("volume") / total))
     )
+
+
+def _best(options: DataFrame) -> DataFrame:
     best = first_per_key(options, ["node"], [F.desc("gain"), F.asc("label")])
-    return materialize(best.select("node", "degree", "label"), f"{side}_labels")
+    return materialize(best.select("node", "degree", "label"), "labels")
+
+
+def _flows(options: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The payments from each community's users to each community's merchants.
+
+    The merchants' options already sum the edges by the user's label, so no edge is read again.
+    """
+    received = options.select("node", F.col("label").alias("user_label"), "weight")
+    chosen = merchants.select("node", F.col("label").alias("merchant_label"))
+    labelled = SaltedRows(received, ["node"]).join(chosen)
+    return labelled.groupBy("user_label", "merchant_label").agg(F.sum("weight").alias("weight"))
 
 
 def _labelled(network: Network, users: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -71,13 +85,12 @@ def _labelled(network: Network, users: DataFrame, merchants: DataFrame) -> DataF
     return labelled
 
 
-def _merges(labelled: DataFrame, total: int) -> DataFrame:
+def _merges(flows: DataFrame, total: int) -> DataFrame:
     """Which ``label`` goes ``into`` which.
 
     Two communities merge if each is the other's best partner, and they take along those whose best
     partner is one of them. Longer chains of preferences wait for a later pass.
     """
-    flows = labelled.groupBy("user_label", "merchant_label").agg(F.sum("weight").alias("weight"))
     weight, nothing = F.col("weight").cast("double"), F.lit(0.0)
 
     def seen_from(own: str, other: str, paid: Column, taken: Column) -> Column:

@@ -65,10 +65,15 @@ def _within_reach(sessions: ParquetTable, new: DataFrame, gap: int) -> DataFrame
 def _session_changes(pieces: DataFrame) -> DataFrame:
     """The merged sessions, and a row without totals for each stored one that lost its start."""
     lost_start = F.col("was_stored") & (F.col("span_start") != F.col("session_start"))
-    absorbed = pieces.where(lost_start).select(*_SPENDER, "span_start").toDF(*SESSION_KEYS)
-    merged = pieces.groupBy(*SESSION_KEYS).agg(
-        F.max("span_end").alias("session_end"),
-        F.sum("transaction_count").alias("transaction_count"),
-        F.sum("volume").alias("volume"),
+    roles = F.when(lost_start, F.lit([True, False])).otherwise(F.lit([True]))
+    counts = F.col("counts")
+    start = F.when(counts, F.col("session_start")).otherwise(F.col("span_start"))
+    return (
+        pieces.withColumn("counts", F.explode(roles))
+        .groupBy(*_SPENDER, start.alias("session_start"))
+        .agg(
+            F.max(F.when(counts, F.col("span_end"))).alias("session_end"),
+            F.sum(F.when(counts, F.col("transaction_count"))).alias("transaction_count"),
+            F.sum(F.when(counts, F.col("volume"))).alias("volume"),
+        )
     )
-    return merged.unionByName(absorbed, allowMissingColumns=True)
