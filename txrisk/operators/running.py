@@ -165,11 +165,9 @@ class _Cuts:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Where to cut the busy keys, if there are any."""
     sample = slice_sample(rows.select(*keys, _position(order).alias("_cut")))
-    if sample is None:
-        return None
     sample = materialize(sample, "sample")
-    size = sample.count()
-    if size < 2 * SAMPLES_PER_SLICE:
+    size, busiest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if (busiest or 0) < SAMPLES_PER_SLICE:
         return None
     # Thinned to a size that does not grow with the data, a key's sample can be sorted in one task.
     enough = SAMPLES_PER_SLICE * max_slices(rows.sparkSession)

@@ -14,7 +14,6 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.sources.files import stored_bytes
 from txrisk.sources.scratch import materialize
 
 # A busy key is split into slices of at least this many rows.
@@ -24,10 +23,6 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
 
-# An input is not sampled if its files are too small to fill this many slices.
-_FEW_SLICES = 6
-_STORED_BYTES_PER_ROW = 40
-
 
 def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -38,13 +33,10 @@ def max_slices(spark: SparkSession) -> int:
     return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
+def slice_sample(rows: DataFrame) -> DataFrame:
     """A sample with ``SAMPLES_PER_SLICE`` rows for each of the smallest slices that the input
-    could be cut into, or None if the input is too small to be worth splitting."""
-    size, slice_rows = stored_bytes(rows), min_slice_rows(rows.sparkSession)
-    if size is not None and size < _FEW_SLICES * slice_rows * _STORED_BYTES_PER_ROW:
-        return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=1)
+    could be cut into."""
+    return rows.sample(min(1.0, SAMPLES_PER_SLICE / min_slice_rows(rows.sparkSession)), seed=1)
 
 
 def join_on(
@@ -100,8 +92,6 @@ def _find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     those has no more than a slice's fair share of the rows and is joined without salt.
     """
     sample, most = slice_sample(rows.select(*keys)), max_slices(rows.sparkSession)
-    if sample is None:
-        return None
     lanes = F.least(F.floor(F.count("*") / SAMPLES_PER_SLICE), F.lit(most)).cast("int")
     counted = sample.groupBy(*keys).agg(lanes.alias("_lanes")).where(F.col("_lanes") > 1)
     busy = materialize(counted.orderBy(F.desc("_lanes")).limit(most), "busy_keys")
