@@ -58,11 +58,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file so that readers see all of it or nothing."""
         draft = self._draft()
         stream = self.file_system.create(draft.path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
