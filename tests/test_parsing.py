@@ -55,6 +55,11 @@ def test_only_top_level_keys_count_in_exact_case_and_the_last_wins(spark):
         '{"user_id": "a", "user_id": "b", "amount": 1, "amount": 2}': ("b", 2.0),
         '{"user_id": "a", "user_id": null, "amount": 1, "amount": "x"}': (None, None),
         '{"amount": "x", "amount": 0.1}': (None, 0.1),
+        '{"amount": {"k": [1]}, "amount": NaN}': (None, NAN),
+        '{"user_id": "a", "amount": 5, "\\u0061mount": "x"}': ("a", None),
+        '{"user_id": "a", "amount": 5, "amoun\\u0074": 6}': ("a", 6.0),
+        '{"user_id": "a", "amount": 5, "amount": {"k": 1, "k": 2}}': ("a", None),
+        '{"user_id": "\\u0061"}': ("a", None),
         '{"User_ID": "a", "amount": 3, "fee": {"amount": 9, "user_id": "b"}}': (None, 3.0),
         "{'user_id': 'a', 'amount': 4} and some text": ("a", 4.0),
     }

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from txrisk.schema import TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
-_NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
+# Of the ``marked_values``: a number, or one of the three strings that stand for one.
+_MARKED_AMOUNT = r"^(?:[^ {\[tf]| (?:NaN|-?Infinity)\z)"
 
 
 def decode_text(value: Column) -> Column:
@@ -18,7 +19,7 @@ def decode_text(value: Column) -> Column:
 
 def encode_payload() -> Column:
     """The row's transaction fields as the bytes of a JSON object."""
-    return F.to_json(F.struct(*TRANSACTION_FIELDS)).cast("binary")
+    return F.to_json(F.struct(*TRANSACTION_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def payload_struct(payload: Column, fields: Sequence[str] = TRANSACTION_FIELDS) -> Column:
@@ -26,17 +27,47 @@ def payload_struct(payload: Column, fields: Sequence[str] = TRANSACTION_FIELDS)
     return F.from_json(payload, StructType([TRANSACTION_SCHEMA[name] for name in fields]))
 
 
+def payload_entries(payload: Column) -> Column:
+    """A payload's top-level keys and values as text, repeated keys included; null if unreadable."""
+    return F.from_json(payload, "map<string, string>")
+
+
+def marked_values(payload: Column) -> Column:
+    """The top-level values as text, with a space in front of those that are strings.
+
+    Read as text, 12 and "12" would look the same. So a space is put after every quote first: it
+    becomes the first character of each string, and between tokens it changes nothing.
+    """
+    for quote in ('"', "'"):
+        payload = F.replace(payload, F.lit(quote), F.lit(f"{quote} "))
+    return F.map_values(payload_entries(payload))
+
+
+def value_kind(marked: Column) -> Column:
+    """Which kind of JSON value one of the ``marked_values`` is."""
+    first = F.left(marked, F.lit(1))
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
 def checked_amount(payload: Column, parsed_amount: Column) -> Column:
-    """The parsed amount, read a second time in the rare cases that ``from_json`` is lax about.
+    """The parsed amount, checked by a second read in the rare cases that ``from_json`` is lax in.
 
     It keeps an earlier number when the last of several ``amount`` keys is mistyped, and it takes
     strings such as "+INF" for infinity. Both must give null.
     """
     repeated = F.octet_length(F.substring_index(payload, "amount", 2)) < F.octet_length(payload)
+    # A key can also spell the letters of "amount" as escapes.
+    escaped = payload.contains("\\u006") | payload.contains("\\u007")
     infinite = F.abs(parsed_amount) == float("inf")
 
-    value = F.from_json(payload, "amount variant")["amount"]
-    is_amount = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    is_word = value.try_cast("string").isin(*_NON_FINITE_WORDS)
-    reread = F.when(is_amount | is_word, value.try_cast("double"))
-    return F.when(repeated | infinite, reread).otherwise(parsed_amount)
+    from_end = F.array_position(F.reverse(F.map_keys(payload_entries(payload))), "amount")
+    last = F.get(F.reverse(marked_values(payload)), (from_end - 1).cast("int"))
+    is_sound = F.when(repeated | escaped | infinite, last.rlike(_MARKED_AMOUNT)).otherwise(True)
+    return F.when(is_sound, parsed_amount)

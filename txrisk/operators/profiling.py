@@ -4,38 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
+from txrisk.functions.payloads import marked_values, payload_entries, value_kind
 from txrisk.operators.parsing import with_event_time
 from txrisk.schema import PAYLOAD, TRANSACTION_FIELDS
 from txrisk.sources.scratch import materialize
 
 
-def _entries(payload: Column) -> Column:
-    """A payload's top-level keys and values as text, repeated keys included; null if unreadable."""
-    return F.from_json(payload, "map<string, string>")
-
-
-def _value_kinds(payload: Column) -> Column:
-    """The kind of each top-level value.
-
-    Read as text, 12 and "12" would look the same. So a space is put after every quote first: it
-    becomes the first character of each string, and between tokens it changes nothing.
-    """
-
-    def kind(text: Column) -> Column:
-        return (
-            F.when(text.isNull(), "null")
-            .when(text.startswith(" "), "string")
-            .when(text.startswith("{"), "object")
-            .when(text.startswith("["), "array")
-            .when(text.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-
-    for quote in ('"', "'"):
-        payload = F.replace(payload, F.lit(quote), F.lit(f"{quote} "))
-    return F.transform(F.map_values(_entries(payload)), kind)
-
-
 def schema_drift(raw: DataFrame) -> DataFrame:
     """How many readable payloads have each top-level key with each kind of value.
 
@@ -45,8 +19,8 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     payload, name, index = F.col(PAYLOAD), F.col("field_name"), F.col("index")
     # Both lists are reversed, so that the entry of a repeated key that counts is its first.
     shapes = raw.groupBy(
-        F.reverse(F.map_keys(_entries(payload))).alias("keys"),
-        F.reverse(_value_kinds(payload)).alias("kinds"),
+        F.reverse(F.map_keys(payload_entries(payload))).alias("keys"),
+        F.reverse(F.transform(marked_values(payload), value_kind)).alias("kinds"),
     )
     readable = materialize(shapes.count(), "shapes").dropna(subset="keys")
     all_readable = readable.select(F.sum("count")).scalar()
