@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, payment, rows_of
@@ -63,24 +62,20 @@ def test_a_tie_between_sources_goes_to_the_lower_one(spark):
     assert sorted(zip(users, [0, 1, 2, 3, 2, 1, 0], "zzzaaaa")) == rows_of(reached)
 
 
-def test_a_long_chain_is_searched_to_its_end_without_a_pass_per_link(spark):
-    users = random.Random(1).sample([f"u{n:04d}" for n in range(1000)], 1000)
-    reviews = frauds(spark, f"{users[0]}@0")
-    reached = fraud_proximity(frame(spark, chain(users)), reviews, split_every=2)
+def test_a_chain_is_searched_to_its_end(spark):
+    users = random.Random(1).sample([f"u{n:04d}" for n in range(30)], 30)
+    reached = fraud_proximity(frame(spark, chain(users)), frauds(spark, f"{users[0]}@0"))
     assert rows_of(reached) == sorted((user, hops, users[0]) for hops, user in enumerate(users))
 
 
-@pytest.mark.parametrize("max_rows_per_task", [2, 100], ids=["one piece fits", "all pieces fit"])
-def test_finishing_pieces_in_tasks_changes_no_distance_or_source(spark, max_rows_per_task):
+def test_branches_odd_names_and_unreachable_users(spark, either_size):
     between, short, unreachable = ["z", *"pqrstuv", ""], ["z", "é", "😀", "x"], ["far", "away"]
     rows = [
         {**row, "ip_address": f"{row['ip_address']} of chain {number}"}
         for number, users in enumerate([between, short, unreachable])
         for row in chain(users)
     ]
-    reached = fraud_proximity(
-        frame(spark, rows), frauds(spark, "z@0", "@7"), 25, 2, max_rows_per_task
-    )
+    reached = fraud_proximity(frame(spark, rows), frauds(spark, "z@0", "@7"))
     expected = [*zip(between, [0, 1, 2, 3, 4, 3, 2, 1, 0], [*"zzzz", *[""] * 5])]
     assert sorted(rows_of(reached)) == sorted([*expected, *zip(short[1:], [1, 2, 3], "zzz")])
 
@@ -109,6 +104,17 @@ def test_circles_are_found_despite_a_merchant_and_a_user_that_touch_all(spark):
     assert [(circle, community[0]) for circle, community in placed] == list(zip("abcd", "abcd"))
 
 
+def test_communities_of_a_chain_merge_until_no_two_would_gain_by_it(spark):
+    links = 6000
+    path = [(f"u{(n + 1) // 2}", f"m{n // 2}") for n in range(links)]
+    found = communities.find_communities(frame(spark, ties(path))).toPandas()
+    community = found.set_index("node_id").community_id
+    volume = found.pivot_table("payments", "community_id", "node_type", "sum", fill_value=0)
+    for a, b in {(community[user], community[merchant]) for user, merchant in path}:
+        by_chance = volume.user[a] * volume.merchant[b] + volume.user[b] * volume.merchant[a]
+        assert a == b or by_chance >= links
+
+
 def test_communities_describe_themselves_correctly(spark, data_dir):
     found = queries.payment_communities(spark, data_dir).toPandas()
     paid = spark.read.parquet(f"{data_dir}/payments.parquet").select("user_id", "merchant_id")

@@ -6,9 +6,11 @@ pulling everyone into one community, as they do in plain label propagation.
 
 Each pass lets all users, then all merchants, join their best community. A side's nodes have no
 edges among themselves, so they can all move at once. Then communities that belong together merge,
-which single moves would take many passes to do.
+which single moves would take many passes to do. The search ends when modularity stops rising.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ from txrisk.operators.ranking import first_per_key
 from txrisk.operators.skew import SaltedRows
 from txrisk.sources.scratch import materialize
 
+# A smaller rise in modularity, which is at most 1, is taken for rounding noise.
+_NOISE = 1e-9
+
 
-def find_communities(payments: DataFrame, max_passes: int = 4) -> DataFrame:
+def find_communities(payments: DataFrame) -> DataFrame:
     """One row per user and merchant, with its community and how closed that circle is.
 
     ``community_id`` is the community's lowest merchant id. ``inside_share`` is the part of the
@@ -31,17 +36,37 @@ def find_communities(payments: DataFrame, max_passes: int = 4) -> DataFrame:
     merchants = network.nodes.where(F.col("node_type") == "merchant").select(
         "node", "degree", F.xxhash64("node_id").alias("label")
     )
+    best = _with_users(network, merchants, total)
+    # Merging whole clusters of communities is quick but can overshoot; merging pairs cannot.
+    for take_along in (True, False):
+        while (tried := _next_pass(network, best, total, take_along)).beats(best):
+            best = tried
+    return _describe(network, _labelled(network, best.users, best.merchants))
+
+
+@dataclass(frozen=True)
+class _Partition:
+    users: DataFrame
+    merchants: DataFrame
+    modularity: float
+
+    def beats(self, other: "_Partition") -> bool:
+        return self.modularity > other.modularity + _NOISE
+
+
+def _with_users(network: Network, merchants: DataFrame, total: int) -> _Partition:
+    """Let every user choose. Each payment has one user, so their gains add up to the modularity."""
     users = _best(_options(network, merchants, "user", "merchant", total))
-    for _ in range(max_passes):
-        options = materialize(_options(network, users, "merchant", "user", total), "options")
-        merchants = _best(options)
-        merges = _merges(_flows(options, merchants), total)
-        relabelled = SaltedRows(merchants, ["label"]).join(merges, "left")
-        merchants = relabelled.select("node", "degree", F.coalesce("into", "label").alias("label"))
-        users = _best(_options(network, merchants, "user", "merchant", total))
-        if merges.isEmpty():
-            break
-    return _describe(network, _labelled(network, users, merchants))
+    return _Partition(users, merchants, (users.agg(F.sum("gain")).first()[0] or 0) / total)
+
+
+def _next_pass(network: Network, current: _Partition, total: int, take_along: bool) -> _Partition:
+    options = materialize(_options(network, current.users, "merchant", "user", total), "options")
+    merchants = _best(options)
+    merges = _merges(_flows(options, merchants), total, take_along)
+    relabelled = SaltedRows(merchants, ["label"]).join(merges, "left")
+    merged = relabelled.select("node", "degree", F.coalesce("into", "label").alias("label"))
+    return _with_users(network, merged, total)
 
 
 def _options(network: Network, fixed: DataFrame, side: str, other: str, total: int) -> DataFrame:
@@ -62,7 +87,7 @@ def _options(network: Network, fixed: DataFrame, side: str, other: str, total: i
 
 def _best(options: DataFrame) -> DataFrame:
     best = first_per_key(options, ["node"], [F.desc("gain"), F.asc("label")])
-    return materialize(best.select("node", "degree", "label"), "labels")
+    return materialize(best.select("node", "degree", "label", "gain"), "labels")
 
 
 def _flows(options: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -85,11 +110,11 @@ def _labelled(network: Network, users: DataFrame, merchants: DataFrame) -> DataF
     return labelled
 
 
-def _merges(flows: DataFrame, total: int) -> DataFrame:
+def _merges(flows: DataFrame, total: int, take_along: bool) -> DataFrame:
     """Which ``label`` goes ``into`` which.
 
-    Two communities merge if each is the other's best partner, and they take along those whose best
-    partner is one of them. Longer chains of preferences wait for a later pass.
+    Two communities merge if each is the other's best partner, and may ``take_along`` those whose
+    best partner is one of them. Longer chains of preferences wait for a later pass.
     """
     weight, nothing = F.col("weight").cast("double"), F.lit(0.0)
 
@@ -117,6 +142,8 @@ def _merges(flows: DataFrame, total: int) -> DataFrame:
     answers = choices.select(F.col("partner").alias("label"), F.col("label").alias("partner"))
     mutual = choices.join(answers, ["label", "partner"], "semi")
     cores = mutual.select("partner", F.least("label", "partner").alias("into"))
+    if not take_along:
+        return materialize(cores.toDF("label", "into"), "merges")
     return materialize(SaltedRows(choices, ["partner"]).join(cores).drop("partner"), "merges")
 
 

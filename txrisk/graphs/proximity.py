@@ -1,109 +1,53 @@
 """How many shared-address links separate each account from confirmed fraud.
 
-One breadth-first search starts from all sources at once and takes one pass of joins per link.
-Nearly everyone who can be reached is close to a source, and what is left after that are a few long
-chains. Those are searched to their ends inside tasks, so their length does not cost further passes.
+One breadth-first search starts from all sources at once and takes one pass of joins per link. An
+address passes the search on only once and is then dropped with its users' rows, so every pass
+works on what is still unexplored.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.graphs.accounts import MAX_USERS_PER_ADDRESS, shared_addresses
-from txrisk.graphs.components import connected_components
-from txrisk.operators.lookups import lookup_join
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.reviews import confirmed_frauds
-from txrisk.operators.skew import SaltedRows
-from txrisk.sources.scratch import intermediate_folder, materialize, write_and_read
+from txrisk.sources.scratch import intermediate_folder, iterate
 
 _REACHED_SCHEMA = "user_id string, hops int, nearest_source string"
 
 
 def fraud_proximity(
-    payments: DataFrame,
-    reviews: DataFrame,
-    max_users: int = MAX_USERS_PER_ADDRESS,
-    split_every: int = 24,
-    max_rows_per_task: int = 200_000,
+    payments: DataFrame, reviews: DataFrame, max_users: int = MAX_USERS_PER_ADDRESS
 ) -> DataFrame:
-    """Each reachable user with its ``hops`` from the ``nearest_source``, the lowest on a tie.
-
-    After each ``split_every`` passes, the rest of the graph is split into its connected pieces, and
-    those of up to ``max_rows_per_task`` are finished at once. Neither setting affects the result.
-    """
-    spark, folder = payments.sparkSession, intermediate_folder(payments.sparkSession, "reached")
-    members = materialize(shared_addresses(payments, max_users).drop("first_user"), "members")
-    by_user = SaltedRows(members, ["user_id"])
-
-    def all_reached() -> DataFrame:
-        return spark.read.schema(_REACHED_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    """Each reachable user with its ``hops`` from the ``nearest_source``, the lowest on a tie."""
+    spark, levels = payments.sparkSession, count()
+    folder = intermediate_folder(spark, "reached")
+
+    def reach(users: DataFrame, members: DataFrame) -> DataFrame:
+        """Record the next level's users, and mark their rows with their ``nearest_source``."""
+        hops = next(levels)
+        level = Lookup.store(users.withColumn("hops", F.lit(hops)), ["user_id"], f"{folder}/{hops}")
+        return level.join(members).drop("hops")
+
+    def step(members: DataFrame) -> DataFrame:
+        frontier = members.where("nearest_source IS NOT NULL")
+        addresses = Lookup.store(_lowest_source(frontier, "ip_address"), ["ip_address"])
+        unreached = members.where("nearest_source IS NULL").drop("nearest_source")
+        neighbours = _lowest_source(addresses.join(unreached, "inner"), "user_id")
+        return reach(neighbours, addresses.join(unreached, "anti"))
 
     sources = confirmed_frauds(payments, reviews).select("user_id").dropna().distinct()
-    level, previous = sources.withColumn("nearest_source", F.col("user_id")), None
-    for hops in count():
-        frontier = write_and_read(level.withColumn("hops", F.lit(hops)), f"{folder}/level_{hops}")
-        if frontier.isEmpty():
+    start = reach(
+        sources.withColumn("nearest_source", F.col("user_id")),
+        shared_addresses(payments, max_users).drop("first_user"),
+    )
+    for unexplored in iterate(start, step, "members"):
+        if unexplored.where("nearest_source IS NOT NULL").isEmpty():
             break
-        if hops and hops % split_every == 0:
-            unexplored = by_user.join(all_reached().where(F.col("hops") < hops), "anti")
-            pieces = _pieces_in_reach(materialize(unexplored, "unexplored"), frontier)
-            fits = F.col("piece_rows") <= max_rows_per_task
-            _search_each_piece(pieces.where(fits), hops).write.parquet(f"{folder}/beyond_{hops}")
-            remaining = pieces.where(~fits).select("user_id").distinct()
-            frontier = materialize(frontier.join(remaining, "user_id", "semi"), "frontier")
-        # Links go both ways, so a user who is met again belongs to one of the last two levels.
-        seen = frontier if previous is None else frontier.unionByName(previous)
-        addresses = _lowest_source(by_user.join(frontier), "ip_address")
-        neighbours = _lowest_source(members.join(addresses, "ip_address"), "user_id")
-        level, previous = neighbours.join(seen, "user_id", "anti"), frontier
-    return all_reached()
+    return spark.read.schema(_REACHED_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
 def _lowest_source(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("nearest_source").alias("nearest_source"))
-
-
-def _pieces_in_reach(members: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The members of each connected ``piece`` that touches the frontier, with its ``piece_rows``.
-
-    Only the frontier's own users have a ``nearest_source``.
-    """
-    first_user = F.min("user_id").over(Window.partitionBy("ip_address")).alias("first_user")
-    users = connected_components(members.select("user_id", first_user)).toDF("user_id", "piece")
-    marked = users.join(frontier.drop("hops"), "user_id", "left")
-    placed = materialize(SaltedRows(members, ["user_id"]).join(marked), "pieces")
-    sizes = placed.groupBy("piece").agg(
-        F.count("*").alias("piece_rows"), F.count("nearest_source").alias("entrances")
-    )
-    return lookup_join(placed, sizes.where(F.col("entrances") > 0), ["piece"], "inner")
-
-
-def _search_each_piece(pieces: DataFrame, frontier_hops: int) -> DataFrame:
-    """The users beyond the frontier, found piece by piece."""
-    columns = pa.schema({"user_id": pa.string(), "hops": pa.int32(), "nearest_source": pa.string()})
-
-    def passed_on(sources: dict[str, str], unused_links: dict[str, list[str]]) -> dict[str, str]:
-        received = {}
-        for node, source in sources.items():
-            for neighbour in unused_links.pop(node, ()):
-                received[neighbour] = min(source, received.get(neighbour, source))
-        return received
-
-    def search(piece: pa.Table) -> pa.Table:
-        addresses_of, users_of, frontier, reached = defaultdict(list), defaultdict(list), {}, []
-        for row in piece.to_pylist():
-            addresses_of[row["user_id"]].append(row["ip_address"])
-            users_of[row["ip_address"]].append(row["user_id"])
-            if row["nearest_source"] is not None:
-                frontier[row["user_id"]] = row["nearest_source"]
-        hops = frontier_hops
-        while frontier:
-            met, hops = passed_on(passed_on(frontier, addresses_of), users_of), hops + 1
-            frontier = {user: source for user, source in met.items() if user in addresses_of}
-            reached += [dict(zip(columns.names, (u, hops, s))) for u, s in frontier.items()]
-        return pa.Table.from_pylist(reached, columns)
-
-    return pieces.groupBy("piece").applyInArrow(search, _REACHED_SCHEMA)
