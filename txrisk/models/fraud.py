@@ -1,10 +1,12 @@
 """A fraud classifier that is saved together with the history its features come from."""
 
+import json
 import logging
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from txrisk.models.history import History, features
 from txrisk.operators.lookups import enrich
 from txrisk.operators.parsing import timed
 from txrisk.operators.reviews import verdicts
+from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,7 +27,8 @@ class FraudModel:
 
     history: History
     inputs: dict[str, Column]
-    classifier: LogisticRegressionModel
+    intercept: float
+    coefficients: list[float]
 
     @classmethod
     def train(
@@ -46,26 +50,20 @@ class FraudModel:
             F.col("verdict").cast("double").alias("label"),
             F.array(*inputs.values()).alias("inputs"),
         )
-        # One blank example of each class keeps the fit defined until reviews have supplied both.
-        blanks = payments.sparkSession.range(0, 2, 1, 1).select(
-            F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(inputs))
-        )
-        training = materialize(examples.union(blanks), "examples")
-        estimator = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
-        classifier = estimator.fit(training.withColumn("features", array_to_vector("inputs")))
-        classifier.save(f"{folder}/classifier")
-        model = cls(history, inputs, classifier)
+        fitted = _fit(materialize(examples, "examples"), len(inputs))
+        Location(payments.sparkSession, f"{folder}/classifier.json").create_text(json.dumps(fitted))
+        model = cls(history, inputs, **fitted)
         log.info("fraud model weights: %s", model.weights())
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
-        classifier = LogisticRegressionModel.load(f"{folder}/classifier")
-        return cls(History.open(spark, f"{folder}/history"), features(), classifier)
+        fitted = json.loads(Location(spark, f"{folder}/classifier.json").read_text())
+        return cls(History.open(spark, f"{folder}/history"), features(), **fitted)
 
     def weights(self) -> dict[str, float]:
         """What one unit of each feature adds to the log-odds of fraud."""
-        return dict(zip(self.inputs, self.classifier.coefficients.toArray().tolist(), strict=True))
+        return dict(zip(self.inputs, self.coefficients, strict=True))
 
     def score(self, timed_payments: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1."""
@@ -77,7 +75,7 @@ class FraudModel:
 
         The weights are applied as a column expression, which needs no vector per row.
         """
-        margin = self.classifier.intercept + sum(self._log_odds().values())
+        margin = self.intercept + sum(self._log_odds().values())
         return enriched.withColumn("fraud_score", 1 / (1 + F.exp(-margin)))
 
     def explain(self, timed_payments: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -101,3 +99,16 @@ class FraudModel:
     def _log_odds(self) -> dict[str, Column]:
         weights = self.weights()
         return {name: weights[name] * value for name, value in self.inputs.items()}
+
+
+def _fit(examples: DataFrame, n_inputs: int) -> dict:
+    """The intercept and coefficients. Until reviews have supplied both classes there is nothing to
+    tell apart, and every payment gets the share of fraud by Laplace's rule of succession."""
+    frauds, genuine = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (frauds and genuine):
+        log.warning("%d frauds and %d genuine payments are too few to learn from", frauds, genuine)
+        log_odds = math.log((frauds + 1) / (genuine + 1))
+        return {"intercept": log_odds, "coefficients": [0.0] * n_inputs}
+    estimator = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector("inputs")))
+    return {"intercept": fitted.intercept, "coefficients": fitted.coefficients.toArray().tolist()}
