@@ -14,6 +14,7 @@ from txrisk.operators.running import MAX, SUM, after, before, from_here, overall
 from txrisk.operators.skew import MIN_SLICE_ROWS_SETTING, SaltedRows, join_on
 from txrisk.operators.trailing import trailing_counts, trailing_sum
 from txrisk.session import session_settings
+from txrisk.sources.scratch import write_and_read
 
 
 def skewed_rows(count: int = 400) -> list[tuple]:
@@ -114,6 +115,14 @@ def test_a_lookup_that_is_only_small_on_disk_is_not_broadcast(spark):
     assert Lookup.store(table, ["key"]).is_small
     repetitive = table.withColumn("text", F.repeat(F.lit("x"), 100_000))
     assert not Lookup.store(repetitive, ["key"]).is_small
+    assert not Lookup.store(repetitive.withColumn("text", F.array("text")), ["key"]).is_small
+
+
+def test_a_busy_key_is_split_however_small_its_files_are(spark, tmp_path):
+    one_key = spark.range(0, 400_000, 1, 1).selectExpr("0 AS key", "id DIV 100 AS place")
+    stored = write_and_read(one_key, str(tmp_path / "rows"))
+    counted = running(stored, ["key"], ["place"], total=through(SUM, "place"))
+    assert fullest_task_share(counted.where("total % 100 = 0 AND place % 50 = 1")) < 0.5
 
 
 @pytest.mark.parametrize("place", ["id", "key"], ids=["distinct places", "one huge tie"])

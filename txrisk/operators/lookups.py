@@ -19,16 +19,22 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_bytes(stored: DataFrame) -> int:
+    """About what the rows take without compression. Nested values count as long as their JSON."""
+    row_bytes = F.lit(_BYTES_PER_VALUE * len(stored.columns)).cast("bigint")
+    for name, kind in stored.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return stored.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _fits_broadcast(stored: DataFrame, folder: str) -> bool:
     """Small files are no proof, since Parquet stores a long value once however often it repeats."""
     spark = stored.sparkSession
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if Location(spark, folder).size() > limit:
-        return False
-    texts = (name for name, kind in stored.dtypes if kind in ("string", "binary"))
-    fixed = F.lit(_BYTES_PER_VALUE * len(stored.columns)).cast("bigint")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return Location(spark, folder).size() <= limit and broadcast_bytes(stored) <= limit
 
 
 class Lookup:

@@ -14,8 +14,6 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.sources.scratch import materialize
-
 # A busy key is split into slices of at least this many rows.
 MIN_SLICE_ROWS_SETTING = "spark.txrisk.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -94,5 +92,5 @@ def _find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample, most = slice_sample(rows.select(*keys)), max_slices(rows.sparkSession)
     lanes = F.least(F.floor(F.count("*") / SAMPLES_PER_SLICE), F.lit(most)).cast("int")
     counted = sample.groupBy(*keys).agg(lanes.alias("_lanes")).where(F.col("_lanes") > 1)
-    busy = materialize(counted.orderBy(F.desc("_lanes")).limit(most), "busy_keys")
-    return None if busy.isEmpty() else busy
+    busy = counted.orderBy(F.desc("_lanes")).limit(most).toArrow()
+    return rows.sparkSession.createDataFrame(busy, counted.schema) if len(busy) else None
