@@ -29,6 +29,8 @@ from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming import alerts, labels, landing, live_tables, ordering, screening, sessions
 from txrisk.streaming.batch_folders import read_batches, write_batch
+from txrisk.streaming.queries import stream_out_of_order
+from txrisk.streaming.retention import Horizon
 from txrisk.streaming.runner import StreamRun, await_all
 
 MINUTE, HOUR, DAY = 60, 3600, 86_400
@@ -45,6 +47,13 @@ class Drill:
     def table(self, keys) -> ParquetTable:
         return ParquetTable(self.spark, str(self.folder / "table"), keys)
 
+    def horizon(self, length: str | None) -> Horizon | None:
+        return length and Horizon(length, str(self.folder / "late"))
+
+    def set_aside(self) -> list[tuple]:
+        columns = "transaction_id string, reason string"
+        return rows_of(read_batches(self.spark, str(self.folder / "late"), columns))
+
     def play(self, start: Callable, *files: list[dict]) -> None:
         schema = BROKER_RECORD_SCHEMA if "topic" in files[0][0] else TRANSACTION_SCHEMA
         for rows in files:
@@ -86,8 +95,9 @@ def test_ids_are_remembered(spark, drill):
 
 
 def test_an_id_passes_again_once_its_horizon_is_over(spark, drill):
+    horizon = drill.horizon("1 hour")
     drill.play(
-        lambda records: live_tables.pass_new_ids(records, drill.output, drill.run, "1 hour"),
+        lambda records: live_tables.pass_new_ids(records, drill.output, drill.run, horizon),
         [record(0, payment("a"))],
         [record(1, payment("a"), 30 * MINUTE), record(2, payment("b"), DAY)],
         [record(3, payment("a"), DAY), record(4, payment("b"), DAY + MINUTE)],
@@ -119,7 +129,7 @@ def test_the_live_report_counts_merchants_once_and_rounds_only_totals(drill):
 
 @pytest.mark.parametrize("horizon", [None, "3 hours"])
 def test_hourly_volume_counts_redeliveries_once_and_sets_the_untimely_aside(spark, drill, horizon):
-    report = drill.table(HOURLY_VOLUME_KEYS)
+    report, horizon = drill.table(HOURLY_VOLUME_KEYS), drill.horizon(horizon)
     drill.play(
         lambda feed: live_tables.keep_hourly_volume(feed, report, drill.output, drill.run, horizon),
         [record(0, payment("a")), record(1, payment("ahead", 5 * MINUTE + 1))],
@@ -154,7 +164,7 @@ def test_a_record_counts_towards_the_throughput_for_one_minute(drill):
 
 @pytest.mark.parametrize(("horizon", "payments_seen"), [(None, 3), ("1 hour", 2)])
 def test_a_velocity_alert_is_revised_in_place_until_its_horizon(drill, horizon, payments_seen):
-    table = drill.table(alerts.VELOCITY_ALERT_KEYS)
+    table, horizon = drill.table(alerts.VELOCITY_ALERT_KEYS), drill.horizon(horizon)
     drill.play(
         lambda feed: alerts.alert_on_velocity(feed, table, drill.run, 2, horizon=horizon),
         [payment("a"), payment("b", merchant_id="n"), payment("next day", DAY)],
@@ -162,10 +172,23 @@ def test_a_velocity_alert_is_revised_in_place_until_its_horizon(drill, horizon,
     )
     expected = [("u", at(start), payments_seen, 2) for start in (-5 * MINUTE, 0)]
     assert rows_of(table.read()) == expected
+    assert drill.set_aside() == [("late", "late")] * bool(horizon)
+
+
+def test_every_row_is_either_counted_or_set_aside(drill):
+    table, horizon = drill.table(alerts.VELOCITY_ALERT_KEYS), drill.horizon("1 hour")
+    drill.play(
+        lambda feed: alerts.alert_on_velocity(feed, table, drill.run, 1, horizon=horizon),
+        [payment("newest", HOUR), payment("next century", 36_500 * DAY)],
+        [payment("on the edge", 0), payment("beyond it", -0.000001)],
+    )
+    assert drill.set_aside() == [("beyond it", "late"), ("next century", "postdated")]
+    assert values(table.read(), "transaction_count") == [1, 1, 1, 1]
 
 
 @pytest.mark.parametrize("horizon", [None, "30 days"])
 def test_double_charges_pair_up_once_across_restarts(spark, drill, horizon):
+    horizon = drill.horizon(horizon)
     drill.play(
         lambda feed: alerts.alert_on_double_charges(feed, drill.output, drill.run, horizon=horizon),
         [payment("b", 0), payment("c", 0), payment("other", 0, amount=1.0)],
@@ -182,7 +205,20 @@ def test_an_address_is_reported_once_it_has_enough_different_users(drill):
         [payment("a"), payment("b", user_id=None), payment("c", ip_address="home")],
         [payment("d", user_id="v"), payment("e", ip_address="home")],
     )
-    assert rows_of(table.read()) == [("10.0.0.1", at(start), 3, 2) for start in (-5 * MINUTE, 0)]
+    assert rows_of(table.read()) == [("10.0.0.1", at(0), at(0), 2, 2)]
+
+
+def test_a_burst_across_two_periods_is_reported_even_if_its_start_comes_last(drill, either_size):
+    def burst(address: str, *seconds: int) -> list[dict]:
+        return [payment("t", s, user_id=f"u{s}", ip_address=address) for s in seconds]
+
+    table = drill.table(alerts.CARD_TESTING_ALERT_KEYS)
+    drill.play(
+        lambda payments: alerts.alert_on_card_testing(payments, table, drill.run),
+        burst("quick", 370, 450, 530, 610) + burst("slow", 150, 300, 450, 600),
+        burst("quick", 290) + burst("slow", 0),
+    )
+    assert rows_of(table.read()) == [("quick", at(600), at(610), 1, 5)]
 
 
 def test_labels_follow_the_latest_review_in_any_order_of_arrival(spark, drill, table):
@@ -237,6 +273,23 @@ def test_each_keys_progress_is_remembered(spark, drill):
     assert rows_of(behind) == [(0, 2, "behind", at(4), at(5))]
 
 
+@pytest.mark.parametrize("offset", [None, 3, 5])
+def test_the_order_check_refuses_missing_and_backward_offsets(spark, drill, offset):
+    progress = drill.table(ordering.PROGRESS_KEYS)
+    with pytest.raises(StreamingQueryException, match="OffsetsOutOfOrder"):
+        drill.play(
+            lambda feed: ordering.report_out_of_order(feed, progress, drill.output, drill.run),
+            [record(5, payment("a", 1), 9)],
+            [record(offset, payment("b", 2), 9)],
+        )
+    assert read_batches(spark, drill.output, ordering.OUT_OF_ORDER_SCHEMA).isEmpty()
+
+
+def test_one_range_of_offsets_and_three_find_the_same_records(spark, rough_dir):
+    whole, in_ranges = (rows_of(stream_out_of_order(spark, rough_dir, n)) for n in (1, 3))
+    assert whole and whole == in_ranges
+
+
 def test_a_stream_on_a_new_checkpoint_adds_to_the_earlier_output(spark, drill):
     history = frame(spark, [payment("past")])
     for name in ("first", "second"):

@@ -9,6 +9,7 @@ from txrisk.cli.options import (
     folder,
     number,
     option,
+    optional_folder,
     records_from,
     run_from,
     stream_options,
@@ -26,6 +27,7 @@ from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming import alerts, live_tables, ordering, publishing, scoring, screening, sessions
 from txrisk.streaming.labels import keep_labelled_payments
+from txrisk.streaming.retention import Horizon
 from txrisk.streaming.runner import await_all
 
 commands = Commands()
@@ -33,7 +35,14 @@ commands = Commands()
 _FROM_TOPIC = (topic_options, stream_options)
 _FROM_PAYMENTS = (folder("--payments", "where files of cleansed payments arrive"), stream_options)
 _OUTPUT = folder("--output", "where the stream appends its rows")
-_HORIZON = option("--horizon", "forget state and ignore rows older than this, such as '30 days'")
+_HORIZON = (
+    option("--horizon", "forget state that is older than this, such as '30 days'"),
+    optional_folder("--late", "where rows beyond the horizon go (default: CHECKPOINT/late)"),
+)
+
+
+def _horizon(args: Namespace) -> Horizon | None:
+    return Horizon(args.horizon, args.late or f"{args.checkpoint}/late") if args.horizon else None
 
 
 def _payments(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -58,11 +67,11 @@ def stream_archive(spark: SparkSession, args: Namespace) -> None:
     await_all(run_from(args).append(records_from(spark, args), args.output))
 
 
-@commands.add("stream-ids", *_FROM_TOPIC, _OUTPUT, _HORIZON)
+@commands.add("stream-ids", *_FROM_TOPIC, _OUTPUT, *_HORIZON)
 def stream_ids(spark: SparkSession, args: Namespace) -> None:
     """Pass on each transaction id once, however often the broker redelivers it."""
     records = records_from(spark, args)
-    await_all(live_tables.pass_new_ids(records, args.output, run_from(args), args.horizon))
+    await_all(*live_tables.pass_new_ids(records, args.output, run_from(args), _horizon(args)))
 
 
 @commands.add("stream-cleanse", *_FROM_TOPIC, table_options)
@@ -84,28 +93,28 @@ def stream_report(spark: SparkSession, args: Namespace) -> None:
     *_FROM_TOPIC,
     table_options,
     folder("--untimely", "where records go that are too late or from wrong clocks"),
-    _HORIZON,
+    *_HORIZON,
 )
 def stream_volume(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly volume current in a table."""
     records, report = records_from(spark, args), table_from(spark, args, HOURLY_VOLUME_KEYS)
     run = run_from(args)
-    await_all(*live_tables.keep_hourly_volume(records, report, args.untimely, run, args.horizon))
+    await_all(*live_tables.keep_hourly_volume(records, report, args.untimely, run, _horizon(args)))
 
 
-@commands.add("stream-quality", *_FROM_TOPIC, table_options, _HORIZON)
+@commands.add("stream-quality", *_FROM_TOPIC, table_options, *_HORIZON)
 def stream_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the gate's counts for every topic and five minutes in a table."""
     windows = table_from(spark, args, live_tables.QUALITY_WINDOW_KEYS)
     records, run = records_from(spark, args), run_from(args)
-    await_all(live_tables.keep_quality_windows(records, windows, run, horizon=args.horizon))
+    await_all(*live_tables.keep_quality_windows(records, windows, run, horizon=_horizon(args)))
 
 
-@commands.add("stream-throughput", *_FROM_TOPIC, table_options, _HORIZON)
+@commands.add("stream-throughput", *_FROM_TOPIC, table_options, *_HORIZON)
 def stream_throughput(spark: SparkSession, args: Namespace) -> None:
     """Keep each topic's records and bytes per second in a table, for a live dashboard."""
     records, panel = records_from(spark, args), table_from(spark, args, live_tables.THROUGHPUT_KEYS)
-    await_all(live_tables.keep_throughput(records, panel, run_from(args), args.horizon))
+    await_all(*live_tables.keep_throughput(records, panel, run_from(args), _horizon(args)))
 
 
 @commands.add(
@@ -114,19 +123,19 @@ def stream_throughput(spark: SparkSession, args: Namespace) -> None:
     table_options,
     number("--min-payments", "payments that raise an alert", 5),
     number("--minutes", "length of a window", 10),
-    _HORIZON,
+    *_HORIZON,
 )
 def stream_velocity(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the users who pay many times within minutes."""
-    query = alerts.alert_on_velocity(
+    queries = alerts.alert_on_velocity(
         _payments(spark, args),
         table_from(spark, args, alerts.VELOCITY_ALERT_KEYS),
         run_from(args),
         args.min_payments,
         args.minutes * MINUTE,
-        args.horizon,
+        _horizon(args),
     )
-    await_all(query)
+    await_all(*queries)
 
 
 @commands.add(
@@ -135,7 +144,6 @@ def stream_velocity(spark: SparkSession, args: Namespace) -> None:
     table_options,
     number("--min-users", "accounts that raise an alert", 5),
     number("--minutes", "length of a window", 10),
-    _HORIZON,
 )
 def stream_card_testing(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the addresses that pay for many accounts within minutes."""
@@ -145,7 +153,6 @@ def stream_card_testing(spark: SparkSession, args: Namespace) -> None:
         run_from(args),
         args.min_users,
         args.minutes * MINUTE,
-        args.horizon,
     )
     await_all(query)
 
@@ -168,12 +175,12 @@ def stream_labels(spark: SparkSession, args: Namespace) -> None:
     *_FROM_PAYMENTS,
     _OUTPUT,
     number("--seconds", "greatest distance between the two charges", 60),
-    _HORIZON,
+    *_HORIZON,
 )
 def stream_double_charges(spark: SparkSession, args: Namespace) -> None:
     """Append pairs of payments that charge the same purchase under different ids."""
     payments, run, gap = _payments(spark, args), run_from(args), args.seconds * SECOND
-    await_all(alerts.alert_on_double_charges(payments, args.output, run, gap, args.horizon))
+    await_all(*alerts.alert_on_double_charges(payments, args.output, run, gap, _horizon(args)))
 
 
 @commands.add(

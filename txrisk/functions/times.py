@@ -29,6 +29,11 @@ def micros_of(instant: datetime) -> int:
     return (instant - _EPOCH) // timedelta(microseconds=1)
 
 
+def instant_at(micros: int | None) -> Column:
+    """A literal instant, which a scan can compare with its files' statistics."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def floor_to(micros: Column, length: int) -> Column:
     """The greatest multiple of ``length`` at or below a count of microseconds."""
     return micros - F.pmod(micros, F.lit(length))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import HOUR, period_start
+from txrisk.functions.times import HOUR, instant_at, period_start
 from txrisk.operators.cleansing import cleanse
 from txrisk.operators.lookups import Lookup, lookup_join
 from txrisk.operators.parsing import parse_records
@@ -45,7 +45,7 @@ def publish_hourly_batches(
 
     # Only published files from the first staged hour on need to be read, not the whole history.
     first_hour = verdicts.rows.agg(F.min(F.unix_micros("hour_start"))).first()[0]
-    is_recent = F.col("hour_start") >= F.timestamp_micros(F.lit(first_hour).cast("bigint"))
+    is_recent = F.col("hour_start") >= instant_at(first_hour)
 
     passing = judged.where(F.col("violations") == 0).select(*staged.columns)
     if published.exists():

@@ -30,14 +30,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def cluster_memory(spark: SparkSession) -> int:
-    """A lower bound on the bytes of heap in which the running executors can hold data."""
-    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    sizes = sorted(process.totalOnHeapStorageMemory() for process in processes)
-    # Of several processes, one only coordinates. It is taken to be the largest.
-    return sum(sizes[:-1] or sizes)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the earlier ones back afterwards."""

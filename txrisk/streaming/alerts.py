@@ -1,24 +1,35 @@
 """Alerts on a stream of cleansed payments: fast spending, card testing and double charges.
 
 Results do not depend on arrival order. State is kept for ever unless a ``horizon`` is given; see
-``Retention`` for what that trades away.
+``Horizon`` for what that trades away.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.functions.addresses import has_address
 from txrisk.functions.numbers import is_finite
-from txrisk.functions.times import MINUTE, SECOND, floor_to
+from txrisk.functions.times import MINUTE, SECOND, floor_to, instant_at, period_start
+from txrisk.operators.lookups import keys_of
 from txrisk.operators.parsing import timed
+from txrisk.operators.trailing import trailing_counts
+from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import Table
+from txrisk.streaming.batch_folders import read_batches, write_batch
 from txrisk.streaming.distinct import with_first_sightings
-from txrisk.streaming.retention import Retention
+from txrisk.streaming.retention import Horizon, Retention, admit
 from txrisk.streaming.runner import StreamRun
 
 VELOCITY_ALERT_KEYS = ("user_id", "window_start")
-CARD_TESTING_ALERT_KEYS = ("ip_address", "window_start")
+CARD_TESTING_ALERT_KEYS = ("ip_address", "period_start")
+_CARD_TESTING_ALERT_SCHEMA = (
+    "ip_address string, period_start timestamp, first_alert_at timestamp, "
+    "alerting_payments bigint, peak_users bigint"
+)
 DOUBLE_CHARGE_SCHEMA = (
     "first_id string, second_id string, user_id string, merchant_id string, currency string, "
     "amount double, gap_seconds double"
@@ -33,15 +44,29 @@ def alert_on_velocity(
     run: StreamRun,
     min_payments: int = 5,
     length: int = 10 * MINUTE,
-    horizon: str | None = None,
-) -> StreamingQuery:
+    horizon: Horizon | None = None,
+) -> list[StreamingQuery]:
     """Store one alert per user and window with ``min_payments`` or more. Windows overlap by half.
 
     An alert is raised by the batch that reaches the threshold and revised in place by later ones.
     """
-    named = payments.where(F.col("user_id").isNotNull())
-    windows = _window_activity(named, "user_id", "merchant_id", "unique_merchants", length, horizon)
-    return run.upsert(windows.where(F.col("transaction_count") >= min_payments), alerts)
+    named = timed(payments.where(F.col("user_id").isNotNull()))
+    timely, admission = admit(named, "event_time", horizon, run)
+    slide = length // 2
+    latest_start = floor_to(F.unix_micros("event_time"), slide)
+    starts = F.array(F.timestamp_micros(latest_start), F.timestamp_micros(latest_start - slide))
+    windowed = timely.select("user_id", "merchant_id", F.explode(starts).alias("window_start"))
+    retention = Retention("window_start", horizon, slack=length)
+    windows = (
+        with_first_sightings(windowed, VELOCITY_ALERT_KEYS, "merchant_id", retention)
+        .groupBy(*VELOCITY_ALERT_KEYS)
+        .agg(
+            F.count_if(~F.col("is_sighting")).alias("transaction_count"),
+            F.count_if("is_sighting").alias("unique_merchants"),
+        )
+        .where(F.col("transaction_count") >= min_payments)
+    )
+    return [*admission, run.upsert(windows, alerts)]
 
 
 def alert_on_card_testing(
@@ -50,31 +75,48 @@ def alert_on_card_testing(
     run: StreamRun,
     min_users: int = 5,
     length: int = 10 * MINUTE,
-    horizon: str | None = None,
 ) -> StreamingQuery:
-    """Store one alert per address and window in which it paid for ``min_users`` or more accounts.
+    """Alert when an address has paid for ``min_users`` accounts within the last ``length``.
 
     A tester tries each stolen account only once, which no rule about one user's payments can see.
+    The window trails every payment, so no burst falls between two windows. Payments that reach the
+    threshold are summed up in one alert per address and period of the clock. Past payments are
+    kept in files beside the checkpoint, not as keyed state, so that many tasks can share a busy
+    address; a batch reads those around its own times and revises the periods that it can affect.
     """
-    located = payments.where(has_address())
-    windows = _window_activity(located, "ip_address", "user_id", "unique_users", length, horizon)
-    return run.upsert(windows.where(F.col("unique_users") >= min_users), alerts)
+    spark, seen = payments.sparkSession, f"{run.checkpoint}/seen"
+    located = timed(payments.where(has_address() & F.col("user_id").isNotNull()))
+    period = period_start("event_time", length).alias("period_start")
+    uses = located.select("ip_address", period, "user_id", "event_time")
+    start = F.unix_micros("period_start")
+
+    def periods_around(rows: DataFrame, *steps: int) -> Callable[[DataFrame], DataFrame]:
+        starts = F.explode(F.array(*(F.timestamp_micros(start + n * length) for n in steps)))
+        return keys_of(rows.withColumn("period_start", starts), CARD_TESTING_ALERT_KEYS)
+
+    def revise(batch: DataFrame, batch_id: str) -> None:
+        new = write_batch(batch, seen, batch_id)
+        first, last = new.agg(F.min(start) - length, F.max(start) + length).first()
+        if first is None:
+            return
+        in_range = F.col("period_start").between(instant_at(first), instant_at(last))
+        recent = read_batches(spark, seen, uses.schema).where(in_range)
+        nearby = materialize(periods_around(new, -1, 0, 1)(recent), "nearby")
+        users = {"users": ("user_id", length)}
+        counted = trailing_counts(nearby, ["ip_address"], "event_time", {}, users)
+        raised = (
+            counted.where(F.col("users") >= min_users)
+            .groupBy(*CARD_TESTING_ALERT_KEYS)
+            .agg(
+                F.min("event_time").alias("first_alert_at"),
+                F.count("*").alias("alerting_payments"),
+                F.max("users").alias("peak_users"),
+            )
+        )
+        alerts.merge(periods_around(new, 0, 1)(materialize(raised, "raised")))
 
-
-def _window_activity(
-    payments: DataFrame, key: str, column: str, unique: str, length: int, horizon: str | None
-) -> DataFrame:
-    """Per key and window, the number of payments and, as ``unique``, of a column's values."""
-    slide = length // 2
-    latest_start = floor_to(F.unix_micros("event_time"), slide)
-    starts = F.array(F.timestamp_micros(latest_start), F.timestamp_micros(latest_start - slide))
-    windowed = timed(payments).select(key, column, F.explode(starts).alias("window_start"))
-    keys, retention = [key, "window_start"], Retention("window_start", horizon)
-    marked = with_first_sightings(windowed, keys, column, retention)
-    return marked.groupBy(*keys).agg(
-        F.count_if(~F.col("is_sighting")).alias("transaction_count"),
-        F.count_if("is_sighting").alias(unique),
-    )
+    alerts.create_if_missing(StructType.fromDDL(_CARD_TESTING_ALERT_SCHEMA))
+    return run.each_batch(uses, revise)
 
 
 def alert_on_double_charges(
@@ -82,15 +124,16 @@ def alert_on_double_charges(
     folder: str,
     run: StreamRun,
     max_gap: int = MINUTE,
-    horizon: str | None = None,
-) -> StreamingQuery:
+    horizon: Horizon | None = None,
+) -> list[StreamingQuery]:
     """Append each pair of payments for the same purchase that are at most ``max_gap`` apart.
 
     The stream is joined with itself on the purchase and a short period of event time, so a
     payment only meets its neighbours in time, however often the same purchase is made.
     """
     named = F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull()
-    purchases = timed(payments.where(named & is_finite("amount")))
+    usable = timed(payments.where(named & is_finite("amount")))
+    purchases, admission = admit(usable, "event_time", horizon, run)
     at = F.unix_micros("event_time")
 
     def period(micros: Column) -> Column:
@@ -99,7 +142,7 @@ def alert_on_double_charges(
     def side(role: str, periods: Column) -> DataFrame:
         charge = F.struct(at.alias("at"), F.col("transaction_id").alias("id")).alias(role)
         rows = purchases.select(*_PURCHASE, charge, periods.alias("period"))
-        return Retention("period", horizon).applied_to(rows)
+        return Retention("period", horizon, slack=5 * max_gap).applied_to(rows)
 
     # A payment near the end of its period also waits in the next one.
     first = side("first", F.explode(F.array_distinct(F.array(period(at), period(at + max_gap)))))
@@ -115,4 +158,4 @@ def alert_on_double_charges(
             (gap / SECOND).alias("gap_seconds"),
         )
     )
-    return run.append(pairs, folder)
+    return [*admission, run.append(pairs, folder)]

@@ -1,19 +1,24 @@
 """An append-only output for per-batch jobs: one subfolder per batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txrisk.sources.datasets import no_rows
 from txrisk.sources.files import Location
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: str) -> None:
-    """A batch appears whole and is never rewritten, so readers get it once even after a replay."""
+def write_batch(rows: DataFrame, folder: str, batch_id: str) -> DataFrame:
+    """A batch appears whole and is never rewritten, so readers get it once even after a replay.
+
+    Returns the batch as stored.
+    """
     target = Location(rows.sparkSession, folder) / f"batch_id={batch_id}"
     if not target.exists():
         target.create_parquet(rows.write)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(target))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The rows of all batches so far, if there have been any."""
     if not Location(spark, folder).exists():
         return no_rows(spark, schema)

@@ -1,8 +1,8 @@
 """Tables and reports that are kept current from a stream.
 
 Each job keeps its running values in Spark's state store and writes only the groups that a batch
-changed, so the cost of a batch follows the batch and not the history. No row is dropped for being
-late unless a job is given a ``horizon``.
+changed, so the cost of a batch follows the batch and not the history. No row is too late to count
+unless a job is given a ``horizon``.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from txrisk.operators.risk import REPORT_COLUMNS, REPORT_KEYS
 from txrisk.operators.volume import hourly_volume
 from txrisk.sources.tables import Table
 from txrisk.streaming.distinct import first_arrivals, with_first_sightings
-from txrisk.streaming.retention import Retention
+from txrisk.streaming.retention import Horizon, Retention, admit
 from txrisk.streaming.runner import StreamRun
 
 QUALITY_WINDOW_KEYS = ("topic", "window_start")
@@ -31,16 +31,17 @@ MAX_CLOCK_LEAD = 5 * MINUTE
 
 
 def pass_new_ids(
-    records: DataFrame, folder: str, run: StreamRun, horizon: str | None = None
-) -> StreamingQuery:
+    records: DataFrame, folder: str, run: StreamRun, horizon: Horizon | None = None
+) -> list[StreamingQuery]:
     """Append each transaction id once, with the fields of one of its first copies to arrive.
 
     With a ``horizon``, an id is forgotten after that much broker time and a later copy passes
     again. ``redelivery_delays`` shows how long is long enough.
     """
     identified = parse_records(records, keep=["record_ts"]).dropna(subset="transaction_id")
-    new = first_arrivals(identified, ["transaction_id"], Retention("record_ts", horizon))
-    return run.append(new.drop("record_ts"), folder)
+    timely, admission = admit(identified, "record_ts", horizon, run)
+    new = first_arrivals(timely, ["transaction_id"], Retention("record_ts", horizon))
+    return [*admission, run.append(new.drop("record_ts"), folder)]
 
 
 def keep_cleansed_table(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -68,7 +69,7 @@ def keep_hourly_volume(
     report: Table,
     untimely_folder: str,
     run: StreamRun,
-    horizon: str | None = None,
+    horizon: Horizon | None = None,
 ) -> list[StreamingQuery]:
     """Keep the hourly volume of on-time payments current, and set the others aside.
 
@@ -85,9 +86,10 @@ def keep_hourly_volume(
     on_time = delay.between(-MAX_CLOCK_LEAD, MAX_DELAY)
 
     identity = ["transaction_id", "event_time", "currency", "amount"]
-    retention = Retention("event_time", horizon)
-    payments = first_arrivals(usable.where(on_time).select(*identity), identity, retention)
+    timely, admission = admit(usable.where(on_time), "event_time", horizon, run)
+    payments = first_arrivals(timely.select(*identity), identity, Retention("event_time", horizon))
     return [
+        *admission,
         run.branch("volume").upsert(hourly_volume(payments), report),
         run.branch("untimely").append(usable.where(~on_time), untimely_folder),
     ]
@@ -98,10 +100,11 @@ def keep_quality_windows(
     windows: Table,
     run: StreamRun,
     length: str = "5 minutes",
-    horizon: str | None = None,
-) -> StreamingQuery:
+    horizon: Horizon | None = None,
+) -> list[StreamingQuery]:
     """Count the gate's violations among raw records, per topic and window of broker time."""
-    parsed = parse_records(records, keep=["topic", "record_ts"])
+    timely, admission = admit(records, "record_ts", horizon, run)
+    parsed = parse_records(timely, keep=["topic", "record_ts"])
     counts = gate_counts(
         Retention("record_ts", horizon).applied_to(parsed),
         ["topic", F.window("record_ts", length)],
@@ -110,21 +113,22 @@ def keep_quality_windows(
     named = counts.withColumn("window", F.col("window.start")).withColumnsRenamed(
         {"window": "window_start", "total_records": "records"}
     )
-    return run.upsert(named, windows)
+    return [*admission, run.upsert(named, windows)]
 
 
 def keep_throughput(
-    records: DataFrame, panel: Table, run: StreamRun, horizon: str | None = None
-) -> StreamingQuery:
+    records: DataFrame, panel: Table, run: StreamRun, horizon: Horizon | None = None
+) -> list[StreamingQuery]:
     """Keep each topic's records and bytes per second, over the minute before every 15 seconds.
 
     This is the live throughput panel, measured on the records themselves rather than on the
     broker's counters, so restarts of the broker and outages of the scraper do not blank it.
     """
     seconds = MINUTE // SECOND
+    timely, admission = admit(records, "record_ts", horizon, run)
     rates = (
         Retention("record_ts", horizon)
-        .applied_to(records)
+        .applied_to(timely)
         .groupBy("topic", F.window("record_ts", f"{seconds} seconds", "15 seconds"))
         .agg(
             (F.count("*") / seconds).alias("records_per_second"),
@@ -132,4 +136,4 @@ def keep_throughput(
         )
     )
     named = rates.select("topic", F.col("window.end").alias("window_end"), *rates.columns[2:])
-    return run.upsert(named, panel)
+    return [*admission, run.upsert(named, panel)]

@@ -21,12 +21,17 @@ OUT_OF_ORDER_SCHEMA = (
 )
 
 
+class OffsetsOutOfOrder(ValueError):
+    """Records came without offsets or not in their order, so nothing can be said about theirs."""
+
+
 def report_out_of_order(
     records: DataFrame, progress: ParquetTable, folder: str, run: StreamRun
 ) -> StreamingQuery:
     """Append each record whose event time is before one that its key had at a lower offset.
 
-    Batches must follow each partition's offsets, as a broker's do. Events dated after their own
+    Batches must follow each partition's offsets, as a broker's do; a record without an offset, or
+    with one that its key has already passed, stops the stream. Events dated after their own
     arrival are ignored, or one wrong clock would flag all that follows. Each key's progress is a
     row of a table, not keyed state, so that a busy key's records can be checked by many tasks.
     """
@@ -40,9 +45,10 @@ def report_out_of_order(
         if progress.has_batch(batch_id):
             return
         arrived = materialize(batch, "batch")
-        # A key's progress enters as one more event, at an offset below all those of the batch.
-        earlier = progress.read_keys(keys_of(arrived, PROGRESS_KEYS))
-        events = arrived.unionByName(materialize(earlier, "progress"), allowMissingColumns=True)
+        earlier = materialize(keys_of(arrived, PROGRESS_KEYS)(progress.read()), "progress")
+        _require_later_offsets(arrived, earlier)
+        # A key's progress enters as one more event. Being the first, it is never behind.
+        events = arrived.unionByName(earlier, allowMissingColumns=True)
         compared = running(
             events, PROGRESS_KEYS, ["record_offset"], latest_seen=before(MAX, "event_time")
         )
@@ -56,3 +62,13 @@ def report_out_of_order(
     parsed = timed(parse_records(keyed, [*position, "record_ts"], ["transaction_id", "timestamp"]))
     credible = parsed.where(F.col("event_time") <= F.col("record_ts"))
     return run.each_batch(credible.select(*position, "transaction_id", "event_time"), check)
+
+
+def _require_later_offsets(arrived: DataFrame, earlier: DataFrame) -> None:
+    starts = arrived.groupBy(*PROGRESS_KEYS).agg(
+        F.min("record_offset").alias("start"), F.bool_or(F.isnull("record_offset")).alias("lacks")
+    )
+    compared = starts.join(earlier, list(PROGRESS_KEYS), "left")
+    if fault := compared.where("lacks OR start <= record_offset").first():
+        what = "no offset" if fault.lacks else f"offset {fault.start} after {fault.record_offset}"
+        raise OffsetsOutOfOrder(f"a record of partition {fault.partition_id} has {what}")

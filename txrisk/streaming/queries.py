@@ -22,7 +22,7 @@ from txrisk.sources.topics import FolderTopic
 from txrisk.streaming import alerts, landing, live_tables, ordering, scoring, screening, sessions
 from txrisk.streaming.batch_folders import read_batches
 from txrisk.streaming.labels import keep_labelled_payments
-from txrisk.streaming.replay import replay, replay_run
+from txrisk.streaming.replay import replay, replay_by_offset, replay_run
 from txrisk.streaming.runner import StreamRun, await_all
 
 FIRST_RUN_STOPS_AT = datetime(2026, 3, 8, tzinfo=UTC)
@@ -80,7 +80,7 @@ def stream_id_dedup(spark: SparkSession, data_dir: str, batches: int = 1) -> Dat
     """Each transaction id on the live topic, once."""
     records, run = _live_records(spark, data_dir, batches)
     output = new_folder(spark, "ids")
-    await_all(live_tables.pass_new_ids(records, output, run))
+    await_all(*live_tables.pass_new_ids(records, output, run))
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(output)
 
 
@@ -112,7 +112,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, batches: int = 1)
     """The gate's counts for every topic and five minutes of raw records."""
     records, run = _all_records(spark, data_dir, batches)
     windows = _new_table(spark, live_tables.QUALITY_WINDOW_KEYS)
-    await_all(live_tables.keep_quality_windows(records, windows, run))
+    await_all(*live_tables.keep_quality_windows(records, windows, run))
     return windows.read()
 
 
@@ -120,7 +120,7 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str, batches: int = 1
     """Each topic's records and bytes per second over the trailing minute, every 15 seconds."""
     records, run = _all_records(spark, data_dir, batches)
     panel = _new_table(spark, live_tables.THROUGHPUT_KEYS)
-    await_all(live_tables.keep_throughput(records, panel, run))
+    await_all(*live_tables.keep_throughput(records, panel, run))
     return panel.read()
 
 
@@ -128,7 +128,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int = 1)
     """Users who paid five or more times within ten minutes."""
     payments, run = _payments(spark, data_dir, batches)
     table = _new_table(spark, alerts.VELOCITY_ALERT_KEYS)
-    await_all(alerts.alert_on_velocity(payments, table, run))
+    await_all(*alerts.alert_on_velocity(payments, table, run))
     return table.read()
 
 
@@ -153,7 +153,7 @@ def stream_double_charges(spark: SparkSession, data_dir: str, batches: int = 1)
     """Pairs of payments for the same purchase within a minute."""
     payments, run = _payments(spark, data_dir, batches)
     output = new_folder(spark, "alerts")
-    await_all(alerts.alert_on_double_charges(payments, output, run))
+    await_all(*alerts.alert_on_double_charges(payments, output, run))
     return spark.read.schema(alerts.DOUBLE_CHARGE_SCHEMA).parquet(output)
 
 
@@ -173,15 +173,13 @@ def stream_history_screening(spark: SparkSession, data_dir: str, batches: int =
     return read_batches(spark, output, screening.SCREENING_ALERT_SCHEMA)
 
 
-def stream_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live records that are older than an earlier record of the same key.
-
-    An export's files need not follow the offsets, so all that are present form one batch.
-    """
-    records = FolderTopic(dataset_path(data_dir, "broker_records")).stream(spark)
-    run = replay_run(spark, data_dir, "broker_records")
+def stream_out_of_order(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Live records that are older than an earlier record of the same key."""
+    live = FolderTopic(dataset_path(data_dir, "broker_records")).read(spark)
+    run = StreamRun(new_folder(spark, "checkpoint"))
     progress, output = _new_table(spark, ordering.PROGRESS_KEYS), new_folder(spark, "behind")
-    await_all(ordering.report_out_of_order(records, progress, output, run))
+    for records in replay_by_offset(live, batches):
+        await_all(ordering.report_out_of_order(records, progress, output, run))
     return read_batches(spark, output, ordering.OUT_OF_ORDER_SCHEMA)
 
 

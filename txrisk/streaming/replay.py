@@ -1,11 +1,14 @@
 """Stored datasets as streams, for rebuilding a live table from history."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txrisk.operators.lookups import lookup_join
 from txrisk.operators.spreading import spread
-from txrisk.session import cluster_memory
 from txrisk.sources.datasets import dataset_path, load
-from txrisk.sources.files import file_count
+from txrisk.sources.files import Location, file_count
 from txrisk.sources.scratch import new_folder, write_and_read
 from txrisk.sources.topics import stream_parquet
 from txrisk.streaming.runner import StreamRun
@@ -16,9 +19,8 @@ _MAX_FILES_PER_CORE = 4
 _MIN_ROWS_PER_STATE_PARTITION = 15_000
 _MAX_ROWS_PER_STATE_PARTITION = 20_000_000
 
-# The most state that any job keeps for an input row, and the part of memory that it may take.
-_STATE_BYTES_PER_ROW = 2048
-_STATE_MEMORY_SHARE = 0.25
+# A failure repeats one range of offsets, so a range gives no core more records than this.
+_MAX_RECORDS_PER_CORE = 2_000_000
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
@@ -35,16 +37,35 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
     return spread(stream_parquet(spark, path, rows.schema, max(1, files_per_batch)), stored_as=rows)
 
 
+def replay_by_offset(records: DataFrame, min_batches: int) -> Iterator[DataFrame]:
+    """One stream of a topic's records, handed out again each time that it has gained some.
+
+    An export's files need not follow the offsets. So each partition's offsets are cut into ranges,
+    which reach the stream in ascending order. Let it catch up before asking for the next.
+    """
+    spark, offset = records.sparkSession, F.col("record_offset")
+    per_batch = _MAX_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = max(min_batches, records.count() // per_batch + 1)
+    extremes = F.min(offset).alias("low"), F.max(offset).alias("high")
+    ends = records.groupBy("partition_id").agg(*extremes)
+    number = F.expr(f"(record_offset - low) DIV ((high - low) DIV {batches} + 1)").alias("range")
+    ranges, feed = (Location(spark, new_folder(spark, name)) for name in ("ranges", "feed"))
+    numbered = lookup_join(records, ends, ["partition_id"]).select(*records.columns, number)
+    numbered.write.partitionBy("range").parquet(str(ranges))
+
+    feed.make_folder()
+    for batch in range(batches):
+        if (ranges / f"range={batch}").exists():
+            (ranges / f"range={batch}").move_to(feed / str(batch))
+            yield stream_parquet(spark, f"{feed}/*", records.schema)
+
+
 def replay_run(spark: SparkSession, data_dir: str, name: str) -> StreamRun:
     """A run on a fresh checkpoint. Unlike a live stream's, its state has a known bound.
 
-    So it gets one state partition per core unless it is too small or too large for that, and stays
-    in memory if it is sure to fit there.
+    So it gets one state partition per core unless it is too small or too large for that.
     """
     rows, cores = load(spark, data_dir, name).count(), spark.sparkContext.defaultParallelism
     fewest, most = rows // _MAX_ROWS_PER_STATE_PARTITION + 1, rows // _MIN_ROWS_PER_STATE_PARTITION
-    return StreamRun(
-        new_folder(spark, "checkpoint"),
-        state_partitions=max(fewest, min(cores, most)),
-        state_on_disk=rows * _STATE_BYTES_PER_ROW > _STATE_MEMORY_SHARE * cluster_memory(spark),
-    )
+    partitions = max(fewest, min(cores, most))
+    return StreamRun(new_folder(spark, "checkpoint"), state_partitions=partitions)

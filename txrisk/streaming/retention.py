@@ -1,33 +1,81 @@
-"""How long a stream remembers: for ever by default, so that no row is ever too late."""
+"""How long a stream remembers: for ever by default, so that no row is ever too late.
+
+With a horizon, a watermark bounds the state. Spark drops the rows behind a watermark without a
+trace, so a first stream sets those aside and hands only the others on to the one with the state.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.times import MINUTE
+from txrisk.functions.times import MINUTE, SECOND, instant_at
+from txrisk.sources.scratch import materialize
+from txrisk.sources.tables import ParquetTable
+from txrisk.sources.topics import stream_parquet
+from txrisk.streaming.batch_folders import write_batch
+from txrisk.streaming.runner import StreamRun
 
-# A stream with a horizon ignores rows that are dated further ahead than this.
+# A stream with a horizon does not take rows that are dated further ahead than this.
 MAX_POSTDATING = 10 * MINUTE
 
 
 @dataclass(frozen=True)
-class Retention:
-    """Forget state once its time ``column`` is ``horizon`` (such as "30 days") behind the stream.
+class Horizon:
+    """Forget state once it is ``length`` (such as "30 days") behind the stream.
 
-    That bounds the state at a price: rows that come later than the horizon are ignored, and so are
-    rows dated in the future, because one wrong clock would otherwise expire everything.
+    Rows that come later than that go to ``late_folder`` instead of being counted. So do rows dated
+    in the future, because one wrong clock would otherwise expire everything.
     """
 
+    length: str
+    late_folder: str
+
+
+@dataclass(frozen=True)
+class Retention:
+    """The watermark on a time ``column`` that is up to ``slack`` off the time of admission."""
+
     column: str = "event_time"
-    horizon: str | None = None
+    horizon: Horizon | None = None
+    slack: int = 0
 
     def applied_to(self, stream: DataFrame) -> DataFrame:
         if self.horizon is None:
             return stream
-        now = F.unix_micros(F.current_timestamp())
-        plausible = F.unix_micros(self.column) <= now + MAX_POSTDATING
-        return stream.where(plausible).withWatermark(self.column, self.horizon)
+        delay = f"{self.horizon.length} {self.slack // SECOND + 1} seconds"
+        return stream.withWatermark(self.column, delay)
 
 
 KEEP_EVERYTHING = Retention()
+
+
+def admit(
+    stream: DataFrame, column: str, horizon: Horizon | None, run: StreamRun
+) -> tuple[DataFrame, list[StreamingQuery]]:
+    """The rows whose time ``column`` is within the horizon, and the query that sorts them out.
+
+    The others are appended to the late folder with the ``reason``, "late" or "postdated".
+    """
+    if horizon is None:
+        return stream, []
+    spark, admitted, at = stream.sparkSession, f"{run.checkpoint}/admitted", F.unix_micros(column)
+    newest = ParquetTable(spark, f"{run.checkpoint}/newest", keys=())
+    newest.create_if_missing(stream.select(column).schema)
+
+    def sort_out(batch: DataFrame, batch_id: str) -> None:
+        reached = instant_at(newest.read().agg(F.max(at)).first()[0])
+        earliest = reached - F.lit(horizon.length).cast("interval")
+        is_postdated = at > F.unix_micros(F.current_timestamp()) + MAX_POSTDATING
+        reason = F.when(is_postdated, "postdated").when(F.col(column) < earliest, "late")
+        judged = materialize(batch.withColumn("reason", reason), "batch")
+        timely = judged.where("reason IS NULL").drop("reason")
+        write_batch(judged.where("reason IS NOT NULL"), horizon.late_folder, batch_id)
+        write_batch(timely, admitted, batch_id)
+        newest.replace(newest.read().union(timely.select(column)).agg(F.max(column).alias(column)))
+
+    sorting = run.branch("admission").each_batch(stream, sort_out)
+    if run.interval is None:
+        sorting.awaitTermination()
+    return stream_parquet(spark, f"{admitted}/batch_id=*", stream.schema), [sorting]

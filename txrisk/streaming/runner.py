@@ -34,7 +34,6 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
-    state_on_disk: bool = True
 
     def branch(self, name: str) -> "StreamRun":
         """The same settings for one of a job's several streams."""
@@ -81,8 +80,7 @@ class StreamRun:
         return file.read_text()
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        wanted = DISK_STATE_SETTINGS if self.state_on_disk else {}
-        settings = {k: v for k, v in wanted.items() if spark.conf.get(k, None) is None}
+        settings = {k: v for k, v in DISK_STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from txrisk.functions.numbers import is_finite
-from txrisk.functions.times import MINUTE
+from txrisk.functions.times import MINUTE, instant_at
 from txrisk.operators.lookups import Lookup
 from txrisk.operators.parsing import timed
 from txrisk.operators.sessions import spans, with_session_start
@@ -52,8 +52,11 @@ def _within_reach(sessions: ParquetTable, new: DataFrame, gap: int) -> DataFrame
         (F.max(F.unix_micros("span_end")) + gap).alias("latest"),
     )
     reach = Lookup.store(bounds, _SPENDER)
+    # As literals, the batch's own bounds let the scan skip the files of all older sessions.
+    first, last = map(instant_at, reach.rows.agg(F.min("earliest"), F.max("latest")).first())
+    is_recent = (F.col("session_end") >= first) & (F.col("session_start") <= last)
     return (
-        reach.join(sessions.read_keys(lambda rows: reach.join(rows, "semi")), "inner")
+        reach.join(sessions.read().where(is_recent), "inner")
         .where(F.unix_micros("session_end") >= F.col("earliest"))
         .where(F.unix_micros("session_start") <= F.col("latest"))
         .drop("earliest", "latest")
