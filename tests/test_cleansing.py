@@ -75,8 +75,10 @@ def test_repaired_rows_return_unless_the_sender_corrected_them(spark, table, tmp
     table.replace(frame(spark, [payment(name, currency=code) for name, code in currencies.items()]))
     silver.quarantine_violations(table, quarantine)
     table.merge(frame(spark, [payment("corrected", currency="GBP")]))
-    for _ in range(2):
-        silver.readmit_repairable(table, quarantine)
+    for padded in ("readmitted", "already_present"):
+        outcomes = silver.readmit_repairable(table, quarantine).select("transaction_id", "outcome")
+        expected = {"padded": padded, "corrected": "already_present", "foreign": "unknown_currency"}
+        assert dict(rows_of(outcomes)) == expected
     stored = rows_of(table.read().select("transaction_id", "currency"))
     assert stored == [("corrected", "GBP"), ("padded", "EUR")]
 

@@ -48,6 +48,17 @@ def test_an_overwritten_report_has_no_old_rows(spark, table, tmp_path):
     assert values(report, "user_id") == ["new"]
 
 
+def test_a_report_whose_write_fails_leaves_the_earlier_one(spark, table, tmp_path, monkeypatch):
+    table.replace(frame(spark, [payment("t", user_id="old")]))
+    folder = str(tmp_path / "report")
+    gold.write_report(spark, table.name, folder)
+    failing = F.when(F.col("total_transactions") > 0, F.raise_error("away")).cast("string")
+    monkeypatch.setattr(gold, "user_risk", lambda r: user_risk(r).withColumn("currency", failing))
+    with pytest.raises(Exception, match="away"):
+        gold.write_report(spark, table.name, folder)
+    assert rows_of(gold.read_report(spark, folder)) == [("old", 1, 1, 10.0, "USD")]
+
+
 def test_a_report_never_overwrites_other_data(spark, table, tmp_path):
     table.replace(frame(spark, [payment("t")]))
     raw = drop_payloads(tmp_path / "raw", [payment("t")])
@@ -92,11 +103,8 @@ def test_a_backfill_rewrites_only_the_days_that_change(spark, tmp_path):
     backfill.store_volume_report(frame(spark, stored), str(folder))
     untouched = files_below(folder / "event_date=2026-03-03")
 
-    for _ in range(2):
-        days = backfill.backfill_volume_report(
-            frame(spark, stored), frame(spark, batch), str(folder)
-        )
-        assert days == [date(2026, 3, 2), date(2026, 3, 4)]
+    for changed_days in ([date(2026, 3, 2), date(2026, 3, 4)], []):
+        assert backfill.backfill_volume_report(frame(spark, batch), str(folder)) == changed_days
         restated = backfill.read_volume_report(spark, str(folder))
         assert rows_of(restated) == [(at(DAY), "USD", 1, 10.0), (at(2 * DAY), "USD", 2, 15.0)]
     assert untouched and files_below(folder / "event_date=2026-03-03") == untouched

@@ -13,6 +13,7 @@ from txrisk.plans.publishing import publish_events
 from txrisk.schema import BROKER_RECORD_SCHEMA, TRANSACTION_KEYS, TRANSACTION_SCHEMA
 from txrisk.session import session_settings, side_by_side
 from txrisk.sources import scratch, tables
+from txrisk.sources.files import Location
 from txrisk.sources.tables import CatalogTable, ParquetTable, SchemaMismatch, open_table
 from txrisk.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 
@@ -40,35 +41,44 @@ def test_a_table_is_found_again_without_a_metastore(spark, table, tmp_path):
     assert spark.table(table.name).count() == 1
 
 
-@pytest.mark.parametrize("stored_rows", [3, 20_000])
-def test_merges_match_a_dictionary_through_compactions(spark, tmp_path, monkeypatch, stored_rows):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+def test_merges_match_a_dictionary(spark, tmp_path, either_size):
     table = ParquetTable(spark, str(tmp_path), ["key"])
-    table.replace(spark.range(0, stored_rows, 1, 1).selectExpr("id AS key", "id AS value"))
-    expected = {key: key for key in range(stored_rows)}
+    table.replace(spark.range(0, 20_000, 1, 1).selectExpr("id AS key", "id AS value"))
+    expected = {key: key for key in range(20_000)}
 
-    for changes in [{None: 1, 0: 5}, {0: -1, -7: 2}, {None: 3, 1: -1}, {0: 9}, {None: -1, -9: -1}]:
+    upserts = [{None: 1, 0: 5}, {None: 2, -3: 4}]
+    for changes in [*upserts, {0: -1, -7: 2}, {None: 3, 1: -1}, {0: 9}, {None: -1, -9: -1}]:
         rows = spark.createDataFrame(list(changes.items()), "key bigint, value bigint")
         table.merge(rows.coalesce(1), deleted=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
         assert dict(rows_of(table.read())) == expected and table.read().count() == len(expected)
-    lowest = table.read_keys(lambda rows: rows.where("key <= 1"))
-    assert rows_of(lowest) == [(-7, 2), (0, 9)]
 
 
-def test_small_merges_never_rewrite_the_large_parts(spark, tmp_path, monkeypatch):
-    def rows(count: int):
-        return spark.range(0, count, 1, 1).toDF("key")
+def test_only_too_many_newer_keys_cause_a_rewrite(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_NEWER_KEY_BYTES", 4000)
+    table = ParquetTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(0, 50_000, 1, 1))
+    snapshot, in_use = set(table.read().inputFiles()), []
+    for start in (-50, 0, 50):
+        table.merge(spark.range(start, start + 100, 1, 1))
+        in_use.append(snapshot <= set(table.read().inputFiles()))
+    assert in_use == [True, True, False] and table.read().count() == 50_050
 
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    table = ParquetTable(spark, str(tmp_path), ["key"])
-    table.replace(rows(50_000))
-    table.merge(rows(10_000))
-    large_parts = set(table.read().inputFiles())
-    for _ in range(6):
-        table.merge(rows(1))
-    in_use = set(table.read().inputFiles())
-    assert large_parts < in_use and len(in_use) <= 5
+
+def test_a_swap_that_stopped_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
+    folder, move = Location(spark, str(tmp_path / "rows")), Location.move_to
+    folder.replace_parquet(spark.range(1).write)
+
+    def stop_before_the_last_rename(source: Location, target: Location) -> None:
+        if str(target) == str(folder):
+            raise OSError("stopped")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_before_the_last_rename)
+        folder.replace_parquet(spark.range(2).write)
+    folder.finish_replacing()
+    assert values(spark.read.parquet(str(folder)), "id") == [0, 1]
 
 
 def test_only_folders_that_no_kept_version_uses_are_expired(spark, table):

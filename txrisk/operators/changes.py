@@ -6,6 +6,8 @@ Rows are compared as structs, inside which null equals null and NaN equals NaN.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.lookups import lookup_join
+
 
 def _packed(rows: DataFrame, fields: list[str], side: str) -> DataFrame:
     return rows.select(F.col("transaction_id").alias(f"{side}_id"), F.struct(*fields).alias(side))
@@ -32,10 +34,10 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
 def with_known_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows whose id is in the batch.
 
-    Spark cannot broadcast the side that an outer or anti join keeps, but it can broadcast this
-    one. So after this step a small batch is joined without shuffling the stored table.
+    The ids are measured and, if they allow it, broadcast. So the stored table is filtered as it is
+    scanned, and only these few rows go on to the outer and anti joins that follow.
     """
-    return stored.join(batch, "transaction_id", "semi")
+    return lookup_join(stored, batch.select("transaction_id"), ["transaction_id"], "semi")
 
 
 def upserts(known: DataFrame, batch: DataFrame) -> DataFrame:

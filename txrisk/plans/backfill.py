@@ -1,45 +1,40 @@
-"""The hourly volume report, stored in one folder per event day and restated day by day."""
+"""The hourly volume report, stored in one folder per event day and restated day by day.
+
+The report's folder also keeps the few columns that it is computed from, parsed and likewise by
+day. So restating a day reads that day's files, and of the others only the transaction ids.
+"""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.functions.times import utc_date
-from txrisk.operators.changes import upserts, with_known_id
 from txrisk.operators.lookups import Lookup
 from txrisk.operators.parsing import timed
 from txrisk.operators.volume import HOURLY_VOLUME_SCHEMA, hourly_volume
 from txrisk.plans.silver import merge_batch
+from txrisk.schema import TRANSACTION_KEYS
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_REPORTED_FIELDS = ("transaction_id", "amount", "currency", "timestamp")
-
-
-def _countable(payments: DataFrame) -> DataFrame:
-    usable = timed(payments.where(is_finite("amount")))
-    return usable.withColumn("event_date", utc_date("event_time"))
-
-
-def _dated_volume(countable: DataFrame) -> DataFrame:
-    return hourly_volume(countable).withColumn("event_date", utc_date("hour_start"))
-
-
-def _by_day(report: DataFrame) -> DataFrameWriter:
-    """Writes one file per day. The rows are few, but creating the files is shared by all cores."""
-    cores = report.sparkSession.sparkContext.defaultParallelism
-    return report.repartition(cores, "event_date").write.partitionBy("event_date")
+# Readers of the report skip a subfolder of this name.
+_COUNTED = "_counted"
+_COUNTED_SCHEMA = "transaction_id string, amount double, currency string, event_time timestamp"
 
 
 def store_volume_report(payments: DataFrame, folder: str) -> None:
     """Build the whole report in a new folder. A build that stops midway leaves no such folder."""
-    report = _dated_volume(_countable(payments))
-    Location(payments.sparkSession, folder).create_parquet(_by_day(report))
+    with Location(payments.sparkSession, folder).creating() as draft:
+        _by_day(_countable(payments)).parquet(f"{draft}/{_COUNTED}/days")
+        report = _dated_volume(_counted_in(payments.sparkSession, str(draft)))
+        _by_day(report).mode("append").parquet(str(draft))
 
 
 def read_volume_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,44 +42,77 @@ def read_volume_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored.drop("event_date")
 
 
-def backfill_volume_report(payments: DataFrame, batch: DataFrame, folder: str) -> list[date]:
-    """Restate the stored report of ``payments`` for a cleansed batch that adds or replaces some.
+def backfill_volume_report(batch: DataFrame, folder: str) -> list[date]:
+    """Restate the stored report for a cleansed batch that adds or replaces payments.
 
     A day is rewritten if it gains a row or loses a replaced one; all other files stay as they are.
     Days are recomputed from their payments, so repeating a backfill is safe. Returns those days.
     """
-    payments = payments.select(*_REPORTED_FIELDS)
-    batch = materialize(batch.select(*_REPORTED_FIELDS), "batch")
-    changed = materialize(upserts(with_known_id(payments, batch), batch), "changed")
-    arriving, leaving = changed.drop("replaces"), changed.select("replaces.*")
-    affected = _countable(arriving.unionByName(leaving)).select("event_date").distinct()
-    days = Lookup.store(affected, ["event_date"])
-
-    standing = days.join(_countable(payments), "semi")
-    replaced_ids = materialize(leaving.select("transaction_id").dropna(), "replaced")
-    standing = standing.join(replaced_ids, "transaction_id", "anti")
-    restated = materialize(_dated_volume(standing.unionByName(_countable(arriving))), "restated")
-    _by_day(restated).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-
-    # A dynamic overwrite passes over a day that has no rows left, so those are emptied one by one.
-    remaining = restated.groupBy("event_date").count()
-    rows_per_day = dict(days.rows.join(remaining, "event_date", "left").collect())
-    no_rows = restated.drop("event_date").limit(0)
-    for day in (day for day, rows in rows_per_day.items() if not rows):
-        no_rows.write.mode("overwrite").parquet(f"{folder}/event_date={day}")
-    log.info("restated %d days in %s", len(rows_per_day), folder)
-    return sorted(rows_per_day)
+    counted = _counted_in(batch.sparkSession, folder)
+    batch = materialize(batch.select("transaction_id", "amount", "currency", "timestamp"), "batch")
+    ids = Lookup.store(batch.select("transaction_id"), TRANSACTION_KEYS)
+    arriving = _countable(batch)
+
+    replaced = ids.join(_on(_days_of(ids.join(counted, "semi")), counted), "semi")
+    # A payment that was only sent again is on both sides and changes nothing.
+    sides = replaced.unionByName(arriving).groupBy(*counted.columns).count()
+    days = _days_of(sides.where("count = 1"))
+    if days:
+        standing = ids.join(_on(days, counted), "anti")
+        restated = materialize(standing.unionByName(_on(days, arriving)), "restated")
+        emptied = sorted(set(days).difference(_days_of(restated)))
+        # The report goes first: after a stop in between, the same days are found changed again.
+        _rewrite_days(_dated_volume(restated), emptied, folder)
+        _rewrite_days(restated, emptied, f"{folder}/{_COUNTED}/days")
+    log.info("restated %d days in %s", len(days), folder)
+    return days
 
 
 def restate_and_merge(table: Table, batch: DataFrame, folder: str) -> list[date]:
     """Apply a cleansed batch to the stored report, building it if need be, and to its table.
 
-    The report goes first: after a stop between the two, the table still holds the replaced rows
-    and the run can be repeated.
+    Either step can be repeated, so a run that stopped between the two is simply run again.
     """
     if not Location(table.spark, folder).exists():
         store_volume_report(table.read(), folder)
     batch = materialize(batch, "batch")
-    days = backfill_volume_report(table.read(), batch, folder)
+    days = backfill_volume_report(batch, folder)
     merge_batch(batch, table)
     return days
+
+
+def _countable(payments: DataFrame) -> DataFrame:
+    usable = timed(payments.where(is_finite("amount")))
+    day = utc_date("event_time").alias("event_date")
+    return usable.select("transaction_id", "amount", "currency", "event_time", day)
+
+
+def _counted_in(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.schema(f"{_COUNTED_SCHEMA}, event_date date")
+    return reader.parquet(f"{folder}/{_COUNTED}/days")
+
+
+def _dated_volume(countable: DataFrame) -> DataFrame:
+    return hourly_volume(countable).withColumn("event_date", utc_date("hour_start"))
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return sorted(row.event_date for row in rows.select("event_date").distinct().collect())
+
+
+def _on(days: Sequence[date], rows: DataFrame) -> DataFrame:
+    """As literals, the days decide which folders are read at all."""
+    return rows.where(F.col("event_date").isin(days))
+
+
+def _by_day(rows: DataFrame) -> DataFrameWriter:
+    """Writes few files per day, and lets several tasks share a day that is large."""
+    return rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+
+
+def _rewrite_days(rows: DataFrame, emptied: Sequence[date], folder: str) -> None:
+    _by_day(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    # A dynamic overwrite passes over a day that has no rows left.
+    no_rows = rows.drop("event_date").limit(0)
+    for day in emptied:
+        no_rows.write.mode("overwrite").parquet(f"{folder}/event_date={day}")

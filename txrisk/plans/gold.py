@@ -21,7 +21,10 @@ from txrisk.sources.tables import Table
 
 
 def _overwrite_report(report: DataFrame, folder: str) -> DataFrame:
-    """Replace an earlier report. A folder that holds anything else is taken for a wrong path."""
+    """Replace an earlier report, once the new one is complete.
+
+    A folder that holds anything else is taken for a wrong path.
+    """
     spark = report.sparkSession
     names = list(Location(spark, folder).visible_names())
     if names and not (
@@ -29,7 +32,7 @@ def _overwrite_report(report: DataFrame, folder: str) -> DataFrame:
         and set(REPORT_COLUMNS) <= set(spark.read.parquet(folder).columns)
     ):
         raise FileExistsError(f"{folder} holds something other than a risk report")
-    report.write.mode("overwrite").parquet(folder)
+    Location(spark, folder).replace_parquet(report.write)
     return spark.read.schema(report.schema).parquet(folder)
 
 

@@ -6,7 +6,7 @@ Errors are never swallowed: a job that fails raises, and the table keeps its pre
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators import cleansing
@@ -74,15 +74,26 @@ def readmit_repairable(table: Table, quarantine_folder: str) -> DataFrame:
     """Put the quarantined rows that can be repaired back, and return each row with its outcome.
 
     The quarantine is left as it is, as the record of what was sent. An id that has come back into
-    the table since, as a sender's correction, keeps that row.
+    the table since, as a sender's correction or in an earlier run, keeps that row and is
+    ``already_present``. Of an id's repairable copies, all but the lowest are ``duplicate``.
     """
     stored = table.read()
     judged = with_repair(table.spark.read.schema(stored.schema).parquet(quarantine_folder))
-    repaired = judged.where(F.col("outcome") == "readmitted")
-    repaired = repaired.withColumn("currency", F.col("repaired_currency")).select(*stored.columns)
-    known = with_known_id(stored.select("transaction_id"), repaired)
-    table.merge(cleansing.lowest_copies(repaired).join(known, "transaction_id", "anti"))
-    return judged
+    known = with_known_id(stored.select("transaction_id", F.lit(True).alias("is_known")), judged)
+    copies = Window.partitionBy("transaction_id", "outcome")
+    number = F.row_number().over(copies.orderBy(*map(F.asc_nulls_last, cleansing.COPY_ORDER)))
+    outcome = (
+        F.when(F.col("outcome") != "readmitted", F.col("outcome"))
+        .when(F.col("is_known"), "already_present")
+        .when(number > 1, "duplicate")
+        .otherwise("readmitted")
+    )
+    compared = judged.join(known, "transaction_id", "left").withColumn("outcome", outcome)
+    outcomes = materialize(compared.drop("is_known"), "outcomes")
+    readmitted = outcomes.where("outcome = 'readmitted'")
+    repaired = readmitted.withColumn("currency", F.col("repaired_currency"))
+    table.merge(repaired.select(*stored.columns))
+    return outcomes
 
 
 def identified_batch(raw: DataFrame) -> DataFrame:
@@ -98,8 +109,7 @@ def merge_batch(batch: DataFrame, table: Table) -> DataFrame:
     """
     require_same_schema(batch, table.read().dtypes)
     identified = materialize(batch.dropna(subset="transaction_id"), "batch")
-    known = table.read_keys(lambda stored: with_known_id(stored, identified))
-    changed = materialize(upserts(known, identified), "changed")
+    changed = materialize(upserts(with_known_id(table.read(), identified), identified), "changed")
     if not changed.isEmpty():
         table.merge(changed.select(*TRANSACTION_FIELDS))
     action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")

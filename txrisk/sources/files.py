@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -62,24 +63,50 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Create a small file so that readers see all of it or nothing."""
-        draft = self._draft()
-        stream = self.file_system.create(draft.path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        draft.move_to(self)
+        with self.creating() as draft:
+            stream = self.file_system.create(draft.path, False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
 
     def create_parquet(self, writer: DataFrameWriter) -> None:
         """Create a Parquet folder so that it exists only once it is complete."""
-        draft = self._draft()
-        writer.parquet(str(draft))
+        with self.creating() as draft:
+            writer.parquet(str(draft))
+
+    @contextmanager
+    def creating(self) -> Iterator["Location"]:
+        """A fresh path to write to, which takes this one's name if the block ends well."""
+        draft = self._beside(f"draft_{uuid.uuid4().hex}")
+        yield draft
         draft.move_to(self)
 
-    def _draft(self) -> "Location":
-        """A fresh path beside this one, under a name that Spark's readers skip."""
-        parent = str(self).rpartition("/")[0]
-        return Location(self._spark, f"{parent}/_draft_{uuid.uuid4().hex}")
+    def replace_parquet(self, writer: DataFrameWriter) -> None:
+        """Swap a complete new folder in for this one, which a failed write leaves untouched.
+
+        The old folder is not deleted but joins those in ``superseded``.
+        """
+        self.finish_replacing()
+        self._beside("next").create_parquet(writer)
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """Complete a swap that was stopped between its renames, if there was one."""
+        successor = self._beside("next")
+        if successor.exists():
+            if self.exists():
+                self.superseded().make_folder()
+                self.move_to(self.superseded() / uuid.uuid4().hex)
+            successor.move_to(self)
+
+    def superseded(self) -> "Location":
+        return self._beside("superseded")
+
+    def _beside(self, role: str) -> "Location":
+        """A path next to this one, under a name that Spark's readers skip."""
+        parent, _, name = str(self).rpartition("/")
+        return Location(self._spark, f"{parent}/.{name}.{role}")
 
 
 def file_count(rows: DataFrame) -> int:

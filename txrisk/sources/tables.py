@@ -1,25 +1,25 @@
 """Tables that are replaced or merged into all at once.
 
-``CatalogTable`` leaves that to a table format such as Iceberg or Delta. ``ParquetTable`` gets the
-same guarantee from plain Spark, whose own overwrite first removes the old files.
+``CatalogTable`` leaves that to a table format such as Iceberg or Delta, and is the one to use for
+large tables that change often. ``ParquetTable`` is a pointer to plain Parquet folders, for
+clusters without such a format, where Spark's own overwrite would first remove the old files.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txrisk.operators.lookups import broadcast_bytes
+from txrisk.operators.skew import join_on
 from txrisk.sources.files import Location
-from txrisk.sources.scratch import unique_name
+from txrisk.sources.scratch import materialize, unique_name
 
-# Change sets that may pile up before any are squashed.
-MAX_CHANGE_SETS = 8
-
-# Keeps the rows with certain keys, judging by the key columns alone.
-KeyFilter = Callable[[DataFrame], DataFrame]
+# Every reader broadcasts the keys that are newer than the snapshot, so they may take only this.
+MAX_NEWER_KEY_BYTES = 64 * 1024 * 1024
 
 
 class SchemaMismatch(ValueError):
@@ -70,10 +70,6 @@ class CatalogTable:
             return self.spark.table(self.name)
         return self.spark.read.option("versionAsOf", version).table(self.name)
 
-    def read_keys(self, wanted: KeyFilter) -> DataFrame:
-        """The current rows of some keys."""
-        return wanted(self.read())
-
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty."""
         if not self.exists():
@@ -96,60 +92,36 @@ class CatalogTable:
 
 @dataclass(frozen=True)
 class _Version:
-    """What a version is made of. Its ``parts`` are a full snapshot and the change sets after it."""
+    """Its ``parts`` are a snapshot and, after merges, a folder of the rows that are newer."""
 
     types: list[tuple[str, str]]
     parts: Sequence[str] = ()
     batch_id: str | None = None
-
-    @property
-    def columns(self) -> list[str]:
-        return [name for name, _ in self.types]
-
-    @property
-    def part_schema(self) -> str:
-        """The columns of any part. A snapshot has no deletions, so its flag reads as null."""
-        declared = (f"{_quoted(name)} {kind}" for name, kind in self.types)
-        return ", ".join([*declared, "_deleted boolean"])
-
-
-def _last_changes_sql(version: _Version, change_sets: Sequence[str], keys: Sequence[str]) -> str:
-    """The last change of every changed key, deletions included."""
-    selected = _listed([*version.columns, "_deleted"])
-    if len(change_sets) == 1:
-        return f"SELECT {selected} FROM {change_sets[0]}"
-    in_sequence = " UNION ALL ".join(
-        f"SELECT {selected}, {number} AS _sequence FROM {relation}"
-        for number, relation in enumerate(change_sets)
-    )
-    age = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY _sequence DESC)"
-    return f"SELECT {selected} FROM (SELECT *, {age} AS _age FROM ({in_sequence})) WHERE _age = 1"
-
-
-def _rows_sql(version: _Version, relations: Sequence[str], keys: Sequence[str]) -> str:
-    """A version's rows, given a relation for each part. It is SQL so that it can define a view."""
-    if not relations:
-        nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in version.types)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    snapshot, *change_sets = relations
-    stored = f"SELECT {_listed(version.columns)} FROM {snapshot} AS stored"
-    if not change_sets:
-        return stored
-    changed_keys = " UNION ALL ".join(f"SELECT {_listed(keys)} FROM {r}" for r in change_sets)
-    last_changes = _last_changes_sql(version, change_sets, keys)
-    return f"""
-        {stored} ANTI JOIN ({changed_keys}) AS changes ON {_same_key(keys)}
-        UNION ALL
-        SELECT {_listed(version.columns)} FROM ({last_changes}) WHERE NOT _deleted"""
+    newer_key_bytes: int = 0
+
+    def rows_sql(self, relations: Sequence[str], keys: Sequence[str]) -> str:
+        """The latest row of each key, given a relation for each part. As SQL it can be a view."""
+        if not relations:
+            nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in self.types)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        columns = _listed([name for name, _ in self.types])
+        if len(relations) == 1:
+            return f"SELECT {columns} FROM {relations[0]}"
+        snapshot, newer = relations
+        return f"""
+            SELECT /*+ BROADCAST(changes) */ {columns}
+            FROM {snapshot} AS stored ANTI JOIN {newer} AS changes ON {_same_key(keys)}
+            UNION ALL
+            SELECT {columns} FROM {newer}"""
 
 
 class ParquetTable:
     """A folder of Parquet data that changes by adding files and then one small version file.
 
-    A write that stops midway is never seen, and earlier versions stay readable. A merge writes
-    only the changed rows, which readers lay over the last snapshot by ``keys``. With a ``name``,
-    a view follows the current version; it is in the catalog unless it is ``temporary``. A table
-    has one writer at a time.
+    A write that stops midway is never seen, and earlier versions stay readable. Merged rows are
+    kept beside the snapshot while their keys can be broadcast, so reading never shuffles; beyond
+    that, or to delete rows, the table is rewritten. With a ``name``, a view follows the current
+    version; it is in the catalog unless it is ``temporary``. A table has one writer at a time.
     """
 
     def __init__(
@@ -191,21 +163,17 @@ class ParquetTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or as of an earlier version. Later writes don't change the result."""
         stored = self._version(version)
-        return self._combine(_rows_sql, stored, self._frames(stored))
-
-    def read_keys(self, wanted: KeyFilter) -> DataFrame:
-        """The current rows of some keys. Each part is filtered before the parts are joined."""
-        version = self._version()
-        return self._combine(_rows_sql, version, [wanted(part) for part in self._frames(version)])
+        parts = {f"part_{n}": self._read(stored, part) for n, part in enumerate(stored.parts)}
+        return self.spark.sql(stored.rows_sql([f"{{{n}}}" for n in parts], self.keys), **parts)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty."""
         if not self.exists():
             self._commit(_Version([(f.name, f.dataType.simpleString()) for f in schema]))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Create the table, or replace all of its rows."""
-        self._commit(_Version(rows.dtypes, [self._write(rows)]))
+        self._commit(_Version(rows.dtypes, [self._write(rows)], batch_id))
 
     def merge(
         self, rows: DataFrame, deleted: Column | None = None, batch_id: str | None = None
@@ -216,12 +184,29 @@ class ParquetTable:
         """
         current = self._version() if self.exists() else _Version(rows.dtypes)
         require_same_schema(rows, current.types)
-        if current.parts:
-            parts = [*self._squashed(current), self._write(_flag_deletions(rows, deleted))]
-        else:
-            parts = [self._write(rows if deleted is None else rows.where(~deleted))]
         applied = current.batch_id if batch_id is None else batch_id
-        self._commit(_Version(current.types, parts, applied))
+        if not current.parts:
+            snapshot = self._write(rows if deleted is None else rows.where(~deleted))
+            self._commit(_Version(current.types, [snapshot], applied))
+            return
+
+        changes = materialize(_flag_deletions(rows, deleted), "changes")
+        keys = changes.select(*self.keys)
+        key_bytes = broadcast_bytes(keys)
+
+        def merged_into(stored: DataFrame) -> str:
+            changed = F.broadcast(keys) if key_bytes <= MAX_NEWER_KEY_BYTES else keys
+            standing = join_on(stored, changed, self.keys, "anti")
+            return self._write(standing.unionByName(changes.where("NOT _deleted").drop("_deleted")))
+
+        newer_key_bytes = current.newer_key_bytes + key_bytes
+        deletes = deleted is not None and not changes.where("_deleted").isEmpty()
+        if deletes or newer_key_bytes > MAX_NEWER_KEY_BYTES:
+            self._commit(_Version(current.types, [merged_into(self.read())], applied))
+        else:
+            snapshot, *newer = current.parts
+            parts = [snapshot, merged_into(self._read(current, *newer))]
+            self._commit(_Version(current.types, parts, applied, newer_key_bytes))
 
     def register(self) -> None:
         """Point the table's name at the current version."""
@@ -238,7 +223,7 @@ class ParquetTable:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(namespace)}")
         version = self._version()
         files = [f"parquet.{_quoted(self._path(part))}" for part in version.parts]
-        self.spark.sql(f"{statement} {view} AS {_rows_sql(version, files, self.keys)}")
+        self.spark.sql(f"{statement} {view} AS {version.rows_sql(files, self.keys)}")
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """Data folders that only versions before the last ``keep_versions`` use."""
@@ -246,7 +231,7 @@ class ParquetTable:
             raise ValueError("the current version must be kept")
         parts = [self._version(number).parts for number in range(1, self.latest_version() + 1)]
         expired = set().union(*parts[:-keep_versions]).difference(*parts[-keep_versions:])
-        return sorted(map(self._path, expired))
+        return sorted(self._path(part) for part in expired if (self._folder / part).exists())
 
     def _version_file(self, number: int) -> Location:
         return self._folder / f"versions/{number:012d}.json"
@@ -267,35 +252,13 @@ class ParquetTable:
         if self.name:
             self.register()
 
-    def _squashed(self, version: _Version) -> Sequence[str]:
-        """The version's parts, with the newest made into one if there are too many to read.
-
-        A part is rewritten only once those after it are as large as it is. So a row is rewritten
-        about once each time that the table doubles, not once every few merges.
-        """
-        parts = version.parts
-        if len(parts) <= MAX_CHANGE_SETS:
-            return parts
-        sizes = [(self._folder / part).size() for part in parts]
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), None)
-        if first is None:
-            return parts
-        sql_for = _rows_sql if first == 0 else _last_changes_sql
-        squashed = self._combine(sql_for, version, self._frames(version)[first:])
-        return [*parts[:first], self._write(squashed)]
-
     def _path(self, part: str) -> str:
         return f"{self._folder}/{part}"
 
-    def _frames(self, version: _Version) -> list[DataFrame]:
-        """A frame for each part. With the schema given, no job has to read it from the files."""
-        reader = self.spark.read.schema(version.part_schema)
-        return [reader.parquet(self._path(part)) for part in version.parts]
-
-    def _combine(self, sql_for: Callable, version: _Version, parts: list[DataFrame]) -> DataFrame:
-        named = {f"part_{number}": part for number, part in enumerate(parts)}
-        placeholders = [f"{{{name}}}" for name in named]
-        return self.spark.sql(sql_for(version, placeholders, self.keys), **named)
+    def _read(self, version: _Version, *parts: str) -> DataFrame:
+        """With the schema given, no job has to read it from the files."""
+        schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in version.types)
+        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
 
 Table = ParquetTable | CatalogTable
