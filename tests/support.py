@@ -12,8 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from txrisk.schema import BROKER_RECORD_SCHEMA, RAW_SCHEMA, TRANSACTION_SCHEMA
-from txrisk.sources.datasets import DATASET_SCHEMAS, dataset_path
+from txrisk.schema import BROKER_RECORD_SCHEMA, FRAUD_REVIEW_SCHEMA, RAW_SCHEMA, TRANSACTION_SCHEMA
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
 
@@ -57,6 +56,16 @@ def frame(spark, rows: list[dict], schema=TRANSACTION_SCHEMA) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def reviews_of(spark, *verdicts: tuple[str, bool | None, float]) -> DataFrame:
+    """Reviews, each given as transaction id, verdict and seconds past noon."""
+    rows = [(n, name, fraud, at(seconds)) for n, (name, fraud, seconds) in enumerate(verdicts)]
+    return table_of(spark, FRAUD_REVIEW_SCHEMA, rows)
+
+
+def table_of(spark, schema, rows: list[tuple]) -> DataFrame:
+    return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def raw_rows(payloads: list) -> list[dict]:
     """A raw folder's content, from payments and from texts that are taken as they are."""
     texts = (json.dumps(item) if isinstance(item, dict) else item for item in payloads)
@@ -95,8 +104,8 @@ def values(rows: DataFrame, column: str) -> list:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run SQL on DuckDB over the datasets in a folder."""
     with duckdb.connect() as connection:
-        for name in DATASET_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{dataset_path(data_dir, name)}'")
+        for dataset in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {dataset.stem} AS FROM '{dataset}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -11,6 +11,7 @@ from txrisk.sources.scratch import materialize, write_and_read
 
 _PARTITION = ("topic", "partition_id")
 _READER = ("consumer_group", *_PARTITION)
+_COMMIT_ORDER = ("committed_at", "committed_offset")
 
 
 def _read_off_log(probes: DataFrame, log: DataFrame, **wanted: Running) -> DataFrame:
@@ -30,6 +31,12 @@ def _with_end_offset(commits: DataFrame, records: DataFrame) -> DataFrame:
     return ends.distinct().withColumn("lag_offsets", behind)
 
 
+def _with_previous(commits: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Distinct commits, each with the time and offset of its reader's ``previous`` one."""
+    previous = before(MAX, F.struct(*_COMMIT_ORDER))
+    return running(commits, _READER, _COMMIT_ORDER, sample_from, previous=previous)
+
+
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """For each distinct commit: the end of the log then, and the lag in offsets and in seconds."""
     ends = materialize(_with_end_offset(commits, records), "ends")
@@ -45,13 +52,17 @@ def stalls(commits: DataFrame, records: DataFrame, min_length: int = HOUR) -> Da
     """Positions that a reader kept committing for ``min_length`` or more while records waited.
 
     Such a reader is alive but stuck, often on a record that it cannot handle. One that is merely
-    slow moves on, and one that is idle has nothing waiting.
+    slow moves on, one that is idle has nothing waiting, and one that comes back to an earlier
+    position starts a new run of commits there.
     """
+    ends = materialize(_with_end_offset(commits, records), "ends")
+    steps = materialize(_with_previous(ends), "steps")
+    has_moved = ~F.col("committed_offset").eqNullSafe(F.col("previous.committed_offset"))
     stalled_for = seconds_between("stalled_from", "stalled_until")
     return (
-        _with_end_offset(commits, records)
+        running(steps, _READER, _COMMIT_ORDER, moves=through(SUM, has_moved.cast("int")))
         .where(F.col("lag_offsets") > 0)
-        .groupBy(*_READER, "committed_offset")
+        .groupBy(*_READER, "committed_offset", "moves")
         .agg(
             F.min("committed_at").alias("stalled_from"),
             F.max("committed_at").alias("stalled_until"),
@@ -59,6 +70,7 @@ def stalls(commits: DataFrame, records: DataFrame, min_length: int = HOUR) -> Da
             F.max("lag_offsets").alias("peak_lag_offsets"),
         )
         .where(stalled_for >= min_length / SECOND)
+        .drop("moves")
     )
 
 
@@ -68,10 +80,7 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
     Offsets have gaps, so those are counted in the log: the records from the new position on, less
     the records from the old one on.
     """
-    order = ["committed_at", "committed_offset"]
-    previous = before(MAX, F.struct(*order))
-    steps = running(commits.distinct(), _READER, order, commits, previous=previous)
-    steps = materialize(steps, "steps")
+    steps = materialize(_with_previous(commits.distinct(), commits), "steps")
     new, old = F.col("committed_offset"), F.col("previous.committed_offset")
 
     def probe(position: Column, sign: int) -> Column:

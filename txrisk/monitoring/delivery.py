@@ -72,7 +72,7 @@ def horizon_backtest(records: DataFrame, horizons: Sequence[int] = HORIZONS) ->
 
 
 def key_placement_audit(records: DataFrame) -> DataFrame:
-    """Per partition, the keys that it holds most records of, and how many also occur elsewhere.
+    """Each key whose records lie in several partitions, with the one that holds most of them.
 
     The broker keeps no order between partitions. A split key that moved for good, as when
     partitions are added, is at risk only around the move. One that is concurrent in two partitions
@@ -91,21 +91,15 @@ def key_placement_audit(records: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("topic", "key").orderBy("first_ts", "partition_id")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     fullest = F.min_by("partition_id", F.struct(-F.col("records"), "partition_id"))
-    keys = (
+    return (
         stays.withColumn("overlaps", F.col("first_ts") <= reached)
         .groupBy("topic", "key")
         .agg(
             F.count("*").alias("partitions"),
             F.sum("records").alias("records"),
-            fullest.alias("partition_id"),
+            fullest.alias("home_partition"),
             (F.sum("records") - F.max("records")).alias("stray_records"),
             F.bool_or("overlaps").alias("concurrent"),
         )
-    )
-    return keys.groupBy("topic", "partition_id").agg(
-        F.count("*").alias("keys"),
-        F.count_if(F.col("partitions") > 1).alias("split_keys"),
-        F.count_if("concurrent").alias("concurrent_keys"),
-        F.sum("records").alias("records"),
-        F.sum("stray_records").alias("stray_records"),
+        .where(F.col("partitions") > 1)
     )

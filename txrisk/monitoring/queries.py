@@ -56,7 +56,7 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each key stays in one partition, without which the broker cannot keep its order."""
+    """The keys that lie in several partitions, whose order the broker therefore cannot keep."""
     return delivery.key_placement_audit(load(spark, data_dir, "broker_records"))
 
 

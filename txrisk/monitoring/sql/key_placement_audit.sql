@@ -10,16 +10,11 @@ WITH stays AS (
           AND other.first_ts <= own.last_ts AND own.first_ts <= other.last_ts
     ) AS meets_another
     FROM stays own
-), placed AS (
-    SELECT topic, first(partition_id ORDER BY held DESC, partition_id) AS partition_id,
-        count(*) AS places, sum(held) AS everywhere, max(held) AS at_home,
-        bool_or(meets_another) AS concurrent
-    FROM compared GROUP BY topic, key
 )
-SELECT topic, partition_id, count(*) AS keys,
-    count(*) FILTER (places > 1) AS split_keys,
-    count(*) FILTER (concurrent) AS concurrent_keys,
-    sum(everywhere)::BIGINT AS records,
-    sum(everywhere - at_home)::BIGINT AS stray_records
-FROM placed
-GROUP BY topic, partition_id
+SELECT topic, key, count(*) AS partitions, sum(held)::BIGINT AS records,
+    first(partition_id ORDER BY held DESC, partition_id) AS home_partition,
+    (sum(held) - max(held))::BIGINT AS stray_records,
+    bool_or(meets_another) AS concurrent
+FROM compared
+GROUP BY topic, key
+HAVING count(*) > 1
