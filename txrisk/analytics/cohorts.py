@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, week_start
 from txrisk.operators.parsing import timed
-from txrisk.operators.reviews import final_reviews
+from txrisk.operators.reviews import final_reviews, verdict_changes
 
 
 def user_retention(payments: DataFrame) -> DataFrame:
@@ -35,14 +35,15 @@ def label_maturity(
 ) -> DataFrame:
     """Per week of payments: how much of its fraud was confirmed within so many ``days``.
 
-    This tells how long to wait before a week's fraud rate can be trusted or trained on.
+    This tells how long to wait before a week's fraud rate can be trusted or trained on. A fraud
+    counts from the review that gave its final verdict, however many agreed with that later.
     """
     delay = F.unix_micros("reviewed_at") - F.unix_micros("event_time")
     is_fraud = F.col("is_fraud")
     within = (F.count_if(is_fraud & (delay <= n * DAY)).alias(f"frauds_within_{n}d") for n in days)
     return (
         timed(payments)
-        .join(final_reviews(reviews), "transaction_id", "left")
+        .join(final_reviews(verdict_changes(reviews)), "transaction_id", "left")
         .groupBy(week_start("event_time").alias("week_start"))
         .agg(
             F.count("*").alias("transaction_count"),

@@ -6,47 +6,58 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import utc_date
 from txrisk.operators.contract import has_payable_amount
 from txrisk.operators.parsing import timed
-from txrisk.operators.reviews import final_reviews
+from txrisk.operators.reviews import verdict_changes
 
 _ACCOUNT = ("merchant_id", "currency")
-_MONEY = "decimal(26,2)"
+
+# Amounts below this are summed as decimals, with room for a million of the largest.
+MAX_BOOKABLE = 1e30
+_MONEY = "decimal(38,2)"
 
 
 def settlement_ledger(payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per merchant, currency and UTC day: takings, chargebacks and the balance at the day's end.
+    """Per merchant, currency and UTC day: what was booked, and the balance at the day's end.
 
-    A payment is credited on its event date. If it ends up confirmed as fraud it is charged back on
-    the day of that review, so a closed day is not reopened. Sums are kept as decimals, which makes
-    the balance exact to the cent however long the history is.
+    A payment is credited on its event date. It is charged back on the day that its verdict turns
+    to fraud and credited again on the day that this is overturned, so no review reopens a closed
+    day. Sums are decimals, which makes the balance exact to the cent however long the history is.
+    Payments too large for that are counted in ``unbookable_count`` instead of being booked.
     """
     payable = timed(payments.where(F.col("merchant_id").isNotNull() & has_payable_amount()))
-    frauds = final_reviews(reviews).where("is_fraud").select("transaction_id", "reviewed_at")
-
-    def entry(day: Column, is_credit: bool) -> Column:
-        return F.struct(day.alias("ledger_date"), F.lit(is_credit).alias("is_credit"))
-
-    credit = entry(utc_date("event_time"), True)
-    chargeback = entry(utc_date(F.greatest("event_time", "reviewed_at")), False)
-    is_credit = F.col("is_credit")
-    entries = (
-        payable.join(frauds, "transaction_id", "left")
-        .select(*_ACCOUNT, "amount", "reviewed_at", F.inline(F.array(credit, chargeback)))
-        .where(is_credit | F.col("reviewed_at").isNotNull())
+    is_bookable = F.col("amount") < MAX_BOOKABLE
+    turns = verdict_changes(reviews).where("is_fraud OR was_fraud")
+    disputed = payable.where(is_bookable).join(turns, "transaction_id")
+
+    def entries(rows: DataFrame, booked_at: Column, kind: Column) -> DataFrame:
+        day, money = utc_date(booked_at), F.when(is_bookable, F.col("amount").cast(_MONEY))
+        entry = {"ledger_date": day, "kind": kind, "money": money}
+        return rows.withColumns(entry).select(*_ACCOUNT, *entry)
+
+    paid = F.when(is_bookable, "payment").otherwise("unbookable")
+    turned = F.when(F.col("is_fraud"), "chargeback").otherwise("reversal")
+    booked = entries(payable, F.col("event_time"), paid).union(
+        entries(disputed, F.greatest("event_time", "reviewed_at"), turned)
     )
 
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("amount").try_cast(_MONEY))), F.lit(0))
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    def total(kind: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("money"))))
 
-    days = entries.groupBy(*_ACCOUNT, "ledger_date").agg(
-        F.count_if(is_credit).alias("transaction_count"),
-        total(is_credit).alias("takings"),
-        F.count_if(~is_credit).alias("chargeback_count"),
-        total(~is_credit).alias("charged_back"),
+    days = booked.groupBy(*_ACCOUNT, "ledger_date").agg(
+        count("payment").alias("transaction_count"),
+        total("payment").alias("takings"),
+        count("chargeback").alias("chargeback_count"),
+        total("chargeback").alias("charged_back"),
+        count("reversal").alias("reversal_count"),
+        total("reversal").alias("credited_back"),
+        count("unbookable").alias("unbookable_count"),
     )
     # An account has one row per day by now, so a plain window is safe.
     to_date = Window.partitionBy(*_ACCOUNT).orderBy("ledger_date")
-    balance = F.sum(F.col("takings") - F.col("charged_back")).over(to_date)
-    money = ("takings", "charged_back", "balance")
+    balance = F.sum(F.expr("takings - charged_back + credited_back")).over(to_date)
+    money = ("takings", "charged_back", "credited_back", "balance")
     return days.withColumn("balance", balance).withColumns(
         {name: F.col(name).cast("double") for name in money}
     )

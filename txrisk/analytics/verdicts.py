@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.running import MAX, before, running
+from txrisk.operators.reviews import review_history
 
 
 def reversals(reviews: DataFrame) -> DataFrame:
@@ -11,14 +11,11 @@ def reversals(reviews: DataFrame) -> DataFrame:
 
     Chargebacks booked and models trained before ``settled_at`` may rest on the wrong label.
     """
-    decided, order = reviews.dropna(subset="is_fraud"), ["reviewed_at", "review_id"]
-    review = F.struct(*order, "is_fraud")
-    history = running(
-        decided.distinct(), ["transaction_id"], order, decided, previous=before(MAX, review)
-    )
-    overturns = F.col("is_fraud") != F.col("previous.is_fraud")
+    review = F.struct("reviewed_at", "review_id", "is_fraud")
+    overturns = F.col("is_fraud") != F.col("was_fraud")
     return (
-        history.groupBy("transaction_id")
+        review_history(reviews)
+        .groupBy("transaction_id")
         .agg(
             F.count("*").alias("decided_reviews"),
             F.count_if(overturns).alias("reversals"),

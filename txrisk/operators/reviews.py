@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.ranking import first_per_key
+from txrisk.operators.running import MAX, before, running
 
 
 def final_reviews(reviews: DataFrame) -> DataFrame:
@@ -12,6 +13,19 @@ def final_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_key(decided, ["transaction_id"], [F.desc("reviewed_at"), F.desc("review_id")])
 
 
+def review_history(reviews: DataFrame) -> DataFrame:
+    """Each distinct decided review with ``was_fraud``, the verdict before it, if there was one."""
+    decided, order = reviews.dropna(subset="is_fraud"), ["reviewed_at", "review_id"]
+    previous = before(MAX, F.struct(*order, "is_fraud"))
+    history = running(decided.distinct(), ["transaction_id"], order, decided, previous=previous)
+    return history.select(*decided.columns, F.col("previous.is_fraud").alias("was_fraud"))
+
+
+def verdict_changes(reviews: DataFrame) -> DataFrame:
+    """The reviews that gave a first verdict or overturned one, as opposed to confirming it."""
+    return review_history(reviews).where("is_fraud IS DISTINCT FROM was_fraud")
+
+
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each transaction's ``verdict``: what its last decided review says."""
     return final_reviews(reviews).select("transaction_id", F.col("is_fraud").alias("verdict"))
