@@ -3,15 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support import at, frame, payment
 from txrisk.catalog import QUERIES
+from txrisk.operators.changes import with_known_id
 from txrisk.operators.cleansing import cleanse_payloads
 from txrisk.operators.quality import gate_counts
 from txrisk.operators.risk import user_risk
 from txrisk.operators.spreading import spread
+from txrisk.plans import backfill, silver
 from txrisk.session import session_settings
 from txrisk.sources.datasets import load
-from txrisk.sources.scratch import write_and_read
+from txrisk.sources.scratch import materialize, write_and_read
+from txrisk.sources.tables import ParquetTable
+from txrisk.streaming import sessions
 
 
 @pytest.fixture
@@ -23,6 +29,21 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_written(spark, plan_of, monkeypatch) -> list[str]:
+    """The plan of everything that is stored during the test, without automatic broadcasts."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, folder: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield plans
+
+
 def steps(plan: str) -> list[str]:
     """Operator names, from the scan upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -64,6 +85,45 @@ def test_lookups_in_time_need_no_range_join_and_no_python(spark, data_dir, plan_
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+def test_velocity_parses_the_payments_once(spark, data_dir, as_if_large, plans_written):
+    materialize(QUERIES["user_velocity"](spark, data_dir))
+    assert sum(plan.count("/payments.parquet") for plan in plans_written) == 1
+    assert max(steps(plan).count("Exchange") for plan in plans_written) <= 5
+
+
+def test_merchant_metrics_join_no_aggregates(spark, data_dir, as_if_large, plans_written):
+    materialize(QUERIES["merchant_risk_metrics"](spark, data_dir))
+    plan = plans_written[-1]
+    assert plan.count("/payments.parquet") <= 3 and steps(plan).count("Exchange") <= 8
+    assert "SortMergeJoin" not in plan
+
+
+def test_a_merge_never_shuffles_the_stored_table(spark, data_dir, table, plan_of, plans_written):
+    table.replace(load(spark, data_dir, "payments"))
+    batch = frame(spark, [payment("new")])
+    silver.merge_batch(batch, table)
+    assert "Exchange" not in steps(plan_of(with_known_id(table.read(), batch)))
+    assert "Exchange" not in steps(plan_of(QUERIES["silver_incremental_merge"](spark, data_dir)))
+    assert "Exchange" not in steps(plan_of(QUERIES["gold_incremental_refresh"](spark, data_dir)))
+
+
+def test_a_backfill_reads_only_the_days_that_it_restates(spark, tmp_path, plans_written):
+    folder = str(tmp_path / "volume")
+    backfill.store_volume_report(frame(spark, [payment("a"), payment("b", 86_400)]), folder)
+    plans_written.clear()
+    backfill.backfill_volume_report(frame(spark, [payment("c")]), folder)
+    (plan,) = (plan for plan in plans_written if "_counted" in plan)
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-03-02", plan)
+
+
+def test_sessions_push_the_batchs_time_bounds_into_their_scan(spark, tmp_path, plan_of):
+    stored = ParquetTable(spark, str(tmp_path), sessions.SESSION_KEYS)
+    session = spark.createDataFrame([("u", "USD", at(0), at(1), 1, 1.0)], sessions.SESSION_SCHEMA)
+    stored.replace(session)
+    new = session.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
+    assert "GreaterThanOrEqual(session_end," in plan_of(sessions._within_reach(stored, new, 1))
+
+
 def test_only_an_input_in_too_few_files_is_dealt_out(spark, data_root, plan_of, tmp_path):
     one_file = load(spark, str(data_root / "sf0.1"), "bronze_payloads")
     cores = spark.sparkContext.defaultParallelism

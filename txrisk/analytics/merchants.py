@@ -9,7 +9,6 @@ from txrisk.operators.lookups import lookup_join
 from txrisk.operators.parsing import timed
 from txrisk.operators.quantiles import OCCURRENCES, exact_quantiles
 from txrisk.operators.reviews import confirmed_frauds, with_verdict
-from txrisk.operators.skew import join_on
 
 _BOOK = ["merchant_id", "currency"]
 
@@ -21,29 +20,30 @@ NORMAL_QUARTILE = 0.6745
 def risk_metrics(payments: DataFrame) -> DataFrame:
     """Per merchant and currency: volume, reach, typical amount and dependence on one payer."""
     usable = payments.where(is_finite("amount"))
-    is_user = F.col("user_id").isNotNull()
-    per_user = usable.groupBy(*_BOOK, "user_id").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("volume")
+    # One pass gives a row per payer and one per address. Only the payers' rows carry totals.
+    by_payer = F.grouping("user_id") == 0
+    parties = usable.groupingSets(
+        [[*_BOOK, "user_id"], [*_BOOK, "ip_address"]], *_BOOK, "user_id", "ip_address"
+    ).agg(
+        F.when(by_payer, F.count("*")).alias("payments"),
+        F.when(by_payer, F.sum("amount")).alias("volume"),
     )
-    users = per_user.groupBy(*_BOOK).agg(
-        F.sum("payments").alias("transaction_count"),
-        F.count_if(is_user).alias("unique_users"),
-        F.sum("volume").alias("volume"),
-        F.max(F.when(is_user, F.col("payments")).otherwise(0)).alias("top_user_payments"),
-    )
-    addresses = usable.groupBy(*_BOOK).agg(F.count_distinct("ip_address").alias("unique_addresses"))
     amounts = exact_quantiles(
         usable, _BOOK, "amount", {"median_amount": 0.5}, F.max("amount").alias("max_amount")
     )
-    return join_on(join_on(users, addresses, _BOOK, "inner"), amounts, _BOOK, "inner").select(
-        *_BOOK,
-        "transaction_count",
-        "unique_users",
-        "unique_addresses",
-        "volume",
-        "max_amount",
-        "median_amount",
-        (F.col("top_user_payments") / F.col("transaction_count")).alias("top_user_share"),
+    top_user_payments = F.max(F.when(F.col("user_id").isNotNull(), F.col("payments")).otherwise(0))
+    return (
+        parties.unionByName(amounts, allowMissingColumns=True)
+        .groupBy(*_BOOK)
+        .agg(
+            F.sum("payments").alias("transaction_count"),
+            F.count("user_id").alias("unique_users"),
+            F.count("ip_address").alias("unique_addresses"),
+            F.sum("volume").alias("volume"),
+            F.max("max_amount").alias("max_amount"),
+            F.max("median_amount").alias("median_amount"),
+            (top_user_payments / F.sum("payments")).alias("top_user_share"),
+        )
     )
 
 

@@ -13,6 +13,7 @@ from txrisk.operators.ranking import first_per_key
 from txrisk.operators.reviews import with_verdict
 from txrisk.operators.running import MAX, MIN, before, place, running
 from txrisk.operators.trailing import trailing_counts, trailing_sum
+from txrisk.sources.scratch import materialize
 
 
 def _histories(payments: DataFrame, *columns: str) -> DataFrame:
@@ -23,8 +24,11 @@ def _histories(payments: DataFrame, *columns: str) -> DataFrame:
 
 def velocity(payments: DataFrame) -> DataFrame:
     """For each payment, its user's activity in the trailing hour and day, itself included."""
-    rows = _histories(payments.where(is_finite("amount")), "merchant_id", "currency", "amount")
+    parsed = _histories(payments.where(is_finite("amount")), "merchant_id", "currency", "amount")
+    # Each trailing window reads its input several times, so both get a stored, narrow one.
+    rows = materialize(parsed, "histories")
     summed = trailing_sum(rows, ["user_id", "currency"], "event_time", "amount", DAY, "volume_24h")
+    summed = materialize(summed.drop("currency", "amount"), "volumes")
     counts = {"count_1h": HOUR, "count_24h": DAY}
     distinct = {"merchants_24h": ("merchant_id", DAY)}
     return trailing_counts(summed, ["user_id"], "event_time", counts, distinct).select(
