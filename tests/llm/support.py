@@ -44,7 +44,7 @@ def odd_documents() -> list[dict]:
         document(9004, prose(9004, 60), source=None, lang=None),
         document(9005, prose(9005, 400_000)),
         document(9006, "x" * 20_000),
-        document(9007, "naïve  Ünïcode \U0001f600 漢字　 \n\nend's "),
+        document(9007, "naïve\u00a0 Ünïcode \U0001f600 漢字\u3000 \n\nend's "),
         document(9008, prose(9008, 70)),
         document(9008, prose(9008, 70)),
         document(9009, prose(9009, 80)),

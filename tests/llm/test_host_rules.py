@@ -16,7 +16,7 @@ def expected_counts(row: dict) -> tuple:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {i + j for i, window in enumerate(windows) if uses[window] > 1 for j in range(3)}
     return (
         row["doc_id"],
         len(words),
@@ -29,7 +29,8 @@ def expected_counts(row: dict) -> tuple:
 
 
 def test_counts_match_their_definitions(spark):
-    rng, parts = random.Random(1), ["a", "b", "ab", "#", "\U0001f600", " ", " ", "\n", "\r\n", "\xa0"]
+    rng = random.Random(1)
+    parts = ["a", "b", "ab", "#", "\U0001f600", " ", " ", "\n", "\r\n", "\xa0"]
     texts = ["a a a", "a a a a", "a b c a b c", "ab c d a bc d", "x\nx\n \n \nx \nx"]
     texts += ["".join(rng.choices(parts, k=rng.randrange(400))) for _ in range(200)]
     rows = odd_documents() + [document(n, text) for n, text in enumerate(texts)]

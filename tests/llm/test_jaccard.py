@@ -37,7 +37,8 @@ def components(rows: list[dict]) -> dict[int, int]:
 
 def families() -> list[dict]:
     """Texts that drift apart edit by edit, so that many pairs lie close to the threshold."""
-    rng, texts = random.Random(5), ["one", "ONE", "one two", "É", "é", "a b c d e", "a  b\nc d e f"]
+    rng = random.Random(5)
+    texts = ["one", "ONE", "one two", "É", "é", "a b c d e", "a  b\nc d e f"]
     for family, n_words in enumerate([7, 8, 12, 20, 34, 64, 70, 130, 260]):
         relatives = [prose(family, n_words).split()]
         for step in range(25):
@@ -63,9 +64,9 @@ def test_sets_at_the_threshold_share_a_signature(overlap, split, percent, limits
     tokens, frequencies = rng.integers(-(2**63), 2**63, union), rng.integers(2, 9, union)
     order = np.lexsort((tokens, frequencies))
     # In the hardest case the common tokens are the most frequent ones.
-    dealt, only_first = (order if seed % 2 else rng.permutation(union)), int((union - overlap) * split)
-    common = dealt[union - overlap :]
-    members = [np.r_[dealt[:only_first], common], np.r_[dealt[only_first : union - overlap], common]]
+    dealt, private = order if seed % 2 else rng.permutation(union), union - overlap
+    first, second, common = np.split(dealt, [int(private * split), private])
+    members = [np.r_[first, common], np.r_[second, common]]
     usable = []
     for own, other in (members, members[::-1]):
         chosen = order[np.isin(order, own)]

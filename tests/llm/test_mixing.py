@@ -24,7 +24,7 @@ def test_what_a_small_source_cannot_take_is_shared_again(spark):
     assert targets == pytest.approx({"B": 100, "a": 200, "é": 200, None: 1000})
     taken = mix.take(docs, 1.5)
     assert taken.columns == docs.columns
-    assert Counter(row["source"] for row in records(taken)) == {"B": 10, "a": 20, "é": 20, None: 100}
+    assert Counter(r["source"] for r in records(taken)) == {"B": 10, "a": 20, "é": 20, None: 100}
 
 
 def test_thresholds_choose_what_a_sort_would_and_nest(spark):

@@ -3,13 +3,12 @@
 import re
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.support import document, documents, odd_documents, records, stored, token_ids
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from txrisk.llm import queries, recipe
 from txrisk.sources.scratch import materialize
 from txrisk.specs import sql_spec
@@ -60,10 +59,7 @@ def test_an_empty_table_passes_through(spark, data_dir):
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.nearest_vectors])
 def test_a_query_returns_what_its_sql_returns(spark, data_dir, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        assert_same_rows(query(spark, data_dir), connection.sql(sql_spec(query)).to_arrow_table())
+    assert_same_rows(query(spark, data_dir), run_sql(sql_spec(query), data_dir))
 
 
 @pytest.mark.parametrize(

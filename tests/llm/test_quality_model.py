@@ -18,7 +18,8 @@ from txrisk.llm.quality_model import (
 from txrisk.llm.text_statistics import text_statistics
 
 GOOD = [prose(n, 60 + 9 * n) for n in range(40)]
-JUNK = [text.upper().replace(" ", "!! ") for text in GOOD[:10]] + [f"buy{n} " * 90 for n in range(10)]
+JUNK = [text.upper().replace(" ", "!! ") for text in GOOD[:10]]
+JUNK += [f"buy{n} " * 90 for n in range(10)]
 
 
 def examples(spark, labelled: list[tuple]):
@@ -43,9 +44,8 @@ def test_held_out_documents_of_the_corpus(spark, data_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
     flipped = F.when(recipe.held_out_from_quality(), 1 - labels.quality).otherwise(labels.quality)
-    plain, altered = (
-        recipe.quality_model(docs, marks) for marks in (labels, labels.withColumn("quality", flipped))
-    )
+    plain = recipe.quality_model(docs, labels)
+    altered = recipe.quality_model(docs, labels.withColumn("quality", flipped))
     assert plain.weights == pytest.approx(altered.weights, abs=1e-8)
 
 

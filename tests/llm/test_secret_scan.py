@@ -41,7 +41,7 @@ def ledger(spark, tmp_path):
 
 
 def scanned_pairs(ledger: BlobLedger) -> Counter:
-    return Counter((row["blob"], rule) for row in records(ledger.entries()) for rule in row["rules"])
+    return Counter((r["blob"], rule) for r in records(ledger.entries()) for rule in r["rules"])
 
 
 def test_secrets_are_found_and_masked_and_odd_rows_left_alone(spark, ledger, either_size):

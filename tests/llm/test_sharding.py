@@ -55,9 +55,9 @@ def test_a_group_larger_than_a_shard_fills_one_and_overflows(spark, as_if_large)
 
 def test_odd_rows_and_odd_links(spark):
     links = [(9001, 9002), (9002, 9001), (9003, 9003), (9004, 1), (9008, 9005), (None, 9006)]
+    links = spark.createDataFrame(links, LINK_COLUMNS)
     for table in (odd_documents(), []):
-        sharded = shard_documents(documents(spark, table), spark.createDataFrame(links, LINK_COLUMNS), 4)
-        rows = records(sharded.drop("text"))
+        rows = records(shard_documents(documents(spark, table), links, 4).drop("text"))
         assert Counter(row["doc_id"] for row in rows) == Counter(row["doc_id"] for row in table)
         assert_even_and_gapless(rows, 4)
         assert len({row["shard"] for row in rows if row["doc_id"] in (9001, 9002)}) == bool(table)

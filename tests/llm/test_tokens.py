@@ -36,7 +36,7 @@ from txrisk.llm.tokens import SpanEncoder, Vocabulary
 from txrisk.sources.scratch import materialize
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎  　",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000",
     *["  ", "'", "s", "'ll", "the", " the", "42", "!?", "à", "漢", "\U0001f600", "<|endoftext|>"],
     prose(1, 50),
     prose(2, 400),
@@ -63,9 +63,10 @@ def test_spans_give_the_ids_of_the_whole_text(texts):
 def test_a_tree_follows_any_series_of_edits(text, data):
     (tree,) = plant_trees(pa.array([text]), encoder().encode)
     for _ in range(4):
-        seams = [tree.leaf_at(place)[1] + step for place in range(0, len(text) + 1, 99) for step in (-1, 0, 1)]
-        starts = st.sampled_from(seams) | st.integers(-5, len(text) + 5)
-        changes = st.tuples(starts, st.sampled_from([0, 1, 2, 700]), st.sampled_from(["", *FRAGMENTS]))
+        seams = [tree.leaf_at(place)[1] for place in range(0, len(text) + 1, 99)]
+        near_seams = st.sampled_from([seam + step for seam in seams for step in (-1, 0, 1)])
+        starts, lengths = near_seams | st.integers(-5, len(text) + 5), [0, 1, 2, 700]
+        changes = st.tuples(starts, st.sampled_from(lengths), st.sampled_from(["", *FRAGMENTS]))
         drawn = data.draw(st.lists(changes, max_size=4))
         edits = tidy_edits((Edit(start, start + n, new) for start, n, new in drawn), len(text))
         edit_tree(tree, text, edits, encoder().encode)
@@ -98,7 +99,8 @@ def test_odd_rows_and_odd_edits(spark):
         counts = counts_before_and_after(trees, edited).drop("n_edits", "encoded_chars")
         versions = [(r["doc_id"], r["text"] or "") for r in table]
         assert Counter(map(tuple, counts.collect())) == Counter(
-            (n, len(token_ids(text)), len(token_ids(changed.get(n, str)(text)))) for n, text in versions
+            (n, len(token_ids(text)), len(token_ids(changed.get(n, str)(text))))
+            for n, text in versions
         )
 
 

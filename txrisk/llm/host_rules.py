@@ -110,8 +110,8 @@ def _text_counts(docs: DataFrame, host: Column) -> DataFrame:
         "n_repeat_words": _covered_words(F.col("windows")),
     }
     split = docs.select("doc_id", host.alias("host"), whole_text().alias("text")).withColumns(parts)
-    windowed = split.withColumn("windows", _sorted_windows(words))
-    return windowed.select("doc_id", "host", *(c.cast("bigint").alias(n) for n, c in counts.items()))
+    named = (count.cast("bigint").alias(name) for name, count in counts.items())
+    return split.withColumn("windows", _sorted_windows(words)).select("doc_id", "host", *named)
 
 
 def _sorted_windows(words: Column) -> Column:

@@ -53,7 +53,7 @@ def near_duplicate_groups(index: ShingleIndex) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have the lowest id of their group; repeats stay once."""
+    """The rows of ``docs`` that have the lowest id of their group; a repeated id stays once."""
     by_id = groups.groupBy("doc_id", "component_id").count()
     is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
     exceptions = by_id.where("doc_id != component_id OR (doc_id IS NOT NULL AND count > 1)")
@@ -116,7 +116,11 @@ def _pairs_across_components(entries: DataFrame, salted: SaltedRows) -> DataFram
     # with itself, however large it is.
     described = ("doc_id", "component", "size", "largest")
     holders = contested.select(
-        "signature", "main", _own_lane(lanes).alias("row"), _all_lanes(outsider_lanes).alias("column"), *described
+        "signature",
+        "main",
+        _own_lane(lanes).alias("row"),
+        _all_lanes(outsider_lanes).alias("column"),
+        *described,
     )
     outsiders = contested.where("component != main").select(
         "signature", _all_lanes(lanes), _own_lane(outsider_lanes), *described

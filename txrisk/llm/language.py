@@ -71,7 +71,8 @@ class LanguageFilters:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         shares, n_grams = self.hit_shares(texts)
         second, best = np.sort(np.pad(shares, ((0, 0), (1, 0))))[:, -2:].T
-        names = np.where(n_grams > 0, np.array(self.languages, object)[shares.argmax(1)], UNDETERMINED)
+        names = np.array(self.languages, object)[shares.argmax(axis=1)]
+        names[n_grams == 0] = UNDETERMINED
         columns = [pa.array(names, pa.string()), pa.array(best - second / 2)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 

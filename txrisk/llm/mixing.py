@@ -112,7 +112,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     while True:
         is_full = limit <= level * F.col("weight")
         left = budget * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, limit)))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        sharing = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, sharing)).first()[0]
         if raised is None or raised <= level:
             break
         level = raised

@@ -126,4 +126,5 @@ def _pieces(
 
 
 def _bigint_table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
-    return pa.table({n: pa.array([row[i] for row in rows], pa.int64()) for i, n in enumerate(names)})
+    columns = [pa.array([row[index] for row in rows], pa.int64()) for index in range(len(names))]
+    return pa.table(columns, list(names))

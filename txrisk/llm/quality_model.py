@@ -12,6 +12,7 @@ every score is that label, and without any label it is 0.5, which rejects nothin
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class FourierFeatures:
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, scale: np.ndarray, count: int, seed: int) -> "FourierFeatures":
+    def draw(cls, centre: np.ndarray, scale: np.ndarray, count: int, seed: int) -> Self:
         """For the kernel ``exp(-|(x - y) / scale|^2 / 2)``."""
         random = np.random.default_rng(seed)
         frequencies = random.standard_normal((len(centre), count)) / scale[:, None]
@@ -93,7 +94,8 @@ def fit_quality_model(
         F.array(*(F.zeroifnull(F.avg(value)) for value in values)),
         F.array(*(F.greatest(F.stddev_pop(value), F.lit(_MIN_SPREAD)) for value in values)),
     ).first()
-    features = FourierFeatures.draw(np.array(centre), bandwidth * np.array(spread), n_features, seed)
+    scale = bandwidth * np.array(spread)
+    features = FourierFeatures.draw(np.array(centre), scale, n_features, seed)
     if count == 0:
         return QualityModel(features, np.zeros(n_features + 1), [0.0], [ACCEPT_FROM])
 
@@ -141,7 +143,9 @@ def _design(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarra
     return features(statistics), batch["label"].to_numpy().astype(float)
 
 
-def _normal_equations(stored: DataFrame, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:
+def _normal_equations(
+    stored: DataFrame, features: FourierFeatures
+) -> tuple[np.ndarray, np.ndarray]:
     """Z'Z and Z'y. Each task sums its own examples, and Spark adds the sums cell by cell."""
     width = len(features.phases) + 1
 

@@ -95,7 +95,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards hold equally many rows and keep equal texts together."""
+    """Each document's shard and slot. Shards are even in rows and keep equal texts together."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     described = load(spark, data_dir, "documents").select(
         "doc_id",

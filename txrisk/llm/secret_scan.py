@@ -83,7 +83,7 @@ class BlobLedger:
         self._spark, self._folder = spark, Location(spark, folder)
 
     def entries(self) -> DataFrame:
-        """A row per scan of a ``blob``, with the versions of its ``rules`` and their ``findings``."""
+        """A row per scan of a ``blob``: the versions of its ``rules``, and their ``findings``."""
         if not self._folder.exists():
             return no_rows(self._spark, _LEDGER_COLUMNS)
         reader = self._spark.read.schema(_LEDGER_COLUMNS).option("recursiveFileLookup", True)

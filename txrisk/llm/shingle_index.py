@@ -112,8 +112,8 @@ def index_shingles(
     docs: DataFrame, width: int = 5, scheme: PrefixScheme = PrefixScheme()
 ) -> ShingleIndex:
     """Index the shingles of ``width`` words of ``docs`` (doc_id, text), which is read twice."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    spark, text_hash = docs.sparkSession, F.xxhash64("text").alias("text_hash")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash, "text")
     schema = "doc_id bigint, text_hash bigint, digest binary, n bigint, shingle bigint"
     measured = materialize(map_chunks(texts, lambda c: _measure(c, width), schema), "measured")
     members = materialize(_members(measured.where("shingle IS NULL")), "members")
@@ -164,10 +164,13 @@ def _members(rows: DataFrame) -> DataFrame:
         chosen["text_hash"].alias("chosen_hash"), chosen["digest"].alias("digest")
     )
     documents = materialize(documents, "documents")
-    classes = documents.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    classed = lookup_join(documents, classes.where("n > 1").drop("n"), ["digest"]).drop("digest")
+    classes = documents.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
+    copied = classes.where("n > 1").drop("n")
+    classed = lookup_join(documents, copied, ["digest"]).drop("digest")
     representative = F.coalesce("first", "doc_id")
-    is_indexed = F.col("text_hash").eqNullSafe(F.col("chosen_hash")) & (representative == F.col("doc_id"))
+    is_indexed = F.expr("text_hash <=> chosen_hash") & (representative == F.col("doc_id"))
     return rows.join(classed, "doc_id", "left").select(
         "doc_id",
         "text_hash",
@@ -227,8 +230,8 @@ def _signed_sets(rows: pa.Table, scheme: PrefixScheme) -> Iterator[dict]:
         # A row that is repeated in several chunks brings its shingles once from each.
         shared, firsts = np.unique(postings.shingles[start:end], return_index=True)
         frequencies = postings.frequencies[start:end][firsts]
-        rarest_first = np.argsort(frequencies, kind="stable")
-        signatures, largest = scheme.signatures(shared[rarest_first], frequencies[rarest_first], size)
+        by_rarity = np.argsort(frequencies, kind="stable")
+        signatures, largest = scheme.signatures(shared[by_rarity], frequencies[by_rarity], size)
         if len(signatures):
             values = (postings.doc_ids[start], size, shared, signatures, largest)
             yield dict(zip(_SET_SCHEMA.names, values))

@@ -1,4 +1,4 @@
-"""Prefix signatures made of token combinations (after Wang, Xiao, Qin, Wang, Zhang, Ishikawa, 2016).
+"""Prefix signatures made of token combinations (after Wang et al., SIGMOD 2016).
 
 Tokens are taken from the rarest to the most frequent. A rare token is a signature by itself. In
 the next frequency class only pairs of tokens are, in the one after that triples, since sharing
@@ -86,7 +86,7 @@ class PrefixScheme:
         singles = in_prefix & (arities == 1)
         found, proven = [tokens[singles]], [missing[singles]]
         combined = in_prefix & ~singles
-        for arity, earlier in sorted(set(zip(arities[combined].tolist(), place[combined].tolist()))):
+        for arity, earlier in set(zip(arities[combined].tolist(), place[combined].tolist())):
             last = np.flatnonzero(combined & (arities == arity) & (place == earlier))
             members = tokens[last[:, None, None] - _steps_back(arity, earlier)]
             found.append(np.bitwise_xor.reduce(members, axis=2).ravel())

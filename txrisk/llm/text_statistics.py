@@ -31,7 +31,7 @@ _LINE_STATISTICS = ("repeated_line_share", "unfinished_line_share")
 STATISTICS = (*_CHARACTER_CLASSES, *_WORD_STATISTICS, *_LINE_STATISTICS)
 
 _IS_IN_CLASS = np.array(
-    [[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], float
+    [[chr(byte) in group for group in _CHARACTER_CLASSES.values()] for byte in range(256)], float
 )
 _SENTENCE_ENDS = (".", "!", "?", '"', "。")
 _SHORT_WORD = 3

@@ -76,13 +76,16 @@ def exact_top_k(
 
     reached = tiles.scan(located, _reaching_threshold, ["vec_id", "score"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return reached.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = reached.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 class _Tiles:
     """Scores every query against every candidate, one pair of blocks at a time."""
 
-    def __init__(self, candidates: DataFrame, query_blocks: int, candidate_blocks: int, dtype: type):
+    def __init__(
+        self, candidates: DataFrame, query_blocks: int, candidate_blocks: int, dtype: type
+    ):
         self._query_blocks, self._candidate_blocks = query_blocks, candidate_blocks
         self._dtype = dtype
         self._candidates = candidates.select(
@@ -168,7 +171,9 @@ def _upper_bins(search: dict, scores: np.ndarray, bins: int) -> tuple[np.ndarray
     return upper_bins[bounds[:-1]], np.diff(bounds), upper[bounds[:-1]], upper[bounds[1:] - 1]
 
 
-def _reaching_threshold(search: dict, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+def _reaching_threshold(
+    search: dict, ids: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """All that beat the k-th score, and as many of the tile's first ties as could be needed."""
     ties = np.flatnonzero(scores == search["low"])[: search["wanted"]]
     chosen = np.concatenate([np.flatnonzero(scores > search["low"]), ties])
