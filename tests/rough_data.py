@@ -46,6 +46,8 @@ class RoughData:
             "metric_samples": self.with_repeats(self.samples()),
             "fraud_reviews": self.with_repeats([self.review(number) for number in range(300)]),
             "fx_rates": self.with_repeats([self.quote() for _ in range(40)]),
+            "erasure_requests": self.with_repeats([self.request(number) for number in range(20)]),
+            "payment_adjustments": self.with_repeats(list(map(self.adjustment, range(600)))),
         }
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
@@ -146,3 +148,17 @@ class RoughData:
             "valid_from": self.instant(),
             "usd_per_unit": self.choose([self.random.random()] * 4 + [None, 0.0, NAN, INF]),
         }
+
+    def request(self, number: int) -> dict:
+        user = self.choose([None, "", "n0 ", "nobody", *(f"n{n}" for n in range(1, 12))])
+        return {"request_id": number, "user_id": user, "requested_at": self.instant()}
+
+    def adjustment(self, number: int) -> dict:
+        kinds = ["refund", "chargeback", "chargeback_reversal"] * 4 + [None, "REFUND"]
+        return {
+            "adjustment_id": number,
+            "transaction_id": self.skewed("t", 200, ["unknown"]),
+            "kind": self.choose(kinds),
+            "amount": self.choose([9.99, 1.005, 0.001, 30.0] * 4 + [None, 0.0, -1.0, NAN, 1e12]),
+            "booked_at": self.instant() + timedelta(days=self.choose([0, 20])),
+        }

@@ -2,6 +2,7 @@
 
 import inspect
 import shlex
+import shutil
 
 import pytest
 
@@ -20,7 +21,7 @@ from tests.support import (
 from txrisk.catalog import QUERIES
 from txrisk.cli import COMMANDS, build_parser, main
 from txrisk.cli.analyses import ANALYSES, arguments_from
-from txrisk.schema import FRAUD_REVIEW_SCHEMA
+from txrisk.schema import ERASURE_REQUEST_SCHEMA, FRAUD_REVIEW_SCHEMA
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import new_folder
 
@@ -119,7 +120,7 @@ def test_batches_are_applied_one_after_another(spark, txrisk, stored, table, tmp
         (f"stream-volume --untimely {{tmp}}/untimely {TOPIC}", 1),
         (f"stream-report {PAYMENTS}", 1),
         (f"stream-velocity --min-payments 2 --horizon '1 day' {PAYMENTS}", 2),
-        (f"stream-card-testing --min-users 1 {PAYMENTS}", 2),
+        (f"stream-card-testing --min-users 1 {PAYMENTS}", 1),
         (f"stream-labels --reviews {{tmp}}/reviews {PAYMENTS}", 1),
         (f"stream-sessions --table-folder {{tmp}}/sessions {PAYMENTS}", 1),
         (f"stream-double-charges --output {{tmp}}/output {PAYMENTS}", 1),
@@ -177,6 +178,27 @@ def test_commands_on_the_brokers_log(txrisk, stored):
     assert not any(stored(name).isEmpty() for name in ("batches", "positions", "health"))
 
 
+def test_erasing_fails_until_superseded_folders_are_gone(spark, txrisk, table, tmp_path, capsys):
+    events = [payment("a"), payment("b", user_id="leaver")]
+    table.replace(frame(spark, events))
+    drop_payloads(tmp_path / "raw", events)
+    drop_file(tmp_path / "asked", [{"request_id": 1, "user_id": "leaver"}], ERASURE_REQUEST_SCHEMA)
+    for command in ("purge-raw --raw {tmp}/raw", f"erase {TABLE}"):
+        assert txrisk(command, "--requests {tmp}/asked") == 1
+        (leftover,) = capsys.readouterr().out.split()
+        shutil.rmtree(leftover.removeprefix("file:"))
+        assert txrisk(command, "--requests {tmp}/asked") == 0
+    assert values(spark.table(f"{table.name}_user_risk"), "user_id") == ["u"]
+
+
+def test_commands_that_replay_and_reconcile_the_table(spark, txrisk, stored, table):
+    table.replace(frame(spark, [payment("a")]))
+    assert txrisk("replay-payments --run-number 1", TOPIC, TABLE) == 0
+    folders = "--adjustments {data}/payment_adjustments.parquet --exceptions {tmp}/unmatched"
+    assert txrisk("reconcile", folders, TABLE) == 0
+    assert values(stored("topic"), "record_offset") == [0] and not stored("unmatched").isEmpty()
+
+
 def test_an_analysis_runs_on_the_cleansed_table(spark, txrisk, stored, table, data_root):
     data_dir = str(data_root / "sf0.001")
     table.replace(spark.read.parquet(f"{data_dir}/payments.parquet"))
@@ -212,7 +234,7 @@ def test_an_analysis_says_what_it_lacks(spark, txrisk, table, caplog, command, a
 
 def test_the_options_supply_every_input_of_every_analysis(spark, tmp_path):
     frame(spark, []).createOrReplaceTempView("no_payments")
-    folders = ("reviews", "quotes", "raw", "records", "commits", "samples")
+    folders = ("reviews", "adjustments", "quotes", "raw", "records", "commits", "samples")
     options = ["--table=no_payments", *(f"--{name}={tmp_path}" for name in folders)]
     assert set(ANALYSES) <= set(QUERIES)
     for name, analysis in ANALYSES.items():

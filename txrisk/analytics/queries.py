@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.analytics import (
     addresses,
+    adjustments,
     blocklists,
     cohorts,
     merchants,
+    rule_mining,
     settlement,
     users,
     verdicts,
     volumes,
 )
 from txrisk.sources.datasets import load
+from txrisk.sources.scratch import new_folder
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +67,23 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_settlement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's daily takings, chargebacks for fraud, and running balance."""
+    """Each merchant's daily takings, fraud chargebacks, their reversals, and running balance."""
     reviews = load(spark, data_dir, "fraud_reviews")
     return settlement.settlement_ledger(load(spark, data_dir, "payments"), reviews)
 
 
+def adjustment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund, chargeback and reversal matched to its payment, or why it was set aside."""
+    reported, folder = load(spark, data_dir, "payment_adjustments"), new_folder(spark, "exceptions")
+    return adjustments.reconcile_and_set_aside(reported, load(spark, data_dir, "payments"), folder)
+
+
+def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simplest combinations of traits under which half of the reviewed payments are fraud."""
+    reviews = load(spark, data_dir, "fraud_reviews")
+    return rule_mining.mine_rules(load(spark, data_dir, "payments"), reviews)
+
+
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new users pay again in the weeks after."""
     return cohorts.user_retention(load(spark, data_dir, "payments"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from txrisk.cli import analyses, learning, maintenance, medallion, streams
+from txrisk.cli import analyses, erasure, learning, maintenance, medallion, streams
 from txrisk.cli.options import UsageError, setting
 from txrisk.plans.gate import UnreadableTable
 from txrisk.plans.runs import GateHalted
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 COMMANDS = [
     command
-    for module in (medallion, maintenance, streams, analyses, learning)
+    for module in (medallion, maintenance, erasure, streams, analyses, learning)
     for command in module.commands
 ]
 

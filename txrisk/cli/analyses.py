@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk import schema
 from txrisk.analytics import (
     addresses,
+    adjustments,
     blocklists,
     cohorts,
     merchants,
+    rule_mining,
     settlement,
     users,
     verdicts,
@@ -52,6 +54,8 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "merchant_fraud_rates": merchants.fraud_rates,
     "common_purchase_points": merchants.common_purchase_points,
     "merchant_settlement_ledger": settlement.settlement_ledger,
+    "adjustment_reconciliation": adjustments.reconcile,
+    "fraud_rule_mining": rule_mining.mine_rules,
     "user_cohort_retention": cohorts.user_retention,
     "fraud_label_maturity": cohorts.label_maturity,
     "verdict_reversals": verdicts.reversals,
@@ -93,6 +97,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
 
 _FOLDERS = {
     "reviews": (schema.FRAUD_REVIEW_SCHEMA, "the analysts' fraud reviews"),
+    "adjustments": (schema.ADJUSTMENT_SCHEMA, "the bank's refunds and chargebacks"),
     "quotes": (schema.FX_RATE_SCHEMA, "exchange rates"),
     "raw": (schema.RAW_SCHEMA, "the raw (Bronze) payloads"),
     "records": (schema.BROKER_RECORD_SCHEMA, "broker records, as stream-archive stores them"),

@@ -4,6 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
+from txrisk.analytics.adjustments import reconcile_and_set_aside
 from txrisk.cli.options import (
     OUTPUT,
     RAW,
@@ -23,10 +24,11 @@ from txrisk.monitoring import consumers
 from txrisk.operators.audit import audit_report
 from txrisk.operators.changes import diff_versions
 from txrisk.operators.risk import REPORT_KEYS
-from txrisk.plans import backfill, bronze, gold, silver, staging
-from txrisk.schema import BROKER_RECORD_SCHEMA, CONSUMER_COMMIT_SCHEMA
+from txrisk.plans import backfill, bronze, gold, publishing, silver, staging
+from txrisk.schema import ADJUSTMENT_SCHEMA, BROKER_RECORD_SCHEMA, CONSUMER_COMMIT_SCHEMA
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import ParquetTable
+from txrisk.sources.topics import FolderTopic
 
 commands = Commands()
 
@@ -129,6 +131,32 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     bronze.compact_raw(spark, args.raw, args.target, args.file_mb * 2**20)
 
 
+@commands.add(
+    "replay-payments",
+    table_options,
+    folder("--topic-folder", "the topic to append to"),
+    number("--partitions", "partitions of the topic; the same in every run", 12),
+    option("--run-number", "a run that is repeated adds nothing", type=int, required=True),
+)
+def replay_payments(spark: SparkSession, args: Namespace) -> None:
+    """Publish a table's payments with offsets, so that readers get each user's in order."""
+    topic = FolderTopic(args.topic_folder, partitions=args.partitions)
+    publishing.replay_payments(transactions_from(spark, args), topic, args.run_number)
+
+
+@commands.add(
+    "reconcile",
+    table_options,
+    folder("--adjustments", "the bank's refunds and chargebacks"),
+    folder("--exceptions", "a new folder for those that do not match their payment"),
+)
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Match refunds and chargebacks with their payments, and set the others aside."""
+    adjustments = spark.read.schema(ADJUSTMENT_SCHEMA).parquet(args.adjustments)
+    statuses = reconcile_and_set_aside(adjustments, transactions_from(spark, args), args.exceptions)
+    statuses.groupBy("status").count().show()
+
+
 def _start_options(parser: ArgumentParser) -> None:
     start = parser.add_mutually_exclusive_group(required=True)
     optional_folder("--commits", "start from the positions that the readers committed")(start)

@@ -36,7 +36,7 @@ def split_by_contract(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(_meets_contract()), rejected
 
 
-def to_messages(events: DataFrame) -> DataFrame:
+def to_messages(events: DataFrame, *keep: Column | str) -> DataFrame:
     """Broker messages. Keying by user keeps each user's events in one partition."""
     key = F.col("user_id").cast("binary")
-    return events.select(key.alias("key"), encode_payload().alias("value"))
+    return events.select(key.alias("key"), encode_payload().alias("value"), *keep)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import round_money
+from txrisk.functions.numbers import is_finite, round_money
 from txrisk.functions.times import HOUR, period_start
 from txrisk.operators.parsing import with_event_time
 
@@ -34,6 +34,16 @@ def user_risk(transactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return metrics.select(*per, *REPORT_COLUMNS)
 
 
+def merchant_risk(transactions: DataFrame) -> DataFrame:
+    """The same from the other side: one row per merchant and currency, over finite amounts."""
+    usable = transactions.where(is_finite("amount"))
+    return usable.groupBy("merchant_id", "currency").agg(
+        F.count("*").alias("transaction_count"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.sum("amount").alias("volume"),
+    )
+
+
 def hourly_user_risk(transactions: DataFrame) -> DataFrame:
     """The report per UTC hour of event time; rows without one share a null ``hour_start``."""
     hours = with_event_time(transactions).withColumn("hour_start", period_start("event_time", HOUR))

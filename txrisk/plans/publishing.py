@@ -1,9 +1,16 @@
-"""The publisher: only events that meet the contract reach the topic."""
+"""Publishing: the gateway's events that meet the contract, and replays of stored payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txrisk.functions.times import event_time
 from txrisk.operators.contract import split_by_contract, to_messages
-from txrisk.sources.topics import Topic
+from txrisk.operators.parsing import parse_records
+from txrisk.operators.running import place, running
+from txrisk.schema import BROKER_RECORD_SCHEMA
+from txrisk.sources.topics import FolderTopic, Topic
+
+_AFTER_ALL_TIMES = 2**63 - 1
 
 
 def publish_events(events: DataFrame, topic: Topic, rejects_folder: str | None = None) -> None:
@@ -12,3 +19,23 @@ def publish_events(events: DataFrame, topic: Topic, rejects_folder: str | None =
     topic.publish(to_messages(accepted))
     if rejects_folder:
         rejected.write.mode("append").parquet(rejects_folder)
+
+
+def replay_payments(payments: DataFrame, topic: FolderTopic, run_number: int) -> None:
+    """Publish the payments that have a user, so that readers get each user's in order.
+
+    That is the order of event time, with the payments that have none last, and then of id.
+    """
+    at = F.coalesce(F.unix_micros(event_time()), F.lit(_AFTER_ALL_TIMES)).alias("at")
+    messages = to_messages(payments.dropna(subset="user_id"), at, "transaction_id")
+    topic.publish_in_order(messages, ["at", "transaction_id"], run_number)
+
+
+def read_replay(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    """Where each replayed payment lies, and its ``user_sequence`` as a reader will see it."""
+    reader = spark.read.schema(f"{BROKER_RECORD_SCHEMA.toDDL()}, run_number int")
+    records = reader.parquet(topic.path).withColumn("message_key", F.col("key").cast("string"))
+    position = ["partition_id", "record_offset", "message_key"]
+    parsed = parse_records(records, [*position, "run_number"], ["transaction_id"])
+    messages = parsed.select(*position, "transaction_id", "run_number")
+    return running(messages, ["message_key"], ["record_offset"], records, user_sequence=place())

@@ -10,10 +10,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.times import event_time
 from txrisk.operators import audit, changes, cleansing, parsing, profiling, quality, risk
-from txrisk.operators.skew import join_on
-from txrisk.plans import backfill, bronze, gate, gold, publishing, runs, silver, staging
+from txrisk.operators.lookups import Lookup, lookup_join
+from txrisk.plans import backfill, bronze, erasure, gate, gold, publishing, runs, silver, staging
 from txrisk.schema import LIVE_TOPIC, PAYLOAD, TRANSACTION_KEYS
+from txrisk.session import side_by_side
 from txrisk.sources.datasets import dataset_path, load, register, status_frame
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import new_folder, unique_name
@@ -21,6 +23,7 @@ from txrisk.sources.tables import ParquetTable
 from txrisk.sources.topics import FolderTopic
 
 EARLIER_VERSION_AS_OF = datetime(2026, 3, 8, tzinfo=UTC)
+FIRST_REPLAY_UNTIL = datetime(2026, 2, 1, tzinfo=UTC)
 
 
 def _new_silver_table(spark: SparkSession) -> ParquetTable:
@@ -36,6 +39,18 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_records(messages, keep=["message_key"])
 
 
+def ordered_topic_replay(
+    spark: SparkSession, data_dir: str, partitions: int = 12, until: datetime = FIRST_REPLAY_UNTIL
+) -> DataFrame:
+    """Replay the payments onto a topic in two runs: those before ``until``, then the rest."""
+    payments = load(spark, data_dir, "payments")
+    topic = FolderTopic(new_folder(spark, "topic"), partitions=partitions)
+    is_early = (event_time() < until).eqNullSafe(True)
+    for run_number, is_due in enumerate([is_early, ~is_early], start=1):
+        publishing.replay_payments(payments.where(is_due), topic, run_number)
+    return publishing.read_replay(spark, topic)
+
+
 def event_contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gateway's valid events, and return those that were set aside instead."""
     topic, rejects = FolderTopic(new_folder(spark, "topic")), new_folder(spark, "rejects")
@@ -118,7 +133,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(load(spark, data_dir, "payments"))
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
     actions = silver.merge_batch(batch, table)
-    merged = table.read().join(actions, "transaction_id", "left")
+    merged = lookup_join(table.read(), actions, TRANSACTION_KEYS)
     return merged.fillna({"merge_action": "unchanged"})
 
 
@@ -135,11 +150,11 @@ def silver_snapshot_diff(
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on the stored payments and on the gateway's events as they stand."""
-    verdicts = [
-        replace(gate.check_table(spark, register(spark, data_dir, name)), table_name=name)
-        for name in ("payments", "gateway_events")
-    ]
-    return status_frame(spark, verdicts)
+
+    def check(name: str) -> gate.GateVerdict:
+        return replace(gate.check_table(spark, register(spark, data_dir, name)), table_name=name)
+
+    return status_frame(spark, side_by_side(spark, check, ["payments", "gateway_events"]))
 
 
 def gate_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +196,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
     added = gold.refresh_report(report, payments, batch)
     additions = added.groupBy(*risk.REPORT_KEYS).agg(F.count("*").alias("new_transactions"))
-    refreshed = join_on(report.read(), additions, risk.REPORT_KEYS, "left")
+    refreshed = Lookup.store(additions, risk.REPORT_KEYS).join(report.read(), nulls_match=True)
     return refreshed.fillna({"new_transactions": 0})
 
 
@@ -248,5 +263,27 @@ def hourly_volume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, folder = load(spark, data_dir, "payments"), new_folder(spark, "hourly_volume")
     backfill.store_volume_report(payments, folder)
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
-    backfill.backfill_volume_report(payments, batch, folder)
+    backfill.backfill_volume_report(batch, folder)
     return backfill.read_volume_report(spark, folder)
+
+
+def bronze_erasure_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw folder once the payloads of the users who asked for erasure have been purged."""
+    folder, files = new_folder(spark, "raw"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    load(spark, data_dir, "bronze_payloads").repartition(max(files, 2)).write.parquet(folder)
+    erasure.purge_raw(folder, load(spark, data_dir, "erasure_requests"))
+    return bronze.read_raw(spark, folder)
+
+
+def user_erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stored reports once the users who asked for erasure have left the table."""
+    table, requests = _new_silver_table(spark), load(spark, data_dir, "erasure_requests")
+    table.replace(load(spark, data_dir, "payments"))
+    reports = {
+        name: ParquetTable(spark, new_folder(spark, name), report.keys)
+        for name, report in erasure.REPORTS.items()
+    }
+    erasure.store_reports(table, reports)
+    receipts = ParquetTable(spark, new_folder(spark, "receipts"), erasure.RECEIPT_KEYS)
+    erasure.erase_users(table, reports, receipts, requests)
+    return erasure.read_reports(reports)

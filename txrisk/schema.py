@@ -77,3 +77,17 @@ FX_RATE_SCHEMA = _schema(
     valid_from=TimestampType(),
     usd_per_unit=DoubleType(),
 )
+
+ERASURE_REQUEST_SCHEMA = _schema(
+    request_id=LongType(),
+    user_id=StringType(),
+    requested_at=TimestampType(),
+)
+
+ADJUSTMENT_SCHEMA = _schema(
+    adjustment_id=LongType(),
+    transaction_id=StringType(),
+    kind=StringType(),
+    amount=DoubleType(),
+    booked_at=TimestampType(),
+)

@@ -20,6 +20,8 @@ DATASET_SCHEMAS = {
     "metric_samples": schema.METRIC_SAMPLE_SCHEMA,
     "fraud_reviews": schema.FRAUD_REVIEW_SCHEMA,
     "fx_rates": schema.FX_RATE_SCHEMA,
+    "erasure_requests": schema.ERASURE_REQUEST_SCHEMA,
+    "payment_adjustments": schema.ADJUSTMENT_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ Any others may back a DataFrame that the caller still holds; they stay below
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,7 +39,20 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder."""
-    return f"{shared_root(spark)}/txrisk/{spark.sparkContext.applicationId}/{unique_name(label)}"
+    return f"{_own_root(spark)}/{unique_name(label)}"
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those of the folders that this run has made, and return the others untouched."""
+    own_prefix = f"{Location(spark, _own_root(spark))}/"
+    located = [Location(spark, folder) for folder in folders]
+    _remove([folder for folder in located if str(folder).startswith(own_prefix)])
+    return [str(folder) for folder in located if folder.exists()]
+
+
+def _own_root(spark: SparkSession) -> str:
+    """Everything below this folder was made by the library in the running application."""
+    return f"{shared_root(spark)}/txrisk/{spark.sparkContext.applicationId}"
 
 
 def intermediate_folder(spark: SparkSession, label: str) -> str:
@@ -106,6 +119,6 @@ def _noting_intermediates() -> Iterator[list[Location]]:
 
 
 def _remove(made: list[Location]) -> None:
-    """The library's only deletion, of folders that ``intermediate_folder`` named in this run."""
+    """The library's only deletion, of what lies in the folders that this run has named."""
     for folder in made:
         folder.file_system.delete(folder.path, True)

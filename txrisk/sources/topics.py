@@ -5,13 +5,15 @@ Both give streams with the columns of ``BROKER_RECORD_SCHEMA`` and take messages
 ``name`` may list several topics, separated by commas.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txrisk.operators.lookups import lookup_join
+from txrisk.operators.running import place, running
 from txrisk.schema import BROKER_RECORD_SCHEMA, LIVE_TOPIC
 from txrisk.sources.files import Location
 
@@ -77,7 +79,8 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files: an export of a broker's log, or a stand-in for a broker.
 
-    Messages that are published here get a partition and a time, but no offset.
+    ``publish`` gives messages a partition and a time, but no offset; ``publish_in_order`` gives
+    them all three. Use only one of the two on a folder.
     """
 
     path: str
@@ -98,14 +101,35 @@ class FolderTopic:
 
         A partition is a subfolder that many tasks write to, so a busy key holds up no task.
         """
-        records = messages.select(
-            F.lit(self.name).alias("topic"),
-            F.pmod(F.xxhash64("key"), F.lit(self.partitions)).alias("partition_id"),
-            F.current_timestamp().alias("record_ts"),
-            "key",
-            "value",
-        )
+        records = self._addressed(messages.select("key", "value"))
         records.write.mode("append").partitionBy("partition_id").parquet(self.path)
 
+    def publish_in_order(self, messages: DataFrame, order: Sequence[str], run_number: int) -> None:
+        """Append messages at the next offsets of their partitions, by their ``order`` columns.
+
+        Those must be unique and not null. A run appears whole, and once however often it is
+        repeated. Offsets are running counts, so many tasks share the numbering of a partition.
+        """
+        spark, partition = messages.sparkSession, ["partition_id"]
+        run_folder = Location(spark, self.path) / f"run_number={run_number}"
+        if run_folder.exists():
+            return
+        Location(spark, self.path).make_folder()
+        ends = self.read(spark).groupBy(*partition).agg(F.max("record_offset").alias("last"))
+        placed = running(self._addressed(messages), partition, order, place=place())
+        offset = F.coalesce("last", F.lit(-1)) + F.col("place")
+        records = lookup_join(placed, ends, partition).withColumn("record_offset", offset)
+        writer = records.select(*BROKER_RECORD_SCHEMA.names).write.partitionBy(*partition)
+        run_folder.create_parquet(writer)
+
+    def _addressed(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumns(
+            {
+                "topic": F.lit(self.name),
+                "partition_id": F.pmod(F.xxhash64("key"), F.lit(self.partitions)),
+                "record_ts": F.current_timestamp(),
+            }
+        )
+
 
 Topic = KafkaTopic | FolderTopic
