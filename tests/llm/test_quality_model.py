@@ -29,7 +29,8 @@ def examples(spark, labelled: list[tuple]):
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [(text, int(text in GOOD)) for text in GOOD + JUNK]
-    return fit_quality_model(examples(spark, [*labelled, ("unlabelled", None), (None, None)]))
+    rows = examples(spark, [*labelled, ("unlabelled", None), (None, None)])
+    return fit_quality_model(rows, penalty=0.1)
 
 
 def test_held_out_documents_of_the_corpus(spark, data_dir):

@@ -32,7 +32,7 @@ _EXAMPLES_PER_TASK = 20_000
 _GRID_STEPS_PER_UNIT = 500
 
 # A statistic that hardly varies among the examples is not magnified beyond this.
-_MIN_SPREAD = 0.02
+_MIN_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class QualityModel:
 def fit_quality_model(
     examples: DataFrame,
     n_features: int = 256,
-    bandwidth: float = 4.0,
-    penalty: float = 0.1,
+    bandwidth: float = 8.0,
+    penalty: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on all rows of ``examples`` (text, label) whose label is 0 or 1.
