@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm.support import document, documents, odd_documents, records, stored, token_ids
 from tests.support import assert_same_rows, run_sql
 from txrisk.llm import queries, recipe
+from txrisk.llm.__main__ import main
 from txrisk.sources.scratch import materialize
 from txrisk.specs import sql_spec
 
@@ -77,3 +78,9 @@ def test_dataframe_only_operators_run_no_python(spark, data_root, monkeypatch, c
     plans = capsys.readouterr().out
     assert "Scan parquet" in plans
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_stores_a_query(spark, data_root, tmp_path):
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "secrets")
+    main(["secret_spans", "--data", data_dir, "--output", output], spark)
+    assert spark.read.parquet(output).count() == len(stored(data_dir))
