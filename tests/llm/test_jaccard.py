@@ -90,11 +90,30 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch, request, limits,
     assert links == sorted(link for link in all_links(rows) if standing.issuperset(link))
 
 
-def test_a_large_family_costs_few_comparisons(spark, monkeypatch):
-    compared, verified = [], jaccard._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs whose sets are intersected during the test."""
+    counts, verified = [], jaccard._verified
     monkeypatch.setattr(
-        jaccard, "_verified", lambda p, index: compared.append(p.count()) or verified(p, index)
+        jaccard, "_verified", lambda p, index: counts.append(p.count()) or verified(p, index)
     )
+    return counts
+
+
+def test_a_family_just_below_the_threshold_is_not_compared_pair_by_pair(spark, compared):
+    rng, words = random.Random(8), prose(1, 200).split()
+
+    def variant(number: int) -> str:
+        changed = set(rng.sample(range(5, 195, 5), 4))
+        return " ".join(f"v{number}" if n in changed else word for n, word in enumerate(words))
+
+    rows = [document(n, variant(n)) for n in range(400)]
+    groups = records(near_duplicate_groups(index_shingles(documents(spark, rows))))
+    assert {row["doc_id"]: row["component_id"] for row in groups} == components(rows)
+    assert sum(compared) < 0.1 * len(rows) ** 2 / 2
+
+
+def test_a_large_family_costs_few_comparisons(spark, compared):
     body, passage = prose(1, 100), prose(2, 60)
     rows = [document(n, f"{body} copy{n}") for n in range(2000)]
     rows += [document(n, f"{passage} {prose(n, 12)}") for n in range(2000, 4000)]

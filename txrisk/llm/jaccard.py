@@ -14,13 +14,13 @@ and if their texts differ, the one with the lowest hash stands for them. Other c
 read, and an empty table gives an empty result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.graphs.components import connected_components
-from txrisk.llm.corpus import with_row
-from txrisk.llm.shingle_index import ShingleIndex
-from txrisk.operators.lookups import Lookup, lookup_join
+from txrisk.llm.selection import keep_once
+from txrisk.llm.shingle_index import PARITY_WORDS, ShingleIndex
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.skew import SaltedRows
 from txrisk.sources.scratch import materialize
 
@@ -34,7 +34,8 @@ def similar_pairs(index: ShingleIndex) -> DataFrame:
     ``index.members`` says which documents each representative stands for.
     """
     entries = _entries(index.sets.withColumn("component", F.col("doc_id")))
-    return _verified(_pairs_across_components(entries, SaltedRows(entries, ["signature"])), index)
+    contested = _contested(entries, SaltedRows(entries, ["signature"]))
+    return _verified(_pairs_across_components(contested, index), index)
 
 
 def near_duplicate_groups(index: ShingleIndex) -> DataFrame:
@@ -45,28 +46,18 @@ def near_duplicate_groups(index: ShingleIndex) -> DataFrame:
 
     labelled = materialize(_relabel(index.sets.drop("shared"), "doc_id", first), "labelled")
     entries = _entries(labelled)
-    rest = _verified(_pairs_across_components(entries, salted.for_rows(entries)), index)
-    second = _components(rest.selectExpr("component AS doc_id", "other_component AS other_id"))
-
-    grouped = _relabel(_relabel(index.members, "representative", first), "component", second)
+    contested = _contested(entries, salted.for_rows(entries))
+    grouped = _relabel(index.members, "representative", first)
+    if not contested.isEmpty():
+        rest = _verified(_pairs_across_components(contested, index), index)
+        second = _components(rest.selectExpr("component AS doc_id", "other_component AS other_id"))
+        grouped = _relabel(grouped, "component", second)
     return grouped.withColumnRenamed("component", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have the lowest id of their group; a repeated id stays once."""
-    by_id = groups.groupBy("doc_id", "component_id").count()
-    is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
-    exceptions = by_id.where("doc_id != component_id OR (doc_id IS NOT NULL AND count > 1)")
-    listed = Lookup.store(exceptions.select("doc_id", is_first), ["doc_id"])
-    rows = with_row(docs, "doc_id")
-    kept = listed.join(rows, "anti").select("row.*")
-    repeated_ids = listed.rows.where("is_first")
-    if repeated_ids.isEmpty():
-        return kept
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"), F.to_json("row"))
-    repeats = lookup_join(rows, repeated_ids, ["doc_id"], "semi")
-    once = repeats.withColumn("place", F.row_number().over(order)).where("place = 1")
-    return kept.union(once.select("row.*"))
+    return keep_once(docs, groups, ["doc_id"], F.col("doc_id") == F.col("component_id"))
 
 
 def _entries(sets: DataFrame) -> DataFrame:
@@ -90,6 +81,14 @@ def _sizes_fit() -> Column:
     return (F.col("size") <= F.col("other_largest")) & (F.col("other_size") <= F.col("largest"))
 
 
+def _parities_fit(percent: int) -> Column:
+    """Every parity bit that differs, like every private shingle, proves one that is not in both."""
+    own, other = F.col("parities"), F.col("other_parities")
+    bits = (F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(PARITY_WORDS))
+    unshared = sum(bits, F.col("private") + F.col("other_private"))
+    return unshared * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def _pairs_with_centres(entries: DataFrame, salted: SaltedRows) -> DataFrame:
     """Pair each holder of a signature with the one that differs least before that signature."""
     holder = F.struct((F.col("size") - F.col("largest")).alias("differs"), "doc_id", "size")
@@ -105,16 +104,22 @@ def _pairs_with_centres(entries: DataFrame, salted: SaltedRows) -> DataFrame:
     return paired.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
-def _pairs_across_components(entries: DataFrame, salted: SaltedRows) -> DataFrame:
-    """All pairs from different components that share a signature and whose sizes fit."""
+def _contested(entries: DataFrame, salted: SaltedRows) -> DataFrame:
+    """The entries that may have a partner in another component."""
+    fitting = (F.col("size") <= F.col("most_largest")) & (F.col("least_size") <= F.col("largest"))
+    return materialize(salted.join(_contested_signatures(entries)).where(fitting), "contested")
+
+
+def _pairs_across_components(contested: DataFrame, index: ShingleIndex) -> DataFrame:
+    """All pairs from different components that share a signature and that no bound rules out."""
     lanes = F.ceil(F.col("holders") / _TILE_SIDE)
     outsider_lanes = F.ceil(F.col("outsiders") / _TILE_SIDE)
-    fitting = (F.col("size") <= F.col("most_largest")) & (F.col("least_size") <= F.col("largest"))
-    contested = materialize(salted.join(_contested_signatures(entries)).where(fitting), "contested")
+    summaries = index.sets.select("doc_id", "private", "parities")
+    contested = SaltedRows(contested, ["doc_id"]).join(summaries)
 
     # Every such pair has an end outside the signature's main component, so that is never joined
     # with itself, however large it is.
-    described = ("doc_id", "component", "size", "largest")
+    described = ("doc_id", "component", "size", "largest", "private", "parities")
     holders = contested.select(
         "signature",
         "main",
@@ -125,11 +130,12 @@ def _pairs_across_components(entries: DataFrame, salted: SaltedRows) -> DataFram
     outsiders = contested.where("component != main").select(
         "signature", _all_lanes(lanes), _own_lane(outsider_lanes), *described
     )
-    outsiders = outsiders.toDF(
-        "signature", "row", "column", "other_id", "other_component", "other_size", "other_largest"
-    )
-    paired = holders.join(outsiders, ["signature", "row", "column"]).where(
-        _sizes_fit() & F.expr("component = main OR component < other_component")
+    tile = ["signature", "row", "column"]
+    outsiders = outsiders.toDF(*tile, "other_id", *(f"other_{name}" for name in described[1:]))
+    paired = holders.join(outsiders, tile).where(
+        F.expr("component = main OR component < other_component")
+        & _sizes_fit()
+        & _parities_fit(index.scheme.percent)
     )
     ends = (
         F.struct("doc_id", "component"),

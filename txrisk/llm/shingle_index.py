@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from txrisk.llm.batches import binary_array, map_chunks, raw_bytes, run_bounds, value_counts
+from txrisk.llm.selection import keep_once
 from txrisk.llm.signatures import PrefixScheme
 from txrisk.llm.words import MIXER, shingle_sets
 from txrisk.operators.lookups import lookup_join
@@ -34,6 +35,9 @@ from txrisk.sources.scratch import materialize
 # broadcast table never has more rows than this.
 MAX_COMMON_SHINGLES = 2**18
 
+# Each set is summed up in this many 64-bit words: a bit says if an odd number of shingles hit it.
+PARITY_WORDS = 4
+
 # Counting a bucket takes about a hundred bytes of memory for each of its shingles.
 _SHINGLES_PER_BUCKET = 2_000_000
 
@@ -45,7 +49,9 @@ _SET_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
         "size": pa.int64(),
+        "private": pa.int64(),
         "shared": pa.list_(pa.int64()),
+        "parities": pa.list_(pa.int64()),
         "signatures": pa.list_(pa.int64()),
         "largest": pa.list_(pa.int64()),
     }
@@ -56,8 +62,9 @@ _SET_SCHEMA = pa.schema(
 class ShingleIndex:
     """``members`` has each row's doc_id, text_hash, n_shingles and its set's ``representative``.
 
-    ``sets`` has the representatives that may be similar to another: doc_id, size, the ``shared``
-    shingles that others have too, the ``signatures``, and the ``largest`` partner for each.
+    ``sets`` has the representatives that may be similar to another: doc_id, size, the number of
+    ``private`` shingles, the ``shared`` ones that others have too and their ``parities``, the
+    ``signatures``, and the ``largest`` partner for each of those.
     """
 
     members: DataFrame
@@ -123,9 +130,8 @@ def index_shingles(
     buckets = max(-(-total // _SHINGLES_PER_BUCKET), partitions)
     common = spark.sparkContext.broadcast(_common_shingles(measured))
 
-    version = ["doc_id", "text_hash"]
-    skipped = members.where("NOT is_indexed").select(*version).distinct()
-    indexed = lookup_join(texts.where("doc_id IS NOT NULL"), skipped, version, "anti")
+    named = texts.where("doc_id IS NOT NULL")
+    indexed = keep_once(named, members, ["doc_id", "text_hash"], F.col("is_indexed"))
 
     def in_buckets(rows: DataFrame):
         return rows.repartitionById(buckets, "bucket").groupBy("bucket")
@@ -199,10 +205,9 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def _deal(chunk: pa.RecordBatch, width: int, common: pd.Series, buckets: int) -> pa.Table:
     """Deal postings by shingle. Common ones need no counting, so they are spread by document."""
-    firsts = np.unique(chunk["doc_id"], return_index=True)[1]
-    sets = shingle_sets(chunk["text"].take(firsts), width)
+    sets = shingle_sets(chunk["text"], width)
     sizes = np.array([len(shingles) for shingles in sets], np.int32)
-    shingles, doc_ids = np.concatenate(sets), chunk["doc_id"].to_numpy()[firsts].repeat(sizes)
+    shingles, doc_ids = np.concatenate(sets), chunk["doc_id"].to_numpy().repeat(sizes)
     frequencies = common.reindex(shingles, fill_value=0).to_numpy(np.int32)
     keys = np.where(frequencies > 0, doc_ids, shingles)
     postings = _Postings(shingles, doc_ids, sizes.repeat(sizes), frequencies)
@@ -227,11 +232,17 @@ def _signed_sets(rows: pa.Table, scheme: PrefixScheme) -> Iterator[dict]:
         size = int(postings.sizes[start])
         if end - start < scheme.least_overlap(size):
             continue
-        # A row that is repeated in several chunks brings its shingles once from each.
-        shared, firsts = np.unique(postings.shingles[start:end], return_index=True)
-        frequencies = postings.frequencies[start:end][firsts]
-        by_rarity = np.argsort(frequencies, kind="stable")
+        shared, frequencies = postings.shingles[start:end], postings.frequencies[start:end]
+        by_rarity = np.lexsort((shared, frequencies))
         signatures, largest = scheme.signatures(shared[by_rarity], frequencies[by_rarity], size)
         if len(signatures):
-            values = (postings.doc_ids[start], size, shared, signatures, largest)
-            yield dict(zip(_SET_SCHEMA.names, values))
+            hits = np.bincount((shared >> 32) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+            yield {
+                "doc_id": postings.doc_ids[start],
+                "size": size,
+                "private": size - len(shared),
+                "shared": np.sort(shared),
+                "parities": np.packbits(hits % 2).view(np.int64),
+                "signatures": signatures,
+                "largest": largest,
+            }

@@ -7,9 +7,9 @@ of context on either side, since that is all a boundary depends on. Only those a
 and only the sums above them change.
 
 A tree belongs to a ``doc_id`` and the hash of a text, so it is never applied to another version.
-A null text is empty and has no tokens. Repeated rows share one tree and are edited alike. Rows
-without an id are counted but cannot be edited. Other columns are not read, and empty tables give
-empty results.
+A null text is empty and has no tokens. Edits apply to every text under their id, so repeated rows
+are edited alike, and rows without an id are counted but cannot be edited. Other columns are not
+read, and empty tables give empty results.
 """
 
 from collections.abc import Callable, Iterable, Iterator
