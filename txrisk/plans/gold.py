@@ -26,13 +26,13 @@ def _overwrite_report(report: DataFrame, folder: str) -> DataFrame:
     A folder that holds anything else is taken for a wrong path.
     """
     spark = report.sparkSession
-    names = list(Location(spark, folder).visible_names())
-    if names and not (
-        all(name.startswith("part-") for name in names)
+    target = Location(spark, folder)
+    if (visible := target.count("[!_.]*")) and not (
+        visible == target.count("part-*")
         and set(REPORT_COLUMNS) <= set(spark.read.parquet(folder).columns)
     ):
         raise FileExistsError(f"{folder} holds something other than a risk report")
-    Location(spark, folder).replace_parquet(report.write)
+    target.replace_parquet(report.write)
     return spark.read.schema(report.schema).parquet(folder)
 
 

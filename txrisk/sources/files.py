@@ -41,6 +41,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """The number of names in the folder that match a glob pattern."""
+        return len(self.file_system.globStatus((self / pattern).path) or ())
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 
@@ -89,20 +93,25 @@ class Location:
         """
         self.finish_replacing()
         self._beside("next").create_parquet(writer)
+        if self.exists():
+            self._retire(self)
         self.finish_replacing()
 
     def finish_replacing(self) -> None:
-        """Complete a swap that was stopped between its renames, if there was one."""
+        """Complete a swap that was stopped between its renames, or give up one stopped before."""
         successor = self._beside("next")
-        if successor.exists():
-            if self.exists():
-                self.superseded().make_folder()
-                self.move_to(self.superseded() / uuid.uuid4().hex)
+        if successor.exists() and self.exists():
+            self._retire(successor)
+        elif successor.exists():
             successor.move_to(self)
 
     def superseded(self) -> "Location":
         return self._beside("superseded")
 
+    def _retire(self, folder: "Location") -> None:
+        self.superseded().make_folder()
+        folder.move_to(self.superseded() / uuid.uuid4().hex)
+
     def _beside(self, role: str) -> "Location":
         """A path next to this one, under a name that Spark's readers skip."""
         parent, _, name = str(self).rpartition("/")
