@@ -74,7 +74,7 @@ def test_a_tree_follows_any_series_of_edits(text, data):
         assert tree.sums[:, 1].tolist() == [len(text), len(token_ids(text))]
 
 
-def test_stored_trees_take_two_rounds_of_edits_cheaply(spark, either_size):
+def test_stored_trees_take_successive_edits_cheaply(spark, either_size):
     vocabulary, text = Vocabulary.load(spark), prose(3, 20_000)
     docs = documents(spark, [document(1, text), document(2, "left alone")])
     trees = build_trees(docs, vocabulary)

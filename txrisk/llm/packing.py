@@ -79,7 +79,8 @@ def pack_documents(
     With ``with_ids``, the ``ids`` are returned too, ready for ``assemble_sequences``.
     """
     schema = ", ".join(f"{name} bigint" for name in _PIECE_COLUMNS) + ", ids array<int>" * with_ids
-    cut = map_chunks(docs, lambda c: _pieces(c, vocabulary, capacity, separator, with_ids), schema)
+    texts = docs.select("doc_id", "text")
+    cut = map_chunks(texts, lambda c: _pieces(c, vocabulary, capacity, separator, with_ids), schema)
     pieces = materialize(cut.withColumn("piece", F.col("piece").cast("int")), "pieces")
 
     plan = plan_slots(dict(pieces.groupBy("length").count().collect()), capacity)

@@ -1,6 +1,6 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations.
 
-Linked documents start out dealt evenly. In each round, some of them ask to move to the shard that
+Linked documents start out dealt evenly. In each pass, some of them ask to move to the shard that
 holds most of their neighbours. Requests in opposite directions are granted in pairs, and further
 ones as far as the target has room, the largest gains first. Documents without links then fill up
 every shard, so that the shards' row counts are at most one apart.
@@ -26,7 +26,7 @@ from txrisk.sources.scratch import materialize
 # The quotas, one for each pair of shards, are worked out in memory and broadcast.
 MAX_SHARDS = 1024
 
-# The search ends after this many rounds in a row that together save under 1% of the cut links.
+# The search ends after this many passes in a row that together save under 1% of the cut links.
 _PATIENCE = 3
 _MIN_SAVING = 0.01
 
@@ -55,7 +55,10 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame
     in_shard = numbered(linked.select("doc_id", "shard"), ["shard"], ["doc_id"])
     placed = rows.join(in_shard.withColumnRenamed("rank", "slot"), "doc_id")
     taken = [loads.get(shard, 0) for shard in range(shards)]
-    filling = _fill(rows.join(linked, "doc_id", "anti"), taken, capacities)
+    # Rows are dealt out by their id, so those without one are dealt by their content.
+    content = F.when(F.isnull("doc_id"), F.xxhash64(F.to_json("row")))
+    unlinked = rows.join(linked, "doc_id", "anti").withColumn("doc_id", F.nvl("doc_id", content))
+    filling = _fill(unlinked, taken, capacities)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.unionByName(filling).select(row.alias("row")).select("row.*")
 
@@ -122,7 +125,7 @@ def _propagate(edges: DataFrame, capacities: Sequence[int]) -> DataFrame:
 def _wishes(nodes: DataFrame, by_other_end: SaltedRows, turn: int) -> DataFrame:
     """Each node's ``cut`` links, the ``target`` shard that draws it most and its ``gain`` there.
 
-    If neighbours moved at once they would chase each other. So in each round some nodes hold
+    If neighbours moved at once they would chase each other. So in each pass some nodes hold
     still, and a node moves only to a shard where such a neighbour awaits it. First the hubs hold
     still, which outrank all their neighbours by degree; after that, a pseudo-random half.
     """

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -28,6 +28,7 @@ from txrisk.llm.selection import keep_once
 from txrisk.llm.signatures import PrefixScheme
 from txrisk.llm.words import MIXER, shingle_sets
 from txrisk.operators.lookups import lookup_join
+from txrisk.operators.skew import max_slices
 from txrisk.session import session_settings
 from txrisk.sources.scratch import materialize
 
@@ -133,8 +134,8 @@ def index_shingles(
     named = texts.where("doc_id IS NOT NULL")
     indexed = keep_once(named, members, ["doc_id", "text_hash"], F.col("is_indexed"))
 
-    def in_buckets(rows: DataFrame):
-        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+    def in_buckets(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(buckets, max_slices(spark)), "bucket").groupBy("bucket")
 
     dealt = map_chunks(indexed, lambda c: _deal(c, width, common.value, buckets), _PACKED_COLUMNS)
     shared = in_buckets(dealt).applyInArrow(lambda b: _keep_shared(b, buckets), _PACKED_COLUMNS)
