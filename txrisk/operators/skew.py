@@ -72,7 +72,8 @@ class SaltedRows:
         lanes = F.coalesce("_lanes", F.lit(1))
         # Unlike a random number, this is the same when a lost task runs again. The partition
         # number is in it so that identical copies of a row are spread too.
-        salt = F.hash(F.spark_partition_id(), *self._rows.columns)
+        hashable = (name for name, kind in self._rows.dtypes if "map<" not in kind)
+        salt = F.hash(F.spark_partition_id(), *hashable)
         own_lane = F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0)
         every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
         dealt = self._with_lanes(self._rows).withColumn("_lane", own_lane).drop("_lanes")
