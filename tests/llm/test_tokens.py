@@ -20,7 +20,7 @@ from tests.llm.support import (
     token_ids,
     tokenizer,
 )
-from txrisk.llm import queries, recipe
+from txrisk.llm import queries, recipe, tokens
 from txrisk.llm.corpus import load
 from txrisk.llm.token_trees import (
     Edit,
@@ -58,6 +58,13 @@ def test_spans_give_the_ids_of_the_whole_text(texts):
     assert [encoded.ids[a:b].tolist() for a, b in bounds] == list(map(token_ids, texts))
 
 
+def test_a_memo_that_keeps_overflowing_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 5000)
+    forgetful = SpanEncoder(tokenizer().to_str())
+    for text in (prose(seed, 400, "aeb") for seed in range(20)):
+        assert forgetful.encode(pa.array([text])).ids.tolist() == token_ids(text)
+
+
 @settings(max_examples=200, deadline=None)
 @given(TEXTS, st.data())
 def test_a_tree_follows_any_series_of_edits(text, data):

@@ -73,6 +73,8 @@ def map_chunks(
         for batch in batches:
             for part in chunk_slices(batch["text"], limit):
                 yield from pa.table(function(batch[part])).to_batches()
+                # Workers outlive their tasks, and Arrow's allocator would keep all that it has had.
+                pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession)
     return rows.withColumn("text", whole_text()).mapInArrow(on_partition, schema)

@@ -13,6 +13,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,9 +23,11 @@ from txrisk.sources.files import Location
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker forgets the spans that it has encoded when they come to take about this much memory.
-_MEMO_BYTES = 128 * 1024 * 1024
-_BYTES_PER_MEMO_ENTRY = 120
+# A worker remembers the spans that it has encoded until they take this much memory with their ids.
+_MEMO_BYTES = 24 * 1024 * 1024
+
+# Encoding a span takes as long as passing over this many in the memo, so a few go without it.
+_LOOKUPS_PER_ENCODING = 200
 
 _SPANS_PER_CALL = 64
 
@@ -60,8 +63,8 @@ class SpanEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._spans = self._ids = pa.array([], pa.binary())
+        self._was_reused = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         data, bounds = raw_bytes(texts)
@@ -69,34 +72,38 @@ class SpanEncoder:
         is_bound[bounds] = True
         byte_bounds = np.flatnonzero(is_bound)
         spans = binary_array(data, byte_bounds).dictionary_encode()
-        distinct = self._ids_of(spans.dictionary.to_numpy(zero_copy_only=False))
-        packed, packed_bounds = raw_bytes(distinct.take(spans.indices))
+        packed, packed_bounds = raw_bytes(self._ids_of(spans.dictionary).take(spans.indices))
         text_bounds = np.searchsorted(byte_bounds, bounds)
         return EncodedTexts(data, packed.view("<u4"), text_bounds, byte_bounds, packed_bounds // 4)
 
-    def _ids_of(self, spans: np.ndarray) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        ids = np.fromiter(map(self._memo.get, spans), object, len(spans))
-        unseen = np.flatnonzero(~ids.astype(bool))
-        if len(unseen):
-            ids[unseen] = self._learn(spans[unseen].tolist())
-        return pa.array(ids, pa.large_binary())
-
-    def _learn(self, spans: list[bytes]) -> np.ndarray:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The memo is a pair of Arrow arrays, which takes a fraction of a dictionary's memory."""
+        if len(distinct) * _LOOKUPS_PER_ENCODING < len(self._spans):
+            return self._encode_each(distinct)
+        if self._spans.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._spans, self._ids = (a.filter(self._was_reused) for a in (self._spans, self._ids))
+            self._was_reused = np.zeros(len(self._spans), bool)
+        wanted_as = pc.index_in(self._spans, distinct).fill_null(-1).to_numpy()
+        is_wanted, places = wanted_as >= 0, np.full(len(distinct), -1)
+        places[wanted_as[is_wanted]] = np.flatnonzero(is_wanted)
+
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._spans) + np.arange(len(unseen))
+        self._spans = pa.concat_arrays([self._spans, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(unseen)])
+        self._was_reused = np.pad(self._was_reused | is_wanted, (0, len(unseen)))
+        return self._ids.take(places)
+
+    def _encode_each(self, spans: pa.Array) -> pa.Array:
         """Encode spans many to a call, joined wherever they would be split again."""
-        joined, bounds = b"".join(spans), bounds_of(list(map(len, spans)))
-        starts_call = ~_word_ends(np.frombuffer(joined, np.uint8))[bounds]
+        data, bounds = raw_bytes(spans)
+        starts_call = ~_word_ends(data)[bounds]
         starts_call[::_SPANS_PER_CALL] = True
-        calls = (joined[a:b].decode() for a, b in pairwise(bounds[starts_call].tolist()))
+        calls = (data[a:b].tobytes().decode() for a, b in pairwise(bounds[starts_call].tolist()))
         encode = self._tokenizer.encode_batch_fast
         encodings = (encode([text], add_special_tokens=False)[0].ids for text in calls)
         ids = np.fromiter(chain.from_iterable(encodings), "<u4")
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        by_span = binary_array(ids, id_bounds).to_numpy(zero_copy_only=False)
-        self._memo.update(zip(spans, by_span))
-        self._memo_bytes += len(joined) + ids.nbytes + _BYTES_PER_MEMO_ENTRY * len(spans)
-        return by_span
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 @dataclass(frozen=True)
