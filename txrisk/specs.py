@@ -15,6 +15,8 @@ _SHARED_STEP = re.compile(r"\{\{(\w+) (\w+)\}\}")
 def sql_spec(query: Callable) -> str | None:
     """The SQL for a query function, or None if its result is not fixed exactly."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(statement.read_text()) if statement.is_file() else None
 
