@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 from pathlib import Path
 
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import whole_text
+from txrisk.session import session_settings
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import new_folder
 
 # Arrays made from a text take many times its size, so a batch is worked off in chunks this large.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_library(spark: SparkSession) -> None:
     """Let the application's Python workers import this library, even if it is not installed."""
@@ -38,10 +42,16 @@ def _ship(application_id: str) -> None:
     spark.sparkContext.addPyFile(str(target))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark sends Python a few chunks at a time. It holds every batch outside
+    its heap, and the worker holds it twice more."""
+    return session_settings(spark, {_BATCH_BYTES_SETTING: str(4 * CHUNK_BYTES)})
+
+
 def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each with about ``limit`` bytes or one longer text."""
+    """Consecutive runs of whole texts, which exceed ``limit`` bytes only by their last text."""
     lengths = pc.binary_length(texts).to_numpy()
-    chunk = np.cumsum(lengths, dtype=np.int64) // limit
+    chunk = bounds_of(lengths)[:-1] // limit
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
@@ -73,8 +83,9 @@ def map_chunks(
         for batch in batches:
             for part in chunk_slices(batch["text"], limit):
                 yield from pa.table(function(batch[part])).to_batches()
-                # Workers outlive their tasks, and Arrow's allocator would keep all that it has had.
+                # Workers outlive their tasks, and the allocators would keep all that they have had.
                 pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     ship_library(rows.sparkSession)
     return rows.withColumn("text", whole_text()).mapInArrow(on_partition, schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.batches import map_chunks
+from txrisk.llm.batches import map_chunks, small_batches
 from txrisk.llm.numbering import numbered
 from txrisk.llm.tokens import Vocabulary
 from txrisk.sources.scratch import materialize
@@ -81,7 +81,8 @@ def pack_documents(
     schema = ", ".join(f"{name} bigint" for name in _PIECE_COLUMNS) + ", ids array<int>" * with_ids
     texts = docs.select("doc_id", "text")
     cut = map_chunks(texts, lambda c: _pieces(c, vocabulary, capacity, separator, with_ids), schema)
-    pieces = materialize(cut.withColumn("piece", F.col("piece").cast("int")), "pieces")
+    with small_batches(docs.sparkSession):
+        pieces = materialize(cut.withColumn("piece", F.col("piece").cast("int")), "pieces")
 
     plan = plan_slots(dict(pieces.groupBy("length").count().collect()), capacity)
     slots = docs.sparkSession.createDataFrame(_bigint_table(plan, Slots._fields))

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from txrisk.llm.batches import binary_array, map_chunks, raw_bytes, run_bounds, value_counts
+from txrisk.llm.batches import (
+    binary_array,
+    map_chunks,
+    raw_bytes,
+    run_bounds,
+    small_batches,
+    value_counts,
+)
 from txrisk.llm.selection import keep_once
 from txrisk.llm.signatures import PrefixScheme
 from txrisk.llm.words import MIXER, shingle_sets
@@ -123,7 +130,8 @@ def index_shingles(
     spark, text_hash = docs.sparkSession, F.xxhash64("text").alias("text_hash")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash, "text")
     schema = "doc_id bigint, text_hash bigint, digest binary, n bigint, shingle bigint"
-    measured = materialize(map_chunks(texts, lambda c: _measure(c, width), schema), "measured")
+    with small_batches(spark):
+        measured = materialize(map_chunks(texts, lambda c: _measure(c, width), schema), "measured")
     members = materialize(_members(measured.where("shingle IS NULL")), "members")
 
     total = members.where("is_indexed").agg(F.sum("n_shingles")).first()[0] or 0
@@ -143,7 +151,7 @@ def index_shingles(
         lambda rows: pa.Table.from_pylist(list(_signed_sets(rows, scheme)), _SET_SCHEMA),
         from_arrow_schema(_SET_SCHEMA),
     )
-    with session_settings(spark, _RELEASE_SHUFFLES):
+    with small_batches(spark), session_settings(spark, _RELEASE_SHUFFLES):
         return ShingleIndex(members, materialize(sets, "sets"), scheme)
 
 
