@@ -16,40 +16,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     distinct = oriented.where(F.col("high") != F.col("low")).distinct()
-    stars = next(filter(_is_star_forest, iterate(distinct, _contracted, "edges")))
+
+    def contracted(edges: DataFrame) -> DataFrame:
+        # The first step leaves every edge's higher end in place, so one bound serves both.
+        return _small_star(materialize(_large_star(edges, top_degree), "edges"), top_degree)
+
+    for stars in iterate(distinct, contracted, "edges"):
+        unsettled, top_degree = _shape(stars)
+        if not unsettled:
+            break
 
     leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(roots)
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return _small_star(materialize(_large_star(edges), "edges"))
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+def _with_lowest_neighbour(edges: DataFrame, end: str, top_degree: int) -> DataFrame:
     """Add the ``lowest`` of one end of each edge and that end's neighbours."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    joined = SaltedRows(edges, [end]).join(lowest, "left")
+    joined = SaltedRows(edges, [end], busiest=top_degree).join(lowest, "left")
     return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, top_degree: int) -> DataFrame:
     """Every node hands its higher neighbours to its lowest one."""
-    return _with_lowest_neighbour(edges, "low").select("high", F.col("lowest").alias("low"))
+    joined = _with_lowest_neighbour(edges, "low", top_degree)
+    return joined.select("high", F.col("lowest").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, top_degree: int) -> DataFrame:
     """Every node hands its lower neighbours, and itself, to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = _with_lowest_neighbour(edges, "high")
+    joined = _with_lowest_neighbour(edges, "high", top_degree)
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True once no node that has a lower neighbour has any other edge."""
+def _shape(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes have both a lower neighbour and another edge, and the highest degree."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(
         F.count("*").alias("degree"), F.max("is_high").alias("is_high")
     )
-    return nodes.where("is_high = 1 AND degree > 1").isEmpty()
+    return tuple(nodes.selectExpr("count_if(is_high = 1 AND degree > 1)", "max(degree)").first())

@@ -6,7 +6,7 @@ Rows are compared as structs, inside which null equals null and NaN equals NaN.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.lookups import lookup_join
+from txrisk.operators.lookups import Lookup
 
 
 def _packed(rows: DataFrame, fields: list[str], side: str) -> DataFrame:
@@ -32,12 +32,12 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def with_known_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose id is in the batch.
+    """The stored rows whose id is in the batch, which is read twice.
 
     The ids are measured and, if they allow it, broadcast. So the stored table is filtered as it is
     scanned, and only these few rows go on to the outer and anti joins that follow.
     """
-    return lookup_join(stored, batch.select("transaction_id"), ["transaction_id"], "semi")
+    return Lookup(batch.select("transaction_id"), ["transaction_id"]).join(stored, "semi")
 
 
 def upserts(known: DataFrame, batch: DataFrame) -> DataFrame:

@@ -30,11 +30,13 @@ def broadcast_bytes(stored: DataFrame) -> int:
     return stored.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _fits_broadcast(stored: DataFrame, folder: str) -> bool:
+def _fits_broadcast(stored: DataFrame, folder: str | None) -> bool:
     """Small files are no proof, since Parquet stores a long value once however often it repeats."""
     spark = stored.sparkSession
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return Location(spark, folder).size() <= limit and broadcast_bytes(stored) <= limit
+    if folder and Location(spark, folder).size() > limit:
+        return False
+    return broadcast_bytes(stored) <= limit
 
 
 class Lookup:
@@ -43,7 +45,7 @@ class Lookup:
     It is broadcast if its measured size allows; otherwise the join is shuffled and salted.
     """
 
-    def __init__(self, stored: DataFrame, folder: str, keys: Sequence[str]):
+    def __init__(self, stored: DataFrame, keys: Sequence[str], folder: str | None = None):
         self.rows = stored
         self.keys = list(keys)
         self.is_small = _fits_broadcast(stored, folder)
@@ -52,11 +54,11 @@ class Lookup:
     def store(cls, rows: DataFrame, keys: Sequence[str], folder: str | None = None) -> "Lookup":
         """Write the table to a new folder, by default in the shared scratch space."""
         folder = folder or intermediate_folder(rows.sparkSession, "lookup")
-        return cls(write_and_read(rows, folder), folder, keys)
+        return cls(write_and_read(rows, folder), keys, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> "Lookup":
-        return cls(spark.read.parquet(folder), folder, keys)
+        return cls(spark.read.parquet(folder), keys, folder)
 
     def join(
         self,

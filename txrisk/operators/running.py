@@ -167,7 +167,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     sample = slice_sample(rows.select(*keys, _position(order).alias("_cut")))
     sample = materialize(sample, "sample")
     size, busiest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if (busiest or 0) < SAMPLES_PER_SLICE:
+    if (busiest or 0) < 2 * SAMPLES_PER_SLICE:
         return None
     # Thinned to a size that does not grow with the data, a key's sample can be sorted in one task.
     enough = SAMPLES_PER_SLICE * max_slices(rows.sparkSession)

@@ -51,13 +51,22 @@ def join_on(
 class SaltedRows:
     """Rows whose busy keys are dealt over several lanes, ready for any number of joins.
 
-    If ``rows`` is costly to compute, ``sample_from`` names a cheaper frame with the same keys.
+    If ``rows`` is costly to compute, ``sample_from`` names a cheaper frame with the same keys. A
+    caller that has counted the rows of the ``busiest`` key saves the sample if that is not busy.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sample_from: DataFrame | None = None,
+        busiest: int | None = None,
+    ):
         self._rows = rows
         self._keys = list(keys)
-        self._busy_keys = _find_busy_keys(rows if sample_from is None else sample_from, keys)
+        self._busy_keys = None
+        if busiest is None or busiest >= 2 * min_slice_rows(rows.sparkSession):
+            self._busy_keys = _find_busy_keys(rows if sample_from is None else sample_from, keys)
 
     def for_rows(self, rows: DataFrame) -> "SaltedRows":
         """The same lanes for other rows whose keys are spread alike, without sampling again."""

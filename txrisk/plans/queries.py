@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import event_time
 from txrisk.operators import audit, changes, cleansing, parsing, profiling, quality, risk
-from txrisk.operators.lookups import Lookup, lookup_join
+from txrisk.operators.lookups import Lookup
 from txrisk.plans import backfill, bronze, erasure, gate, gold, publishing, runs, silver, staging
 from txrisk.schema import LIVE_TOPIC, PAYLOAD, TRANSACTION_KEYS
 from txrisk.session import side_by_side
@@ -133,7 +133,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(load(spark, data_dir, "payments"))
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
     actions = silver.merge_batch(batch, table)
-    merged = lookup_join(table.read(), actions, TRANSACTION_KEYS)
+    merged = Lookup(actions, TRANSACTION_KEYS).join(table.read())
     return merged.fillna({"merge_action": "unchanged"})
 
 
