@@ -32,12 +32,12 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def with_known_id(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose id is in the batch, which is read twice.
+    """The stored rows whose id is in the batch, which is read several times.
 
-    The ids are measured and, if they allow it, broadcast. So the stored table is filtered as it is
-    scanned, and only these few rows go on to the outer and anti joins that follow.
+    The ids are broadcast, or a Bloom filter of them if they are many. So the stored table is
+    filtered as it is scanned, and only these few rows go on to the joins that follow.
     """
-    return Lookup(batch.select("transaction_id"), ["transaction_id"]).join(stored, "semi")
+    return Lookup(batch.select("transaction_id"), ["transaction_id"]).sparse_join(stored, "semi")
 
 
 def upserts(known: DataFrame, batch: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Joins with derived tables whose size is only known once they have been computed."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.operators.key_filter import MAX_USEFUL_KEYS, KeyFilter
 from txrisk.operators.skew import SaltedRows, join_on
 from txrisk.session import side_by_side
 from txrisk.sources.files import Location
-from txrisk.sources.scratch import intermediate_folder, write_and_read
+from txrisk.sources.scratch import intermediate_folder, materialize, write_and_read
 
 # A lookup table is broadcast if its rows, uncompressed, take no more than this.
 BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
@@ -72,6 +73,28 @@ class Lookup:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, nulls_match)
         return SaltedRows(facts, self.keys, sample_from).join(self.rows, how, nulls_match)
 
+    def sparse_join(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        sample_from: DataFrame | None = None,
+        nulls_match: bool = False,
+    ) -> DataFrame:
+        """The same rows as ``join``, for a table that matches only a small part of the facts.
+
+        If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead,
+        and only the facts that pass it are shuffled. Left and anti joins read ``facts`` a second
+        time for the others, so it must give the same rows whenever it is read.
+        """
+        if self.is_small or not self._hashes_like(facts) or self._key_filter is None:
+            return self.join(facts, how, sample_from, nulls_match)
+        passing, unmatched = self._key_filter.split(facts)
+        # Unless they are stored, the optimizer moves a semi or anti join ahead of the filter.
+        joined = self.join(materialize(passing, "passing"), how, nulls_match=nulls_match)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
     def narrowed_to(self, batch: DataFrame) -> "Lookup":
         """The rows that a micro-batch asks for: a large table is then scanned, not shuffled."""
         if self.is_small:
@@ -79,6 +102,16 @@ class Lookup:
         asked_for = keys_of(batch, self.keys)
         return Lookup.store(asked_for(self.rows), self.keys)
 
+    def _hashes_like(self, facts: DataFrame) -> bool:
+        """Equal numbers of different types match in a join, but their hashes differ."""
+        return facts.select(*self.keys).dtypes == self.rows.select(*self.keys).dtypes
+
+    @cached_property
+    def _key_filter(self) -> KeyFilter | None:
+        """None if a filter that can be broadcast would be too full to stop much."""
+        count = self.rows.count()
+        return KeyFilter(self.rows, self.keys, count) if count <= MAX_USEFUL_KEYS else None
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -90,7 +123,7 @@ def lookup_join(
 def keys_of(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose key, which may be null, occurs in ``batch``."""
     wanted = Lookup.store(batch.select(*keys).distinct(), keys)
-    return lambda rows: wanted.join(rows, "semi", nulls_match=True)
+    return lambda rows: wanted.sparse_join(rows, "semi", nulls_match=True)
 
 
 def store_lookups(*tables: tuple[DataFrame, Sequence[str]]) -> list[Lookup]:

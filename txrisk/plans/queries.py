@@ -133,7 +133,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(load(spark, data_dir, "payments"))
     batch = silver.identified_batch(load(spark, data_dir, "bronze_payloads"))
     actions = silver.merge_batch(batch, table)
-    merged = Lookup(actions, TRANSACTION_KEYS).join(table.read())
+    merged = Lookup(actions, TRANSACTION_KEYS).sparse_join(table.read())
     return merged.fillna({"merge_action": "unchanged"})
 
 

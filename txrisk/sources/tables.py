@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.operators.lookups import broadcast_bytes
+from txrisk.operators.lookups import Lookup, broadcast_bytes
 from txrisk.operators.skew import join_on
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize, unique_name
@@ -195,8 +195,10 @@ class ParquetTable:
         key_bytes = broadcast_bytes(keys)
 
         def merged_into(stored: DataFrame) -> str:
-            changed = F.broadcast(keys) if key_bytes <= MAX_NEWER_KEY_BYTES else keys
-            standing = join_on(stored, changed, self.keys, "anti")
+            if key_bytes <= MAX_NEWER_KEY_BYTES:
+                standing = join_on(stored, F.broadcast(keys), self.keys, "anti")
+            else:
+                standing = Lookup(keys, self.keys).sparse_join(stored, "anti", nulls_match=True)
             return self._write(standing.unionByName(changes.where("NOT _deleted").drop("_deleted")))
 
         newer_key_bytes = current.newer_key_bytes + key_bytes
