@@ -43,6 +43,12 @@ def test_odd_vectors_and_fewer_than_k_candidates(spark):
     assert_same_rows(search(spark, usable + unusable + repeats, 20), by_sorting(usable, 20))
 
 
+@pytest.mark.parametrize("extreme", [127, 128, -129, 2**15])
+def test_components_at_the_limits_of_the_narrow_types(spark, extreme):
+    embeddings = [(n, [extreme / 64, (n - 3) / 64, extreme / 64]) for n in range(6)]
+    assert_same_rows(search(spark, embeddings, 3), by_sorting(embeddings, 3))
+
+
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     embeddings = [(n, [2.0**23, (n % 5 + 1) / 64]) for n in range(8)]
     assert_same_rows(search(spark, embeddings, 3), by_sorting(embeddings, 3))

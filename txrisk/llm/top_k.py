@@ -12,14 +12,16 @@ Other columns are not read, and without queries or candidates the result is empt
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.batches import run_bounds, ship_library
+from txrisk.operators.skew import max_slices
 from txrisk.sources.scratch import iterate, materialize
 
 # Doubles hold integers exactly up to the first, and ranges of scores must fit in a bigint.
@@ -28,10 +30,25 @@ _MAX_SCORE = 2**61
 
 _QUERIES_PER_PRODUCT = 64
 
+# Vectors are shuffled once for every block that they meet, as the first of these types that fits.
+_COMPONENT_LIMITS = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": math.inf}
+
 # What a task reports for one query, given its search state and the candidates' ids and scores.
 _Report = Callable[[dict, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
+class _Extent(NamedTuple):
+    """How many vectors there are, the length of the longest, and the largest absolute component."""
+
+    vectors: int
+    norm: float
+    component: float
+
+    def compact_vector(self) -> Column:
+        kind = next(kind for kind, limit in _COMPONENT_LIMITS.items() if self.component < limit)
+        return F.col("vector").cast(f"array<{kind}>").alias("vector")
+
+
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Each usable ``vec_id`` with its ``embedding`` as the integer ``vector`` floor(scale * x)."""
     components = F.col("embedding").cast("array<double>")
@@ -46,7 +63,7 @@ def exact_top_k(
     candidates: DataFrame,
     k: int,
     bins: int = 1024,
-    query_block: int = 1024,
+    query_block: int = 8192,
     candidate_block: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` best candidates other than itself: query_id, rank, vec_id and score.
@@ -56,17 +73,18 @@ def exact_top_k(
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
-    (n_queries, query_norm), (n_candidates, candidate_norm) = map(_extent, (queries, candidates))
-    limit = math.ceil(query_norm * candidate_norm * (1 + 1e-9))
+    asked, offered = _extent(queries), _extent(candidates)
+    limit = math.ceil(asked.norm * offered.norm * (1 + 1e-9))
     if limit > _MAX_SCORE:
         raise OverflowError("inner products may exceed 64 bits; quantize with a smaller scale")
-    blocks = (n_queries // query_block + 1, n_candidates // candidate_block + 1)
-    tiles = _Tiles(candidates, *blocks, np.float64 if limit < _EXACT_IN_DOUBLE else np.int64)
+    blocks = (asked.vectors // query_block + 1, offered.vectors // candidate_block + 1)
+    compact = candidates.select("vec_id", offered.compact_vector())
+    tiles = _Tiles(compact, *blocks, np.float64 if limit < _EXACT_IN_DOUBLE else np.int64)
 
     # A query's k-th score lies between low and high, and is the wanted-th best of those that do.
     start = queries.select(
         F.col("vec_id").alias("query_id"),
-        "vector",
+        asked.compact_vector(),
         F.lit(-limit).cast("bigint").alias("low"),
         F.lit(limit).cast("bigint").alias("high"),
         F.lit(k).cast("bigint").alias("wanted"),
@@ -107,15 +125,22 @@ class _Tiles:
                 parts.append(np.array([np.full(len(values[0]), search["query_id"]), *values]))
             return pa.table(list(np.hstack(parts)), names)
 
-        tile = ["query_block", "candidate_block"]
         dealt = searches.select(
             "*",
             _own_block("query_id", self._query_blocks).alias("query_block"),
             _every_block(self._candidate_blocks).alias("candidate_block"),
         )
-        paired = dealt.groupBy(*tile).cogroup(self._candidates.groupBy(*tile))
+        paired = self._by_tile(dealt).cogroup(self._by_tile(self._candidates))
         return paired.applyInArrow(on_tile, ", ".join(f"{name} bigint" for name in names))
 
+    def _by_tile(self, rows: DataFrame) -> GroupedData:
+        """Deal the tiles evenly. Left to itself, Spark would size tasks by bytes, not by work."""
+        tile = F.col("query_block").cast("bigint") * self._candidate_blocks
+        tiled = rows.withColumn("tile", tile + F.col("candidate_block"))
+        tasks = min(self._query_blocks * self._candidate_blocks, max_slices(rows.sparkSession))
+        dealt = tiled.withColumn("task", (F.col("tile") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+
 
 def _own_block(id_column: str, blocks: int) -> Column:
     return F.pmod(F.hash(id_column), F.lit(blocks))
@@ -125,10 +150,11 @@ def _every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _extent(vectors: DataFrame) -> tuple[int, float]:
-    """The number of vectors and the length of the longest."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return tuple(vectors.agg(F.count("*"), F.zeroifnull(F.sqrt(F.max(squared)))).first())
+def _extent(vectors: DataFrame) -> _Extent:
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    component = F.greatest(F.array_max("vector"), -F.array_min("vector").cast("double"))
+    largest = (F.zeroifnull(F.max(measure)) for measure in (norm, component))
+    return _Extent(*vectors.agg(F.count("*"), *largest).first())
 
 
 def _narrowed(searches: DataFrame, tiles: _Tiles, bins: int) -> DataFrame:
@@ -184,19 +210,19 @@ def _scores(
     queries: pa.Table, candidates: pa.Table, dtype: type
 ) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each query's search state, with the ids and scores of all candidates but itself."""
-    left, right = _matrix(queries["vector"], dtype), _matrix(candidates["vector"], dtype)
+    left, right = _matrix(queries["vector"]), _matrix(candidates["vector"]).astype(dtype)
     shared = min(left.shape[1], right.shape[1])
     ids, searches = candidates["vec_id"].to_numpy(), queries.drop_columns("vector").to_pylist()
     for start in range(0, len(searches), _QUERIES_PER_PRODUCT):
         part = slice(start, start + _QUERIES_PER_PRODUCT)
-        products = (left[part, :shared] @ right[:, :shared].T).astype(np.int64)
+        products = (left[part, :shared].astype(dtype) @ right[:, :shared].T).astype(np.int64)
         for search, scores in zip(searches[part], products):
             others = ids != search["query_id"]
             yield search, ids[others], scores[others]
 
 
-def _matrix(vectors: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
