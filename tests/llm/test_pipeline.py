@@ -11,6 +11,7 @@ from tests.llm.support import document, documents, odd_documents, records, store
 from tests.support import assert_same_rows, run_sql
 from txrisk.llm import queries, recipe
 from txrisk.llm.__main__ import main
+from txrisk.llm.jaccard import keep_one_per_group
 from txrisk.sources.scratch import materialize
 from txrisk.specs import sql_spec
 
@@ -54,6 +55,15 @@ def test_every_stage_does_its_work_also_among_odd_rows(spark, data_dir):
     assert sum(row["length"] for row in results["packing"]) == tokens
 
 
+def test_groups_are_thinned_when_their_ids_cannot_be_broadcast(spark, as_if_large):
+    members = [(1, 1), (2, 1), (3, 3), (3, 3), (4, 4), (5, 3), (5, 3), (None, None), (None, None)]
+    docs = documents(spark, [document(doc_id, "text") for doc_id, _ in members])
+    groups = spark.createDataFrame(members, "doc_id bigint, component_id bigint")
+    kept = keep_one_per_group(docs, groups)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(row["doc_id"] for row in records(kept)) == {1: 1, 3: 1, 4: 1, None: 2}
+
+
 def test_an_empty_table_passes_through(spark, data_dir):
     assert not any(run_stages(spark, [], data_dir).values())
 

@@ -67,7 +67,7 @@ def test_secrets_are_found_and_masked_and_odd_rows_left_alone(spark, ledger, eit
     assert Counter(tuple(r.values())[:5] for r in records(redacted)) == Counter(map(masked, rows))
 
 
-def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
+def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger, either_size):
     leak, fixed = "passwd=made-up-1 pin 1234", "passwd removed, pin 1234"
     history = [document(1, leak), document(1, leak), document(2, leak), document(None, leak)]
     ledger.scan(documents(spark, history))

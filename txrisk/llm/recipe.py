@@ -11,7 +11,7 @@ from txrisk.llm.secret_scan import BlobLedger, Findings
 from txrisk.llm.shingle_index import index_shingles
 from txrisk.llm.signatures import PrefixScheme
 from txrisk.llm.tokens import Vocabulary
-from txrisk.operators.lookups import lookup_join
+from txrisk.operators.lookups import Lookup
 from txrisk.sources.scratch import intermediate_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -43,7 +43,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled documents that are not held out. Of labels that disagree, 0 counts."""
     usable = labels.where(~held_out_from_quality()).where("quality IN (0, 1)")
     marks = usable.groupBy("doc_id").min("quality").toDF("doc_id", "label")
-    return fit_quality_model(lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"], "inner"))
+    texts = docs.select("doc_id", "text")
+    return fit_quality_model(Lookup.store(marks, ["doc_id"]).sparse_join(texts, "inner"))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

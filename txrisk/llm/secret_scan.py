@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.batches import map_chunks, ship_library
 from txrisk.llm.corpus import whole_text, with_row
 from txrisk.llm.secret_rules import RULES, Rule
-from txrisk.operators.lookups import Lookup, lookup_join
+from txrisk.operators.lookups import Lookup
 from txrisk.sources.datasets import no_rows
 from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize, unique_name
@@ -69,7 +69,7 @@ class Findings:
         if length_column in docs.columns:
             length = F.coalesce(F.length("masked"), F.col("row")[length_column])
             row = row.withField(length_column, length)
-        joined = self.by_blob.join(with_row(docs, _blob()), sample_from=self.catalogue)
+        joined = self.by_blob.sparse_join(with_row(docs, _blob()), sample_from=self.catalogue)
         return joined.select("row", masked).select(row.alias("row")).select("row.*")
 
 
@@ -106,11 +106,12 @@ class BlobLedger:
         holders = catalogue.groupBy("blob").agg(F.count("*").alias("holders"))
         lacking = F.size(F.array_except(F.lit(wanted), done)) > 0
         pending = materialize(holders.join(history, "blob", "left").where(lacking), "pending")
-        # Both lookups tend to be short, so that only texts with copies are shuffled: the blobs
+        # Both lookups tend to match few texts, so that the others are not shuffled: the blobs
         # that are pending in a later run, and those of them that have copies or a history.
         if not entries.isEmpty():
-            addressed = lookup_join(addressed, pending.select("blob"), ["blob"], "semi")
-        noted = lookup_join(addressed, pending.where("holders > 1 OR done IS NOT NULL"), ["blob"])
+            addressed = Lookup(pending.select("blob"), ["blob"]).sparse_join(addressed, "semi")
+        special = Lookup(pending.where("holders > 1 OR done IS NOT NULL"), ["blob"])
+        noted = special.sparse_join(addressed)
         alone = noted.where("holders IS NULL OR holders = 1")
         once_each = alone.union(noted.where("holders > 1").dropDuplicates(["blob"]))
         return once_each.select("blob", "text", done.alias("done"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import with_row
-from txrisk.operators.lookups import Lookup, lookup_join
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.ranking import first_per_key
 
 
@@ -19,8 +19,9 @@ def keep_once(docs: DataFrame, verdicts: DataFrame, keys: Sequence[str], kept: C
     counted = verdicts.dropna(subset=keys).groupBy(*keys, kept.alias("kept")).count()
     exceptions = Lookup.store(counted.where("NOT kept OR count > 1").drop("count"), keys)
     rows, repeated = with_row(docs, *keys), exceptions.rows.where("kept")
-    chosen = exceptions.join(rows, "anti")
+    chosen = exceptions.sparse_join(rows, "anti")
     if not repeated.isEmpty():
         order = [F.xxhash64("row.text"), F.xxhash64(F.to_json("row"))]
-        chosen = chosen.union(first_per_key(lookup_join(rows, repeated, keys, "semi"), keys, order))
+        copies = Lookup(repeated, keys).sparse_join(rows, "semi")
+        chosen = chosen.union(first_per_key(copies, keys, order))
     return chosen.select("row.*")

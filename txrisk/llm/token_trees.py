@@ -120,8 +120,8 @@ def apply_edits(
     """
     listed = edits.groupBy("doc_id").agg(F.collect_set(F.struct(*Edit._fields)).alias("edits"))
     pending = Lookup.store(listed.where("doc_id IS NOT NULL"), ["doc_id"])
-    texts = pending.join(_versions(docs), "inner").dropDuplicates(VERSION)
-    sums = pending.join(trees.select(*VERSION, "char_sums", "token_sums"), "semi")
+    texts = pending.sparse_join(_versions(docs), "inner").dropDuplicates(VERSION)
+    sums = pending.sparse_join(trees.select(*VERSION, "char_sums", "token_sums"), "semi")
     touched = texts.join(sums.dropDuplicates(VERSION), VERSION)
 
     def edit(chunk: pa.RecordBatch) -> pa.Table:
