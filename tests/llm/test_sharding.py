@@ -5,10 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.llm.support import document, documents, odd_documents, records, stored
 from txrisk.llm import queries
-from txrisk.llm.sharding import link_equal, move_quotas, shard_documents
+from txrisk.llm.sharding import link_equal, move_quotas, shard_documents, write_shards
 
 LINK_COLUMNS = "doc_id bigint, other_id bigint"
 
@@ -53,6 +55,21 @@ def test_a_group_larger_than_a_shard_fills_one_and_overflows(spark, as_if_large)
     assert max(Counter(row["shard"] for row in rows if row["text"] == "hot").values()) >= 100
 
 
+def test_the_files_of_a_shard_hold_its_texts_in_slot_order(spark, tmp_path):
+    texts = [None, "", *map(str, range(19))]
+    docs = documents(spark, [document(n, text) for n, text in enumerate(texts)][::-1])
+    sharded = docs.withColumns({"shard": F.expr("doc_id % 2"), "slot": F.expr("doc_id DIV 2")})
+    write_shards(sharded, str(tmp_path / "shards"), rows_per_file=4)
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/part=*/*.parquet"))
+        own = texts[shard::2]
+        written = [pq.ParquetFile(file).read()["text"].to_pylist() for file in files]
+        assert written == [own[:4], own[4:8], own[8:]]
+
+    write_shards(sharded.limit(0), str(tmp_path / "empty"))
+    assert (tmp_path / "empty").is_dir() and not list(tmp_path.glob("empty/shard=*"))
+
+
 def test_odd_rows_and_odd_links(spark):
     links = [(9001, 9002), (9002, 9001), (9003, 9003), (9004, 1), (9008, 9005), (None, 9006)]
     links = spark.createDataFrame(links, LINK_COLUMNS)

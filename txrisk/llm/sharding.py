@@ -21,6 +21,7 @@ from txrisk.llm.corpus import with_row
 from txrisk.llm.numbering import numbered
 from txrisk.operators.lookups import lookup_join
 from txrisk.operators.skew import SaltedRows
+from txrisk.sources.files import Location
 from txrisk.sources.scratch import materialize
 
 # The quotas, one for each pair of shards, are worked out in memory and broadcast.
@@ -63,6 +64,18 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int) -> DataFrame
     return placed.unionByName(filling).select(row.alias("row")).select("row.*")
 
 
+def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+    """Store sharded rows in a new folder, which appears only once it is complete.
+
+    Each ``shard=S/part=P`` holds one file with the slots from ``P * rows_per_file`` on, in order.
+    So many tasks write a shard, and a loader can resume at any slot. A ``part`` column is replaced.
+    """
+    parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file:d}"))
+    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    writer = ordered.write.partitionBy("shard", "part").option("maxRecordsPerFile", rows_per_file)
+    Location(sharded.sparkSession, folder).create_parquet(writer)
+
+
 def move_quotas(
     requests: Mapping[tuple[int, int], int], room: Sequence[int]
 ) -> dict[tuple[int, int], int]:
