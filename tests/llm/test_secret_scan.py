@@ -84,6 +84,16 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger, either_si
     assert list(scanned_pairs(ledger).values()) == [1] * (2 * len(RULES) + 4)
 
 
+def test_a_secret_is_traced_to_every_path_and_revision_that_held_it(spark, ledger):
+    # The password is made up for the test.
+    leak = "passwd=made-up-1"
+    history = [(1, "a.cfg", 1, leak), (1, "a.cfg", 2, "removed"), (2, None, 2, leak)]
+    versions = spark.createDataFrame(history, "doc_id long, path string, revision int, text string")
+    found = ledger.scan(versions, origin=["path", "revision"]).by_document().collect()
+    leaks = {tuple(row.origin): len(row.spans) for row in found}
+    assert leaks == {("a.cfg", 1): 1, ("a.cfg", 2): 0, (None, 2): 1}
+
+
 def test_an_empty_table_has_no_findings(spark, ledger):
     findings = ledger.scan(docs := documents(spark, []))
     assert findings.by_document().collect() == findings.redact(docs).collect() == []

@@ -47,7 +47,7 @@ class Findings:
     by_blob: Lookup
 
     def by_document(self) -> DataFrame:
-        """Each scanned row's ``doc_id``, ``blob`` and ``spans``, which may be empty."""
+        """Each scanned row's doc_id, ``blob``, any ``origin``, and ``spans``, possibly none."""
         joined = self.by_blob.join(self.catalogue).drop("covered")
         return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -89,10 +89,17 @@ class BlobLedger:
         reader = self._spark.read.schema(_LEDGER_COLUMNS).option("recursiveFileLookup", True)
         return reader.parquet(str(self._folder))
 
-    def scan(self, versions: DataFrame, rules: Sequence[Rule] = RULES) -> Findings:
-        """Bring the ledger up to date for ``versions`` (doc_id, text) and return their findings."""
-        addressed = versions.select("doc_id", _blob(), "text")
-        catalogue = materialize(addressed.drop("text"), "catalogue")
+    def scan(
+        self, versions: DataFrame, rules: Sequence[Rule] = RULES, origin: Sequence[str] = ()
+    ) -> Findings:
+        """Bring the ledger up to date for ``versions`` (doc_id, text) and return their findings.
+
+        The columns named as ``origin``, such as a path and a revision, come back with each row's
+        findings in a struct of that name, and so say where a secret is or once was.
+        """
+        located = [F.struct(*origin).alias("origin")] if origin else []
+        catalogue = materialize(versions.select("doc_id", _blob(), *located), "catalogue")
+        addressed = versions.select(_blob(), "text")
         unseen = self._unseen(addressed, catalogue, [rule.version for rule in rules])
         scanned = map_chunks(unseen, lambda chunk: _scan(chunk, rules), _LEDGER_COLUMNS)
         (self._folder / unique_name("scan")).create_parquet(scanned.write)
