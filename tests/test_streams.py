@@ -5,6 +5,7 @@ process had died just before it, so that the next start also replays that batch.
 """
 
 from collections.abc import Callable
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -198,6 +199,28 @@ def test_double_charges_pair_up_once_across_restarts(spark, drill, horizon):
     assert rows_of(pairs) == [("a", "b", 60.0), ("a", "c", 60.0), ("b", "c", 0.0)]
 
 
+def test_a_storm_of_equal_charges_is_paired_once_in_tiles(spark, drill):
+    ids = [f"retry {n:02}" for n in range(30)]
+    storm = [payment(name, n - 10) for n, name in enumerate(ids)]
+    drill.play(
+        lambda feed: alerts.alert_on_double_charges(feed, drill.output, drill.run, lanes=3),
+        storm[::2],
+        storm[1::2],
+    )
+    pairs = spark.read.parquet(drill.output).select("first_id", "second_id")
+    assert rows_of(pairs) == list(combinations(ids, 2))
+
+
+def test_a_checkpoint_refuses_settings_that_would_hide_its_state(drill):
+    def start(**settings) -> Callable:
+        return lambda f: alerts.alert_on_double_charges(f, drill.output, drill.run, **settings)
+
+    drill.play(start(), [payment("a")])
+    for changed in ({"lanes": 2}, {"max_gap": 1}):
+        with pytest.raises(ValueError, match="was started with"):
+            start(**changed)(stream_parquet(drill.spark, drill.output, TRANSACTION_SCHEMA))
+
+
 def test_an_address_is_reported_once_it_has_enough_different_users(drill):
     table = drill.table(alerts.CARD_TESTING_ALERT_KEYS)
     drill.play(

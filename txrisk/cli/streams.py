@@ -175,12 +175,14 @@ def stream_labels(spark: SparkSession, args: Namespace) -> None:
     *_FROM_PAYMENTS,
     _OUTPUT,
     number("--seconds", "greatest distance between the two charges", 60),
+    number("--lanes", "pair a storm of equal charges in up to this many tasks, squared", 1),
     *_HORIZON,
 )
 def stream_double_charges(spark: SparkSession, args: Namespace) -> None:
     """Append pairs of payments that charge the same purchase under different ids."""
     payments, run, gap = _payments(spark, args), run_from(args), args.seconds * SECOND
-    await_all(*alerts.alert_on_double_charges(payments, args.output, run, gap, _horizon(args)))
+    horizon = _horizon(args)
+    await_all(*alerts.alert_on_double_charges(payments, args.output, run, gap, horizon, args.lanes))
 
 
 @commands.add(

@@ -50,6 +50,7 @@ def alert_on_velocity(
 
     An alert is raised by the batch that reaches the threshold and revised in place by later ones.
     """
+    run.pin(payments.sparkSession, "windows", f"length={length}")
     named = timed(payments.where(F.col("user_id").isNotNull()))
     timely, admission = admit(named, "event_time", horizon, run)
     slide = length // 2
@@ -85,6 +86,7 @@ def alert_on_card_testing(
     address; a batch reads those around its own times and revises the periods that it can affect.
     """
     spark, seen = payments.sparkSession, f"{run.checkpoint}/seen"
+    run.pin(spark, "windows", f"length={length}")
     located = timed(payments.where(has_address() & F.col("user_id").isNotNull()))
     period = period_start("event_time", length).alias("period_start")
     uses = located.select("ip_address", period, "user_id", "event_time")
@@ -125,12 +127,20 @@ def alert_on_double_charges(
     run: StreamRun,
     max_gap: int = MINUTE,
     horizon: Horizon | None = None,
+    lanes: int = 1,
 ) -> list[StreamingQuery]:
     """Append each pair of payments for the same purchase that are at most ``max_gap`` apart.
 
     The stream is joined with itself on the purchase and a short period of event time, so a
     payment only meets its neighbours in time, however often the same purchase is made.
+
+    A stuck client can repeat one purchase thousands of times within a period. Their pairs are then
+    shared among ``lanes`` squared tiles, for ``lanes`` times the state. The gap and the lanes
+    decide where a payment waits for its partners, so a checkpoint refuses a change of either.
     """
+    if lanes < 1:
+        raise ValueError("lanes must be at least 1")
+    run.pin(payments.sparkSession, "pairing", f"max_gap={max_gap} lanes={lanes}")
     named = F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull()
     usable = timed(payments.where(named & is_finite("amount")))
     purchases, admission = admit(usable, "event_time", horizon, run)
@@ -139,9 +149,14 @@ def alert_on_double_charges(
     def period(micros: Column) -> Column:
         return F.timestamp_micros(floor_to(micros, 4 * max_gap))
 
+    own_lane = F.pmod(F.hash("transaction_id"), F.lit(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    tile = ["first_lane", "second_lane"]
+
     def side(role: str, periods: Column) -> DataFrame:
         charge = F.struct(at.alias("at"), F.col("transaction_id").alias("id")).alias(role)
-        rows = purchases.select(*_PURCHASE, charge, periods.alias("period"))
+        tiles = ((own_lane if name == f"{role}_lane" else every_lane).alias(name) for name in tile)
+        rows = purchases.select(*_PURCHASE, charge, periods.alias("period"), *tiles)
         return Retention("period", horizon, slack=5 * max_gap).applied_to(rows)
 
     # A payment near the end of its period also waits in the next one.
@@ -149,7 +164,7 @@ def alert_on_double_charges(
     second = side("second", period(at))
     gap = F.col("second.at") - F.col("first.at")
     pairs = (
-        first.join(second, [*_PURCHASE, "period"])
+        first.join(second, [*_PURCHASE, "period", *tile])
         .where((F.col("first") < F.col("second")) & (gap <= max_gap))
         .select(
             F.col("first.id").alias("first_id"),

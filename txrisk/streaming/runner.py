@@ -63,7 +63,7 @@ class StreamRun:
         Spark numbers the batches of every checkpoint from 0, so the id also names the stream. A
         stream on a new checkpoint can then write to the output of an earlier one.
         """
-        stream_name = self._stream_name(rows.sparkSession)
+        stream_name = self._first_value(rows.sparkSession, "stream_name", unique_name("stream"))
 
         def handle_and_clear(batch: DataFrame, number: int) -> None:
             with clearing_intermediates():
@@ -72,11 +72,20 @@ class StreamRun:
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_clear)
         return self._start(rows.sparkSession, writer)
 
-    def _stream_name(self, spark: SparkSession) -> str:
-        """A name that lasts exactly as long as the checkpoint."""
-        file = Location(spark, self.checkpoint) / "stream_name"
+    def pin(self, spark: SparkSession, name: str, settings: str) -> None:
+        """Refuse to resume with other ``settings`` than those that shaped the stored state.
+
+        Spark only notices a change of types. It would go on and silently miss what it had stored.
+        """
+        pinned = self._first_value(spark, name, settings)
+        if pinned != settings:
+            raise ValueError(f"{self.checkpoint} was started with {pinned}, not with {settings}")
+
+    def _first_value(self, spark: SparkSession, name: str, value: str) -> str:
+        """The value that was first given for a name. It lasts exactly as long as the checkpoint."""
+        file = Location(spark, self.checkpoint) / name
         if not file.exists():
-            file.create_text(unique_name("stream"))
+            file.create_text(value)
         return file.read_text()
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
