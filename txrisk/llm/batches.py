@@ -121,3 +121,10 @@ def value_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(values)
     bounds = run_bounds(ordered)
     return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
+
+
+def repeated_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``value_counts`` above one, without making room for the many values that occur once."""
+    ordered = np.sort(values)
+    repeated, repeats = value_counts(ordered[1:][ordered[1:] == ordered[:-1]])
+    return repeated, repeats + 1

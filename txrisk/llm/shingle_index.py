@@ -25,8 +25,10 @@ from xxhash import xxh3_128_digest
 
 from txrisk.llm.batches import (
     binary_array,
+    bounds_of,
     map_chunks,
     raw_bytes,
+    repeated_values,
     run_bounds,
     small_batches,
     value_counts,
@@ -46,7 +48,7 @@ MAX_COMMON_SHINGLES = 2**18
 # Each set is summed up in this many 64-bit words: a bit says if an odd number of shingles hit it.
 PARITY_WORDS = 4
 
-# Counting a bucket takes about a hundred bytes of memory for each of its shingles.
+# Counting a bucket takes up to a hundred bytes of memory for each of its shingles.
 _SHINGLES_PER_BUCKET = 2_000_000
 
 # The shuffled shingles take twice the corpus's space. They go as soon as the index is stored.
@@ -109,18 +111,30 @@ class _Postings(NamedTuple):
             }
         )
 
+
+class _Bucket(NamedTuple):
+    """Postings as they travel: ``doc_ids``, ``sizes`` and ``lengths`` have one entry per run."""
+
+    shingles: np.ndarray
+    frequencies: np.ndarray
+    doc_ids: np.ndarray
+    sizes: np.ndarray
+    lengths: np.ndarray
+
     @classmethod
-    def unpack(cls, rows: pa.Table) -> "_Postings":
+    def unpack(cls, rows: pa.Table) -> "_Bucket":
         def values(name: str, dtype: type) -> np.ndarray:
-            return np.concatenate([raw_bytes(part)[0] for part in rows[name].chunks]).view(dtype)
-
-        doc_ids, sizes, lengths = values("runs", np.int64).reshape(-1, 3).T
-        return cls(
-            values("shingles", np.int64),
-            doc_ids.repeat(lengths),
-            sizes.astype(np.int32).repeat(lengths),
-            values("frequencies", np.int32),
-        )
+            parts = [raw_bytes(part)[0] for part in rows[name].chunks]
+            return (parts[0] if len(parts) == 1 else np.concatenate(parts)).view(dtype)
+
+        runs = values("runs", np.int64).reshape(-1, 3).T
+        return cls(values("shingles", np.int64), values("frequencies", np.int32), *runs)
+
+    def postings(self, chosen: np.ndarray) -> _Postings:
+        """Those where the mask is true. Only they are given the id and the size of their set."""
+        lengths = np.add.reduceat(chosen, bounds_of(self.lengths)[:-1], dtype=np.int32)
+        doc_ids, sizes = self.doc_ids.repeat(lengths), self.sizes.astype(np.int32).repeat(lengths)
+        return _Postings(self.shingles[chosen], doc_ids, sizes, self.frequencies[chosen])
 
 
 def index_shingles(
@@ -165,8 +179,8 @@ def _measure(chunk: pa.RecordBatch, width: int) -> pa.Table:
         "digest": digests,
         "n": [len(shingles) for shingles in sets],
     }
-    shingles, counts = value_counts(np.concatenate(list(dict(zip(digests, sets)).values())))
-    repeated = {"n": counts[counts > 1], "shingle": shingles[counts > 1]}
+    shingles, counts = repeated_values(np.concatenate(list(dict(zip(digests, sets)).values())))
+    repeated = {"n": counts, "shingle": shingles}
     return pa.concat_tables([pa.table(per_text), pa.table(repeated)], promote_options="default")
 
 
@@ -225,22 +239,23 @@ def _deal(chunk: pa.RecordBatch, width: int, common: pd.Series, buckets: int) ->
 
 def _keep_shared(rows: pa.Table, buckets: int) -> pa.Table:
     """Count a bucket's shingles, and deal the postings of those in several sets by document."""
-    postings = _Postings.unpack(rows)
-    shingles, counts = value_counts(postings.shingles[postings.frequencies == 0])
-    repeated = pd.Series(counts[counts > 1], shingles[counts > 1])
-    counted = repeated.reindex(postings.shingles, fill_value=0).to_numpy(np.int32)
-    postings = postings._replace(frequencies=postings.frequencies + counted)
-    shared = postings.take(np.flatnonzero(postings.frequencies))
+    bucket = _Bucket.unpack(rows)
+    shingles, counts = repeated_values(bucket.shingles[bucket.frequencies == 0])
+    repeated = pd.Series(counts.astype(np.int32), shingles)
+    frequencies = bucket.frequencies + repeated.reindex(bucket.shingles, fill_value=0).to_numpy()
+    shared = bucket._replace(frequencies=frequencies).postings(frequencies > 0)
     return shared.pack(_bucket_of(shared.doc_ids, buckets))
 
 
 def _signed_sets(rows: pa.Table, scheme: PrefixScheme) -> Iterator[dict]:
-    postings = _Postings.unpack(rows)
+    """A bucket's sets that share enough of their shingles to have a similar partner."""
+    bucket = _Bucket.unpack(rows)
+    owners = np.unique(bucket.doc_ids, return_inverse=True)[1]
+    enough = np.bincount(owners, bucket.lengths)[owners] >= scheme.least_overlap(bucket.sizes)
+    postings = bucket.postings(enough.repeat(bucket.lengths))
     postings = postings.take(np.argsort(postings.doc_ids, kind="stable"))
     for start, end in pairwise(run_bounds(postings.doc_ids).tolist()):
         size = int(postings.sizes[start])
-        if end - start < scheme.least_overlap(size):
-            continue
         shared, frequencies = postings.shingles[start:end], postings.frequencies[start:end]
         by_rarity = np.lexsort((shared, frequencies))
         signatures, largest = scheme.signatures(shared[by_rarity], frequencies[by_rarity], size)
