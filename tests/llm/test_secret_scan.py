@@ -105,7 +105,7 @@ def test_the_corpus_against_a_plain_scan(spark, data_dir):
 
     def digest(text: str) -> str:
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, least) in enumerate(kinds)
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
@@ -116,3 +116,19 @@ def test_the_corpus_against_a_plain_scan(spark, data_dir):
     assert sum(row["n_assign"] for row in found) > 0
     expected = {row["doc_id"]: digest(row["text"]) for row in stored(data_dir)}
     assert {row["doc_id"]: row["base_sha256"] for row in found} == expected
+
+
+def test_an_assignment_is_reported_whole_but_only_its_value_is_masked(spark, ledger, tmp_path):
+    # The credentials are made up for the test. In the last text, a key runs into the name.
+    cases = {
+        "\U0001f600 API_KEY='abcd.efgh'": ("assign:2:20", f"\U0001f600 API_KEY='{MASK}'"),
+        f"token = {HEX}": ("assign:0:40,hex:8:40", f"token = {MASK}"),
+        f"{HEX}apikey:made-up-1": ("hex:0:33,assign:32:48", f"{MASK}pikey:{MASK}"),
+    }
+    docs = documents(spark, [document(n, text) for n, text in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id"))
+    masked = records(ledger.scan(docs).redact(docs).orderBy("doc_id"))
+    assert [(row["spans"], doc["text"]) for row, doc in zip(found, masked)] == list(cases.values())
+    for row in found:
+        assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()

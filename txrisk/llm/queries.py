@@ -77,7 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
+        fields = ("kind", "report_start", "end")
         written = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in fields)))
         return F.array_join(written, ",")
 

@@ -14,22 +14,28 @@ class Rule:
     """Of a pattern's leftmost, non-overlapping matches, each ``group`` that is long enough.
 
     The pattern must mean the same to Python and to RE2, so it has no look-around or back-reference.
+    A rule that ``reports_name`` is reported from the start of its match, where the secret is named.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    reports_name: bool = False
 
     @property
     def version(self) -> str:
         """Changes with any change to the rule, which makes the ledger scan for it again."""
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
-    def find(self, text: str) -> list[tuple[int, int]]:
-        """The secrets in a text, as code points from start to end."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+    def find(self, text: str) -> list[tuple[int, int, int]]:
+        """The secrets in a text: each one's start, end and reported start, as code points."""
+        reported = 0 if self.reports_name else self.group
+        return [
+            (*match.span(self.group), match.start(reported))
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
     def suspects(self, texts: pa.Array) -> np.ndarray:
         """Which texts match at all. RE2 rules out the others several times faster than ``find``."""
@@ -43,6 +49,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
+        reports_name=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),

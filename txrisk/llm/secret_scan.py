@@ -29,17 +29,21 @@ from txrisk.sources.scratch import materialize, unique_name
 MASK = "[REDACTED]"
 
 _LEDGER_COLUMNS = (
-    "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
+    "blob binary, rules array<string>, "
+    "findings array<struct<rule: string, start: int, end: int, report_start: int>>"
+)
+_FINDING = pa.struct(
+    {"rule": pa.string(), "start": pa.int32(), "end": pa.int32(), "report_start": pa.int32()}
 )
-_FINDING = pa.struct({"rule": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 
 @dataclass(frozen=True)
 class Findings:
     """The ``blob`` of every scanned row, and the ``spans`` of the blobs that hold secrets.
 
-    A span has a ``kind`` and code points from ``start`` up to ``end``. Spans are ordered by start
-    and then as their rules are listed. Those of different kinds may overlap; ``covered`` has them
+    A span has a ``kind`` and the secret's code points from ``start`` up to ``end``. It is reported
+    from ``report_start``, which for an assignment takes in the name. Spans are ordered by that and
+    then as their rules are listed. Secrets of different kinds may overlap; ``covered`` has them
     joined.
     """
 
@@ -152,7 +156,8 @@ def _spans(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     versions, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
     found = entries.select("blob", F.inline("findings"))
     current = found.withColumn("place", F.array_position(versions, F.col("rule")).cast("int"))
-    span = F.struct("start", "place", F.element_at(kinds, F.col("place")).alias("kind"), "end")
+    kind = F.element_at(kinds, F.col("place")).alias("kind")
+    span = F.struct("report_start", "place", kind, "start", "end")
     spans = F.transform(F.sort_array(F.collect_set(span)), lambda span: span.dropFields("place"))
     return current.where("place > 0").groupBy("blob").agg(spans.alias("spans"))
 
@@ -165,7 +170,8 @@ def _with_covered(found: DataFrame) -> DataFrame:
     opening = F.filter("starts", lambda start, i: (i == 0) | (start >= F.get("ends", i - 1)))
     closing = F.filter("ends", lambda end, i: end <= F.coalesce(F.get("starts", i + 1), end))
     covered = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    sides = found.withColumns({"starts": F.col("spans.start"), "ends": F.sort_array("spans.end")})
+    starts, ends = F.sort_array("spans.start"), F.sort_array("spans.end")
+    sides = found.withColumns({"starts": starts, "ends": ends})
     return sides.select(*found.columns, covered.alias("covered"))
 
 
