@@ -1,18 +1,18 @@
 """Joining micro-batches with stored tables that may be far larger than they are."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from txrisk.operators.lookups import Lookup, enrich
-from txrisk.session import side_by_side
 from txrisk.sources.scratch import materialize
 
 
 def enrich_batch(batch: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Left-join the lookups. A plain stream-static join would shuffle each of them per batch."""
-    if all(lookup.is_small for lookup in lookups):
+    """Left-join the lookups. A plain stream-static join would shuffle or broadcast each of them
+    whole, once per batch."""
+    if all(lookup.is_tiny for lookup in lookups):
         return enrich(batch, lookups)
     stored = materialize(batch, "batch")
-    narrowed = side_by_side(batch.sparkSession, lambda lookup: lookup.narrowed_to(stored), lookups)
-    return enrich(stored, narrowed)
+    return reduce(lambda joined, lookup: lookup.batch_join(joined, stored), lookups, stored)
