@@ -104,6 +104,14 @@ def test_circles_are_found_despite_a_merchant_and_a_user_that_touch_all(spark):
     assert [(circle, community[0]) for circle, community in placed] == list(zip("abcd", "abcd"))
 
 
+def test_communities_are_the_same_with_hubs_apart_and_no_broadcast_lookups(spark, request):
+    inside = [(f"{c}/u{u}", f"{c}/m{m}") for c in "ab" for u in range(4) for m in range(3)]
+    payments = frame(spark, ties(inside + [("guest", merchant) for _, merchant in inside[1:]]))
+    expected = rows_of(communities.find_communities(payments))
+    request.getfixturevalue("as_if_large")
+    assert len(expected) == 15 and rows_of(communities.find_communities(payments)) == expected
+
+
 def test_communities_of_a_chain_merge_until_no_two_would_gain_by_it(spark):
     links = 6000
     path = [(f"u{(n + 1) // 2}", f"m{n // 2}") for n in range(links)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import at, frame, payment
 from txrisk.catalog import QUERIES
+from txrisk.graphs.communities import find_communities
 from txrisk.operators.changes import with_known_id
 from txrisk.operators.cleansing import cleanse_payloads
 from txrisk.operators.quality import gate_counts
@@ -138,3 +139,11 @@ def test_one_file_of_many_row_groups_is_read_as_it_is(spark, plan_of, tmp_path):
     with session_settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
         stored = spark.read.parquet(str(tmp_path / "digests"))
         assert "Exchange" not in steps(plan_of(spread(stored)))
+
+
+def test_users_choose_their_communities_without_a_shuffle_of_the_edges(spark, plans_written):
+    paid = [payment(f"t{n}", user_id=f"u{n % 6}", merchant_id=f"m{n % 4}") for n in range(12)]
+    find_communities(frame(spark, paid))
+    choosing = [plan for plan in plans_written if "user_degree" in plan and "Window" in steps(plan)]
+    assert len(choosing) > 1
+    assert not any("ENSURE_REQUIREMENTS" in plan for plan in choosing)

@@ -7,21 +7,30 @@ pulling everyone into one community, as they do in plain label propagation.
 Each pass lets all users, then all merchants, join their best community. A side's nodes have no
 edges among themselves, so they can all move at once. Then communities that belong together merge,
 which single moves would take many passes to do. The search ends when modularity stops rising.
+
+The edges are partitioned by user once and stay there. A pass moves only the labels of nodes and
+each merchant's sums by community, as long as the merchants' labels can be broadcast.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.graphs.network import SIDES, Network, ties
+from txrisk.operators.lookups import Lookup, lookup_join
 from txrisk.operators.ranking import first_per_key
-from txrisk.operators.skew import SaltedRows
+from txrisk.operators.skew import SaltedRows, min_slice_rows
 from txrisk.sources.scratch import materialize
 
 # A smaller rise in modularity, which is at most 1, is taken for rounding noise.
 _NOISE = 1e-9
 
+_EDGES_PER_PARTITION = 500_000
+
 
 def find_communities(payments: DataFrame) -> DataFrame:
     """One row per user and merchant, with its community and how closed that circle is.
@@ -31,21 +40,62 @@ def find_communities(payments: DataFrame) -> DataFrame:
     ``community_size`` members together.
     """
     network = Network.of(ties(payments))
-    total = network.edges.agg(F.sum("weight")).first()[0] or 1
     # Labels are hashes of ids, not node numbers, so that ties break alike on any partitioning.
     merchants = network.nodes.where(F.col("node_type") == "merchant").select(
         "node", "degree", F.xxhash64("node_id").alias("label")
     )
-    best = _with_users(network, merchants, total)
-    # Merging whole clusters of communities is quick but can overshoot; merging pairs cannot.
-    for take_along in (True, False):
-        while (tried := _next_pass(network, best, total, take_along)).beats(best):
-            best = tried
-    return _describe(network, _labelled(network, best.users, best.merchants))
+    with _placed_by_user(network) as edges:
+        best = _with_users(edges, merchants)
+        # Merging whole clusters of communities is quick but can overshoot; merging pairs cannot.
+        for take_along in (True, False):
+            while (tried := _next_pass(best, take_along)).beats(best):
+                best = tried
+        return _describe(network, best)
+
+
+@dataclass(frozen=True)
+class _Edges:
+    """The edges of ``total`` payments. Those of each ``ordinary`` user lie in one partition.
+
+    Users of ``hub_degree`` or more could overload theirs, so any such ``hubs`` are kept apart.
+    """
+
+    ordinary: DataFrame
+    hubs: DataFrame | None
+    hub_degree: int
+    total: int
+
+    def with_labels_of(self, users: DataFrame) -> DataFrame:
+        """Each edge with its user's ``label``."""
+        named = F.col("node").alias("user"), "label"
+        labelled = self.ordinary.join(users.select(*named).hint("merge"), "user")
+        if self.hubs is None:
+            return labelled
+        of_hubs = users.where(F.col("degree") >= self.hub_degree).select(*named)
+        return labelled.unionByName(Lookup(of_hubs, ["user"]).join(self.hubs, "inner"))
+
+
+@contextmanager
+def _placed_by_user(network: Network) -> Iterator[_Edges]:
+    """Cached for the length of the block, because Spark forgets how files were partitioned."""
+    edges, spark = network.edges, network.edges.sparkSession
+    count, total, busiest = edges.agg(F.count("*"), F.sum("weight"), F.max("user_degree")).first()
+    hub_degree = 2 * min_slice_rows(spark)
+    is_hub = F.col("user_degree") >= hub_degree
+    hubs = materialize(edges.where(is_hub), "hubs") if count and busiest >= hub_degree else None
+    partitions = max(spark.sparkContext.defaultParallelism, count // _EDGES_PER_PARTITION)
+    ordinary = edges.where(~is_hub).repartition(partitions, "user").sortWithinPartitions("user")
+    try:
+        # Later plans rely on the partitioning only once the cache has been filled.
+        ordinary.persist().count()
+        yield _Edges(ordinary, hubs, hub_degree, total or 1)
+    finally:
+        ordinary.unpersist()
 
 
 @dataclass(frozen=True)
 class _Partition:
+    edges: _Edges
     users: DataFrame
     merchants: DataFrame
     modularity: float
@@ -53,41 +103,57 @@ class _Partition:
     def beats(self, other: "_Partition") -> bool:
         return self.modularity > other.modularity + _NOISE
 
-
-def _with_users(network: Network, merchants: DataFrame, total: int) -> _Partition:
-    """Let every user choose. Each payment has one user, so their gains add up to the modularity."""
-    users = _best(_options(network, merchants, "user", "merchant", total))
-    return _Partition(users, merchants, (users.agg(F.sum("gain")).first()[0] or 0) / total)
+    @cached_property
+    def received(self) -> DataFrame:
+        """The merchants' options: what each has received from the users of each label."""
+        return materialize(_options(self.edges.with_labels_of(self.users), "merchant"), "options")
 
 
-def _next_pass(network: Network, current: _Partition, total: int, take_along: bool) -> _Partition:
-    options = materialize(_options(network, current.users, "merchant", "user", total), "options")
-    merchants = _best(options)
-    merges = _merges(_flows(options, merchants), total, take_along)
+def _with_users(edges: _Edges, merchants: DataFrame) -> _Partition:
+    """Let every user choose. Each payment has one user, so their gains add up to the modularity."""
+    offered = SaltedRows(merchants, ["label"]).join(_volumes(merchants))
+    offered = offered.select(F.col("node").alias("merchant"), "label", "volume")
+    offers = Lookup.store(offered, ["merchant"])
+
+    def choices(part: DataFrame) -> DataFrame:
+        return _best(_options(offers.join(part, "inner"), "user", "volume"), edges.total)
+
+    chosen = choices(edges.ordinary)
+    if edges.hubs is not None:
+        chosen = chosen.union(choices(edges.hubs))
+    users = materialize(chosen, "labels")
+    modularity = (users.agg(F.sum("gain")).first()[0] or 0) / edges.total
+    labels = offers.rows.select(F.col("merchant").alias("node"), "label")
+    return _Partition(edges, users, labels, modularity)
+
+
+def _next_pass(current: _Partition, take_along: bool) -> _Partition:
+    total = current.edges.total
+    options = lookup_join(current.received, _volumes(current.users), ["label"], "inner")
+    merchants = materialize(_best(options, total), "labels")
+    merges = _merges(_flows(current.received, merchants), total, take_along)
     relabelled = SaltedRows(merchants, ["label"]).join(merges, "left")
     merged = relabelled.select("node", "degree", F.coalesce("into", "label").alias("label"))
-    return _with_users(network, merged, total)
-
-
-def _options(network: Network, fixed: DataFrame, side: str, other: str, total: int) -> DataFrame:
-    """The labels that each node of ``side`` could take from the ``fixed`` ones of the ``other``,
-    with the ``weight`` of its payments to each and the ``gain`` of joining it."""
-    volumes = fixed.groupBy("label").agg(F.sum("degree").alias("volume"))
-    offers = SaltedRows(fixed, ["label"]).join(volumes)
-    offers = offers.select(F.col("node").alias(other), "label", "volume")
-    degree = F.col(f"{side}_degree").alias("degree")
-    return (
-        network.edges_by[other]
-        .join(offers)
-        .groupBy(F.col(side).alias("node"), degree, "label", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("gain", F.col("weight") - F.col("degree") * (F.col("volume") / total))
-    )
+    return _with_users(current.edges, merged)
+
+
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+
 
+def _options(labelled: DataFrame, side: str, *kept: str) -> DataFrame:
+    """The labels that each node of ``side`` could take from the other ends of its edges, with the
+    ``weight`` of its payments to each."""
+    node, degree = F.col(side).alias("node"), F.col(f"{side}_degree").alias("degree")
+    return labelled.groupBy(node, degree, "label", *kept).agg(F.sum("weight").alias("weight"))
 
-def _best(options: DataFrame) -> DataFrame:
-    best = first_per_key(options, ["node"], [F.desc("gain"), F.asc("label")])
-    return materialize(best.select("node", "degree", "label", "gain"), "labels")
+
+def _best(options: DataFrame, total: int) -> DataFrame:
+    """Each node's option of the highest ``gain``, by its label's ``volume`` on the other side."""
+    gain = F.col("weight") - F.col("degree") * (F.col("volume") / total)
+    order = [F.desc("gain"), F.asc("label")]
+    best = first_per_key(options.withColumn("gain", gain), ["node"], order)
+    return best.select("node", "degree", "label", "weight", "gain")
 
 
 def _flows(options: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -97,19 +163,10 @@ def _flows(options: DataFrame, merchants: DataFrame) -> DataFrame:
     """
     received = options.select("node", F.col("label").alias("user_label"), "weight")
     chosen = merchants.select("node", F.col("label").alias("merchant_label"))
-    labelled = SaltedRows(received, ["node"]).join(chosen)
+    labelled = Lookup(chosen, ["node"]).join(received, "inner")
     return labelled.groupBy("user_label", "merchant_label").agg(F.sum("weight").alias("weight"))
 
 
-def _labelled(network: Network, users: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The edges with the ``user_label`` and ``merchant_label`` of their ends."""
-    labelled = network.edges
-    for side, labels in zip(SIDES, (users, merchants)):
-        named = labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
-        labelled = network.edges_by[side].for_rows(labelled).join(named)
-    return labelled
-
-
 def _merges(flows: DataFrame, total: int, take_along: bool) -> DataFrame:
     """Which ``label`` goes ``into`` which.
 
@@ -125,15 +182,15 @@ def _merges(flows: DataFrame, total: int, take_along: bool) -> DataFrame:
     views = seen_from(*SIDES, weight, nothing), seen_from(*reversed(SIDES), nothing, weight)
     links = materialize(flows, "flows").select(F.inline(F.array(*views)))
     volumes = links.groupBy("label").agg(F.sum("paid").alias("paid"), F.sum("taken").alias("taken"))
+    volumes = materialize(volumes, "volumes")
     between = (
         links.where(F.col("label") != F.col("partner"))
         .groupBy("label", "partner")
         .agg(F.sum(F.col("paid") + F.col("taken")).alias("weight"))
     )
-    with_own = SaltedRows(between, ["label"], sample_from=links).join(volumes)
-    with_both = SaltedRows(with_own, ["partner"], sample_from=links).join(
-        volumes.toDF("partner", "partner_paid", "partner_taken")
-    )
+    of_partners = volumes.toDF("partner", "partner_paid", "partner_taken")
+    with_own = Lookup(volumes, ["label"]).join(between, "inner", sample_from=links)
+    with_both = Lookup(of_partners, ["partner"]).join(with_own, "inner", sample_from=links)
     by_chance = F.col("paid") * F.col("partner_taken") + F.col("partner_paid") * F.col("taken")
     gaining = with_both.withColumn("gain", F.col("weight") - by_chance / total).where("gain > 0")
     best = first_per_key(gaining, ["label"], [F.desc("gain"), F.asc("partner")])
@@ -147,14 +204,10 @@ def _merges(flows: DataFrame, total: int, take_along: bool) -> DataFrame:
     return materialize(SaltedRows(choices, ["partner"]).join(cores).drop("partner"), "merges")
 
 
-def _describe(network: Network, labelled: DataFrame) -> DataFrame:
-    inside = F.when(F.col("user_label") == F.col("merchant_label"), F.col("weight")).otherwise(0)
-    ends = (F.struct(F.col(s).alias("node"), F.col(f"{s}_label").alias("label")) for s in SIDES)
-    placed = (
-        labelled.select(F.inline(F.array(*ends)), inside.alias("inside"))
-        .groupBy("node", "label")
-        .agg(F.sum("inside").alias("inside"))
-    )
+def _describe(network: Network, found: _Partition) -> DataFrame:
+    merchants = found.merchants.join(found.received, ["node", "label"], "left")
+    columns = "node", "label", F.zeroifnull("weight").alias("inside")
+    placed = found.users.select(*columns).union(merchants.select(*columns))
     members = materialize(network.nodes.join(placed, "node"), "members")
     communities = members.groupBy("label").agg(
         F.min(F.when(F.col("node_type") == "merchant", F.col("node_id"))).alias("community_id"),

@@ -7,6 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.lookups import Lookup
 from txrisk.operators.reviews import with_verdict
 from txrisk.operators.skew import SaltedRows
 from txrisk.sources.scratch import iterate, materialize
@@ -52,13 +53,15 @@ class Network:
         numbered = ends.agg(F.sum("weight").alias("degree"))
         nodes = materialize(numbered.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-        edges = stored
-        for side in SIDES:
+        def numbers(side: str) -> DataFrame:
             names = {"node_id": f"{side}_id", "node": side, "degree": f"{side}_degree"}
-            numbers = nodes.where(F.col("node_type") == side).drop("node_type")
-            by_id = SaltedRows(edges, [f"{side}_id"], sample_from=stored)
-            edges = by_id.join(numbers.withColumnsRenamed(names)).drop(f"{side}_id")
-        edges = materialize(edges, "edges")
+            of_side = nodes.where(F.col("node_type") == side).drop("node_type")
+            return of_side.withColumnsRenamed(names)
+
+        # Merchants are the fewer, so their long ids can mostly be shed before any shuffle.
+        edges = Lookup(numbers("merchant"), ["merchant_id"]).join(stored, "inner")
+        by_user = SaltedRows(edges.drop("merchant_id"), ["user_id"], sample_from=stored)
+        edges = materialize(by_user.join(numbers("user")).drop("user_id"), "edges")
         return cls(nodes, edges, {side: SaltedRows(edges, [side]) for side in SIDES})
 
 
