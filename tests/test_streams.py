@@ -199,6 +199,63 @@ def test_double_charges_pair_up_once_across_restarts(spark, drill, horizon):
     assert rows_of(pairs) == [("a", "b", 60.0), ("a", "c", 60.0), ("b", "c", 0.0)]
 
 
+def test_a_purchases_fields_reach_only_one_side_of_the_pairing(spark, drill):
+    drill.play(
+        lambda feed: alerts.alert_on_double_charges(feed, drill.output, drill.run), [payment("a")]
+    )
+    state = spark.read.format("statestore")
+    sides = (state.load(drill.run.checkpoint, joinSide=side) for side in ("left", "right"))
+    layout = " ".join(side.schema.simpleString() for side in sides)
+    assert layout.count("user_id") == layout.count("merchant_id") == 1
+
+
+def test_odd_payments_pair_up_only_if_their_purchases_are_equal(spark, drill):
+    # Made up for the test: missing and repeated ids, and texts that would be equal if joined.
+    earlier = [
+        payment("no currency", -1, currency=None),
+        payment("no user", -1, user_id=None),
+        payment("no merchant", -1, merchant_id=None),
+        payment("no amount", -1, amount=None),
+        payment("no time", timestamp=None),
+        payment("blank", -1, user_id="", merchant_id="", currency=""),
+        payment("twice", -1, user_id="v"),
+    ]
+    later = [{**row, "transaction_id": f"{row['transaction_id']} 2"} for row in earlier[:-1]]
+    earlier += [
+        payment("zero", -1, amount=-0.0),
+        payment("split", -1, user_id="a:b", merchant_id="c"),
+        payment("usual", -1),
+    ]
+    later += [
+        payment("zero 2", 1, amount=0.0),
+        payment("split elsewhere", 1, user_id="a", merchant_id="b:c"),
+        payment("lower case", 1, currency="usd"),
+        payment("a hair more", 1, amount=10.000000000000002),
+        payment("twice", -1, user_id="v"),
+        payment(None, -1, user_id="v"),
+    ]
+    drill.play(
+        lambda feed: alerts.alert_on_double_charges(feed, drill.output, drill.run),
+        earlier,
+        [],
+        later,
+    )
+    pairs = spark.read.parquet(drill.output).selectExpr("first_id", "second_id", "string(amount)")
+    expected = [("blank", "blank 2", "10.0"), ("zero", "zero 2", "-0.0")]
+    assert rows_of(pairs) == expected + [(None, "twice", "10.0")] * 2
+
+
+def test_a_double_charge_on_the_edge_of_the_horizon_is_found_across_periods(spark, drill):
+    horizon = drill.horizon("1 hour")
+    drill.play(
+        lambda feed: alerts.alert_on_double_charges(feed, drill.output, drill.run, horizon=horizon),
+        [payment("b", 0), payment("newest", HOUR - MINUTE, user_id="v")],
+        [payment("a", -MINUTE)],
+    )
+    assert rows_of(spark.read.parquet(drill.output).select("first_id", "second_id")) == [("a", "b")]
+    assert drill.set_aside() == []
+
+
 def test_a_storm_of_equal_charges_is_paired_once_in_tiles(spark, drill):
     ids = [f"retry {n:02}" for n in range(30)]
     storm = [payment(name, n - 10) for n, name in enumerate(ids)]

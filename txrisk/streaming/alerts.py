Shuffle each purchase's fields once in stream_double_charges

Symptom: stream_double_charges shuffled about six times the size of the payments that it read.
Evidence: Both sides of its self-join carried user, merchant, currency and amount (124 and 103 MB for 850,000 payments), although an alert takes them from one side only.
Fix: The side that is copied into a second period now brings only 128 bits of the SHA-256 of those fields, and the join matches on that. The stored state changes shape, so an existing checkpoint is refused: start a new checkpoint and alert folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1054 -> 802 s, shuffle 2.34 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6695 -> 4358 s, shuffle 14.03 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.28 GB, longest task 77 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1150 -> 817 s, shuffle 2.19 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -132,7 +132,9 @@ def alert_on_double_charges(
     """Append each pair of payments for the same purchase that are at most ``max_gap`` apart.
 
     The stream is joined with itself on the purchase and a short period of event time, so a
-    payment only meets its neighbours in time, however often the same purchase is made.
+    payment only meets its neighbours in time, however often the same purchase is made. A pair
+    takes the purchase's fields from its first payment, so the second brings only their digest to
+    the shuffle and the state.
 
     A stuck client can repeat one purchase thousands of times within a period. Their pairs are then
     shared among ``lanes`` squared tiles, for ``lanes`` times the state. The gap and the lanes
@@ -140,10 +142,11 @@ def alert_on_double_charges(
     """
     if lanes < 1:
         raise ValueError("lanes must be at least 1")
-    run.pin(payments.sparkSession, "pairing", f"max_gap={max_gap} lanes={lanes}")
+    run.pin(payments.sparkSession, "pairing", f"max_gap={max_gap} lanes={lanes} key=digest")
     named = F.col("user_id").isNotNull() & F.col("merchant_id").isNotNull()
     usable = timed(payments.where(named & is_finite("amount")))
     purchases, admission = admit(usable, "event_time", horizon, run)
+    comparable = purchases.where(F.col("currency").isNotNull())
     at = F.unix_micros("event_time")
 
     def period(micros: Column) -> Column:
@@ -153,19 +156,22 @@ def alert_on_double_charges(
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     tile = ["first_lane", "second_lane"]
 
-    def side(role: str, periods: Column) -> DataFrame:
-        charge = F.struct(at.alias("at"), F.col("transaction_id").alias("id")).alias(role)
+    def side(role: str, periods: Column, *purchase: Column | str) -> DataFrame:
+        charge = at.alias("at"), F.col("transaction_id").alias("id")
         tiles = ((own_lane if name == f"{role}_lane" else every_lane).alias(name) for name in tile)
-        rows = purchases.select(*_PURCHASE, charge, periods.alias("period"), *tiles)
-        return Retention("period", horizon, slack=5 * max_gap).applied_to(rows)
-
-    # A payment near the end of its period also waits in the next one.
-    first = side("first", F.explode(F.array_distinct(F.array(period(at), period(at + max_gap)))))
-    second = side("second", period(at))
+        rows = comparable.select(*purchase, *charge, periods.alias("period"), *tiles)
+        return Retention("period", horizon, slack=5 * max_gap).applied_to(rows).alias(role)
+
+    first = side("first", period(at), *_PURCHASE)
+    # A payment near the start of its period also looks for partners in the one before.
+    within_reach = F.explode(F.array_distinct(F.array(period(at - max_gap), period(at))))
+    second = side("second", within_reach, _purchase_digest().alias("digest"))
+    same_tile = (F.col(f"first.{name}") == F.col(f"second.{name}") for name in ["period", *tile])
+    in_order = F.struct("first.at", "first.id") < F.struct("second.at", "second.id")
     gap = F.col("second.at") - F.col("first.at")
     pairs = (
-        first.join(second, [*_PURCHASE, "period", *tile])
-        .where((F.col("first") < F.col("second")) & (gap <= max_gap))
+        first.join(second, [_purchase_digest() == F.col("digest"), *same_tile])
+        .where(in_order & (gap <= max_gap))
         .select(
             F.col("first.id").alias("first_id"),
             F.col("second.id").alias("second_id"),
@@ -174,3 +180,14 @@ def alert_on_double_charges(
         )
     )
     return [*admission, run.append(pairs, folder)]
+
+
+def _purchase_digest() -> Column:
+    """128 bits of the SHA-256 of a purchase's fields, none of which may be null.
+
+    The lengths keep the texts apart whatever they contain, and adding zero turns -0.0 into 0.0.
+    """
+    texts = ["user_id", "merchant_id", "currency"]
+    fields = F.concat_ws(":", F.col("amount") + 0.0, *map(F.octet_length, texts), *texts)
+    # For a nullable join key Spark adds a filter, which would hash every row once more.
+    return F.coalesce(F.unhex(F.left(F.sha2(fields, 256), F.lit(32))), F.lit(b""))
