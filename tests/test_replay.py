@@ -1,8 +1,8 @@
 """A replay gives readers every user's payments in order, at offsets without gaps."""
 
-from tests.support import assert_same_rows, files_below, frame, payment, values
+from tests.support import assert_same_rows, files_below, frame, payment, rows_of, values
 from txrisk.operators.parsing import parse_records, with_event_time
-from txrisk.plans.publishing import replay_payments
+from txrisk.plans.publishing import read_replay, replay_payments
 from txrisk.plans.queries import ordered_topic_replay
 from txrisk.sources.datasets import load
 from txrisk.sources.topics import FolderTopic
@@ -32,3 +32,41 @@ def test_a_run_leaves_earlier_files_alone_and_counts_once(spark, tmp_path):
     assert files.items() < files_below(tmp_path).items()
     assert values(topic.read(spark), "record_offset") == [0, 1]
     assert_same_rows(parse_records(topic.read(spark)), first.union(second))
+
+
+def test_a_run_reads_each_payment_once_and_keeps_none(spark, tmp_path, either_size):
+    context = spark.sparkContext
+    rows_read, kept_before = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    payments = frame(spark, [payment(f"t{n}", n) for n in range(200)])
+    topic = FolderTopic(str(tmp_path / "topic"))
+    replay_payments(payments.mapInArrow(counted, payments.schema), topic, run_number=1)
+    assert values(topic.read(spark), "record_offset") == list(range(200))
+    assert rows_read.value == 200
+    assert set(context._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_odd_payments_and_empty_runs_keep_their_places(spark, tmp_path):
+    # Made up for the test: payments with missing fields, and one that is stored twice.
+    odd = [
+        payment("no time", timestamp=None),
+        payment("no user", user_id=None),
+        payment("twice"),
+        payment("twice"),
+        payment(None),
+    ]
+    topic = FolderTopic(str(tmp_path / "topic"), partitions=1)
+    for run_number, rows in enumerate([[], odd, [], [payment("blank", user_id="")]], start=1):
+        replay_payments(frame(spark, rows), topic, run_number)
+    assert rows_of(read_replay(spark, topic).drop("partition_id")) == [
+        (0, "u", None, 2, 1),
+        (1, "u", "twice", 2, 2),
+        (2, "u", "twice", 2, 3),
+        (3, "u", "no time", 2, 4),
+        (4, "", "blank", 4, 1),
+    ]

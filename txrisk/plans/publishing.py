@@ -1,5 +1,6 @@
 """Publishing: the gateway's events that meet the contract, and replays of stored payments."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from txrisk.functions.times import event_time
 from txrisk.operators.contract import split_by_contract, to_messages
 from txrisk.operators.parsing import parse_records
 from txrisk.operators.running import place, running
-from txrisk.schema import BROKER_RECORD_SCHEMA
+from txrisk.schema import BROKER_RECORD_SCHEMA, TRANSACTION_FIELDS
 from txrisk.sources.topics import FolderTopic, Topic
 
 _AFTER_ALL_TIMES = 2**63 - 1
@@ -27,8 +28,15 @@ def replay_payments(payments: DataFrame, topic: FolderTopic, run_number: int) ->
     That is the order of event time, with the payments that have none last, and then of id.
     """
     at = F.coalesce(F.unix_micros(event_time()), F.lit(_AFTER_ALL_TIMES)).alias("at")
-    messages = to_messages(payments.dropna(subset="user_id"), at, "transaction_id")
-    topic.publish_in_order(messages, ["at", "transaction_id"], run_number)
+    # Numbering takes up to three passes. The rows wait for them on the executors' disks, so the
+    # source is scanned, filtered and parsed only once.
+    due = payments.dropna(subset="user_id").select(*TRANSACTION_FIELDS, at)
+    due.persist(StorageLevel.DISK_ONLY)
+    try:
+        order = ["at", "transaction_id"]
+        topic.publish_in_order(to_messages(due, *order), order, run_number)
+    finally:
+        due.unpersist()
 
 
 def read_replay(spark: SparkSession, topic: FolderTopic) -> DataFrame:
