@@ -96,6 +96,25 @@ def test_merging_a_batch_again_writes_nothing(spark, table, tmp_path):
     assert values(spark.table(table.name), "transaction_id") == ["absent", "changed", "new", "same"]
 
 
+@pytest.mark.parametrize("rewrites", [False, True])
+def test_merges_with_missing_and_repeated_ids(spark, table, either_size, monkeypatch, rewrites):
+    if rewrites:
+        monkeypatch.setattr("txrisk.sources.tables.MAX_NEWER_KEY_BYTES", 0)
+    # Made up for the test: ids that are missing, blank or repeated, and a row that is only an id.
+    bare = {"transaction_id": "bare"}
+    table.replace(frame(spark, [payment(None), payment("twice"), payment("twice"), bare]))
+
+    def merge(amount: float, *ids: str | None) -> list[tuple]:
+        batch = frame(spark, [payment(name, amount=amount) for name in ids])
+        return rows_of(silver.merge_batch(batch, table))
+
+    assert merge(1.0) == []
+    assert merge(1.0, None, "", "twice") == [("", "inserted")] + [("twice", "updated")] * 2
+    assert merge(2.0, "", "bare") == [("", "updated"), ("bare", "updated")]
+    stored = rows_of(table.read().select("transaction_id", "amount"))
+    assert stored == [("", 2.0), ("bare", 2.0), ("twice", 1.0), ("twice", 1.0), (None, 10.0)]
+
+
 def test_a_batch_with_another_schema_is_refused(spark, table):
     rows = frame(spark, [payment("a")])
     table.replace(rows)

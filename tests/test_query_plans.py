@@ -10,6 +10,7 @@ from txrisk.catalog import QUERIES
 from txrisk.graphs.communities import find_communities
 from txrisk.operators.changes import with_known_id
 from txrisk.operators.cleansing import cleanse_payloads
+from txrisk.operators.lookups import BROADCAST_BYTES_SETTING
 from txrisk.operators.quality import gate_counts
 from txrisk.operators.risk import user_risk
 from txrisk.operators.spreading import spread
@@ -108,6 +109,24 @@ def test_a_merge_never_shuffles_the_stored_table(spark, data_dir, table, plan_of
     assert "Exchange" not in steps(plan_of(QUERIES["gold_incremental_refresh"](spark, data_dir)))
 
 
+def test_a_first_merge_writes_its_changes_without_a_copy_or_a_join(spark, table, plans_written):
+    table.replace(frame(spark, [payment("a")]))
+    plans_written.clear()
+    silver.merge_batch(frame(spark, [payment("a", amount=1.0), payment("new")]), table)
+    assert "/changed_" in plans_written[-1] and "Join" not in plans_written[-1]
+
+
+def test_many_new_ids_cost_a_rewrite_no_second_scan(spark, table, plans_written, monkeypatch):
+    monkeypatch.setattr("txrisk.sources.tables.MAX_NEWER_KEY_BYTES", 100)
+    table.replace(frame(spark, [payment("a"), payment("b")]))
+    snapshot = table.read().inputFiles()[0].split("/")[-2]
+    batch = [payment("a", amount=1.0), *(payment(f"new {n}") for n in range(50))]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        silver.merge_batch(frame(spark, batch), table)
+    assert sum(plan.count(snapshot) for plan in plans_written) == 2
+    assert table.read().count() == 52
+
+
 def test_a_backfill_reads_only_the_days_that_it_restates(spark, tmp_path, plans_written):
     folder = str(tmp_path / "volume")
     backfill.store_volume_report(frame(spark, [payment("a"), payment("b", 86_400)]), folder)

@@ -110,7 +110,8 @@ def merge_batch(batch: DataFrame, table: Table) -> DataFrame:
     require_same_schema(batch, table.read().dtypes)
     identified = materialize(batch.dropna(subset="transaction_id"), "batch")
     changed = materialize(upserts(with_known_id(table.read(), identified), identified), "changed")
+    is_update = F.col("replaces.transaction_id").isNotNull()
     if not changed.isEmpty():
-        table.merge(changed.select(*TRANSACTION_FIELDS))
-    action = F.when(F.col("replaces").isNull(), "inserted").otherwise("updated")
+        table.merge(changed.select(*TRANSACTION_FIELDS), matched=changed.where(is_update))
+    action = F.when(is_update, "updated").otherwise("inserted")
     return changed.select("transaction_id", action.alias("merge_action"))

@@ -79,8 +79,13 @@ class CatalogTable:
         """Create the table, or replace all of its rows."""
         rows.writeTo(self.name).using(self.provider).createOrReplace()
 
-    def merge(self, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key."""
+    def merge(
+        self, rows: DataFrame, deleted: Column | None = None, *, matched: DataFrame | None = None
+    ) -> None:
+        """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key.
+
+        The table format finds the stored keys itself, so it has no use for ``matched``.
+        """
         require_same_schema(rows, self.read().dtypes)
         fields = {name: F.col(f"changes.{_quoted(name)}") for name in rows.columns}
         stored = _qualified(self.name)
@@ -176,11 +181,19 @@ class ParquetTable:
         self._commit(_Version(rows.dtypes, [self._write(rows)], batch_id))
 
     def merge(
-        self, rows: DataFrame, deleted: Column | None = None, batch_id: str | None = None
+        self,
+        rows: DataFrame,
+        deleted: Column | None = None,
+        batch_id: str | None = None,
+        *,
+        matched: DataFrame | None = None,
     ) -> None:
         """Upsert rows, at most one per key; those for which ``deleted`` holds remove their key.
 
-        A stream's ``batch_id`` is committed together with the rows; see ``has_batch``.
+        A stream's ``batch_id`` is committed together with the rows; see ``has_batch``. A caller
+        that has compared the rows with the current version and stored them passes as ``matched``
+        all those whose key the table holds. The rows are then not copied, and no other key is
+        looked for.
         """
         current = self._version() if self.exists() else _Version(rows.dtypes)
         require_same_schema(rows, current.types)
@@ -190,16 +203,19 @@ class ParquetTable:
             self._commit(_Version(current.types, [snapshot], applied))
             return
 
-        changes = materialize(_flag_deletions(rows, deleted), "changes")
-        keys = changes.select(*self.keys)
-        key_bytes = broadcast_bytes(keys)
+        changes = _flag_deletions(rows, deleted)
+        if matched is None:
+            changes = matched = materialize(changes, "changes")
+        upserted = changes.where("NOT _deleted").drop("_deleted")
+        keys = matched.select(*self.keys)
+        key_bytes = broadcast_bytes(changes.select(*self.keys))
 
         def merged_into(stored: DataFrame) -> str:
             if key_bytes <= MAX_NEWER_KEY_BYTES:
                 standing = join_on(stored, F.broadcast(keys), self.keys, "anti")
             else:
                 standing = Lookup(keys, self.keys).sparse_join(stored, "anti", nulls_match=True)
-            return self._write(standing.unionByName(changes.where("NOT _deleted").drop("_deleted")))
+            return self._write(standing.unionByName(upserted))
 
         newer_key_bytes = current.newer_key_bytes + key_bytes
         deletes = deleted is not None and not changes.where("_deleted").isEmpty()
@@ -207,8 +223,8 @@ class ParquetTable:
             self._commit(_Version(current.types, [merged_into(self.read())], applied))
         else:
             snapshot, *newer = current.parts
-            parts = [snapshot, merged_into(self._read(current, *newer))]
-            self._commit(_Version(current.types, parts, applied, newer_key_bytes))
+            newest = merged_into(self._read(current, *newer)) if newer else self._write(upserted)
+            self._commit(_Version(current.types, [snapshot, newest], applied, newer_key_bytes))
 
     def register(self) -> None:
         """Point the table's name at the current version."""
