@@ -109,6 +109,15 @@ def test_a_merge_never_shuffles_the_stored_table(spark, data_dir, table, plan_of
     assert "Exchange" not in steps(plan_of(QUERIES["gold_incremental_refresh"](spark, data_dir)))
 
 
+def test_a_merge_does_not_shuffle_a_cleansed_batch_again(spark, data_dir, table, plans_written):
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    table.replace(load(spark, data_dir, "payments"))
+    silver.merge_batch(silver.identified_batch(load(spark, data_dir, "bronze_payloads")), table)
+    (comparison,) = (plan for plan in plans_written if "new_id" in plan)
+    assert "hashpartitioning(new_id" not in comparison
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
 def test_a_first_merge_writes_its_changes_without_a_copy_or_a_join(spark, table, plans_written):
     table.replace(frame(spark, [payment("a")]))
     plans_written.clear()

@@ -6,6 +6,7 @@ Errors are never swallowed: a job that fails raises, and the table keeps its pre
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,8 +109,14 @@ def merge_batch(batch: DataFrame, table: Table) -> DataFrame:
     with other columns or types than the table is refused.
     """
     require_same_schema(batch, table.read().dtypes)
-    identified = materialize(batch.dropna(subset="transaction_id"), "batch")
-    changed = materialize(upserts(with_known_id(table.read(), identified), identified), "changed")
+    # Cleansing has partitioned the batch by id. On the executors' disks, unlike in files, it stays
+    # so, and the comparison need not shuffle it again.
+    identified = batch.dropna(subset="transaction_id").persist(StorageLevel.DISK_ONLY)
+    try:
+        known = with_known_id(table.read(), identified)
+        changed = materialize(upserts(known, identified), "changed")
+    finally:
+        identified.unpersist()
     is_update = F.col("replaces.transaction_id").isNotNull()
     if not changed.isEmpty():
         table.merge(changed.select(*TRANSACTION_FIELDS), matched=changed.where(is_update))
