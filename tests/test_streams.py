@@ -209,6 +209,15 @@ def test_a_purchases_fields_reach_only_one_side_of_the_pairing(spark, drill):
     assert layout.count("user_id") == layout.count("merchant_id") == 1
 
 
+def test_both_sides_of_the_pairing_share_a_feed_that_is_dealt_out(spark, drill, capsys):
+    folder = drop_file(drill.folder / "feed", [payment("a")])
+    feed = stream_parquet(spark, folder, TRANSACTION_SCHEMA).repartition(2)
+    (pairing,) = alerts.alert_on_double_charges(feed, drill.output, drill.run)
+    await_all(pairing)
+    pairing.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_odd_payments_pair_up_only_if_their_purchases_are_equal(spark, drill):
     # Made up for the test: missing and repeated ids, and texts that would be equal if joined.
     earlier = [

Share a dealt-out feed between both sides of stream_double_charges

Symptom: Since it pairs by digest, stream_double_charges scanned and dealt out an input of few files twice.
Evidence: One side of the join passed the source's own columns on, so Spark renamed them on the other side and no longer saw the two exchanges as equal.
Fix: The first payment carries its purchase as one column, from which the digest and the alert's fields are taken.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1054 -> 802 s, shuffle 2.34 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6695 -> 4358 s, shuffle 14.03 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.28 GB, longest task 77 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1150 -> 817 s, shuffle 2.19 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -156,38 +156,39 @@ def alert_on_double_charges(
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     tile = ["first_lane", "second_lane"]
 
-    def side(role: str, periods: Column, *purchase: Column | str) -> DataFrame:
+    def side(role: str, periods: Column, purchase: Column) -> DataFrame:
         charge = at.alias("at"), F.col("transaction_id").alias("id")
         tiles = ((own_lane if name == f"{role}_lane" else every_lane).alias(name) for name in tile)
-        rows = comparable.select(*purchase, *charge, periods.alias("period"), *tiles)
+        rows = comparable.select(purchase, *charge, periods.alias("period"), *tiles)
         return Retention("period", horizon, slack=5 * max_gap).applied_to(rows).alias(role)
 
-    first = side("first", period(at), *_PURCHASE)
+    fields = F.struct(*_PURCHASE)
+    first = side("first", period(at), fields.alias("purchase"))
     # A payment near the start of its period also looks for partners in the one before.
     within_reach = F.explode(F.array_distinct(F.array(period(at - max_gap), period(at))))
-    second = side("second", within_reach, _purchase_digest().alias("digest"))
+    second = side("second", within_reach, _digest_of(fields).alias("digest"))
     same_tile = (F.col(f"first.{name}") == F.col(f"second.{name}") for name in ["period", *tile])
     in_order = F.struct("first.at", "first.id") < F.struct("second.at", "second.id")
     gap = F.col("second.at") - F.col("first.at")
     pairs = (
-        first.join(second, [_purchase_digest() == F.col("digest"), *same_tile])
+        first.join(second, [_digest_of(F.col("purchase")) == F.col("digest"), *same_tile])
         .where(in_order & (gap <= max_gap))
         .select(
             F.col("first.id").alias("first_id"),
             F.col("second.id").alias("second_id"),
-            *_PURCHASE,
+            "purchase.*",
             (gap / SECOND).alias("gap_seconds"),
         )
     )
     return [*admission, run.append(pairs, folder)]
 
 
-def _purchase_digest() -> Column:
+def _digest_of(purchase: Column) -> Column:
     """128 bits of the SHA-256 of a purchase's fields, none of which may be null.
 
     The lengths keep the texts apart whatever they contain, and adding zero turns -0.0 into 0.0.
     """
-    texts = ["user_id", "merchant_id", "currency"]
-    fields = F.concat_ws(":", F.col("amount") + 0.0, *map(F.octet_length, texts), *texts)
+    texts = [purchase[name] for name in ("user_id", "merchant_id", "currency")]
+    fields = F.concat_ws(":", purchase["amount"] + 0.0, *map(F.octet_length, texts), *texts)
     # For a nullable join key Spark adds a filter, which would hash every row once more.
     return F.coalesce(F.unhex(F.left(F.sha2(fields, 256), F.lit(32))), F.lit(b""))
